@@ -9,13 +9,13 @@ from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import FrequentSets
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def association_rules(items: DataFrame, min_baskets: int, min_confidence: Fraction) -> DataFrame:
     """Rules of the form: who buys this SKU, or these two, also buys that one."""
     sets = _frequent_sets(items, min_baskets)
-    pairs = checkpoint(sets.pairs())
+    pairs = materialize(sets.pairs())
 
     from_one = pairs.select(
         "baskets", F.stack(F.lit(2), "a", "b", "b", "a").alias("given", "then")
@@ -65,7 +65,7 @@ def linked_groups(items: DataFrame, min_baskets: int, min_overlap: Fraction) ->
 def communities(items: DataFrame, min_baskets: int) -> DataFrame:
     """The SKUs that share `min_baskets` with another, split into densely linked communities."""
     pairs = _frequent_sets(items, min_baskets).pairs()
-    links = checkpoint(pairs.select(*_in_sku_order("a", "b"), F.col("baskets").alias("weight")))
+    links = materialize(pairs.select(*_in_sku_order("a", "b"), F.col("baskets").alias("weight")))
     members = find_communities(links)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "weight")

@@ -10,7 +10,7 @@ from tillhouse.models.events import SESSION_GAP, customer_events
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.linear import solve_fixed_point
 from tillhouse.operators.sequence import with_next
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def count_moves(events: DataFrame, stages: Sequence[str], state: Column) -> DataFrame:
@@ -44,7 +44,7 @@ def page_rank(events: DataFrame, damping: float) -> DataFrame:
     A page that leads nowhere shares its score evenly, just as the random jump does. Both only
     scale the solution, so they are left out of the iteration and the scores are normalised.
     """
-    moves = checkpoint(count_moves(events, [PAGE_VIEW], F.col("sku")))
+    moves = materialize(count_moves(events, [PAGE_VIEW], F.col("sku")))
     leads_on = F.col("node") != F.col("next_node")
     pages = moves.groupBy("node").agg(_total("out_weight", where=leads_on))
     edges = lookup(moves.filter(leads_on), pages, ["node"]).select(
@@ -65,7 +65,7 @@ def purchase_chances(events: DataFrame) -> DataFrame:
     delays the outcome, so such moves are left out of the equations.
     """
     state = F.concat_ws(":", "event", "sku")
-    moves = checkpoint(count_moves(events, list(STAGES), state).filter(~_is_purchase("node")))
+    moves = materialize(count_moves(events, list(STAGES), state).filter(~_is_purchase("node")))
     leaves = ~F.col("node").eqNullSafe(F.col("next_node"))
     states = moves.groupBy("node").agg(
         _total("all_moves"),

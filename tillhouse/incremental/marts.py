@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.events import upsert_events
 from tillhouse.incremental.orders import OrderFact
 from tillhouse.models.marts import daily_late_impact, daily_metrics, daily_order_totals
-from tillhouse.sources.tables import Day
+from tillhouse.sources.tables import Day, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -15,8 +15,12 @@ def absorb_deliveries(
     warehouse: Warehouse, web_events: DataFrame, opdb: DataFrame, rates: DataFrame, batch: str
 ) -> set[Day]:
     """Take new rows into both facts and refresh the business mart on the days that changed."""
-    days = upsert_events(warehouse.fact_web_events, web_events, batch)
-    days |= OrderFact(warehouse).add(opdb, rates, batch)
+    event_days, order_days = write_together(
+        warehouse.spark,
+        lambda: upsert_events(warehouse.fact_web_events, web_events, batch),
+        lambda: OrderFact(warehouse).add(opdb, rates, batch),
+    )
+    days = event_days | order_days
     refresh_metrics(warehouse, daily_order_totals(warehouse.fact_orders.read_days(days)), days)
     return days
 

@@ -1,13 +1,31 @@
-"""Jobs that inspect the delivered JSON lines in `data_dir` before they are loaded."""
+"""Jobs that load delivered files, or inspect deliveries before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest.detection import daily_json_schemas
+from tillhouse.ingest.detection import daily_json_schemas, read_with_detected_schema
+from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader
 from tillhouse.ingest.validation import OFFENDING_LINES, offending_lines
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
 
+def load_files(
+    spark: SparkSession, feed: str, landing_dir: str, target: str, if_empty: bool = False
+) -> DataFrame:
+    """Load the new files of 'opdb', 'web_events', 'catalog' or 'fx', and return the feed."""
+    if feed not in FEED_FORMATS:
+        raise ValueError(f"The feed must be one of {list(FEED_FORMATS)}, not {feed!r}.")
+    loader = BronzeLoader(Warehouse(spark, target), FEED_FORMATS[feed], landing_dir)
+    loader.run(if_empty)
+    return loader.rows()
+
+
+def detect_file_schema(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """List the fields and types found in the 'json', 'csv' or 'parquet' files under a path."""
+    fields = read_with_detected_schema(spark, path, file_format).dtypes
+    return spark.createDataFrame(fields, "field string, data_type string")
+
+
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each JSON feed's schema day by day, and show the fields that newly appear."""
     feeds = Feeds(spark, data_dir)

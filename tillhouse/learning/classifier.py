@@ -8,14 +8,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint
+from tillhouse.learning.versions import latest_version, save_version
+from tillhouse.session import materialize
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model stored at `path`. Features are numbers or booleans, and null counts as 0."""
+    """A model kept in `folder`. Features are numbers or booleans, and null counts as 0."""
 
-    path: str
+    folder: str
     features: Sequence[Column]
 
     def train(self, examples: DataFrame, label: str) -> None:
@@ -24,14 +25,14 @@ class Classifier:
         # history is empty or has only one outcome.
         blank = F.array_repeat(F.lit(0.0), len(self.features))
         prior = examples.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").cast("double"))
-        cases = checkpoint(observed.union(prior).toDF("features", "label"))
+        cases = materialize(observed.union(prior).toDF("features", "label"))
         learner = LogisticRegression(maxIter=40, regParam=1e-3, tol=1e-5)
         model = learner.fit(cases.withColumn("features", array_to_vector("features")))
-        model.write().overwrite().save(self.path)
+        save_version(examples.sparkSession, model, self.folder)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's `probability`."""
-        model = LogisticRegressionModel.load(self.path)
+        model = LogisticRegressionModel.load(latest_version(rows.sparkSession, self.folder))
         scored = model.transform(rows.withColumn("features", array_to_vector(self._values())))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 

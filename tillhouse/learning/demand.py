@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.dimensions import or_unknown, with_product
 from tillhouse.models.sales import header_groups, item_totals, line_totals
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 # A day's weight in the forecast halves with every so many days of age.
 HALF_LIFE_DAYS = 28
@@ -22,7 +22,7 @@ def forecast(headers: DataFrame, items: DataFrame, cut_off: date, days: int) ->
     sale days and outages.
     """
     lines = line_totals(header_groups(headers), item_totals(items.filter(F.col("quantity") > 0)))
-    daily = checkpoint(
+    daily = materialize(
         lines.dropna(subset=["sku", "date"])
         .groupBy("sku", F.datediff(F.lit(cut_off), "date").alias("age"))
         .agg(F.sum("units").alias("units"))
@@ -58,7 +58,7 @@ def elasticities(headers: DataFrame, items: DataFrame, products: DataFrame) -> D
 
     n, x, sum_y = F.col("line_count"), F.log("unit_price"), F.col("sum_y")
     cell = ["category", "cell"]
-    prices = checkpoint(
+    prices = materialize(
         described.groupBy(
             or_unknown("category"), F.struct("sku", "currency").alias("cell"), "unit_price"
         ).agg(F.sum(n).alias("line_count"), F.sum(n * F.log("quantity")).alias("sum_y"))

@@ -1,46 +1,41 @@
 """Product vectors learned from consecutive page views, and the substitutes that they suggest."""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_group, with_rank
-from tillhouse.sources.tables import no_rows
+from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import materialize
 
-PRODUCT_VECTORS = {"sku": "string", "vector": "array<float>"}
+PRODUCT_VECTORS = {"sku": "string", "vector": "array<double>"}
+PASSES = 3
 
 
 def learn_vectors(co_views: DataFrame, dimensions: int) -> DataFrame:
     """A unit vector for each SKU of `co_views`, the page views' `neighbouring_skus`.
 
-    The co-view matrix is factorised as implicit feedback, which, like skip-gram, brings products
-    with the same neighbours together. Unlike Word2Vec, it keeps the vectors on the executors.
+    Vectors start as hashes of the SKU, and each pass pulls them towards those of their
+    neighbours, so products that are viewed in the same company converge (iterated random
+    projection; Chen et al., 2019). Unlike Word2Vec, this keeps all vectors on the executors.
     """
-    spark = co_views.sparkSession
-    if co_views.isEmpty():
-        return no_rows(spark, PRODUCT_VECTORS)
-    numbered = with_rank(co_views.select("sku").distinct(), ["sku"])
-    ids = numbered.select("sku", F.col("rank").cast("int").alias("id"))
-    matrix = lookup(lookup(co_views, ids, ["sku"]), ids.toDF("other", "other_id"), ["other"])
-
-    blocks = spark.sparkContext.defaultParallelism
-    factorisation = ALS(
-        userCol="other_id",
-        itemCol="id",
-        ratingCol="moves",
-        implicitPrefs=True,
-        rank=dimensions,
-        maxIter=6,
-        regParam=0.05,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    )
-    factors = factorisation.fit(matrix).itemFactors.join(ids, "id")
-    unit = F.transform("features", lambda x: F.try_divide(x, "length").cast("float"))
-    measured = factors.withColumn("length", F.sqrt(_dot("features", "features")))
-    return measured.select("sku", unit.alias("vector"))
+    # Repeated moves count for more than scattered ones, and a page that everyone visits for less.
+    traffic = co_views.groupBy("other").agg(F.sum("moves").alias("traffic"))
+    pull = (F.col("moves") ** 2 / F.col("traffic")).alias("pull")
+    links = materialize(lookup(co_views, traffic, ["other"]).select("sku", "other", pull))
+
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    start = F.transform(axes, lambda axis: F.xxhash64("sku", axis).cast("double"))
+    skus = links.select("sku").distinct()
+    vectors = _with_unit_length(skus.withColumn("vector", start), "vector")
+
+    sums = F.array(*(F.sum(F.col("pull") * F.col("vector")[axis]) for axis in range(dimensions)))
+    moved = F.zip_with("vector", "company", lambda own, pulled: own + pulled).alias("vector")
+    for _ in range(PASSES):
+        vectors = materialize(vectors)
+        neighbours = lookup(links, vectors.toDF("other", "vector"), ["other"])
+        company = _with_unit_length(neighbours.groupBy("sku").agg(sums.alias("company")), "company")
+        vectors = _with_unit_length(vectors.join(company, "sku").select("sku", moved), "vector")
+    return vectors
 
 
 def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -49,14 +44,24 @@ def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> Data
     pairs = lookup(pairs, vectors.toDF("other", "other_vector"), ["other"]).select(
         "sku",
         F.col("other").alias("substitute_sku"),
-        F.round(_dot("vector", "other_vector"), 4).alias("similarity"),
+        F.round(_dot("vector", "other_vector"), 6).alias("similarity"),
         F.col("moves").alias("co_views"),
     )
-    order = [F.desc_nulls_last("similarity"), F.desc("co_views"), "substitute_sku"]
-    ranked = top_per_group(pairs, ["sku"], order, k)
+    ranked = top_per_group(pairs, ["sku"], [F.desc("similarity"), "substitute_sku"], k)
     return ranked.select("sku", "rank", "substitute_sku", "similarity", "co_views")
 
 
+def _with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
+    # Starting the sum just above 0 lets a zero vector pass unchanged.
+    scaled = F.aggregate(
+        vector,
+        F.lit(1e-300),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: value / F.sqrt(squares)),
+    )
+    return rows.withColumn(vector, scaled)
+
+
 def _dot(left: str, right: str) -> Column:
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

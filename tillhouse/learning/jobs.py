@@ -17,7 +17,7 @@ from tillhouse.models import orders
 from tillhouse.models.dimensions import customer_versions, product_versions
 from tillhouse.models.events import event_fact
 from tillhouse.reports.customers import buyer_profiles
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,8 +27,8 @@ def predict_cart_conversion(
 ) -> DataFrame:
     """Learn the chance that a day's first cart addition leads to a purchase within an hour."""
     events = event_fact(Feeds(spark, data_dir).web_events)
-    model_path = Warehouse(spark, target).path("models/cart_conversion")
-    return propensity.cart_conversion(events, cut_off, model_path)
+    model_dir = Warehouse(spark, target).path("models/cart_conversion")
+    return propensity.cart_conversion(events, cut_off, model_dir)
 
 
 def predict_repeat_purchase(
@@ -40,8 +40,8 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """Learn which past buyers will order again soon, and so which are about to lapse."""
     placed = orders.customer_orders(Feeds(spark, data_dir).opdb)
-    model_path = Warehouse(spark, target).path("models/repeat_purchase")
-    return propensity.repeat_purchase(placed, cut_off, days, model_path)
+    model_dir = Warehouse(spark, target).path("models/repeat_purchase")
+    return propensity.repeat_purchase(placed, cut_off, days, model_dir)
 
 
 def predict_cancellation(
@@ -68,8 +68,8 @@ def customer_segments(
     """Cluster the buyers by recency, frequency and spend."""
     feeds = Feeds(spark, data_dir)
     priced = orders.with_usd_total(orders.customer_orders(feeds.opdb), feeds.rates)
-    model_path = Warehouse(spark, target).path("models/customer_segments")
-    return segment_buyers(buyer_profiles(priced, today), segments, model_path)
+    model_dir = Warehouse(spark, target).path("models/customer_segments")
+    return segment_buyers(buyer_profiles(priced, today), segments, model_dir)
 
 
 def recommend_products(
@@ -85,7 +85,7 @@ def product_embeddings(
 ) -> DataFrame:
     """Learn and store a vector per product from page views, and list its closest substitutes."""
     events = event_fact(Feeds(spark, data_dir).web_events)
-    co_views = checkpoint(neighbouring_skus(events, [PAGE_VIEW]))
+    co_views = materialize(neighbouring_skus(events, [PAGE_VIEW]))
     vectors = Warehouse(spark, target).table("models/product_vectors", embeddings.PRODUCT_VECTORS)
     vectors.replace(embeddings.learn_vectors(co_views, dimensions))
     return embeddings.closest_substitutes(co_views, vectors.read(), k)

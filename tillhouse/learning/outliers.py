@@ -9,7 +9,7 @@ from tillhouse.functions.money import to_usd
 from tillhouse.models.dimensions import with_product
 from tillhouse.models.orders import with_rate, with_usd_total
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 # A norm starts from the whole shop's, as if that had been seen this many times for the key.
 PRIOR_ROWS = 5
@@ -66,7 +66,7 @@ def with_standard_scores(rows: DataFrame, key: str, measures: Sequence[str]) ->
     A row is left out of its own norm, or an outlier would vouch for itself. The norm of a key
     with few rows leans on that of all rows.
     """
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     moments = {}
     for name in measures:
         moments |= {f"{name}_1": F.col(name), f"{name}_2": F.col(name) ** 2}

@@ -16,13 +16,13 @@ from tillhouse.models.dimensions import with_customer
 from tillhouse.models.events import customer_events
 from tillhouse.models.orders import CANCELLED, with_item_count
 from tillhouse.operators.asof import with_neighbours
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 CART_WINDOW = timedelta(hours=1)
 DEVICES = ("mobile", "desktop", "tablet")
 
 
-def cart_conversion(events: DataFrame, cut_off: date, model_path: str) -> DataFrame:
+def cart_conversion(events: DataFrame, cut_off: date, model_dir: str) -> DataFrame:
     """The chance that a customer's first cart addition of a day is bought within the hour."""
     cart_days, buying_days = F.col("past_cart_days"), F.col("past_buying_days")
     features = [
@@ -32,15 +32,15 @@ def cart_conversion(events: DataFrame, cut_off: date, model_path: str) -> DataFr
         F.log((buying_days + 1) / (cart_days - buying_days + 2)),
         log_scale(cart_days),
     ]
-    classifier = Classifier(model_path, features)
-    carts = checkpoint(_first_carts(events))
+    classifier = Classifier(model_dir, features)
+    carts = materialize(_first_carts(events))
     # A cart whose hour reaches the cut-off would take its outcome from the time after it.
     classifier.train(carts.filter(F.col("cart_ts") + CART_WINDOW < instant(cut_off)), "purchased")
     scored = classifier.score(carts.filter(F.col("cart_ts") >= instant(cut_off)))
     return scored.select("customer_id", "cart_ts", "purchased", "probability")
 
 
-def repeat_purchase(orders: DataFrame, cut_off: date, days: int, model_path: str) -> DataFrame:
+def repeat_purchase(orders: DataFrame, cut_off: date, days: int, model_dir: str) -> DataFrame:
     """The chance that a past buyer orders again in the `days` days from the cut-off.
 
     The model learns from the same question asked `days` days earlier.
@@ -52,7 +52,7 @@ def repeat_purchase(orders: DataFrame, cut_off: date, days: int, model_path: str
         log_scale("idle_days"),
         F.log(past_orders / (tenure + days)),
     ]
-    classifier = Classifier(model_path, features)
+    classifier = Classifier(model_dir, features)
     classifier.train(_buyers(orders, cut_off - timedelta(days=days), days), "ordered_again")
     scored = classifier.score(_buyers(orders, cut_off, days))
     return scored.select("customer_id", "past_orders", "ordered_again", "probability")
@@ -63,7 +63,7 @@ def cancellation(
     item_counts: DataFrame,
     customers: DataFrame,
     cut_off: date,
-    model_path: str,
+    model_dir: str,
 ) -> DataFrame:
     """The chance that an order is cancelled, from its value, its time and the buyer's state."""
     features = [
@@ -74,10 +74,10 @@ def cancellation(
         F.col("customer_status") == "blocked",
         F.col("customer_status").isNull(),
     ]
-    classifier = Classifier(model_path, features)
-    decided = checkpoint(current_orders.dropna(subset=["order_ts", "status"]))
+    classifier = Classifier(model_dir, features)
+    decided = materialize(current_orders.dropna(subset=["order_ts", "status"]))
     described = with_customer(decided, customers, "order_ts", ["customer_status"])
-    orders = checkpoint(
+    orders = materialize(
         with_item_count(described, item_counts).withColumn("cancelled", F.col("status") == CANCELLED)
     )
     is_past = F.col("order_ts") < instant(cut_off)

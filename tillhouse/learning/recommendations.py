@@ -13,7 +13,7 @@ from tillhouse.graphs.journeys import neighbouring_skus
 from tillhouse.models.events import customer_events
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import top_per_group, with_rank
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 NEIGHBOURS_PER_PRODUCT = 20
 
@@ -24,7 +24,7 @@ RANKS_PER_CHUNK = 1_000
 
 def recommend(events: DataFrame, k: int) -> DataFrame:
     """`k` new products for every customer with an interaction; fewer only if no more exist."""
-    interactions = checkpoint(
+    interactions = materialize(
         customer_events(events)
         .filter(is_event(ADD_TO_CART, CHECKOUT_START, PURCHASE) & F.col("sku").isNotNull())
         .groupBy("customer_id", "sku")

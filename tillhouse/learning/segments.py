@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.classifier import log_scale
-from tillhouse.session import checkpoint
+from tillhouse.learning.versions import latest_version, save_version
+from tillhouse.session import materialize
 
 MEASURES = ("recency_days", "orders", "spend_usd")
 
 
-def segment_buyers(profiles: DataFrame, segments: int, model_path: str) -> DataFrame:
+def segment_buyers(profiles: DataFrame, segments: int, model_dir: str) -> DataFrame:
     """Fit and save k-means on the standardised log measures, and add each buyer's `segment`."""
-    profiles = checkpoint(profiles)
+    profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="measures", outputCol="point", withMean=True)
@@ -23,13 +24,13 @@ def segment_buyers(profiles: DataFrame, segments: int, model_path: str) -> DataF
         featuresCol="point", predictionCol="segment", k=segments, maxIter=50, tol=5e-3, seed=1
     )
     model = Pipeline(stages=[scaler, k_means]).fit(_with_measures(profiles))
-    model.write().overwrite().save(model_path)
+    save_version(profiles.sparkSession, model, model_dir)
     return _assign(model, profiles)
 
 
-def assign_segments(profiles: DataFrame, model_path: str) -> DataFrame:
+def assign_segments(profiles: DataFrame, model_dir: str) -> DataFrame:
     """Add the `segment` of new buyers, by the saved scaling and centres."""
-    return _assign(PipelineModel.load(model_path), profiles)
+    return _assign(PipelineModel.load(latest_version(profiles.sparkSession, model_dir)), profiles)
 
 
 def _assign(model: PipelineModel, profiles: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import dimensions, events, marts, orders, sales
 from tillhouse.models.dimensions import customer_versions, product_versions
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,8 +54,12 @@ def fact_web_events_v2(spark: SparkSession, data_dir: str, target: str | None =
 def gold_daily_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the order and event facts and, from them, the daily business mart."""
     warehouse = Warehouse(spark, target)
-    order_totals = marts.daily_order_totals(fact_orders(spark, data_dir, warehouse.root))
-    mart = marts.daily_metrics(fact_web_events(spark, data_dir, warehouse.root), order_totals)
+    stored_orders, stored_events = write_together(
+        spark,
+        lambda: fact_orders(spark, data_dir, warehouse.root),
+        lambda: fact_web_events(spark, data_dir, warehouse.root),
+    )
+    mart = marts.daily_metrics(stored_events, marts.daily_order_totals(stored_orders))
     return _rebuilt(warehouse.gold_daily_metrics, mart)
 
 

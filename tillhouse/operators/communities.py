@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 SWEEPS_PER_LEVEL = 4
 
@@ -20,19 +20,19 @@ def find_communities(links: DataFrame) -> DataFrame:
     choices come from exact sums and hashes, so the same links give the same communities.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
-    edges = checkpoint(links.select(both_ways, "weight"))
+    edges = materialize(links.select(both_ways, "weight"))
     members = edges.select("node", F.col("node").alias("community")).distinct()
     total, modularity = _total_and_modularity(edges)
     while total:
         labels = _move_nodes(edges, total)
-        edges = checkpoint(_contract(edges, labels))
+        edges = materialize(_contract(edges, labels))
         gain = _total_and_modularity(edges)[1] - modularity
         if gain > 0:
             members = _relabel(members, "community", labels)
             modularity += gain
         if gain < MIN_LEVEL_GAIN:
             break
-    return checkpoint(members)
+    return materialize(members)
 
 
 def _move_nodes(edges: DataFrame, total: int) -> DataFrame:
@@ -40,7 +40,7 @@ def _move_nodes(edges: DataFrame, total: int) -> DataFrame:
     labels = labels.withColumn("community", F.col("node"))
     outward = edges.filter(F.col("node") != F.col("neighbour"))
     for sweep in range(SWEEPS_PER_LEVEL):
-        labels = checkpoint(_sweep(outward, labels, total, sweep))
+        labels = materialize(_sweep(outward, labels, total, sweep))
     return labels
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links `a`-`b`, each `node` that is not the least of its component, with that `root`."""
     pointing_down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = checkpoint(pointing_down.filter(F.col("node") != F.col("root")).distinct())
+    edges = materialize(pointing_down.filter(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 TILE_ITEMS = 64
 MAX_BIT_BASKETS = 62
@@ -34,7 +34,7 @@ class FrequentSets:
 
     def __init__(self, rows: DataFrame, min_baskets: int):
         self.min_baskets = min_baskets
-        members = checkpoint(rows.select("basket", "item").dropna().distinct())
+        members = materialize(rows.select("basket", "item").dropna().distinct())
         self.baskets = members.groupBy("basket").agg(F.count("*").alias("size"))
         large = self.baskets.filter(F.col("size") > TILE_ITEMS)
 

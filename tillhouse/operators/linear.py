@@ -3,14 +3,15 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
-STEPS_PER_CHECKPOINT = 4
-REMEMBERED_CHECKPOINTS = 5
+STEPS_PER_RUN = 4
+REMEMBERED_RUNS = 5
+HUB_EDGES = 200_000
 
 # Extrapolation must promise this many times less residual than plain iteration has reached.
 MIN_EXTRAPOLATION_GAIN = 4.0
@@ -21,7 +22,7 @@ class NotConvergedError(RuntimeError):
 
 
 def solve_fixed_point(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_steps: int = 2_000
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-9, max_steps: int = 2_000
 ) -> DataFrame:
     """Each `node`'s `value`: its `base` plus `weight` times the value of each edge's `source`.
 
@@ -32,52 +33,58 @@ def solve_fixed_point(
     each run of steps starts from the mix of earlier results whose residuals cancel best
     (Anderson acceleration). Only the inner products of those residuals leave the cluster.
     """
-    edges = checkpoint(edges.select(F.col("source").alias("node"), "target", "weight"))
-    state = checkpoint(nodes.select("node", F.col("base").cast("double")))
+    edges = materialize(edges.select(F.col("source").alias("node"), "target", "weight"))
+    has_hub = not edges.groupBy("node").count().filter(F.col("count") > HUB_EDGES).isEmpty()
+    state = materialize(nodes.select("node", F.col("base").cast("double")))
     start = F.col("base")
-    for run in range(max_steps // STEPS_PER_CHECKPOINT):
-        remembered = range(max(0, run + 1 - REMEMBERED_CHECKPOINTS), run + 1)
+    for run in range(max_steps // STEPS_PER_RUN):
+        remembered = range(max(0, run + 1 - REMEMBERED_RUNS), run + 1)
         values = [f"value_{earlier}" for earlier in remembered]
         residuals = [f"residual_{earlier}" for earlier in remembered]
 
-        advanced = _advance(state.withColumn("start", start), edges).withColumns(
+        advanced = _advance(state.withColumn("start", start), edges, has_hub).withColumns(
             {values[-1]: F.col("value"), residuals[-1]: F.col("value") - F.col("start")}
         )
-        state = checkpoint(advanced.select("node", "base", *values, *residuals))
-
-        movement, products = _measure(state, values[-1], residuals)
+        state, movement, products = _store_and_measure(advanced, values, residuals)
         if movement <= tolerance:
             return state.select("node", F.col(values[-1]).alias("value"))
         start = sum(F.col(name) * share for name, share in zip(values, _mix(products), strict=True))
     raise NotConvergedError(f"The values were still moving after {max_steps} steps.")
 
 
-def _advance(state: DataFrame, edges: DataFrame) -> DataFrame:
+def _advance(state: DataFrame, edges: DataFrame, has_hub: bool) -> DataFrame:
     """The state with the `value` that a run of plain steps reaches from `start`."""
     with_base = state.withColumn("value", F.col("base"))
     current = state.withColumn("value", F.col("start"))
-    for step in range(1, STEPS_PER_CHECKPOINT + 1):
-        received = lookup(edges, current.select("node", "value"), ["node"], "inner").select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")
-        )
+    message = [F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")]
+    for step in range(1, STEPS_PER_RUN + 1):
+        # The values are already partitioned by node, so a step needs a single shuffle, unless
+        # the edges of a hub must be shared among several tasks.
+        values = current.select("node", "value").hint("merge")
+        sent = lookup(edges, values, ["node"], "inner") if has_hub else edges.join(values, "node")
         # The last sum carries the rest of the state along, which saves joining it back.
-        own = with_base if step == STEPS_PER_CHECKPOINT else with_base.select("node", "value")
+        own = with_base if step == STEPS_PER_RUN else with_base.select("node", "value")
         sums = (F.sum(name).alias(name) for name in own.columns if name != "node")
-        current = stack(own, received).groupBy("node").agg(*sums)
+        current = stack(own, sent.select(*message)).groupBy("node").agg(*sums)
     return current
 
 
-def _measure(state: DataFrame, value: str, residuals: list[str]) -> tuple[float, np.ndarray]:
-    """The largest move of the latest run, and the inner products of all residuals."""
+def _store_and_measure(
+    state: DataFrame, values: list[str], residuals: list[str]
+) -> tuple[DataFrame, float, np.ndarray]:
+    """The stored state, the largest move of the latest run, and the residuals' inner products."""
     cells = list(combinations_with_replacement(range(len(residuals)), 2))
-    movement, *sums = state.agg(
-        F.max(F.abs(residuals[-1]) / F.greatest(F.abs(value), F.lit(1.0))),
-        *(F.sum(F.col(residuals[i]) * F.col(residuals[j])) for i, j in cells),
-    ).first()
+    seen = Observation()
+    observed = state.select("node", "base", *values, *residuals).observe(
+        seen,
+        F.max(F.abs(residuals[-1]) / F.greatest(F.abs(values[-1]), F.lit(1.0))).alias("movement"),
+        *(F.sum(F.col(residuals[i]) * F.col(residuals[j])).alias(f"{i}_{j}") for i, j in cells),
+    )
+    stored, measures = materialize(observed), seen.get
     products = np.zeros((len(residuals), len(residuals)))
-    for (i, j), product in zip(cells, sums, strict=True):
-        products[i, j] = products[j, i] = product or 0.0
-    return movement or 0.0, products
+    for i, j in cells:
+        products[i, j] = products[j, i] = measures[f"{i}_{j}"] or 0.0
+    return stored, measures["movement"] or 0.0, products
 
 
 def _mix(products: np.ndarray) -> list[float]:

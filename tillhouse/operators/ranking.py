@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 
 def top_per_group(
@@ -28,8 +28,8 @@ def with_running_totals(
     Rows are cut into sorted ranges that are summed in parallel; each range then adds the totals
     of the ranges before it. Only those totals, one row per shuffle partition, are broadcast.
     """
-    # Range bounds are sampled, so they are fixed by a checkpoint before they are used twice.
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # Range bounds are sampled, so they are written down before they are used twice.
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     range_totals = ranged.groupBy("_range").agg(
         *(F.sum(value).alias(name) for name, value in values.items())
     )

@@ -1,17 +1,18 @@
 """The whole warehouse in one run: bronze, silver, gold, then the checks."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader
+from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import stack
 from tillhouse.quality.checks import warehouse_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import DailyTable
+from tillhouse.sources.tables import DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -36,29 +37,34 @@ def build_warehouse(
 
 
 def load_bronze(warehouse: Warehouse, landing_dir: str, history_dir: str | None = None) -> None:
-    for feed in FEED_FORMATS.values():
+    def load(feed: FeedFormat) -> None:
         loader = BronzeLoader(warehouse, feed, landing_dir)
         if history_dir is not None:
             loader.adopt(Feeds(warehouse.spark, history_dir))
         loader.run()
 
+    write_together(warehouse.spark, *(partial(load, feed) for feed in FEED_FORMATS.values()))
+
 
 def rebuild_silver(warehouse: Warehouse) -> None:
     bronze = warehouse.bronze
     base_events = warehouse.bronze_table("web_events_base", EVENT_FIELDS).read()
-    warehouse.dim_customer.replace(dimensions.customer_dimension(bronze.opdb))
-    warehouse.dim_product.replace(dimensions.product_dimension(bronze.catalog))
-    warehouse.fact_orders.replace(orders.order_fact(bronze.opdb, bronze.rates))
-    warehouse.fact_web_events.replace(events.event_fact(base_events))
-    warehouse.fact_web_events_v2.replace(events.event_fact_with_delay(bronze.web_events))
+    _replace_all(
+        (warehouse.dim_customer, dimensions.customer_dimension(bronze.opdb)),
+        (warehouse.dim_product, dimensions.product_dimension(bronze.catalog)),
+        (warehouse.fact_orders, orders.order_fact(bronze.opdb, bronze.rates)),
+        (warehouse.fact_web_events, events.event_fact(base_events)),
+        (warehouse.fact_web_events_v2, events.event_fact_with_delay(bronze.web_events)),
+    )
 
 
 def rebuild_gold(warehouse: Warehouse) -> None:
     order_totals = marts.daily_order_totals(warehouse.fact_orders.read())
     metrics = marts.daily_metrics(warehouse.fact_web_events.read(), order_totals)
-    warehouse.gold_daily_metrics.replace(metrics)
     late_impact = marts.daily_late_impact(warehouse.fact_web_events_v2.read())
-    warehouse.gold_daily_late_impact.replace(late_impact)
+    _replace_all(
+        (warehouse.gold_daily_metrics, metrics), (warehouse.gold_daily_late_impact, late_impact)
+    )
 
 
 def build_report(warehouse: Warehouse, today: date) -> DataFrame:
@@ -81,6 +87,11 @@ def build_report(warehouse: Warehouse, today: date) -> DataFrame:
     )
 
 
+def _replace_all(*models: tuple[DailyTable, DataFrame]) -> None:
+    spark = models[0][0].spark
+    write_together(spark, *(partial(table.replace, rows) for table, rows in models))
+
+
 def _size(table: DailyTable, usd: str | None = None) -> DataFrame:
     return table.read().agg(
         F.lit("table").alias("kind"),

@@ -16,7 +16,7 @@ from tillhouse.operators.calendar import fill_days
 from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.schemas import USD_TOTAL
-from tillhouse.session import checkpoint
+from tillhouse.session import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 28)
 RFM_LEVELS = 5
@@ -94,7 +94,7 @@ def with_rfm_scores(profiles: DataFrame) -> DataFrame:
         "f_score": F.col("orders"),
         "m_score": F.col("spend_usd"),
     }
-    profiles = checkpoint(profiles)
+    profiles = materialize(profiles)
     values = F.array(*(merit.cast(USD_TOTAL) for merit in merits.values()))
     frequencies = profiles.select(F.posexplode(values).alias("measure", "value"))
     frequencies = frequencies.groupBy("measure", "value").count()

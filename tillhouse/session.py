@@ -1,4 +1,4 @@
-"""Session settings, and the shared folder that holds checkpoints and scratch tables."""
+"""Session settings, and the shared folder that holds intermediate and scratch tables."""
 
 import tempfile
 import uuid
@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.storage import Location
+
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,12 +25,18 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    # Noting the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and iterations repeat more distinct stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(app_name: str = "tillhouse") -> SparkSession:
     """Start a session for a standalone run; master and sizing come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(
-        "spark.cleaner.referenceTracking.cleanCheckpoints", "true"
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return configure(builder.getOrCreate())
 
 
@@ -74,7 +82,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -84,7 +91,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of `rows` by writing them to the shared folder, safe from executor loss.
+
+    Unlike a checkpoint, the written table has a true size. Spark chooses joins by that, and in
+    a loop a checkpoint's estimates multiply until planning takes longer than the work. The
+    table's folder, made here, is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    Location(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)

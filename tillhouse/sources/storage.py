@@ -57,6 +57,10 @@ class Location:
     def rename_to(self, other: "Location") -> None:
         self._rename(self._path, other._path)
 
+    def remove_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for one that the caller just made."""
+        self._fs.deleteOnExit(self._path)
+
     def _rename(self, source, target) -> None:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise OSError(f"Could not rename {source} to {target}.")

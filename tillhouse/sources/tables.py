@@ -6,10 +6,13 @@ takes each batch once, however often it is offered.
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from tillhouse.schemas import Schema, conform, ddl
 from tillhouse.session import preferring
 from tillhouse.sources.storage import Location
 
+T = TypeVar("T")
+
 # None stands for the partition of the rows that have no time.
 Day = date | None
 
@@ -83,10 +88,15 @@ class DailyTable(Table):
     time: str
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        return self._read_partitions(_is_on_days(F.col(self._day), days))
+        """The rows of the given days. Other days are not even listed."""
+        folders = [self._folder(day) for day in self._stored_days() & set(days)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*sorted(folders)).select(*self.schema)
 
-    def read_since(self, day: date) -> DataFrame:
-        return self._read_partitions(F.col(self._day) >= day)
+    def read_since(self, first: date) -> DataFrame:
+        return self.read_days([day for day in self._stored_days() if day and day >= first])
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the table. The old rows stay readable until all new ones are written."""
@@ -109,9 +119,8 @@ class DailyTable(Table):
         also when it is offered again.
         """
         if self._is_new(batch):
-            self._staged("rows", self.schema).replace(rows)
-            note = {"batch": batch, "days": [day and day.isoformat() for day in days]}
-            self._pending_note.create_json(note)
+            self._staged("rows").replace(rows.withColumn("deleted", F.lit(False)))
+            self._begin(batch, "rows", days)
         return self._complete(batch)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: str) -> set[Day]:
@@ -123,15 +132,15 @@ class DailyTable(Table):
             return self._complete(batch)
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        staged = self._staged("changes", self.schema | {"deleted": "boolean"})
-        seen = Observation()
+        staged, seen = self._staged("changes"), Observation()
         staged.replace(changes.observe(seen, _day_set(self.time)))
         days = _days(seen.get["days"])
 
-        changes = staged.read()
-        upserts = changes.filter(~F.col("deleted")).drop("deleted")
-        kept = without_keys_of(self.read_days(days), changes, keys)
-        return self.revise_days(kept.unionByName(upserts), days, batch)
+        if days.isdisjoint(self._stored_days()):
+            self._begin(batch, "changes", days)
+            return self._complete(batch)
+        kept = without_keys_of(self.read_days(days), staged.read(), keys)
+        return self.revise_days(kept.unionByName(_upserts(staged)), days, batch)
 
     @property
     def _day(self) -> str:
@@ -144,11 +153,12 @@ class DailyTable(Table):
     def _applied_note(self, batch: str) -> Location:
         return Location(self.spark, f"{self.path}.staging/applied-{_file_safe(batch)}.json")
 
-    def _staged(self, name: str, schema: Schema) -> Table:
+    def _staged(self, name: str) -> Table:
+        schema = self.schema | {"deleted": "boolean"}
         return Table(self.spark, f"{self.path}.staging/{name}", schema)
 
-    def _read_partitions(self, condition: Column) -> DataFrame:
-        return self._scan({self._day: "date"}).filter(condition).select(*self.schema)
+    def _folder(self, day: Day) -> str:
+        return f"{self.path}/{self._day}={day or NULL_PARTITION}"
 
     def _stored_days(self) -> set[Day]:
         prefix = f"{self._day}="
@@ -175,8 +185,7 @@ class DailyTable(Table):
 
         # Spark leaves a day alone if it gets no rows, so such a day is written empty.
         for day in set(days) - _days(written.get["days"]):
-            folder = f"{self.path}/{self._day}={day or NULL_PARTITION}"
-            partition = Table(self.spark, folder, self.schema)
+            partition = Table(self.spark, self._folder(day), self.schema)
             if partition.exists():
                 partition.replace(no_rows(self.spark, self.schema))
 
@@ -191,16 +200,30 @@ class DailyTable(Table):
         if pending and pending["batch"] != except_for:
             raise InterruptedBatchError(f"Apply batch {pending['batch']} to {self.path} first.")
 
+    def _begin(self, batch: str, staged: str, days: Collection[Day]) -> None:
+        listed = [day and day.isoformat() for day in days]
+        self._pending_note.create_json({"batch": batch, "staged": staged, "days": listed})
+
     def _complete(self, batch: str) -> set[Day]:
         applied = self._applied_note(batch)
         note = applied.read_json() or self._pending_note.read_json()
         days = {day and date.fromisoformat(day) for day in note["days"]}
         if not applied.exists():
-            self._overwrite_days(self._staged("rows", self.schema).read(), days)
+            self._overwrite_days(_upserts(self._staged(note["staged"])), days)
             self._pending_note.rename_to(applied)
         return days
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
+    """Run writes to different tables at once, so that a small one leaves no executor idle.
+
+    All of them run to their end; then the first failure, if any, is raised.
+    """
+    with preferring(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]
+
+
 def with_departures(changes: DataFrame, time: str, former_days: Column) -> DataFrame:
     """Add to `changes` a deletion for each other day on which a row may be stored so far."""
     left_days = F.array_except(former_days, F.array(F.to_date(time)))
@@ -226,6 +249,10 @@ def day_list(time: Column, where: Column | None = None) -> Column:
     return F.collect_set(day if where is None else F.when(where, day))["day"]
 
 
+def _upserts(staged: Table) -> DataFrame:
+    return staged.read().filter(~F.col("deleted")).drop("deleted")
+
+
 def _visit(at: Column, deleted: bool) -> Column:
     return F.struct(at.alias("_at"), F.lit(deleted).alias("deleted"))
 

@@ -25,7 +25,7 @@ STATE_SETTINGS = {
 def watch_feed(
     spark: SparkSession, folder: str, schema: Schema, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that appear under a folder, such as a bronze table's."""
+    """The rows of the Parquet files that appear under a folder. Files must never change."""
     reader = configure(spark).readStream.schema(ddl(schema))
     reader.options(recursiveFileLookup="true", maxBytesPerTrigger=max_batch_bytes)
     return reader.parquet(folder)
