@@ -11,10 +11,9 @@ from decimal import Decimal
 
 from tests.building import epoch, numbered
 
+DAYS_BY_MONTH = {1: [1], 2: [29], 3: [3, 5, 31], 4: [1, 16, 17, 22, 24, 28, 30], 5: [1]}
 DAYS = [date(2023, 12, 28)] + [
-    date(2024, month, day)
-    for month, days in {1: [1], 2: [29], 3: [3, 5, 31], 4: [1, 16, 17, 22, 24, 28, 30], 5: [1]}.items()
-    for day in days
+    date(2024, month, day) for month, days in DAYS_BY_MONTH.items() for day in days
 ]
 OFFSETS_IN_SECONDS = [0, 0, 1e-6, 0.5, 1, 60, 299, 300, 301, 900, 1800, 3600, 17 * 3600, 86399]
 

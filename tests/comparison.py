@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -47,8 +47,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
     with connect(data_dir) as connection:
         result = connection.sql(statement)
-        types = [str(data_type).lower() for data_type in result.types]
-        columns = [(n, SPARK_TYPE_NAMES.get(t, t)) for n, t in zip(result.columns, types, strict=True)]
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
+        columns = list(zip(result.columns, types, strict=True))
         expected = result.fetchall()
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_rows(frame, expected)

@@ -52,7 +52,8 @@ def test_json_fields_must_have_their_declared_type(spark, data_type):
     outcomes = {text: (value, None) for text, value in (sound | {"null": None}).items()}
     outcomes |= dict.fromkeys(mistyped, (None, "bad_type"))
     expected = [(f'{{"x": {text}}}', *outcome) for text, outcome in outcomes.items()]
-    parsed = records.json_records(lines_frame(spark, [row[0] for row in expected]), {"x": data_type})
+    lines = lines_frame(spark, [row[0] for row in expected])
+    parsed = records.json_records(lines, {"x": data_type})
     assert_rows(parsed.select("raw_line", "x", "reason"), expected)
 
 

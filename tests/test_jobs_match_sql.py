@@ -1,6 +1,7 @@
 """Every job that has a SQL statement of the same name gives that statement's result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,9 +19,29 @@ STATEMENTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
+def compare(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected cases a few at a time, as small jobs mostly wait for the scheduler."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "small_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()

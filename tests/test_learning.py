@@ -69,8 +69,8 @@ def test_propensities_rank_held_out_cases(spark, data_dir, large_dir, job, state
 
 
 def test_cart_conversion_does_not_see_the_outcomes_it_scores(spark, tmp_path):
-    first_day = [e for e in awkward_feeds(2)["web_events"] if e[1] and e[1].date() <= CUT_OFF.date()]
-    events = [(str(number), *row[1:]) for number, row in enumerate(first_day)]
+    distinct = [(str(n), *row[1:]) for n, row in enumerate(awkward_feeds(2)["web_events"])]
+    events = [row for row in distinct if row[1] and row[1].date() <= CUT_OFF.date()]
     unbought = [row for row in events if row[1] < CUT_OFF or row[3] != "purchase"]
     real, altered = (
         rows_of(jobs.predict_cart_conversion(spark, write_feeds(tmp_path / name, web_events=rows)))
@@ -99,7 +99,7 @@ def test_order_models_do_not_see_the_outcomes_they_score(spark, tmp_path, job):
     assert [row[3] for row in real] == pytest.approx([row[3] for row in altered], abs=1e-6)
 
 
-def test_segments_are_compact_and_the_saved_model_repeats_them(spark, data_dir, large_dir, tmp_path):
+def test_segments_are_compact_and_can_be_reloaded(spark, data_dir, large_dir, tmp_path):
     segmented = jobs.customer_segments(spark, data_dir, str(tmp_path))
     result = rows_of(segmented)
     assert [row[:4] for row in result] == in_order(row[:4] for row in query(data_dir, RFM_SCORES))
@@ -160,7 +160,7 @@ def test_forecast_beats_zero_and_last_week(spark, data_dir, large_dir):
     assert all(0 <= row[3] < np.inf for row in result)
     if data_dir == large_dir:
         actual, forecast = (np.array([row[column] for row in result]) for column in (2, 3))
-        last_week = [units[s, d - timedelta(days=7 if d < days[7] else 14)] for s, d, _, _ in result]
+        last_week = [units[s, d - timedelta(7 if d < days[7] else 14)] for s, d, _, _ in result]
         baseline = min((actual**2).sum(), ((actual - last_week) ** 2).sum())
         assert ((actual - forecast) ** 2).sum() <= 0.8 * baseline
 

@@ -129,7 +129,8 @@ def test_frequent_sets_are_exact_however_large_baskets_are_counted(spark, monkey
     for found, names in ((pairs, "ab"), (sets.triples(pairs), "abc")):
         counts = Counter(c for basket in baskets for c in combinations(basket, len(names)))
         members = F.sort_array(F.array(*(f"{name}.item" for name in names)))
-        assert_rows(found.select(members, "baskets"), [([*c], n) for c, n in counts.items() if n > 2])
+        expected = [(list(items), count) for items, count in counts.items() if count >= 3]
+        assert_rows(found.select(members, "baskets"), expected)
 
 
 def test_a_huge_basket_counts_without_being_paired_up(spark):

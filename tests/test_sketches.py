@@ -50,7 +50,7 @@ def test_full_sketches_are_bounded_and_ignore_repeats_and_order(spark):
     )
     once = sketches.daily_visitor_sketches(events)
     twice = sketches.daily_visitor_sketches(events.union(events).repartition(7))
-    estimates = [rows_of(sketches.unique_visitors(days).drop("row_count")) for days in (once, twice)]
+    estimates = [rows_of(sketches.unique_visitors(s).drop("row_count")) for s in (once, twice)]
     assert estimates[0] == estimates[1]
     assert_near(estimates[0][-1][-1], 150_000, 150_000)
     assert max(len(row.events) for row in once.collect()) < 140_000

@@ -21,8 +21,8 @@ MOVING_EVENT = (
     [event("e1", "purchase", "03-03 08:00", "03-05")],
 )
 ITEMS_ON_BOTH_SIDES = (
-    [header(1, "C1", "03-01 10:00", "paid", "EUR", "9"), item(1, "A", 1, "3"), item(2, "Z", 1, "7")],
-    [header(2, "C1", "03-03 10:00", "paid", "USD", "7"), item(1, "A", 2, "3")],
+    [header(1, "C1", "03-01", "paid", "EUR", "9"), item(1, "A", 1, "3"), item(2, "Z", 1, "7")],
+    [header(2, "C1", "03-03", "paid", "USD", "7"), item(1, "A", 2, "3")],
 )
 
 
@@ -95,7 +95,7 @@ def test_a_moved_event_is_taken_back_from_the_lateness_mart(replay, warehouse):
     assert_rows(warehouse.gold_daily_late_impact.read(), [(day("03-03"), 1, 1, 1, 1, 1.0, 1.0)])
 
 
-def test_earlier_orders_appear_once_their_day_gets_an_event(replay, warehouse, tmp_path, stored_dir):
+def test_orders_appear_once_their_day_gets_an_event(replay, warehouse, tmp_path, stored_dir):
     deliver(tmp_path / "opdb", OPDB_FEED, ITEMS_ON_BOTH_SIDES[1])
     replay(jobs.stream_daily_metrics, WEB_EVENTS, MOVING_EVENT, str(tmp_path / "opdb"), stored_dir)
     assert_rows(warehouse.gold_daily_metrics.read(), [(day("03-03"), 1, 7, 7.0, None, None)])
@@ -141,7 +141,8 @@ def test_a_late_event_joins_two_sessions_across_midnight(replay, warehouse):
 def test_a_late_purchase_withdraws_the_alerts_within_its_hour(replay, warehouse):
     times = ["03-01 23:29:59", "03-01 23:30:00", "03-09 10:00:00"]
     carts = [event(time, "add_to_cart", time) for time in times]
-    replay(jobs.stream_abandoned_carts, WEB_EVENTS, [carts, [event("p", "purchase", "03-02 00:30")]])
+    purchase = event("late", "purchase", "03-02 00:30")
+    replay(jobs.stream_abandoned_carts, WEB_EVENTS, [carts, [purchase]])
     due = activity.due_cart_alerts(warehouse, at("03-09 11:00"))
     assert_rows(due.select("event_id"), [(times[0],)])
     assert activity.due_cart_alerts(warehouse, at("03-09 11:00:01")).count() == 2

@@ -8,6 +8,7 @@ import pytest
 from tests.building import at, change, day, event, header, item, rate, snapshot, write_feeds
 from tests.comparison import assert_rows
 from tillhouse.models import jobs as models
+from tillhouse.models.dimensions import PRODUCTS
 from tillhouse.quality.jobs import quality_checks
 from tillhouse.reports import jobs as reports
 
@@ -77,7 +78,7 @@ def test_customer_versions_end_a_second_before_the_next(spark, shop, warehouse):
 
 def test_a_missing_snapshot_extends_the_version_before_it(spark, shop):
     periods = [(day("03-01"), day("03-02"), False), (day("03-03"), date.max, True)]
-    dimension = models.dim_product(spark, shop).select("sku", "valid_from", "valid_to", "is_current")
+    dimension = models.dim_product(spark, shop).drop(*PRODUCTS.attributes)
     assert_rows(dimension, [(sku, *period) for sku in "AB" for period in periods])
 
 

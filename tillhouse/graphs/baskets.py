@@ -79,11 +79,12 @@ def communities(items: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _frequent_sets(items: DataFrame, min_baskets: int) -> FrequentSets:
-    return FrequentSets(items.withColumnsRenamed({"order_id": "basket", "sku": "item"}), min_baskets)
+    return FrequentSets(items.select("order_id", "sku").toDF("basket", "item"), min_baskets)
 
 
 def _in_sku_order(lesser: str, greater: str) -> list[Column]:
-    return [F.least("a.item", "b.item").alias(lesser), F.greatest("a.item", "b.item").alias(greater)]
+    skus = ("a.item", "b.item")
+    return [F.least(*skus).alias(lesser), F.greatest(*skus).alias(greater)]
 
 
 def _at_least(count: str, share: Fraction, whole: Column) -> Column:

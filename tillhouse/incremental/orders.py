@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import orders
 from tillhouse.operators.dedup import keep_greatest
-from tillhouse.operators.joins import lookup, stack, with_keys_of, within_range_of
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.schemas import MONEY, USD
 from tillhouse.sources.tables import Day, day_list, days_of, with_departures
 from tillhouse.sources.warehouse import Warehouse
@@ -35,6 +35,8 @@ class OrderFact:
 
     def start(self, opdb: DataFrame, rates: DataFrame) -> None:
         """Build the fact from the history so far. Without this, it starts empty."""
+        if not self.item_counts.read_other_batches("history").isEmpty():
+            raise RuntimeError("The order fact has already taken deliveries.")
         self.item_counts.append(orders.item_counts(opdb), "history")
         self.table.replace(orders.order_fact(opdb, rates))
 
@@ -46,10 +48,11 @@ class OrderFact:
         new_items = self.item_counts.read_batch(batch).withColumnRenamed("item_count", "added")
 
         headers = orders.uncounted_order_fact(opdb, rates)
-        counts = _of_same_orders(self.item_counts.read(), headers)
+        counts = orders.of_same_orders(self.item_counts.read(), headers)
         totals = counts.groupBy("order_id").agg(F.sum("item_count").alias("item_count"))
 
-        days = days_of(stack(headers, _of_same_orders(self.table.read(), new_items)), "order_ts")
+        gaining_items = orders.of_same_orders(self.table.read(), new_items)
+        days = days_of(stack(headers, gaining_items), "order_ts")
         recounted = lookup(self.table.read_days(days), new_items, ["order_id"]).withColumn(
             "item_count", F.col("item_count") + F.coalesce("added", F.lit(0))
         )
@@ -75,9 +78,9 @@ class CurrentOrders:
         """Merge a delivery of the operational feed; returns the days rewritten."""
         headers = orders.order_headers(opdb).filter(F.col("order_id").isNotNull())
         arrivals = stack(headers.withColumn("deliveries", F.lit(1)), orders.item_counts(opdb))
-        stored = _of_same_orders(self.table.read(), arrivals).withColumn("stored", F.lit(True))
+        stored = orders.of_same_orders(self.table.read(), arrivals)
         current = keep_greatest(
-            stack(stored, arrivals),
+            stack(stored.withColumn("stored", F.lit(True)), arrivals),
             ["order_id"],
             orders.HEADER_PRECEDENCE,
             item_count=F.sum("item_count"),
@@ -87,7 +90,3 @@ class CurrentOrders:
         priced = orders.with_usd_total(current, rates)
         changes = with_departures(priced, "order_ts", F.col("stored_days"))
         return self.table.merge(changes, ["order_id"], batch)
-
-
-def _of_same_orders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return with_keys_of(within_range_of(stored, delivered, "order_id"), delivered, ["order_id"])

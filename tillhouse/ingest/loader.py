@@ -168,7 +168,7 @@ class BronzeLoader:
             "loaded": self._main_table().read(),
             "rejected": self.quarantine.read(),
         }
-        tagged = (rows.select("file_name", F.lit(tag).alias("tag")) for tag, rows in sources.items())
+        tagged = (rows.withColumn("tag", F.lit(tag)) for tag, rows in sources.items())
         counts = (F.count_if(F.col("tag") == tag).alias(tag) for tag in sources)
         return stack(*tagged).groupBy("file_name").agg(*counts)
 

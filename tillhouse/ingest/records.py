@@ -17,7 +17,10 @@ from tillhouse.functions import parsing
 from tillhouse.schemas import Schema
 
 # Parquet snapshots carry their cost as a float and their date as text.
-CATALOG_PARQUET_FILE = schemas.CATALOG_SNAPSHOTS | {"unit_cost": "double", "snapshot_date": "string"}
+CATALOG_PARQUET_FILE = schemas.CATALOG_SNAPSHOTS | {
+    "unit_cost": "double",
+    "snapshot_date": "string",
+}
 
 
 def opdb_records(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.dimensions import PRODUCTS, UNKNOWN
-from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.joins import lookup
 
 WORD = r"[\p{L}\p{N}]+"
@@ -12,10 +11,7 @@ WORD = r"[\p{L}\p{N}]+"
 
 def latest_titles(catalog: DataFrame) -> DataFrame:
     """Each SKU's `title` and `category` in its latest snapshot; 'unknown' is no category."""
-    aged = catalog.dropna(subset=["sku", "snapshot_date"]).withColumn(
-        "age", -F.unix_date("snapshot_date")
-    )
-    latest = keep_least(aged, ["sku"], ["age", *PRODUCTS.attributes]).dropna(subset=["title"])
+    latest = PRODUCTS.latest(catalog, "snapshot_date").dropna(subset=["title"])
     return latest.select("sku", "title", F.nullif("category", F.lit(UNKNOWN)).alias("category"))
 
 

@@ -28,7 +28,7 @@ def learn_vectors(co_views: DataFrame, dimensions: int) -> DataFrame:
     skus = links.select("sku").distinct()
     vectors = _with_unit_length(skus.withColumn("vector", start), "vector")
 
-    sums = F.array(*(F.sum(F.col("pull") * F.col("vector")[axis]) for axis in range(dimensions)))
+    sums = F.array(*(F.expr(f"sum(pull * vector[{axis}])") for axis in range(dimensions)))
     moved = F.zip_with("vector", "company", lambda own, pulled: own + pulled).alias("vector")
     for _ in range(PASSES):
         vectors = materialize(vectors)

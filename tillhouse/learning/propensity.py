@@ -77,9 +77,8 @@ def cancellation(
     classifier = Classifier(model_dir, features)
     decided = materialize(current_orders.dropna(subset=["order_ts", "status"]))
     described = with_customer(decided, customers, "order_ts", ["customer_status"])
-    orders = materialize(
-        with_item_count(described, item_counts).withColumn("cancelled", F.col("status") == CANCELLED)
-    )
+    labelled = described.withColumn("cancelled", F.col("status") == CANCELLED)
+    orders = materialize(with_item_count(labelled, item_counts))
     is_past = F.col("order_ts") < instant(cut_off)
     classifier.train(orders.filter(is_past), "cancelled")
     scored = classifier.score(orders.filter(~is_past))

@@ -1,11 +1,11 @@
 """Recommending products that a shopper has not yet put in a cart or bought.
 
-The model is a table of each product's strongest neighbours in shoppers' sessions. A customer's
+The model is a table of rules, from a product to its neighbours in sessions. A customer's
 candidates come from the neighbours of their own products, so no step scores every customer
 against every product. Best sellers fill the list wherever neighbours fall short.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.funnel import ADD_TO_CART, CHECKOUT_START, PURCHASE, STAGES, is_event
@@ -15,10 +15,12 @@ from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.session import materialize
 
-NEIGHBOURS_PER_PRODUCT = 20
+# A smaller share of a product's moves is taken for noise. Shares sum to 1, so this also
+# bounds the rules of a product.
+MIN_SHARE = 0.02
 
-# Popularity only orders the products that neighbours say nothing about.
-POPULARITY_WEIGHT = 1e-6
+# What the best seller scores on popularity alone; the product at rank n gets an n-th of it.
+POPULARITY_WEIGHT = 0.3
 RANKS_PER_CHUNK = 1_000
 
 
@@ -48,12 +50,13 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
 
 
 def _neighbour_model(events: DataFrame, known: DataFrame) -> DataFrame:
-    """Each SKU's strongest neighbours among the `known` SKUs, with their share of its moves."""
-    pairs = neighbouring_skus(events, list(STAGES))
-    offered = lookup(pairs, known.select(F.col("sku").alias("other")), ["other"], "left_semi")
-    strongest = top_per_group(offered, ["sku"], [F.desc("moves"), "other"], NEIGHBOURS_PER_PRODUCT)
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("sku"))
-    return strongest.select("sku", "other", share.alias("share"))
+    """Each SKU's neighbours among the `known` SKUs, with their share of its moves."""
+    pairs = materialize(neighbouring_skus(events, list(STAGES)))
+    totals = pairs.groupBy("sku").agg(F.sum("moves").alias("total"))
+    share = (F.col("moves") / F.col("total")).alias("share")
+    rules = lookup(pairs, totals, ["sku"]).select("sku", "other", share)
+    strong = rules.filter(F.col("share") >= MIN_SHARE)
+    return lookup(strong, known.select(F.col("sku").alias("other")), ["other"], "left_semi")
 
 
 def _from_neighbours(interactions: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> Dat
     # Ranks are listed in chunks, so that no row holds the whole range of a very busy account.
     chunks = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_CHUNK))
     ranks = F.sequence("first", F.least(F.col("first") + (RANKS_PER_CHUNK - 1), "depth"))
-    wanted = depths.withColumn("first", F.explode(chunks)).withColumn("popularity", F.explode(ranks))
+    chunked = depths.withColumn("first", F.explode(chunks))
+    wanted = chunked.select("customer_id", F.explode(ranks).alias("popularity"))
     return lookup(wanted, popular, ["popularity"], "inner").select(
         "customer_id", "sku", (POPULARITY_WEIGHT / F.col("popularity")).alias("score")
     )

@@ -1,6 +1,7 @@
 """The customer and product dimensions, and lookups of what they said at a given time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def product_versions(catalog: DataFrame) -> DataFrame:
     return PRODUCTS.versions(catalog, "snapshot_date")
 
 
+def product_versions_since(catalog: DataFrame, first: date) -> DataFrame:
+    """Only the versions that lookups from the day `first` on can find."""
+    is_older = F.col("snapshot_date") <= first
+    opening = PRODUCTS.latest(catalog.filter(is_older), "snapshot_date")
+    return opening.unionByName(product_versions(catalog.filter(~is_older)))
+
+
 def customer_dimension(opdb: DataFrame) -> DataFrame:
     """Each version of each customer, valid until one second before the next."""
     return CUSTOMERS.intervals(customer_versions(opdb))

@@ -8,7 +8,7 @@ from tillhouse.functions.time import from_epoch
 from tillhouse.models.dimensions import with_customer
 from tillhouse.operators.asof import asof_join_daily
 from tillhouse.operators.dedup import keep_greatest
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, with_keys_of, within_range_of
 from tillhouse.schemas import FACT_ORDERS, USD, conform
 from tillhouse.sources.feeds import records
 
@@ -45,6 +45,11 @@ def current_headers(opdb: DataFrame) -> DataFrame:
     return keep_greatest(identified, ["order_id"], HEADER_PRECEDENCE)
 
 
+def of_same_orders(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose order id occurs in `other`."""
+    return with_keys_of(within_range_of(rows, other, "order_id"), other, ["order_id"])
+
+
 def with_rate(rows: DataFrame, rates: DataFrame, time: str) -> DataFrame:
     """Add `eur_usd` of the very day of `time`. A day listed twice repeats its rows."""
     same_day = F.to_date(time) == F.col("rate_date")

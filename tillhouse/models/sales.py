@@ -5,12 +5,15 @@ the line fact spells the pairs out. Everything that sums lines first reduces eac
 multiplies, so its work stays linear however often an id repeats.
 """
 
+import math
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount, to_usd
 from tillhouse.models.dimensions import with_product
-from tillhouse.models.orders import order_headers, order_items, with_rate
+from tillhouse.models.orders import of_same_orders, order_headers, order_items, with_rate
 from tillhouse.schemas import FACT_ORDER_LINES, USD, conform
 
 HEADER_GROUPS = {"order_id": "bigint", "date": "date", "currency": "string", "copies": "bigint"}
@@ -75,3 +78,11 @@ def sum_by_product_day(lines: DataFrame, rates: DataFrame) -> DataFrame:
 def daily_sales(headers: DataFrame, items: DataFrame, rates: DataFrame) -> DataFrame:
     """Lines, units and dollar revenue per `sku` and order `date`; either may be null."""
     return sum_by_product_day(line_totals(header_groups(headers), item_totals(items)), rates)
+
+
+def daily_sales_since(opdb: DataFrame, rates: DataFrame, start: datetime) -> DataFrame:
+    """The `daily_sales` of the orders placed from the zone-aware moment `start` on."""
+    # Comparing the stored epoch seconds lets the scan skip older headers. Items have no time of
+    # their own, so they are narrowed down by id before they are summed.
+    headers = order_headers(opdb).filter(F.col("order_timestamp") >= math.ceil(start.timestamp()))
+    return daily_sales(headers, of_same_orders(order_items(opdb), headers), rates)

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.session import materialize
 
-SWEEPS_PER_LEVEL = 4
-
 # Another level is tried only if the last one raised modularity by this much.
 MIN_LEVEL_GAIN = 0.02
 
@@ -17,7 +15,7 @@ def find_communities(links: DataFrame) -> DataFrame:
 
     At each level nodes move to the neighbouring community that raises modularity most, and the
     communities then become the nodes of the next level. Moves only follow links, and all
-    choices come from exact sums and hashes, so the same links give the same communities.
+    choices come from exact sums, so the same links give the same communities.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     edges = materialize(links.select(both_ways, "weight"))
@@ -39,28 +37,36 @@ def _move_nodes(edges: DataFrame, total: int) -> DataFrame:
     labels = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     labels = labels.withColumn("community", F.col("node"))
     outward = edges.filter(F.col("node") != F.col("neighbour"))
-    for sweep in range(SWEEPS_PER_LEVEL):
-        labels = materialize(_sweep(outward, labels, total, sweep))
+    for to_larger in (False, True):
+        labels = materialize(_sweep(outward, labels, total, to_larger))
     return labels
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Let half of the nodes move. If all moved at once, neighbours would just swap places."""
-    may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), 2) == sweep % 2
-    movers = labels.filter(may_move)
-    neighbours = labels.select(F.col("node").alias("neighbour"), "community")
-    ties = lookup(edges.filter(may_move), neighbours, ["neighbour"], "inner")
-    staying = movers.select("node", "community", F.lit(0).alias("weight"))
-    options = stack(staying, ties).groupBy("node", "community").agg(F.sum("weight").alias("tie"))
+def _sweep(edges: DataFrame, labels: DataFrame, total: int, to_larger: bool) -> DataFrame:
+    """Move the nodes whose best community is larger than their own, or those where it is not.
 
+    If all nodes moved at once, two neighbours would just swap places.
+    """
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    options = lookup(options, volumes, ["community"], "inner")
-    options = lookup(options, movers.withColumnRenamed("community", "home"), ["node"], "inner")
-    is_home = F.col("community") == F.col("home")
-    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    gain = F.col("tie") - F.col("strength") * (others / total)
-    best = F.max(F.struct(gain, is_home, "community"))["community"].alias("community")
-    return stack(options.groupBy("node", "strength").agg(best), labels.filter(~may_move))
+    placed = lookup(labels, volumes, ["community"], "inner").select(
+        "node", "strength", F.struct("volume", "community").alias("home")
+    )
+    offers = placed.select(F.col("node").alias("neighbour"), "home.*")
+    staying = placed.select("node", "home.*", F.lit(0).alias("weight"))
+    options = (
+        stack(staying, lookup(edges, offers, ["neighbour"], "inner"))
+        .groupBy("node", F.struct("volume", "community").alias("option"))
+        .agg(F.sum("weight").alias("tie"))
+    )
+
+    home, strength = F.col("home"), F.col("strength")
+    is_home = F.col("option") == home
+    others = F.col("option.volume") - F.when(is_home, strength).otherwise(0)
+    gain = F.col("tie") - strength * (others / total)
+    best = F.max(F.struct(gain, is_home, "option"))["option"]
+    chosen = F.when((best > home) == to_larger, best).otherwise(home)["community"]
+    judged = lookup(options, placed, ["node"], "inner").groupBy("node", "strength", "home")
+    return judged.agg(chosen.alias("community")).drop("home")
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from tillhouse.session import materialize
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links `a`-`b`, each `node` that is not the least of its component, with that `root`."""
-    pointing_down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(pointing_down.filter(F.col("node") != F.col("root")).distinct())
+    downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = materialize(downward.filter(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its least one."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
+    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
     return lookup(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -31,6 +31,17 @@ class History:
         dated = usable.withColumnRenamed(effective, "valid_from")
         return keep_least(dated, [self.key, "valid_from"], self.attributes)
 
+    def latest(self, changes: DataFrame, effective: str, *more_keys: str) -> DataFrame:
+        """Per key, the last of its `versions`; all null if none of its changes has a time."""
+        aged = changes.filter(F.col(self.key).isNotNull()).withColumns(
+            {"valid_from": F.col(effective), "_age": -F.unix_micros(F.to_timestamp(effective))}
+        )
+        keys = [self.key, *more_keys]
+        kept = keep_least(aged, keys, ["_age", *self.attributes, "valid_from"], nulls_last=["_age"])
+        is_dated = F.col("valid_from").isNotNull()
+        attributes = (F.when(is_dated, F.col(name)).alias(name) for name in self.attributes)
+        return kept.select(*keys, "valid_from", *attributes)
+
     def intervals(self, versions: DataFrame) -> DataFrame:
         """Add `valid_to` and `is_current`. A version that changes nothing still gets its row."""
         time_type = versions.schema["valid_from"].dataType

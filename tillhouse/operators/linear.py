@@ -60,7 +60,7 @@ def _advance(state: DataFrame, edges: DataFrame, has_hub: bool) -> DataFrame:
     for step in range(1, STEPS_PER_RUN + 1):
         # The values are already partitioned by node, so a step needs a single shuffle, unless
         # the edges of a hub must be shared among several tasks.
-        values = current.select("node", "value").hint("merge")
+        values = current.select("node", "value").hint("shuffle_hash")
         sent = lookup(edges, values, ["node"], "inner") if has_hub else edges.join(values, "node")
         # The last sum carries the rest of the state along, which saves joining it back.
         own = with_base if step == STEPS_PER_RUN else with_base.select("node", "value")

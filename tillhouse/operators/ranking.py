@@ -29,7 +29,8 @@ def with_running_totals(
     of the ranges before it. Only those totals, one row per shuffle partition, are broadcast.
     """
     # Range bounds are sampled, so they are written down before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
     range_totals = ranged.groupBy("_range").agg(
         *(F.sum(value).alias(name) for name, value in values.items())
     )

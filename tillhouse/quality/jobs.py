@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import FIRST_DAY, TODAY
 from tillhouse.models.events import event_fact
 from tillhouse.models.marts import daily_metrics, daily_order_totals
-from tillhouse.models.orders import order_headers, uncounted_order_fact
+from tillhouse.models.orders import (
+    current_headers,
+    order_fact,
+    order_headers,
+    order_items,
+    with_usd_total,
+)
 from tillhouse.quality import checks, profiles, reconciliation
-from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.feeds import Feeds, records
 
 
 def quality_checks(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Build the facts and the daily mart, and check their keys and their freshness."""
     feeds = Feeds(spark, data_dir)
-    orders = uncounted_order_fact(feeds.opdb, feeds.rates)
+    orders = order_fact(feeds.opdb, feeds.rates)
     events = event_fact(feeds.web_events)
     mart = daily_metrics(events, daily_order_totals(orders))
     return checks.warehouse_checks(orders, events, mart, today)
@@ -69,3 +75,25 @@ def purchase_order_matching(spark: SparkSession, data_dir: str, seconds: int = 3
     return reconciliation.purchases_with_order(
         event_fact(feeds.web_events), order_headers(feeds.opdb), timedelta(seconds=seconds)
     )
+
+
+def double_submitted_orders(spark: SparkSession, data_dir: str, seconds: int = 600) -> DataFrame:
+    """Find orders that were submitted again under a new id, which no key check can see."""
+    opdb = Feeds(spark, data_dir).opdb
+    reach = timedelta(seconds=seconds)
+    return reconciliation.double_submits(current_headers(opdb), order_items(opdb), reach)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, day by day, the gap between the mart's gross revenue and net revenue."""
+    feeds = Feeds(spark, data_dir)
+    return reconciliation.gross_to_net(
+        with_usd_total(order_headers(feeds.opdb), feeds.rates),
+        with_usd_total(current_headers(feeds.opdb), feeds.rates),
+    )
+
+
+def late_dimension_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the orders whose customer version arrived after them, and how much later."""
+    opdb = Feeds(spark, data_dir).opdb
+    return reconciliation.late_customer_versions(order_headers(opdb), records(opdb, "customers"))

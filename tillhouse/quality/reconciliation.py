@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.funnel import PURCHASE, is_event
-from tillhouse.functions.money import line_amount
+from tillhouse.functions.money import line_amount, usd_total
+from tillhouse.models.dimensions import CUSTOMERS, with_customer
+from tillhouse.models.orders import CANCELLED, is_standing
 from tillhouse.operators.asof import with_neighbours
+from tillhouse.operators.dedup import keep_least
+from tillhouse.operators.joins import stack
+from tillhouse.operators.sequence import with_next
+
+LINE_FIELDS = ("sku", "quantity", "unit_price")
 
 
 def order_total_findings(opdb: DataFrame) -> DataFrame:
@@ -59,3 +66,78 @@ def purchases_with_order(events: DataFrame, headers: DataFrame, reach: timedelta
     return around.withColumn("nearest", nearest).select(
         *purchases.columns, "nearest.order_id", "nearest.order_ts"
     )
+
+
+def double_submits(current_orders: DataFrame, items: DataFrame, reach: timedelta) -> DataFrame:
+    """The orders that repeat, under a new id, one that was placed at most `reach` earlier.
+
+    A repeat has the same customer, currency and total, and either the same set of lines or none
+    at all. Each order is compared only with the one before it that has the same three.
+    """
+    lines = items.select("order_id", F.xxhash64(F.to_json(F.struct(*LINE_FIELDS))).alias("line"))
+    baskets = lines.distinct().groupBy("order_id").agg(F.bit_xor("line").alias("basket"))
+    content = F.struct("customer_id", "currency", "total_amount").alias("content")
+    in_order = ["order_ts", "order_id"]
+    orders = (
+        current_orders.dropna(subset=["customer_id", "order_ts", "total_amount"])
+        .join(baskets, "order_id", "left")
+        .select(content, *in_order, "basket")
+    )
+
+    is_soon = F.col("next.order_ts") <= F.col("order_ts") + reach
+    adds_nothing = F.col("next.basket").isNull() | (F.col("next.basket") == F.col("basket"))
+    chained = with_next(orders, "content", in_order, ["basket"])
+    return chained.filter(is_soon & adds_nothing).select(
+        "next.order_id",
+        "next.order_ts",
+        "content.customer_id",
+        "content.currency",
+        "content.total_amount",
+        F.col("order_id").alias("repeats_order_id"),
+        F.timestamp_diff("SECOND", "order_ts", "next.order_ts").alias("seconds_later"),
+    )
+
+
+def gross_to_net(all_orders: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Per order day, the steps from the business mart's gross revenue down to net revenue.
+
+    Both inputs are priced headers. Superseded revenue is that of headers which were sent again
+    or have no id.
+    """
+    usd, status, is_current = F.col("total_amount_usd"), F.col("status"), F.col("is_current")
+    both = stack(
+        all_orders.withColumn("is_current", F.lit(False)),
+        current_orders.withColumn("is_current", F.lit(True)),
+    )
+    days = both.dropna(subset=["order_ts"]).groupBy(F.to_date("order_ts").alias("date"))
+    return days.agg(
+        usd_total(F.when(~is_current, usd)).alias("gross_usd"),
+        usd_total(F.when(is_current, -usd).otherwise(usd)).alias("superseded_usd"),
+        usd_total(F.when(is_current & (status == CANCELLED), usd)).alias("cancelled_usd"),
+        usd_total(F.when(is_current & status.isNull(), usd)).alias("no_status_usd"),
+        usd_total(F.when(is_current & is_standing(), usd)).alias("net_usd"),
+    )
+
+
+def late_customer_versions(headers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per order day, the orders that were delivered before the customer version they fall under.
+
+    Enriching such an order on arrival would have given it an older version or none. The longest
+    wait tells how far back enriched orders must be rebuilt.
+    """
+    dated = changes.withColumnsRenamed({"op_ts": "valid_from", "file_day": "known_since"})
+    versions = keep_least(
+        dated, ["customer_id", "valid_from"], [*CUSTOMERS.attributes, "known_since"]
+    )
+    orders = headers.select("customer_id", "order_ts", "file_day").dropna(subset=["order_ts"])
+    wait = F.datediff("known_since", "file_day")
+    return (
+        with_customer(orders, versions, "order_ts", ["known_since"])
+        .groupBy(F.to_date("order_ts").alias("date"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(wait.isNull()).alias("without_version"),
+            F.count_if(wait > 0).alias("version_came_later"),
+            F.max(F.when(wait > 0, wait)).alias("longest_wait_days"),
+        )
+    )

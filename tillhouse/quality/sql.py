@@ -120,3 +120,45 @@ LEFT JOIN (FROM headers WHERE order_id IS NOT NULL) h ON h.customer_id = e.custo
     AND order_ts BETWEEN ts - INTERVAL 300 SECOND AND ts + INTERVAL 300 SECOND
 ORDER BY abs(epoch_us(order_ts) - epoch_us(ts)), order_ts, order_id
 """
+
+DOUBLE_SUBMITTED_ORDERS = f"""
+WITH {SILVER},
+baskets AS (
+    SELECT order_id, list_sort(list(DISTINCT (sku, quantity, unit_price))) AS basket
+    FROM items GROUP BY order_id)
+SELECT order_id, order_ts, customer_id, currency, total_amount,
+    lag(order_id) OVER alike AS repeats_order_id,
+    date_diff('second', lag(order_ts) OVER alike, order_ts) AS seconds_later
+FROM latest_headers LEFT JOIN baskets USING (order_id)
+WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL AND total_amount IS NOT NULL
+WINDOW alike AS (PARTITION BY customer_id, currency, total_amount ORDER BY order_ts, order_id)
+QUALIFY seconds_later <= 600 AND (basket IS NULL OR basket = lag(basket) OVER alike)
+"""
+
+REVENUE_BRIDGE = f"""
+WITH {SILVER},
+gross AS (SELECT date, coalesce(sum(usd), 0) AS gross_usd FROM headers GROUP BY date)
+SELECT date, gross_usd, gross_usd - coalesce(sum(usd), 0) AS superseded_usd,
+    coalesce(sum(usd) FILTER (status = 'cancelled'), 0) AS cancelled_usd,
+    coalesce(sum(usd) FILTER (status IS NULL), 0) AS no_status_usd,
+    coalesce(sum(usd) FILTER (status <> 'cancelled'), 0) AS net_usd
+FROM gross LEFT JOIN latest_headers USING (date) WHERE date IS NOT NULL GROUP BY date, gross_usd
+"""
+
+LATE_DIMENSION_IMPACT = f"""
+WITH {SILVER},
+arrivals AS (
+    SELECT *, (
+        SELECT min(file_day) FROM opdb_feed f
+        WHERE source_table = 'customers' AND f.customer_id = p.customer_id
+            AND epoch_us(op_ts) = epoch_us(valid_from) AND f.status IS NOT DISTINCT FROM p.status
+            AND f.country IS NOT DISTINCT FROM p.country) AS arrived
+    FROM customer_periods p)
+SELECT date, count(*) AS orders, count(*) - count(arrived) AS without_version,
+    count(*) FILTER (arrived > file_day) AS version_came_later,
+    (max(arrived - file_day) FILTER (arrived > file_day))::INT AS longest_wait_days
+FROM headers h
+LEFT JOIN arrivals a ON a.customer_id = h.customer_id
+    AND order_ts >= valid_from AND order_ts < coalesce(superseded, 'infinity')
+WHERE date IS NOT NULL GROUP BY date
+"""

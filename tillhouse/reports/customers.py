@@ -13,7 +13,6 @@ from tillhouse.functions.time import week_of
 from tillhouse.models.dimensions import CUSTOMERS
 from tillhouse.models.events import customer_events
 from tillhouse.operators.calendar import fill_days
-from tillhouse.operators.dedup import keep_least
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.schemas import USD_TOTAL
 from tillhouse.session import materialize
@@ -30,12 +29,12 @@ def customer_base(changes: DataFrame, first: date, last: date) -> DataFrame:
     """
     state = ["country", "status"]
     eve = first - timedelta(days=1)
-    dated = changes.filter(F.col("customer_id").isNotNull() & (F.to_date("op_ts") <= last))
+    dated = changes.filter(F.to_date("op_ts") <= last)
     dated = dated.withColumn("date", F.greatest(F.to_date("op_ts"), F.lit(eve)))
 
     previous = F.lag("state").over(Window.partitionBy("customer_id").orderBy("date"))
     moves = (
-        _latest_state(dated, "customer_id", "date")
+        CUSTOMERS.latest(dated, "op_ts", "date")
         .withColumn("state", F.struct(*state))
         .withColumn("previous", previous)
         .filter(~F.col("state").eqNullSafe(F.col("previous")))
@@ -57,8 +56,7 @@ def customer_base(changes: DataFrame, first: date, last: date) -> DataFrame:
 
 def summary(changes: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per customer known to any feed: current state, lifetime spend and web activity."""
-    is_known = F.col("customer_id").isNotNull()
-    current = _latest_state(changes.filter(is_known), "customer_id")
+    current = CUSTOMERS.latest(changes, "op_ts").drop("valid_from")
     buying = orders.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.sum("total_amount_usd").alias("spend_usd"),
@@ -66,7 +64,7 @@ def summary(changes: DataFrame, orders: DataFrame, events: DataFrame) -> DataFra
         F.max("order_ts").alias("last_order_ts"),
     )
     browsing = (
-        events.filter(is_known)
+        events.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count("*").alias("events"), F.max("ts").alias("last_seen_ts"))
     )
@@ -178,15 +176,5 @@ def activity(events: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def _latest_state(changes: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the attributes of the change with the latest `op_ts`; null if none has one."""
-    aged = changes.withColumn("age", -F.unix_micros("op_ts"))
-    latest = keep_least(aged, keys, ["age", *CUSTOMERS.attributes], nulls_last=["age"])
-    is_dated = F.col("age").isNotNull()
-    return latest.select(
-        *keys, *(F.when(is_dated, F.col(name)).alias(name) for name in CUSTOMERS.attributes)
-    )
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -1,15 +1,13 @@
 """Reports computed straight from the bronze feeds in `data_dir`."""
 
-import math
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import AS_OF, FIRST_DAY, LAST_DAY, TODAY, TRAINING_END
 from tillhouse.functions.time import trailing_start
-from tillhouse.models.dimensions import customer_versions, product_versions
+from tillhouse.models.dimensions import customer_versions, product_versions, product_versions_since
 from tillhouse.models.events import LATE_AFTER_HOURS, event_fact, event_fact_with_delay
 from tillhouse.models.orders import (
     current_headers,
@@ -19,7 +17,7 @@ from tillhouse.models.orders import (
     order_items,
     with_usd_total,
 )
-from tillhouse.models.sales import daily_sales
+from tillhouse.models.sales import daily_sales, daily_sales_since
 from tillhouse.reports import customers, funnels, lateness, revenue, sketches, traffic
 from tillhouse.sources.feeds import Feeds, records
 from tillhouse.sources.warehouse import Warehouse
@@ -29,10 +27,9 @@ def top_categories_by_gmv(
     spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, days: int = 7, k: int = 5
 ) -> DataFrame:
     """Rank the categories with the most dollar revenue in the last days."""
-    feeds = Feeds(spark, data_dir)
-    # Comparing the stored epoch seconds lets the scan skip older orders.
-    recent = F.col("order_timestamp") >= math.ceil(trailing_start(as_of, days).timestamp())
-    return revenue.top_categories(_sales(feeds, recent), product_versions(feeds.catalog), k)
+    feeds, start = Feeds(spark, data_dir), trailing_start(as_of, days)
+    products = product_versions_since(feeds.catalog, start.date())
+    return revenue.top_categories(daily_sales_since(feeds.opdb, feeds.rates, start), products, k)
 
 
 def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +61,9 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the weekly gross margin of each category, at the cost of the order day."""
     feeds = Feeds(spark, data_dir)
-    return revenue.weekly_margin(_sales(feeds, is_standing()), product_versions(feeds.catalog))
+    standing = order_headers(feeds.opdb).filter(is_standing())
+    sales = daily_sales(standing, order_items(feeds.opdb), feeds.rates)
+    return revenue.weekly_margin(sales, product_versions(feeds.catalog))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -238,7 +237,5 @@ def _priced_orders(feeds: Feeds) -> DataFrame:
     return with_usd_total(customer_orders(feeds.opdb), feeds.rates)
 
 
-def _sales(feeds: Feeds, of_orders: Column | None = None) -> DataFrame:
-    headers = order_headers(feeds.opdb)
-    chosen = headers if of_orders is None else headers.filter(of_orders)
-    return daily_sales(chosen, order_items(feeds.opdb), feeds.rates)
+def _sales(feeds: Feeds) -> DataFrame:
+    return daily_sales(order_headers(feeds.opdb), order_items(feeds.opdb), feeds.rates)

@@ -42,26 +42,16 @@ def create_session(app_name: str = "tillhouse") -> SparkSession:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
-    # One listing task per core instead of one per day folder.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    for name, value in (REQUIRED_SETTINGS | unset(spark, PREFERRED_SETTINGS | listing)).items():
+    preferred = _unset(spark, PREFERRED_SETTINGS | _parallelism_settings(spark))
+    for name, value in (REQUIRED_SETTINGS | preferred).items():
         spark.conf.set(name, value)
     return spark
 
 
-def unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of `settings` for which the session has no explicit value."""
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-
-
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` for the length of a block, except where the session has its own value."""
-    applied = unset(spark, settings)
+    applied = _unset(spark, settings)
     for name, value in applied.items():
         spark.conf.set(name, value)
     try:
@@ -79,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
         context.setCheckpointDir(folder)
@@ -103,3 +93,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _parallelism_settings(spark: SparkSession) -> dict[str, str]:
+    """Task counts that follow the cores. A cluster may still be growing, so it gets a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = str(cores if _is_single_machine(spark) else max(200, 4 * cores))
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

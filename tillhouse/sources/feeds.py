@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.session import configure
+from tillhouse.sources.landing import read_numbered_lines
 from tillhouse.sources.storage import Location
 
 # Centuries of daily rates fit in this many bytes. A larger table is joined by shuffle.
@@ -44,7 +45,14 @@ class Feeds:
         return F.broadcast(rates) if small else rates
 
     def inbox(self, feed: str) -> DataFrame:
-        """The lines of a feed's delivered text files that are not loaded yet."""
+        """The numbered lines of a feed's deliveries that are not loaded yet.
+
+        They come from the text files in the folder `inbox_<feed>` if there is one, and otherwise
+        from the table of that name, which has a row per line.
+        """
+        files = f"{self.folder}/inbox_{feed}"
+        if Location(self.spark, files).exists():
+            return read_numbered_lines(self.spark, [files])
         return self._read(f"inbox_{feed}", schemas.INBOX_LINES)
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import Schema, ddl
+from tillhouse.session import materialize
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import no_rows
 
@@ -43,13 +44,16 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         *_line_columns(),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_position"),
     )
+    # A second scan might cut the files at other places.
+    lines = materialize(lines)
     blocks_so_far = Window.partitionBy("_file").orderBy("_block")
     lines_before = F.sum("count").over(blocks_so_far) - F.col("count")
     offsets = lines.groupBy(*block).count().select(*block, lines_before.alias("_offset"))
+    in_block = Window.partitionBy(*block).orderBy("_position")
     return (
-        lines.withColumn("_position", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(Window.partitionBy(*block).orderBy("_position")))
+        lines.withColumn("line_no", F.row_number().over(in_block))
         .join(offsets, block)
         .withColumn("line_no", F.col("_offset") + F.col("line_no"))
         .select("file_name", "line_no", "file_day", "raw_line")

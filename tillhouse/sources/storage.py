@@ -3,6 +3,7 @@
 They go through Hadoop's file-system layer, so they work wherever Spark can read and write.
 """
 
+import copy
 import json
 import uuid
 
@@ -34,6 +35,15 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def first_entry_of(self, folder: str) -> "Location | None":
+        """Any one entry of a subfolder, or None if that is empty."""
+        entries = self._fs.listStatusIterator(self._path.suffix(f"/{folder}"))
+        if not entries.hasNext():
+            return None
+        entry = copy.copy(self)
+        entry._path = entries.next().getPath()
+        return entry
+
     def read_json(self) -> dict | None:
         """The content of a small JSON file, or None if there is no such file."""
         if not self.exists():

@@ -89,7 +89,7 @@ class DailyTable(Table):
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of the given days. Other days are not even listed."""
-        folders = [self._folder(day) for day in self._stored_days() & set(days)]
+        folders = [f"{self.path}/{self._folder(day)}" for day in self._stored_days() & set(days)]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
@@ -158,7 +158,7 @@ class DailyTable(Table):
         return Table(self.spark, f"{self.path}.staging/{name}", schema)
 
     def _folder(self, day: Day) -> str:
-        return f"{self.path}/{self._day}={day or NULL_PARTITION}"
+        return f"{self._day}={day or NULL_PARTITION}"
 
     def _stored_days(self) -> set[Day]:
         prefix = f"{self._day}="
@@ -168,7 +168,7 @@ class DailyTable(Table):
 
     def _overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         if days:
-            self._overwrite(rows.filter(_is_on_days(F.to_date(self.time), days)), days)
+            self._overwrite(rows.filter(_is_on_days(self.time, days)), days)
 
     def _overwrite(self, rows: DataFrame, days: Collection[Day]) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
@@ -177,16 +177,17 @@ class DailyTable(Table):
             .withColumn(self._day, F.to_date(self.time))
             .hint("rebalance", self._day)
         )
-        written = Observation()
+        root = Location(self.spark, self.path)
+        folders = map(self._folder, self._stored_days() & set(days))
+        old_files = {folder: root.first_entry_of(folder) for folder in folders}
         with preferring(rows.sparkSession, WRITE_SETTINGS):
-            writer = by_day.observe(written, _day_set(self._day)).write
-            writer.option("partitionOverwriteMode", "dynamic")
+            writer = by_day.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self._day)
 
-        # Spark leaves a day alone if it gets no rows, so such a day is written empty.
-        for day in set(days) - _days(written.get["days"]):
-            partition = Table(self.spark, self._folder(day), self.schema)
-            if partition.exists():
+        # Spark leaves a day's files alone if it gets no rows, so such a day is written empty.
+        for folder, old_file in old_files.items():
+            if old_file and old_file.exists():
+                partition = Table(self.spark, f"{self.path}/{folder}", self.schema)
                 partition.replace(no_rows(self.spark, self.schema))
 
     def _is_new(self, batch: str) -> bool:
@@ -257,9 +258,10 @@ def _visit(at: Column, deleted: bool) -> Column:
     return F.struct(at.alias("_at"), F.lit(deleted).alias("deleted"))
 
 
-def _is_on_days(day: Column, days: Collection[Day]) -> Column:
-    listed = day.isin([known.isoformat() for known in days if known is not None])
-    return listed | day.isNull() if None in days else listed
+def _is_on_days(time: str, days: Collection[Day]) -> Column:
+    literals = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
+    listed = F.expr(f"to_date(`{time}`) IN ({literals})")
+    return listed | F.col(time).isNull() if None in days else listed
 
 
 def _day_set(time: str) -> Column:

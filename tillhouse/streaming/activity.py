@@ -4,7 +4,7 @@ These jobs take a copy with another time at its own time; only identical copies
 They set no watermark, so a row corrects the stored results however late it is.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import funnel
 from tillhouse.functions.funnel import ADD_TO_CART, PURCHASE, is_event
 from tillhouse.functions.time import instant, slot_of
+from tillhouse.incremental.totals import raised_totals
 from tillhouse.models.events import SESSION_GAP
 from tillhouse.operators.asof import with_neighbours
 from tillhouse.operators.joins import stack, with_keys_of
 from tillhouse.operators.sequence import chain_spans
 from tillhouse.sources.tables import DailyTable, days_of
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start_job
+from tillhouse.streaming.runner import first_sightings, start_job
 
 SLIDING_FUNNEL = (
     {"window_start": "timestamp"}
@@ -62,20 +63,18 @@ def maintain_sliding_funnel(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stage counts of one-hour windows that start every quarter of an hour."""
-    windows = (
-        web_events.select("event_id", "ts", "event")
-        .dropna(subset=["event_id", "ts"])
-        .dropDuplicates()
-        .groupBy(F.window("ts", "1 hour", "15 minutes"))
-        .agg(*funnel.stage_counts())
-        .withColumns({"window_start": F.col("window.start")} | funnel.funnel_rates())
-        .select(*SLIDING_FUNNEL)
-    )
+    table, keys = sliding_funnel_table(warehouse), ["window_start"]
 
-    def apply(changed: DataFrame, batch: str) -> None:
-        sliding_funnel_table(warehouse).merge(changed, ["window_start"], batch)
+    def apply(events: DataFrame, batch: str) -> None:
+        window_start = F.window("ts", "1 hour", "15 minutes")["start"].alias("window_start")
+        added = events.select(window_start, "event").groupBy(*keys).agg(*funnel.stage_counts())
+        stored = table.read_days(_with_eves(days_of(events, "ts")))
+        changed = raised_totals(stored, added, keys).withColumns(funnel.funnel_rates())
+        table.merge(changed, keys, batch)
 
-    return start_job(windows, warehouse, "sliding_funnel", apply, every)
+    counted = web_events.select("event_id", "ts", "event").dropna(subset=["event_id", "ts"])
+    new_events = first_sightings(counted).drop("event_id")
+    return start_job(new_events, warehouse, "sliding_funnel", apply, every)
 
 
 def maintain_sessions(
@@ -86,11 +85,12 @@ def maintain_sessions(
 
     def apply(events: DataFrame, batch: str) -> None:
         if days := days_of(events, "ts"):
-            within_reach = table.read_since(min(days) - ONE_DAY)
+            within_reach = table.read_since(min(_with_eves(days)))
             changes = _session_changes(within_reach, events)
             table.merge(changes, ["customer_id", "session_start"], batch)
 
-    return start_job(_identified(web_events).dropDuplicates(), warehouse, "sessions", apply, every)
+    new_events = first_sightings(_identified(web_events)).drop("event_id")
+    return start_job(new_events, warehouse, "sessions", apply, every)
 
 
 def maintain_cart_alerts(
@@ -107,8 +107,8 @@ def maintain_cart_alerts(
     def apply(events: DataFrame, batch: str) -> None:
         if days := days_of(events, "ts"):
             purchases.append(events.filter(is_event(PURCHASE)), batch)
-            in_period = F.col("ts").between(instant(min(days)), instant(max(days) + 2 * ONE_DAY))
-            open_carts = alerts.read_days(days | {day - ONE_DAY for day in days})
+            in_period = F.col("ts").between(instant(min(days)), instant(max(days)) + 2 * ONE_DAY)
+            open_carts = alerts.read_days(_with_eves(days))
             changes = _alert_changes(open_carts, events, purchases.read().filter(in_period))
             alerts.merge(changes, ["event_id", "customer_id", "cart_ts"], batch)
 
@@ -122,6 +122,11 @@ def due_cart_alerts(warehouse: Warehouse, clock: datetime | None = None) -> Data
     return cart_alert_table(warehouse).read().filter(F.col("deadline") < now)
 
 
+def _with_eves(days: set[date]) -> set[date]:
+    """The days and the day before each, since an event just after midnight reaches back."""
+    return days | {day - ONE_DAY for day in days if day > date.min}
+
+
 def _identified(web_events: DataFrame) -> DataFrame:
     keys = ["event_id", "customer_id", "ts"]
     return web_events.dropna(subset=keys).select(*keys, "event")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.incremental.dimensions import merge_customer_changes
 from tillhouse.incremental.orders import OrderFact
+from tillhouse.incremental.totals import raised_totals
 from tillhouse.models import sales
 from tillhouse.models.dimensions import product_versions
 from tillhouse.models.orders import order_headers, order_items
@@ -62,16 +63,7 @@ def maintain_category_gmv(
     def apply(delivery: DataFrame, batch: str) -> None:
         new_sales = sales.sum_by_product_day(_new_lines(warehouse, delivery, batch), stored.rates)
         added = daily_category_sales(new_sales, product_versions(stored.catalog))
-        totals = (
-            stack(mart.read(), added.withColumn("is_added", F.lit(True)))
-            .groupBy(*keys)
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                F.sum("gmv_usd").alias("gmv_usd"),
-                F.bool_or("is_added").alias("has_changed"),
-            )
-        )
-        mart.merge(totals.filter("has_changed"), keys, batch)
+        mart.merge(raised_totals(mart.read(), added, keys), keys, batch)
 
     orders = _of_kinds(opdb, "orders", "order_items")
     return start_job(orders, warehouse, "category_gmv", apply, every)
@@ -87,7 +79,9 @@ def _new_lines(warehouse: Warehouse, delivery: DataFrame, batch: str) -> DataFra
     new_headers, new_items = headers.read_batch(batch), items.read_batch(batch)
     all_items = within_range_of(items.read(), new_headers, "order_id")
     old_headers = within_range_of(headers.read_other_batches(batch), new_items, "order_id")
-    return stack(sales.line_totals(new_headers, all_items), sales.line_totals(old_headers, new_items))
+    return stack(
+        sales.line_totals(new_headers, all_items), sales.line_totals(old_headers, new_items)
+    )
 
 
 def _of_kinds(opdb: DataFrame, *kinds: str) -> DataFrame:

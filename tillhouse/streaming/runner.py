@@ -3,13 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import Schema, ddl
 from tillhouse.session import configure, preferring
 from tillhouse.sources.warehouse import Warehouse
 
-# A backlog is worked off in batches of this size, which also bounds any one key within a batch.
+# A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 8 * 1024**3
 
 # No row may be dropped as late, so state never expires. It belongs on disk, not on the heap.
@@ -31,6 +32,18 @@ def watch_feed(
     return reader.parquet(folder)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregate folds them before
+    the shuffle. In a stream the current time is that of the batch, so an updated row is new
+    exactly if all of its copies carry the same one.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).filter("_is_new").drop("_is_new")
+
+
 def start_job(
     updates: DataFrame,
     warehouse: Warehouse,
@@ -54,7 +67,5 @@ def start_job(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = updates.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    # The first start fixes the number of state partitions; by default there is one per core.
-    cores = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with preferring(warehouse.spark, STATE_SETTINGS | cores):
+    with preferring(warehouse.spark, STATE_SETTINGS):
         return writer.start(checkpointLocation=warehouse.path(f"streams/{name}/checkpoint"))
