@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparison import assert_rows, rows_of
 from tillhouse.operators import itemsets, linear
-from tillhouse.operators.asof import asof_join, with_neighbours
+from tillhouse.operators.asof import (
+    asof_join,
+    asof_join_daily,
+    asof_join_daily_totals,
+    with_neighbours,
+)
 from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import keep_least
@@ -62,6 +67,23 @@ def test_asof_join_takes_the_latest_version_so_far(spark):
     assert_rows(joined, [(key, ts, n, in_force(key, ts)) for key, ts, n in rows])
 
 
+@pytest.mark.parametrize("join", [asof_join_daily, asof_join_daily_totals])
+def test_daily_asof_joins_bridge_gaps_of_any_length(spark, join):
+    start = date(1969, 11, 1)
+    changes = {0: 1, 1: 1, 2: None, 3: 1, 19: 2, 35: 3, 52: 3, 90: 1}
+    versions = [("a", start + timedelta(days=offset), value) for offset, value in changes.items()]
+    rows = [(k, start + timedelta(days=n), n) for k in ("a", "b", None) for n in range(-3, 130)]
+
+    def in_force(key, n):
+        return changes[max(k for k in changes if k <= n)] if key == "a" and n >= 0 else None
+
+    rows += [("a", None, -1), ("a", date.max, 999)]
+    days = frame(spark, POINTS | {"ts": "date"}, rows)
+    history = frame(spark, VERSIONS | {"valid_from": "date"}, versions)
+    expected = [(key, on, n, in_force(key, n)) for key, on, n in rows]
+    assert_rows(join(days, history, "key", "ts", ["value"]), expected)
+
+
 @pytest.mark.parametrize("minutes", [5, 60])
 def test_neighbours_are_found_across_slot_borders(spark, minutes):
     reach, rows, others = timedelta(minutes=minutes), points(3, 150), points(4, 100)

@@ -35,10 +35,12 @@ def parse_text(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     well_written = _matches(text, TEXT_PATTERNS[data_type.partition("(")[0]])
+    value = text.try_cast(data_type)
     if data_type == "timestamp":
         # ISO allows a zone right after the minutes; Spark wants seconds before it.
-        text = F.regexp_replace(text, r"(T\d{2}:\d{2})(?!:)", "$1:00")
-    return F.when(well_written, text.try_cast(data_type))
+        with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?!:)", "$1:00")
+        value = F.coalesce(value, with_seconds.try_cast(data_type))
+    return F.when(well_written, value)
 
 
 def csv_fields(line: Column, names: list[str]) -> Column:
@@ -56,15 +58,16 @@ def json_fields(line: Column) -> Column:
     """A line as a map from field name to variant; null unless it is exactly one JSON object."""
     # The parser stops after the first value, so the line is put in an array with an end mark.
     # Only if the mark comes second and last was there nothing behind the object.
-    mark = F.xxhash64(line).cast("string")
-    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")))
+    mark = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]"))
 
     def only_object(parts: Column) -> Column:
-        whole = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == mark)
-        return F.when(whole, F.get(parts, 0).try_cast("map<string,variant>"))
+        has_mark = F.try_variant_get(parts, "$[1]", "bigint") == mark
+        has_more = F.try_variant_get(parts, "$[2]", "variant").isNotNull()
+        return F.when(has_mark & ~has_more, F.try_variant_get(parts, "$[0]", "map<string,variant>"))
 
     # Passing the parsed value through a lambda makes Spark parse each line once.
-    return F.transform(F.array(values.try_cast("array<variant>")), only_object)[0]
+    return F.transform(F.array(F.try_parse_json(wrapped)), only_object)[0]
 
 
 def json_kind(value: Column) -> Column:
@@ -76,10 +79,11 @@ def json_kind(value: Column) -> Column:
 def parse_json_value(value: Column, data_type: str) -> Column:
     """A variant as the given type; null if the JSON value is of another kind or does not fit."""
     if data_type == "bigint":
-        return F.when(json_kind(value) == "BIGINT", value.try_cast(data_type))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
     if data_type.startswith("decimal"):
         return F.when(json_kind(value).isin(*JSON_NUMBER_KINDS), value.try_cast(data_type))
-    return F.when(json_kind(value) == "STRING", parse_text(value.try_cast("string"), data_type))
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(is_text, parse_text(value.try_cast("string"), data_type))
 
 
 def _matches(text: Column, pattern: str) -> Column:

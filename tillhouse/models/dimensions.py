@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.asof import asof_join, asof_join_daily
+from tillhouse.operators.asof import asof_join, asof_join_daily, asof_join_daily_totals
 from tillhouse.operators.history import History
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DIM_PRODUCT, MONEY
@@ -108,29 +108,15 @@ def or_unknown(name: str) -> Column:
 
 def with_daily_category(totals: DataFrame, products: DataFrame, *more_columns: str) -> DataFrame:
     """Add the reporting category of the day to rows aggregated by `sku` and `date`."""
-    found = asof_join_daily(totals, products, "sku", "date", ["category", *more_columns])
+    found = asof_join_daily_totals(totals, products, "sku", "date", ["category", *more_columns])
     return found.withColumn("category", or_unknown("category"))
 
 
-def product_days(
-    facts: DataFrame, products: DataFrame, time: str, columns: Sequence[str]
-) -> DataFrame:
-    """The product `columns` in force for each `sku` and `date` that occurs in the facts."""
-    used = facts.select("sku", F.to_date(time).alias("date")).dropna().distinct()
-    return asof_join_daily(used, products, "sku", "date", columns)
-
-
-def join_product_days(facts: DataFrame, days: DataFrame, time: str) -> DataFrame:
-    """Add the columns of `product_days` to facts. The day in the key spreads a best seller."""
-    dated = facts.withColumn("_day", F.to_date(time))
-    return lookup(dated, days.withColumnRenamed("date", "_day"), ["sku", "_day"]).drop("_day")
-
-
 def with_product(
     facts: DataFrame, products: DataFrame, time: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add the `columns` of each fact's SKU as of its latest snapshot up to the day of `time`."""
-    return join_product_days(facts, product_days(facts, products, time, columns), time)
+    return asof_join_daily(facts, products, "sku", time, columns)
 
 
 def with_customer(

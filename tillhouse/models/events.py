@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import end_of_day
-from tillhouse.models.dimensions import join_product_days, product_days
+from tillhouse.models.dimensions import with_product
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_least
 
@@ -64,12 +64,8 @@ def events_with_dimensions(
     events: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each event with its customer as of that instant and its product as of that day."""
-    own = ["event_id", "ts", "customer_id", "event", "sku"]
-    of_customer = ["customer_status", "country"]
-    of_product = ["category", "active_flag"]
-
     # Events are unique, so they can go through the customer's time line themselves.
     versions = customers.withColumnRenamed("status", "customer_status")
-    widened = asof_join(events.select(*own), versions, "customer_id", "ts", of_customer)
-    days = product_days(events, products, "ts", of_product)
-    return join_product_days(widened, days, "ts").select(*own, *of_customer, *of_product)
+    facts = events.select("event_id", "ts", "customer_id", "event", "sku")
+    widened = asof_join(facts, versions, "customer_id", "ts", ["customer_status", "country"])
+    return with_product(widened, products, "ts", ["category", "active_flag"])

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_usd
 from tillhouse.functions.time import from_epoch
 from tillhouse.models.dimensions import with_customer
-from tillhouse.operators.asof import asof_join_daily
+from tillhouse.operators.asof import asof_join_daily_totals
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import lookup, with_keys_of, within_range_of
-from tillhouse.schemas import FACT_ORDERS, USD, conform
+from tillhouse.schemas import FACT_ORDERS, FX_RATES, USD, conform
 from tillhouse.sources.feeds import records
 
 CANCELLED = "cancelled"
@@ -105,7 +105,7 @@ def euro_orders_at_carried_rate(headers: DataFrame, rates: DataFrame) -> DataFra
         {"currency": F.lit("EUR"), "valid_from": F.col("rate_date")}
     )
     order_days = orders.select("currency", "date").distinct()
-    carried = asof_join_daily(order_days, known_rates, "currency", "date", ["rate_date", "eur_usd"])
+    carried = asof_join_daily_totals(order_days, known_rates, "currency", "date", list(FX_RATES))
     # One row per order day is small whatever the number of orders.
     return orders.join(F.broadcast(carried.drop("currency")), "date", "left").select(
         "order_id",

@@ -1,9 +1,8 @@
 """Point-in-time joins.
 
-A join on `time BETWEEN valid_from AND valid_to` compares each row with every version of its
-key. These operators instead sort rows and versions into one time line and carry the last
-version forward, which is linear in both. They never add or drop a row; a row without a key,
-a time or a match gets nulls. Versions must be unique per key and time.
+A plain join on `time BETWEEN valid_from AND valid_to` brings all rows of a key into one task
+and compares each with every version. The operators here avoid that. They never add or drop a
+row; a row without a key, a time or a match gets nulls. Versions must be unique per key and time.
 """
 
 from collections.abc import Sequence
@@ -13,15 +12,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import SLOT, slot_of
+from tillhouse.operators.history import History
 from tillhouse.operators.joins import stack
 
+DAY_LANES = 16
+
 
 def asof_join_daily(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add `columns` of the key's version with the latest date `valid_from` up to the row's day.
+
+    Versions are first reduced to real changes of these columns. The day then salts the join: a
+    version is copied to the lanes of the days it covers, and a row meets only those of its lane.
+    """
+    history = History(key, tuple(columns))
+    periods = history.intervals(history.compact(versions.select(key, "valid_from", *columns)))
+    first, last = F.unix_date("valid_from"), F.unix_date("valid_to")
+    covered = F.explode(F.sequence(first, F.least(last, first + (DAY_LANES - 1))))
+    lanes = periods.select(
+        F.col(key).alias("_key"),
+        covered.alias("_day"),
+        first.alias("_first"),
+        last.alias("_last"),
+        *columns,
+    )
+    day = F.unix_date(F.to_date(time))
+    is_in_force = [
+        F.col(key) == F.col("_key"),
+        F.pmod(day, DAY_LANES) == F.pmod("_day", DAY_LANES),
+        day.between(F.col("_first"), F.col("_last")),
+    ]
+    return rows.join(lanes, is_in_force, "left").select(*rows.columns, *columns)
+
+
+def asof_join_daily_totals(
     rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add `columns` of the key's version with the latest date `valid_from` up to `day`.
+    """Like `asof_join_daily`, for rows that are already aggregated per key and `day`.
 
-    A key's time line is sorted in one task, so aggregate `rows` per key and day first.
+    The calendar then bounds a key's rows, so they are simply sorted in among its versions.
     """
     timeline = stack(rows.withColumn("_at", F.col(day)), _version_points(versions, key, columns))
     return _rows_with_version(timeline, [key], rows.columns, columns)
@@ -32,8 +62,9 @@ def asof_join(
 ) -> DataFrame:
     """Add `columns` of the key's version with the latest timestamp `valid_from` up to `time`.
 
-    The time line is cut into slots. Each slot that holds rows is first handed the version in
-    force when it opens; after that the slots of a busy key are independent of each other.
+    Rows and versions are sorted into one time line, along which the last version is carried.
+    The line is cut into slots, and each slot that holds rows is handed the version in force when
+    it opens; after that the slots of a busy key are independent of each other.
     """
     points = _version_points(versions, key, columns).withColumn("_slot", slot_of("_at"))
     probes = _probes(rows, time, SLOT)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import SLOT, micros, slot_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
 
 
 def with_next(
@@ -15,23 +15,21 @@ def with_next(
 ) -> DataFrame:
     """Add the struct `next` with the `order` and `columns` values of the key's next row.
 
-    `order` starts with a non-null timestamp and must be unique within a key. Rows are first
-    linked inside their time slot. Only the first and last row of each slot go on to a window
-    over the whole key, whose size therefore depends on the calendar and not on the traffic.
+    `order` starts with a non-null timestamp and must be unique within a key. Rows are linked
+    inside their time slot, and each slot is lent the first row of the key's next one. Only
+    those first rows are sorted per key, so that work depends on the calendar, not the traffic.
     """
-    following = F.lead(F.struct(*order, *columns))
-    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
-    linked = rows.withColumn("_slot", slot_of(order[0])).withColumns(
-        {"next": following.over(in_slot), "_first": F.row_number().over(in_slot) == 1}
-    )
-    is_last = F.col("next").isNull()
-    bridged = (
-        linked.filter(F.col("_first") | is_last)
-        .withColumn("_bridge", following.over(Window.partitionBy(key).orderBy(*order)))
-        .filter(is_last)
-        .select(*rows.columns, F.col("_bridge").alias("next"))
+    values = F.struct(*order, *columns)
+    slotted = rows.withColumn("_slot", slot_of(order[0]))
+    heads = slotted.groupBy(key, "_slot").agg(F.min(values).alias("_head"))
+    lent = (
+        heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(key).orderBy("_slot")))
+        .filter(F.col("_head").isNotNull())
+        .select(key, "_slot", "_head.*", F.lit(True).alias("_is_lent"))
     )
-    return linked.filter(~is_last).select(*rows.columns, "next").unionByName(bridged)
+    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    linked = stack(slotted, lent).withColumn("next", F.lead(values).over(in_slot))
+    return linked.filter(F.col("_is_lent").isNull()).select(*rows.columns, "next")
 
 
 def chain_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike the default INT96, this encoding has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so such a fused stage is slower than an unfused one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These can only be chosen before a session starts.
