@@ -4,13 +4,20 @@ import json
 
 import pytest
 
-from tests.building import at, day, deliver_text, epoch, header, rate, write_feeds
-from tests.comparison import assert_rows
+from tests.building import at, data_files, day, deliver_text, epoch, header, rate, write_feeds
+from tests.comparison import assert_rows, rows_of
 from tillhouse import cli
 from tillhouse.ingest.loader import BronzeLoader
 from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.jobs import publish_checked_orders
+from tillhouse.plans.jobs import publish_checked_orders, query_warehouse
 from tillhouse.plans.publication import OrderPublisher
+from tillhouse.plans.update import update_warehouse
+from tillhouse.sources.tables import DailyTable
+from tillhouse.sources.warehouse import Warehouse
+
+
+def as_text(table):
+    return table.read().selectExpr(*(f"string({name})" for name in table.schema))
 
 
 def test_a_build_that_is_stopped_or_repeated_gives_the_same_rows(spark, tmp_path, monkeypatch):
@@ -50,6 +57,39 @@ def test_a_build_that_is_stopped_or_repeated_gives_the_same_rows(spark, tmp_path
         assert_rows(build_warehouse(*arguments), expected)
 
 
+def test_an_update_reaches_the_tables_of_a_full_build_and_spares_other_days(spark, tmp_path):
+    landing = tmp_path / "landing"
+    updated, rebuilt = (Warehouse(spark, str(tmp_path / name)) for name in ("updated", "rebuilt"))
+
+    def deliver_day(number, opdb, events):
+        deliver_text(landing / "opdb" / f"{number}.jsonl", list(map(json.dumps, opdb)))
+        deliver_text(landing / "web_events" / f"{number}.jsonl", list(map(json.dumps, events)))
+
+    def view(event_id, on):
+        return {"event_id": event_id, "ts": f"2024-{on}T08:00:00Z", "load_day": "2024-05-07"}
+
+    order = {"table": "orders", "status": "paid", "currency": "EUR", "total_amount": 10}
+    orders = [order | {"order_id": n, "order_timestamp": epoch(at(f"05-0{n}"))} for n in (1, 2, 3)]
+    buyer = {"table": "customers", "customer_id": "C1", "op_ts": "2024-05-02T00:00:00Z"}
+    deliver_day(1, [*orders, buyer], [view("stays", "05-01"), view("moves", "05-05")])
+    build_warehouse(spark, str(landing), updated.root)
+    first_day = {name for name in data_files(updated.fact_orders) if "05-01" in name}
+
+    late = [{"table": "order_items", "order_id": 2}, buyer | {"op_ts": "2024-05-04T00:00:00Z"}]
+    deliver_day(2, late, [view("moves", "05-03")])
+    deliver_text(landing / "fx" / "2.csv", ["date,eur_usd", "2024-05-03,1.2"])
+    deliver_text(landing / "catalog" / "2.csv", ["header", "A,lamp,home,1,true,2024-05-03"])
+    update_warehouse(spark, str(landing), updated.root)
+    build_warehouse(spark, str(landing), rebuilt.root)
+
+    assert first_day and first_day <= data_files(updated.fact_orders)
+    for name, table in vars(updated).items():
+        if isinstance(table, DailyTable):
+            assert_rows(as_text(table), rows_of(as_text(getattr(rebuilt, name))))
+    statement = "SELECT total_amount_usd FROM fact_orders WHERE day = '2024-05-03'"
+    assert_rows(query_warehouse(spark, updated.root, statement), [(12,)])
+
+
 def test_staged_orders_stay_hidden_until_they_are_published(spark, tmp_path, warehouse):
     orders = [header(order_id, "C1", "03-01 10:00", "paid", "USD", "5") for order_id in (1, 2, 2)]
     publish_checked_orders(spark, write_feeds(tmp_path, opdb_feed=orders), warehouse.root)

@@ -11,8 +11,8 @@ import pytest
 from tests.building import at, data_files, day, deliver, deliver_text, frame, numbered
 from tests.comparison import assert_rows
 from tillhouse import schemas
-from tillhouse.ingest import loader, records
-from tillhouse.ingest.detection import daily_json_schemas, read_with_detected_schema
+from tillhouse.ingest import jobs, loader, records
+from tillhouse.ingest.detection import daily_json_schemas
 from tillhouse.ingest.loader import BronzeLoader, TableNotEmptyError
 from tillhouse.sources.landing import read_numbered_lines
 
@@ -128,6 +128,16 @@ def test_a_folder_may_mix_parquet_and_csv_snapshots(warehouse, tmp_path):
     assert_rows(rejected, [(day("05-01"), "bad_type"), (day("05-02"), "bad_fields")])
 
 
+def test_offending_lines_of_real_files_are_quarantined_unchanged(spark, tmp_path, warehouse):
+    lines = ["", '  {"table": "orders", "order_id": 1}']
+    deliver_text(tmp_path / "inbox_opdb" / "a.jsonl", lines)
+    deliver_text(tmp_path / "inbox_web_events" / "b.jsonl", [event_line("e1")])
+    expected = [("opdb", "a.jsonl", 2, "missing_key"), ("web_events", "b.jsonl", 1, "unknown_kind")]
+    assert_rows(jobs.validate_feed_records(spark, str(tmp_path), warehouse.root), expected)
+    quarantine = spark.read.parquet(warehouse.path("quarantine/offending_lines"))
+    assert_rows(quarantine.select("raw_line"), [(lines[1],), (event_line("e1"),)])
+
+
 def test_a_field_gets_the_narrowest_type_that_fits_its_values(spark):
     values = {
         "integer": ["1", "9" * 25],
@@ -151,4 +161,4 @@ def test_schemas_are_detected_in_all_three_formats(spark, tmp_path):
         "parquet": {"sku": "string", "cost": "double"},
     }
     for file_format, schema in expected.items():
-        assert dict(read_with_detected_schema(spark, str(tmp_path), file_format).dtypes) == schema
+        assert dict(jobs.detect_file_schema(spark, str(tmp_path), file_format).collect()) == schema

@@ -40,7 +40,7 @@ WHERE status IS NOT NULL AND date >= '2024-04-01'
 
 @pytest.fixture(params=["awkward_dir", "empty_dir", "large_dir"])
 def data_dir(request):
-    """Accuracy is only judged on the large feeds; the others check the rows."""
+    """Accuracy is only measured on the large feeds; the others check the rows."""
     return request.getfixturevalue(request.param)
 
 

@@ -6,7 +6,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.graphs import jobs as graph_jobs
@@ -16,6 +16,7 @@ from tillhouse.learning import jobs as learning_jobs
 from tillhouse.models import jobs as model_jobs
 from tillhouse.plans import jobs as plan_jobs
 from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.update import update_warehouse
 from tillhouse.quality import jobs as quality_jobs
 from tillhouse.reports import jobs as report_jobs
 from tillhouse.session import create_session
@@ -38,8 +39,8 @@ Job = Callable[..., DataFrame | StreamingQuery]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The full build and the public functions of every `jobs` module, by name."""
-    jobs = {"build_warehouse": build_warehouse}
+    """The two whole-warehouse runs and the public functions of every `jobs` module, by name."""
+    jobs = {"build_warehouse": build_warehouse, "update_warehouse": update_warehouse}
     for module in JOB_MODULES:
         for name, member in vars(module).items():
             is_own_function = inspect.isfunction(member) and member.__module__ == module.__name__

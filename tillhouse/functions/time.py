@@ -52,7 +52,12 @@ def day_range(first: date, last: date) -> Column:
     return F.sequence(F.lit(first), F.lit(last))
 
 
+def in_utc(moment: datetime | None) -> datetime:
+    """The moment, or now if it is None, in UTC. One without a zone is taken to be UTC."""
+    moment = moment or datetime.now(UTC)
+    return moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC)
+
+
 def trailing_start(as_of: datetime | None, days: int) -> datetime:
     """The moment `days` days before `as_of`, or before now if that is None."""
-    now = as_of or datetime.now(UTC)
-    return now.replace(tzinfo=now.tzinfo or UTC).astimezone(UTC) - timedelta(days=days)
+    return in_utc(as_of) - timedelta(days=days)

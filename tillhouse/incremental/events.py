@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import instant
 from tillhouse.models.events import earliest_copies, event_fact, with_delay
-from tillhouse.operators.joins import stack, with_keys_of
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import EVENT_FIELDS
-from tillhouse.sources.tables import DailyTable, Day, day_list, with_departures
+from tillhouse.sources.days import Day, day_list
+from tillhouse.sources.tables import DailyTable, with_departures
 
 
 def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Day]:
@@ -20,7 +21,7 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     """
     delay_columns = [name for name in fact.schema if name not in EVENT_FIELDS]
     arrivals = with_delay(web_events).select(*fact.schema)
-    rivals = with_keys_of(fact.read(), arrivals, ["event_id"]).withColumn("stored", F.lit(True))
+    rivals = fact.read_keys_of(arrivals, ["event_id"]).withColumn("stored", F.lit(True))
     winners = earliest_copies(
         stack(rivals, arrivals),
         *delay_columns,

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.events import upsert_events
 from tillhouse.incremental.orders import OrderFact
 from tillhouse.models.marts import daily_late_impact, daily_metrics, daily_order_totals
-from tillhouse.sources.tables import Day, write_together
+from tillhouse.sources.days import Day
+from tillhouse.sources.tables import write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -21,12 +22,19 @@ def absorb_deliveries(
         lambda: OrderFact(warehouse).add(opdb, rates, batch),
     )
     days = event_days | order_days
-    refresh_metrics(warehouse, daily_order_totals(warehouse.fact_orders.read_days(days)), days)
+    refresh_metrics(warehouse, days)
     return days
 
 
-def refresh_metrics(warehouse: Warehouse, order_totals: DataFrame, days: Collection[Day]) -> None:
-    """Recompute days of the business mart. A day left without events loses its row."""
+def refresh_metrics(
+    warehouse: Warehouse, days: Collection[Day], order_totals: DataFrame | None = None
+) -> None:
+    """Recompute days of the business mart. A day left without events loses its row.
+
+    The daily order totals come from the stored order fact unless they are given.
+    """
+    if order_totals is None:
+        order_totals = daily_order_totals(warehouse.fact_orders.read_days(days))
     metrics = daily_metrics(warehouse.fact_web_events.read_days(days), order_totals)
     warehouse.gold_daily_metrics.replace_days(metrics, days)
 

@@ -1,5 +1,7 @@
 """Keeping stored order tables current. Items may arrive before or long after their header."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tillhouse.models import orders
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.schemas import MONEY, USD
-from tillhouse.sources.tables import Day, day_list, days_of, with_departures
+from tillhouse.sources.days import Day, day_list, days_of, is_on_days
+from tillhouse.sources.tables import DailyTable, with_departures
 from tillhouse.sources.warehouse import Warehouse
 
 ITEM_COUNTS = {"order_id": "bigint", "item_count": "bigint"}
@@ -23,8 +26,18 @@ CURRENT_ORDERS = {
 }
 
 
+def rebuild_order_days(
+    fact: DailyTable, opdb: DataFrame, rates: DataFrame, days: Collection[Day]
+) -> None:
+    """Rebuild some days of the order fact from the whole operational feed."""
+    if days:
+        headers = orders.uncounted_order_fact(opdb, rates).filter(is_on_days("order_ts", days))
+        counts = orders.item_counts(orders.of_same_orders(opdb, headers))
+        fact.replace_days(orders.with_item_count(headers, counts), days)
+
+
 class OrderFact:
-    """Extends `fact_orders` delivery by delivery, to the same rows as a full rebuild.
+    """Extends `fact_orders` from each delivery alone, to the same rows as a full rebuild.
 
     The item counts of every delivery are kept beside the fact, for headers that come later.
     """

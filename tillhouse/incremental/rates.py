@@ -8,7 +8,7 @@ from tillhouse.ingest.records import rate_records
 from tillhouse.models.orders import with_usd_total
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.schemas import FX_RATES, RATE, USD_TOTAL
-from tillhouse.sources.tables import days_of
+from tillhouse.sources.days import days_of
 from tillhouse.sources.warehouse import Warehouse
 
 RESTATEMENTS = {

@@ -12,7 +12,6 @@ from tillhouse.operators.joins import stack
 from tillhouse.schemas import Schema
 from tillhouse.sources import landing
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import AppendTable
 from tillhouse.sources.warehouse import Warehouse
 
 LEDGER = {"path": "string", "load_id": "bigint"}
@@ -105,6 +104,7 @@ class BronzeLoader:
             name: warehouse.bronze_table(name, schema | {"file_name": "string"})
             for name, schema in feed.tables.items()
         }
+        self.main_table = next(iter(self.tables.values()))
         self.quarantine = warehouse.append_table(f"quarantine/{feed.name}", schemas.QUARANTINE)
         self.ledger = warehouse.append_table(f"state/loaded_{feed.name}_files", LEDGER)
 
@@ -157,24 +157,26 @@ class BronzeLoader:
         )
         self.ledger.append(entries, _batch(load_id))
 
+    def finished_batches(self) -> list[str]:
+        """The batches of the bronze tables that are final, oldest first."""
+        history = [HISTORY_BATCH] if self.main_table.has_batch(HISTORY_BATCH) else []
+        return history + [_batch(load_id) for load_id in range(1, self.next_load_id())]
+
     def rows(self) -> DataFrame:
         """The feed as it is stored in its first bronze table."""
-        return self._main_table().read().drop("file_name")
+        return self.main_table.read().drop("file_name")
 
     def line_balance(self) -> DataFrame:
         """Per delivered text file, its lines beside its rows in bronze and in quarantine."""
         sources = {
             "line_count": landing.read_lines(self.spark, [self.folder]),
-            "loaded": self._main_table().read(),
+            "loaded": self.main_table.read(),
             "rejected": self.quarantine.read(),
         }
         tagged = (rows.withColumn("tag", F.lit(tag)) for tag, rows in sources.items())
         counts = (F.count_if(F.col("tag") == tag).alias(tag) for tag in sources)
         return stack(*tagged).groupBy("file_name").agg(*counts)
 
-    def _main_table(self) -> AppendTable:
-        return next(iter(self.tables.values()))
-
     def _require_empty(self, load_id: int) -> None:
         for table in self.tables.values():
             if not table.read_other_batches(_batch(load_id)).isEmpty():

@@ -43,5 +43,5 @@ def _offenders(
     for name, (first_key, second_key) in keys_by_kind.items():
         lacks_key = F.col(first_key).isNull() | F.col(second_key).isNull()
         reason = reason.when(kind == name, F.when(lacks_key, "missing_key"))
-    judged = parsed.withColumns({"feed": F.lit(feed), "reason": reason.otherwise("unknown_kind")})
-    return judged.filter(F.col("reason").isNotNull()).select(*OFFENDING_LINES)
+    rated = parsed.withColumns({"feed": F.lit(feed), "reason": reason.otherwise("unknown_kind")})
+    return rated.filter(F.col("reason").isNotNull()).select(*OFFENDING_LINES)

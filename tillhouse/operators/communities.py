@@ -21,9 +21,11 @@ def find_communities(links: DataFrame) -> DataFrame:
     edges = materialize(links.select(both_ways, "weight"))
     members = edges.select("node", F.col("node").alias("community")).distinct()
     total, modularity = _total_and_modularity(edges)
-    while total:
+    if not total:
+        return members
+    while True:
         labels = _move_nodes(edges, total)
-        edges = materialize(_contract(edges, labels))
+        edges = materialize(_collapse(edges, labels))
         gain = _total_and_modularity(edges)[1] - modularity
         if gain > 0:
             members = _relabel(members, "community", labels)
@@ -65,11 +67,11 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, to_larger: bool) ->
     gain = F.col("tie") - strength * (others / total)
     best = F.max(F.struct(gain, is_home, "option"))["option"]
     chosen = F.when((best > home) == to_larger, best).otherwise(home)["community"]
-    judged = lookup(options, placed, ["node"], "inner").groupBy("node", "strength", "home")
-    return judged.agg(chosen.alias("community")).drop("home")
+    per_node = lookup(options, placed, ["node"], "inner").groupBy("node", "strength", "home")
+    return per_node.agg(chosen.alias("community")).drop("home")
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
     between = _relabel(_relabel(edges, "node", labels), "neighbour", labels)
     return between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 

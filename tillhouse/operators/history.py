@@ -64,7 +64,10 @@ class History:
         These are the versions not stored yet, those that beat a stored one of the same time,
         and the stored ones whose interval they cut short.
         """
-        affected = with_keys_of(stored, versions, [self.key]).select(
+        # Versions that ended well before the earliest new one cannot change, and are not read.
+        earliest = versions.agg(F.date_sub(F.min("valid_from"), 1)).scalar()
+        recent = stored.filter(F.col("valid_to") >= earliest)
+        affected = with_keys_of(recent, versions, [self.key]).select(
             self.key, "valid_from", *self.attributes, F.col("valid_to").alias("_stored_to")
         )
         merged = keep_least(

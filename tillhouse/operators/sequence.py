@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import SLOT, micros, slot_of
+from tillhouse.functions.time import micros, slot_of
 from tillhouse.operators.joins import lookup, stack
 
 

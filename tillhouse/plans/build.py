@@ -1,21 +1,51 @@
 """The whole warehouse in one run: bronze, silver, gold, then the checks."""
 
-from datetime import UTC, date, datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.time import in_utc
 from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import stack
 from tillhouse.quality.checks import warehouse_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import DailyTable, write_together
+from tillhouse.sources.storage import Location
+from tillhouse.sources.tables import AppendTable, DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A loaded batch of one feed, with a note of whether silver and gold include it yet."""
+
+    warehouse: Warehouse
+    feed: str
+    table: AppendTable
+    batch: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.feed}-{self.batch}"
+
+    def read(self) -> DataFrame:
+        return self.table.read_batch(self.batch)
+
+    def is_modelled(self) -> bool:
+        return self._note().exists()
+
+    def mark_modelled(self) -> None:
+        self._note().create_json({"modelled_at": datetime.now(UTC).isoformat()})
+
+    def _note(self) -> Location:
+        return Location(self.table.spark, self.warehouse.path(f"state/modelled/{self.name}.json"))
+
+
 def build_warehouse(
     spark: SparkSession,
     landing_dir: str,
@@ -30,20 +60,30 @@ def build_warehouse(
     from the layer below, so the remedy for a stopped run is to run again.
     """
     warehouse = Warehouse(spark, target)
-    load_bronze(warehouse, landing_dir, history_dir)
+    deliveries = load_bronze(warehouse, landing_dir, history_dir)
     rebuild_silver(warehouse)
     rebuild_gold(warehouse)
-    return build_report(warehouse, (as_of or datetime.now(UTC)).date())
+    for delivery in deliveries:
+        delivery.mark_modelled()
+    return build_report(warehouse, as_of)
+
 
+def load_bronze(
+    warehouse: Warehouse, landing_dir: str, history_dir: str | None = None
+) -> list[Delivery]:
+    """Load the new files of all feeds, and return what the models do not include yet."""
 
-def load_bronze(warehouse: Warehouse, landing_dir: str, history_dir: str | None = None) -> None:
-    def load(feed: FeedFormat) -> None:
+    def load(feed: FeedFormat) -> list[Delivery]:
         loader = BronzeLoader(warehouse, feed, landing_dir)
         if history_dir is not None:
             loader.adopt(Feeds(warehouse.spark, history_dir))
         loader.run()
+        batches = loader.finished_batches()
+        return [Delivery(warehouse, feed.name, loader.main_table, batch) for batch in batches]
 
-    write_together(warehouse.spark, *(partial(load, feed) for feed in FEED_FORMATS.values()))
+    loads = (partial(load, feed) for feed in FEED_FORMATS.values())
+    deliveries = chain.from_iterable(write_together(warehouse.spark, *loads))
+    return [delivery for delivery in deliveries if not delivery.is_modelled()]
 
 
 def rebuild_silver(warehouse: Warehouse) -> None:
@@ -67,13 +107,13 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     )
 
 
-def build_report(warehouse: Warehouse, today: date) -> DataFrame:
+def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
     """A 'table' row per stored model with its rows, days and dollars; a 'check' row per check."""
     checks = warehouse_checks(
         warehouse.fact_orders.read(),
         warehouse.fact_web_events.read(),
         warehouse.gold_daily_metrics.read(),
-        today,
+        in_utc(as_of).date(),
     )
     return stack(
         _size(warehouse.dim_customer),

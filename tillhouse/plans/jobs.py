@@ -1,4 +1,4 @@
-"""Multi-step jobs on the bronze feeds in `data_dir`."""
+"""Jobs that publish to a warehouse or read from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,3 +17,9 @@ def publish_checked_orders(
     publisher.stage(order_fact(feeds.opdb, feeds.rates))
     publisher.publish()
     return publisher.tally()
+
+
+def query_warehouse(spark: SparkSession, target: str, statement: str) -> DataFrame:
+    """Run Spark SQL on a warehouse's silver and gold tables; filter on `day` to skip partitions."""
+    Warehouse(spark, target).create_views()
+    return spark.sql(statement)

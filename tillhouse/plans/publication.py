@@ -12,7 +12,7 @@ PUBLISHED = "published"
 
 
 def with_outcome(orders: DataFrame) -> DataFrame:
-    """Judge each order. All orders that share an id are held back, since none is known right."""
+    """Audit each order. All that share an id are held back, as none is known to be right."""
     has_null_key = F.col("order_id").isNull() | F.col("order_ts").isNull()
     outcome = F.when(has_null_key, "null_key").when(F.col("copies") > 1, "repeated_key")
     counted = lookup(orders, repeated_keys(orders, ["order_id"]), ["order_id"])

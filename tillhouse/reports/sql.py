@@ -17,7 +17,7 @@ SELECT date, count(*) FILTER (status <> 'cancelled') AS orders,
     count(*) FILTER (status <> 'cancelled' AND usd IS NULL) AS unpriced,
     coalesce(sum(usd) FILTER (status <> 'cancelled'), 0) AS net_usd,
     coalesce(sum(usd) FILTER (status = 'cancelled'), 0) AS cancelled_usd,
-    avg(usd) FILTER (status <> 'cancelled') AS net_aov_usd
+    net_usd::DOUBLE / nullif(orders - unpriced, 0) AS net_aov_usd
 FROM latest_headers WHERE date IS NOT NULL GROUP BY date
 """
 

@@ -7,17 +7,22 @@ from tillhouse import schemas
 from tillhouse.session import configure
 from tillhouse.sources.landing import read_numbered_lines
 from tillhouse.sources.storage import Location
+from tillhouse.sources.tables import Table
 
 # Centuries of daily rates fit in this many bytes. A larger table is joined by shuffle.
 MAX_BROADCAST_RATE_BYTES = 4 * 1024 * 1024
 
 
 class Feeds:
-    """A folder that holds each feed as the Parquet file or folder `<name>.parquet`."""
+    """A folder that holds each feed as the Parquet file or folder `<name>.parquet`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A feed that is not there is an error, unless `may_be_missing` makes it an empty one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, may_be_missing: bool = False):
         self.spark = configure(spark)
         self.folder = folder
+        self.may_be_missing = may_be_missing
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -56,6 +61,8 @@ class Feeds:
         return self._read(f"inbox_{feed}", schemas.INBOX_LINES)
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
+        if self.may_be_missing:
+            return Table(self.spark, self.path(name), schema).read()
         return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(name)).select(*schema)
 
 

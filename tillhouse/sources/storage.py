@@ -27,7 +27,7 @@ class Location:
 
     def size(self) -> int:
         """The bytes stored in and under this location."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""

@@ -4,7 +4,6 @@ Incremental writes name their `batch`. The name is what makes them safe to repea
 takes each batch once, however often it is offered.
 """
 
-import json
 import re
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,16 +15,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import without_keys_of
+from tillhouse.operators.joins import with_keys_of, without_keys_of
 from tillhouse.schemas import Schema, conform, ddl
 from tillhouse.session import preferring
+from tillhouse.sources.days import Day, day_summary, days_in, days_of, is_on_days
 from tillhouse.sources.storage import Location
 
 T = TypeVar("T")
 
-# None stands for the partition of the rows that have no time.
-Day = date | None
-
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A write of many small days is slow because of its files, not its bytes: keep all cores on it.
@@ -87,6 +84,10 @@ class DailyTable(Table):
 
     time: str
 
+    def read_with_day(self) -> DataFrame:
+        """All rows with the partition column: `time` itself if that is a date, else `day`."""
+        return self._scan({self._day: "date"}).select(*(self.schema | {self._day: "date"}))
+
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of the given days. Other days are not even listed."""
         folders = [f"{self.path}/{self._folder(day)}" for day in self._stored_days() & set(days)]
@@ -98,6 +99,16 @@ class DailyTable(Table):
     def read_since(self, first: date) -> DataFrame:
         return self.read_days([day for day in self._stored_days() if day and day >= first])
 
+    def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in `other`, for keys that lie on few days.
+
+        Only a hash of the keys is compared over all history, to find the days worth reading.
+        """
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        located = self.read().select(key_hash, F.to_date(self.time).alias("day"))
+        matches = located.join(other.select(key_hash).distinct(), "key_hash", "left_semi")
+        return with_keys_of(self.read_days(days_of(matches, "day")), other, keys)
+
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the table. The old rows stay readable until all new ones are written."""
         self._refuse_if_interrupted()
@@ -133,8 +144,8 @@ class DailyTable(Table):
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         staged, seen = self._staged("changes"), Observation()
-        staged.replace(changes.observe(seen, _day_set(self.time)))
-        days = _days(seen.get["days"])
+        staged.replace(changes.observe(seen, day_summary(self.time)))
+        days = days_in(seen.get["days"])
 
         if days.isdisjoint(self._stored_days()):
             self._begin(batch, "changes", days)
@@ -168,7 +179,7 @@ class DailyTable(Table):
 
     def _overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         if days:
-            self._overwrite(rows.filter(_is_on_days(self.time, days)), days)
+            self._overwrite(rows.filter(is_on_days(self.time, days)), days)
 
     def _overwrite(self, rows: DataFrame, days: Collection[Day]) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
@@ -238,18 +249,6 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def days_of(rows: DataFrame, time: str) -> set[Day]:
-    """The distinct days of a time column. The calendar bounds their number."""
-    return _days(rows.agg(_day_set(time)).first()["days"])
-
-
-def day_list(time: Column, where: Column | None = None) -> Column:
-    """An aggregate: the distinct days of `time`, the null day included, as an array."""
-    # The struct keeps the null day, which `collect_set` would skip.
-    day = F.struct(F.to_date(time).alias("day"))
-    return F.collect_set(day if where is None else F.when(where, day))["day"]
-
-
 def _upserts(staged: Table) -> DataFrame:
     return staged.read().filter(~F.col("deleted")).drop("deleted")
 
@@ -258,20 +257,6 @@ def _visit(at: Column, deleted: bool) -> Column:
     return F.struct(at.alias("_at"), F.lit(deleted).alias("deleted"))
 
 
-def _is_on_days(time: str, days: Collection[Day]) -> Column:
-    literals = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
-    listed = F.expr(f"to_date(`{time}`) IN ({literals})")
-    return listed | F.col(time).isNull() if None in days else listed
-
-
-def _day_set(time: str) -> Column:
-    return F.to_json(day_list(F.col(time))).alias("days")
-
-
-def _days(day_set: str) -> set[Day]:
-    return {day and date.fromisoformat(day) for day in json.loads(day_set)}
-
-
 def _file_safe(batch: str) -> str:
     if not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-', not {batch!r}.")

@@ -18,7 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.root = root or scratch_folder(spark)
-        self.bronze = Feeds(spark, self.path("bronze"))
+        self.bronze = Feeds(spark, self.path("bronze"), may_be_missing=True)
 
         daily = self.daily_table
         self.dim_customer = daily("silver/dim_customer", schemas.DIM_CUSTOMER, "valid_from")
@@ -38,6 +38,12 @@ class Warehouse:
             "gold/gold_daily_late_impact", schemas.GOLD_DAILY_LATE_IMPACT, "date"
         )
 
+    def create_views(self) -> None:
+        """Make each stored silver and gold model a temporary view of its name, for `spark.sql`."""
+        for name, table in vars(self).items():
+            if isinstance(table, DailyTable):
+                table.read_with_day().createOrReplaceTempView(name)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

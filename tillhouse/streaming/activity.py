@@ -4,7 +4,7 @@ These jobs take a copy with another time at its own time; only identical copies
 They set no watermark, so a row corrects the stored results however late it is.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import funnel
 from tillhouse.functions.funnel import ADD_TO_CART, PURCHASE, is_event
-from tillhouse.functions.time import instant, slot_of
+from tillhouse.functions.time import in_utc, instant, slot_of
 from tillhouse.incremental.totals import raised_totals
 from tillhouse.models.events import SESSION_GAP
 from tillhouse.operators.asof import with_neighbours
 from tillhouse.operators.joins import stack, with_keys_of
 from tillhouse.operators.sequence import chain_spans
-from tillhouse.sources.tables import DailyTable, days_of
+from tillhouse.sources.days import days_of
+from tillhouse.sources.tables import DailyTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import first_sightings, start_job
 
@@ -118,7 +119,7 @@ def maintain_cart_alerts(
 
 def due_cart_alerts(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
     """The stored alerts whose deadline is before `clock`, or before now."""
-    now = instant(clock or datetime.now(UTC))
+    now = instant(in_utc(clock))
     return cart_alert_table(warehouse).read().filter(F.col("deadline") < now)
 
 

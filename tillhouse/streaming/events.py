@@ -15,8 +15,9 @@ from tillhouse.models.marts import DAILY_ORDER_TOTALS, daily_order_totals
 from tillhouse.models.orders import order_headers, with_usd_total
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import FACT_WEB_EVENTS_V2
+from tillhouse.sources.days import Day, day_list, days_of
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import DailyTable, Day, day_list, days_of, with_departures
+from tillhouse.sources.tables import DailyTable, with_departures
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job
 
@@ -73,7 +74,7 @@ def maintain_daily_metrics(
         days = days_of(subtotals.read_batch(batch), "date")
         days |= _store_events(warehouse.fact_web_events, rows.filter(~is_order), batch)
         sums = (F.sum(name).alias(name) for name in ("orders", "gmv_usd"))
-        refresh_metrics(warehouse, subtotals.read().groupBy("date").agg(*sums), days)
+        refresh_metrics(warehouse, days, subtotals.read().groupBy("date").agg(*sums))
 
     return start_job(updates, warehouse, "daily_metrics", apply, every)
 

@@ -14,17 +14,19 @@ from tillhouse.incremental.dimensions import merge_customer_changes
 from tillhouse.incremental.orders import OrderFact
 from tillhouse.incremental.totals import raised_totals
 from tillhouse.models import sales
-from tillhouse.models.dimensions import product_versions
+from tillhouse.models.dimensions import product_versions_since
 from tillhouse.models.orders import order_headers, order_items
 from tillhouse.operators.joins import stack, within_range_of
 from tillhouse.reports.revenue import daily_category_sales
 from tillhouse.schemas import USD_TOTAL
+from tillhouse.sources.days import days_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import DailyTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job
 
 CATEGORY_GMV = {"date": "date", "category": "string", "line_count": "bigint", "gmv_usd": USD_TOTAL}
+NEW_SALES = {"date": "date", "sku": "string", "line_count": "bigint", "gmv_usd": USD_TOTAL}
 
 
 def maintain_customer_dimension(
@@ -59,11 +61,15 @@ def maintain_category_gmv(
 ) -> StreamingQuery:
     """Keep lines and dollar revenue per order day and category."""
     mart, keys = category_gmv_table(warehouse), ["date", "category"]
+    new_sales = warehouse.table("streams/category_gmv/new_sales", NEW_SALES)
 
     def apply(delivery: DataFrame, batch: str) -> None:
-        new_sales = sales.sum_by_product_day(_new_lines(warehouse, delivery, batch), stored.rates)
-        added = daily_category_sales(new_sales, product_versions(stored.catalog))
-        mart.merge(raised_totals(mart.read(), added, keys), keys, batch)
+        lines = _new_lines(warehouse, delivery, batch).dropna(subset=["date"])
+        new_sales.replace(sales.sum_by_product_day(lines, stored.rates))
+        if days := days_of(new_sales.read(), "date"):
+            products = product_versions_since(stored.catalog, min(days))
+            added = daily_category_sales(new_sales.read(), products)
+            mart.merge(raised_totals(mart.read_days(days), added, keys), keys, batch)
 
     orders = _of_kinds(opdb, "orders", "order_items")
     return start_job(orders, warehouse, "category_gmv", apply, every)
