@@ -9,12 +9,25 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import building
-from tests.building import at, change, day, deliver, deliver_text, event, header, item, rate
+from tests.building import (
+    at,
+    change,
+    data_files,
+    day,
+    deliver,
+    deliver_text,
+    event,
+    header,
+    item,
+    rate,
+    snapshot,
+    write_feeds,
+)
 from tests.comparison import assert_rows
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.tables import AppendTable, DailyTable
 from tillhouse.streaming import activity, events, jobs, operations, routing
+from tillhouse.streaming.runner import watch_feed
 
 MOVING_EVENT = (
     [event("e1", "purchase", "03-04 20:00", "03-04")] * 2,
@@ -28,10 +41,8 @@ ITEMS_ON_BOTH_SIDES = (
 
 @pytest.fixture
 def stored_dir(tmp_path):
-    catalog = [building.snapshot("A", "toys", "1", "03-01")]
-    return building.write_feeds(
-        tmp_path / "stored", fx_rates=[rate("03-01", "2")], catalog_snapshots=catalog
-    )
+    catalog = [snapshot("A", "toys", "1", "03-01")]
+    return write_feeds(tmp_path / "stored", fx_rates=[rate("03-01", "2")], catalog_snapshots=catalog)
 
 
 @pytest.fixture
@@ -95,6 +106,26 @@ def test_a_moved_event_is_taken_back_from_the_lateness_mart(replay, warehouse):
     assert_rows(warehouse.gold_daily_late_impact.read(), [(day("03-03"), 1, 1, 1, 1, 1.0, 1.0)])
 
 
+def test_a_repeated_copy_rewrites_nothing(spark, tmp_path, warehouse):
+    written = []
+    for _ in range(2):
+        deliver(tmp_path / "feed", WEB_EVENTS, MOVING_EVENT[0])
+        jobs.stream_late_impact(spark, str(tmp_path / "feed"), warehouse.root).awaitTermination()
+        written.append(data_files(warehouse.fact_web_events_v2))
+    assert written[0] and written[0] == written[1]
+
+
+def test_a_backlog_is_worked_off_in_batches_that_share_their_state(spark, tmp_path, warehouse):
+    for number in range(3):
+        views = [event(event_id, "page_view", "03-01 10:00") for event_id in ("again", str(number))]
+        deliver(tmp_path / "feed", WEB_EVENTS, views)
+    feed = watch_feed(spark, str(tmp_path / "feed"), WEB_EVENTS, max_batch_bytes=1)
+    job = activity.maintain_sessions(feed, warehouse)
+    job.awaitTermination()
+    assert len(job.recentProgress) == 3
+    assert_rows(activity.session_table(warehouse).read().select("events"), [(4,)])
+
+
 def test_orders_appear_once_their_day_gets_an_event(replay, warehouse, tmp_path, stored_dir):
     deliver(tmp_path / "opdb", OPDB_FEED, ITEMS_ON_BOTH_SIDES[1])
     replay(jobs.stream_daily_metrics, WEB_EVENTS, MOVING_EVENT, str(tmp_path / "opdb"), stored_dir)

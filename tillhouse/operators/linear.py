@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.session import materialize
 
-STEPS_PER_RUN = 4
+STEPS_PER_RUN = 6
 REMEMBERED_RUNS = 5
 HUB_EDGES = 200_000
 

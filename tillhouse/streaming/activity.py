@@ -6,7 +6,7 @@ They set no watermark, so a row corrects the stored results however late it is.
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -144,25 +144,27 @@ def _session_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     as_span = {"session_start": "first_ts", "session_end": "last_ts"}
     old_spans = with_keys_of(stored, events, ["customer_id"]).withColumnsRenamed(as_span)
 
+    def entry(start: str, end: str, deleted: bool) -> Column:
+        bounds = F.col(start).alias("session_start"), F.col(end).alias("session_end")
+        return F.struct(*bounds, F.lit(deleted).alias("deleted"))
+
+    # Stored sessions are at least a gap apart, so the calendar bounds how many one can absorb.
     is_new = F.col("slot").isNotNull()
-    has_changed = F.bool_or(is_new).over(Window.partitionBy("customer_id", "session_start"))
-    parts = (
+    absorbed = F.collect_list(F.when(~is_new, entry("first_ts", "last_ts", deleted=True)))
+    changed = (
         chain_spans(stack(old_spans, new_spans), "customer_id", SESSION_GAP)
-        .withColumn("has_changed", has_changed)
+        .groupBy("customer_id", "session_start")
+        .agg(
+            F.max("last_ts").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("purchases").alias("purchases"),
+            F.bool_or(is_new).alias("has_changed"),
+            absorbed.alias("absorbed"),
+        )
         .filter("has_changed")
     )
-    sessions = parts.groupBy("customer_id", "session_start").agg(
-        F.max("last_ts").alias("session_end"),
-        F.sum("events").alias("events"),
-        F.sum("purchases").alias("purchases"),
-        F.lit(False).alias("deleted"),
-    )
-    absorbed = parts.filter(~is_new).select(
-        "customer_id",
-        *(F.col(span).alias(session) for session, span in as_span.items()),
-        F.lit(True).alias("deleted"),
-    )
-    return stack(sessions, absorbed)
+    entries = F.array_append("absorbed", entry("session_start", "session_end", deleted=False))
+    return changed.select("customer_id", "events", "purchases", F.inline(entries))
 
 
 def _alert_changes(open_carts: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:

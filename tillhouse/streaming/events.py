@@ -5,7 +5,7 @@ time must win. The state is therefore an aggregate per event id: the winning cop
 days of all copies. A batch knows from it which days to rewrite, without searching the fact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,8 @@ def maintain_event_fact(
     def apply(events: DataFrame, batch: str) -> None:
         _store_events(live_event_table(warehouse), events, batch)
 
-    return start_job(_event_updates(web_events), warehouse, "event_facts", apply, every)
+    updates = _event_updates(web_events, deliveries=F.count("*"))
+    return start_job(updates, warehouse, "event_facts", apply, every)
 
 
 def maintain_late_impact(
@@ -46,7 +47,7 @@ def maintain_late_impact(
     def apply(events: DataFrame, batch: str) -> None:
         refresh_late_impact(warehouse, _store_events(warehouse.fact_web_events_v2, events, batch))
 
-    return start_job(_event_updates(web_events), warehouse, "late_impact", apply, every)
+    return start_job(_new_winners(web_events), warehouse, "late_impact", apply, every)
 
 
 def maintain_daily_metrics(
@@ -64,7 +65,7 @@ def maintain_daily_metrics(
     is_order = F.col("is_order")
     headers = order_headers(opdb).select("order_ts", "status", "currency", "total_amount")
     updates = stack(
-        _event_updates(web_events).withColumn("is_order", F.lit(False)),
+        _new_winners(web_events).withColumn("is_order", F.lit(False)),
         headers.withColumn("is_order", F.lit(True)),
     )
 
@@ -79,9 +80,18 @@ def maintain_daily_metrics(
     return start_job(updates, warehouse, "daily_metrics", apply, every)
 
 
-def _event_updates(web_events: DataFrame) -> DataFrame:
-    state = {"deliveries": F.count("*"), "copy_days": day_list(F.col("ts"))}
-    return with_delay(earliest_copies(web_events, "load_day", **state))
+def _event_updates(web_events: DataFrame, *tie_breakers: str, **aggregates: Column) -> DataFrame:
+    """The current row of every event that a batch brings a copy of."""
+    state = aggregates | {"copy_days": day_list(F.col("ts"))}
+    return with_delay(earliest_copies(web_events, "load_day", *tie_breakers, **state))
+
+
+def _new_winners(web_events: DataFrame) -> DataFrame:
+    """Only the events whose winning copy is in the batch, so a mere repeat rewrites no day."""
+    # In a stream the current time is that of the batch.
+    stamped = web_events.withColumn("batch_time", F.current_timestamp())
+    updates = _event_updates(stamped, "batch_time")
+    return updates.filter(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
 
 
 def _store_events(fact: DailyTable, events: DataFrame, batch: str) -> set[Day]:
