@@ -41,8 +41,8 @@ ITEMS_ON_BOTH_SIDES = (
 
 @pytest.fixture
 def stored_dir(tmp_path):
-    catalog = [snapshot("A", "toys", "1", "03-01")]
-    return write_feeds(tmp_path / "stored", fx_rates=[rate("03-01", "2")], catalog_snapshots=catalog)
+    rates, catalog = [rate("03-01", "2")], [snapshot("A", "toys", "1", "03-01")]
+    return write_feeds(tmp_path / "stored", fx_rates=rates, catalog_snapshots=catalog)
 
 
 @pytest.fixture

@@ -10,3 +10,6 @@ LAST_DAY = date(2024, 4, 30)
 
 # Models learn from the time before this day and are scored on the time from it on.
 TRAINING_END = date(2024, 4, 1)
+
+# Events from before this day have had time to arrive in full.
+SETTLED_BEFORE = date(2024, 4, 1)

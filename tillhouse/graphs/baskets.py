@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import FrequentSets
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
 
@@ -33,7 +33,7 @@ def association_rules(items: DataFrame, min_baskets: int, min_confidence: Fracti
 
     confidence = F.col("baskets") / F.col("if_baskets")
     all_baskets = sets.baskets.agg(F.count("*")).scalar()
-    rules = stack(from_one, from_two)
+    rules = union_all(from_one, from_two)
     return rules.filter(_at_least("baskets", min_confidence, F.col("if_baskets"))).select(
         *condition,
         F.col("then.item").alias("then_sku"),

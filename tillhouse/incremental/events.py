@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import instant
 from tillhouse.models.events import earliest_copies, event_fact, with_delay
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import EVENT_FIELDS
 from tillhouse.sources.days import Day, day_list
 from tillhouse.sources.tables import DailyTable, with_departures
@@ -23,7 +23,7 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     arrivals = with_delay(web_events).select(*fact.schema)
     rivals = fact.read_keys_of(arrivals, ["event_id"]).withColumn("stored", F.lit(True))
     winners = earliest_copies(
-        stack(rivals, arrivals),
+        union_all(rivals, arrivals),
         *delay_columns,
         "stored",
         stored_days=day_list(F.col("ts"), where=F.col("stored")),

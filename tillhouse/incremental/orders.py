@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import orders
 from tillhouse.operators.dedup import keep_greatest
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.schemas import MONEY, USD
 from tillhouse.sources.days import Day, day_list, days_of, is_on_days
 from tillhouse.sources.tables import DailyTable, with_departures
@@ -65,11 +65,11 @@ class OrderFact:
         totals = counts.groupBy("order_id").agg(F.sum("item_count").alias("item_count"))
 
         gaining_items = orders.of_same_orders(self.table.read(), new_items)
-        days = days_of(stack(headers, gaining_items), "order_ts")
+        days = days_of(union_all(headers, gaining_items), "order_ts")
         recounted = lookup(self.table.read_days(days), new_items, ["order_id"]).withColumn(
             "item_count", F.col("item_count") + F.coalesce("added", F.lit(0))
         )
-        rows = stack(recounted, orders.with_item_count(headers, totals))
+        rows = union_all(recounted, orders.with_item_count(headers, totals))
         return self.table.revise_days(rows, days, batch)
 
 
@@ -90,10 +90,10 @@ class CurrentOrders:
     def upsert(self, opdb: DataFrame, rates: DataFrame, batch: str) -> set[Day]:
         """Merge a delivery of the operational feed; returns the days rewritten."""
         headers = orders.order_headers(opdb).filter(F.col("order_id").isNotNull())
-        arrivals = stack(headers.withColumn("deliveries", F.lit(1)), orders.item_counts(opdb))
+        arrivals = union_all(headers.withColumn("deliveries", F.lit(1)), orders.item_counts(opdb))
         stored = orders.of_same_orders(self.table.read(), arrivals)
         current = keep_greatest(
-            stack(stored.withColumn("stored", F.lit(True)), arrivals),
+            union_all(stored.withColumn("stored", F.lit(True)), arrivals),
             ["order_id"],
             orders.HEADER_PRECEDENCE,
             item_count=F.sum("item_count"),

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
 
 def raised_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For the keys that `increments` has, its other columns plus their `stored` values."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
     return (
-        stack(stored, increments.withColumn("_is_raised", F.lit(True)))
+        union_all(stored, increments.withColumn("_is_raised", F.lit(True)))
         .groupBy(*keys)
         .agg(*sums, F.bool_or("_is_raised").alias("_is_raised"))
         .filter("_is_raised")

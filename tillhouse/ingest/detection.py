@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import JSON_NUMBER_KINDS, json_kind, parse_text
 from tillhouse.ingest.records import with_json_fields
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
 INFERENCE_OPTIONS = {
     "json": {"inferTimestamp": "true", "pathGlobFilter": "*.{json,jsonl}"},
@@ -24,8 +24,8 @@ def read_with_detected_schema(spark: SparkSession, path: str, file_format: str)
 
 def daily_json_schemas(lines_by_feed: dict[str, DataFrame]) -> DataFrame:
     """Per feed, day and filled top-level field: its narrowest type, and whether it is new."""
-    lines = stack(*(rows.withColumn("feed", F.lit(feed)) for feed, rows in lines_by_feed.items()))
-    values = with_json_fields(lines).select(
+    tagged = (lines.withColumn("feed", F.lit(feed)) for feed, lines in lines_by_feed.items())
+    values = with_json_fields(union_all(*tagged)).select(
         "feed", "file_day", F.explode("fields").alias("field", "value")
     )
     type_counts = (

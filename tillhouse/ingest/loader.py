@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.ingest import records
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import Schema
 from tillhouse.sources import landing
 from tillhouse.sources.feeds import Feeds
@@ -58,7 +58,7 @@ def read_catalog_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         parts["parquet"] = records.catalog_parquet_records(rows)
     if csv_paths:
         parts["csv"] = records.catalog_csv_records(landing.read_numbered_lines(spark, csv_paths))
-    return stack(*(rows.withColumn("file_format", F.lit(name)) for name, rows in parts.items()))
+    return union_all(*(rows.withColumn("file_format", F.lit(name)) for name, rows in parts.items()))
 
 
 OPDB = FeedFormat(
@@ -175,7 +175,7 @@ class BronzeLoader:
         }
         tagged = (rows.withColumn("tag", F.lit(tag)) for tag, rows in sources.items())
         counts = (F.count_if(F.col("tag") == tag).alias(tag) for tag in sources)
-        return stack(*tagged).groupBy("file_name").agg(*counts)
+        return union_all(*tagged).groupBy("file_name").agg(*counts)
 
     def _require_empty(self, load_id: int) -> None:
         for table in self.tables.values():

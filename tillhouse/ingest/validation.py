@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.funnel import STAGES
 from tillhouse.ingest.records import event_records, opdb_records
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
 OFFENDING_LINES = {
     "feed": "string",
@@ -30,7 +30,7 @@ EVENT_KEYS = dict.fromkeys(STAGES, ("event_id", "ts"))
 
 def offending_lines(opdb_lines: DataFrame, event_lines: DataFrame) -> DataFrame:
     """Each offending numbered line of the two feeds, unchanged, with the first reason found."""
-    return stack(
+    return union_all(
         _offenders("opdb", opdb_records(opdb_lines), F.col("source_table"), OPDB_KEYS),
         _offenders("web_events", event_records(event_lines), F.col("event"), EVENT_KEYS),
     )

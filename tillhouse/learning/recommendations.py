@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.funnel import ADD_TO_CART, CHECKOUT_START, PURCHASE, STAGES, is_event
 from tillhouse.graphs.journeys import neighbouring_skus
 from tillhouse.models.events import customer_events
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.session import materialize
 
@@ -35,7 +35,7 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
     audiences = interactions.groupBy("sku").agg(F.count("*").alias("customers"))
     popular = with_rank(audiences, [F.desc("customers"), "sku"], "popularity")
 
-    evidence = stack(
+    evidence = union_all(
         _from_neighbours(interactions, _neighbour_model(events, audiences)),
         _from_popularity(interactions, popular, k),
         interactions,

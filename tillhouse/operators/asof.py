@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import SLOT, slot_of
 from tillhouse.operators.history import History
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
+# A daily lookup spreads the rows of one key over this many join keys.
 DAY_LANES = 16
 
 
@@ -53,7 +54,8 @@ def asof_join_daily_totals(
 
     The calendar then bounds a key's rows, so they are simply sorted in among its versions.
     """
-    timeline = stack(rows.withColumn("_at", F.col(day)), _version_points(versions, key, columns))
+    points = _version_points(versions, key, columns)
+    timeline = union_all(rows.withColumn("_at", F.col(day)), points)
     return _rows_with_version(timeline, [key], rows.columns, columns)
 
 
@@ -73,13 +75,13 @@ def asof_join(
     closings = points.groupBy(key, "_slot").agg(F.max("_version").alias("_version"))
     across_slots = Window.partitionBy(key).orderBy("_slot", F.col("_version").isNotNull())
     openings = (
-        stack(used_slots, closings)
+        union_all(used_slots, closings)
         .withColumn("_opening", _carried(across_slots))
         .filter(F.col("_version").isNull() & F.col("_opening").isNotNull())
         .select(key, "_slot", "_opening._at", F.col("_opening").alias("_version"))
     )
 
-    timeline = stack(probes, points, openings)
+    timeline = union_all(probes, points, openings)
     return _rows_with_version(timeline, [key, "_slot", "_lane"], rows.columns, columns)
 
 
@@ -112,7 +114,7 @@ def with_neighbours(
         F.when(F.col(side)[other_time].between(earliest, latest), F.col(side)).alias(side)
         for side in closest
     )
-    timeline = stack(probes, points).withColumns(closest)
+    timeline = union_all(probes, points).withColumns(closest)
     return timeline.filter(is_probe).select(*rows.columns, *within_reach)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
 # Another level is tried only if the last one raised modularity by this much.
@@ -56,7 +56,7 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, to_larger: bool) ->
     offers = placed.select(F.col("node").alias("neighbour"), "home.*")
     staying = placed.select("node", "home.*", F.lit(0).alias("weight"))
     options = (
-        stack(staying, lookup(edges, offers, ["neighbour"], "inner"))
+        union_all(staying, lookup(edges, offers, ["neighbour"], "inner"))
         .groupBy("node", F.struct("volume", "community").alias("option"))
         .agg(F.sum("weight").alias("tie"))
     )

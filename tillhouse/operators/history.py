@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillhouse.operators.dedup import keep_least
-from tillhouse.operators.joins import stack, with_keys_of
+from tillhouse.operators.joins import union_all, with_keys_of
 from tillhouse.operators.sequence import with_next
 
 OPEN_END = "9999-12-31"
@@ -71,7 +71,7 @@ class History:
             self.key, "valid_from", *self.attributes, F.col("valid_to").alias("_stored_to")
         )
         merged = keep_least(
-            stack(affected, versions),
+            union_all(affected, versions),
             [self.key, "valid_from"],
             [*self.attributes, "_stored_to"],
             nulls_last=["_stored_to"],

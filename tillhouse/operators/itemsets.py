@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
+# A basket with more items than a tile holds is large.
 TILE_ITEMS = 64
+
+# The bits of an item must fit into one non-negative 64-bit number.
 MAX_BIT_BASKETS = 62
 
 

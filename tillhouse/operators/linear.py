@@ -6,11 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
+# The values are stored after each run of steps, together with those of the last few runs.
 STEPS_PER_RUN = 6
 REMEMBERED_RUNS = 5
+
+# A node with more outgoing edges than this is too much for one task.
 HUB_EDGES = 200_000
 
 # Extrapolation must promise this many times less residual than plain iteration has reached.
@@ -65,7 +68,7 @@ def _advance(state: DataFrame, edges: DataFrame, has_hub: bool) -> DataFrame:
         # The last sum carries the rest of the state along, which saves joining it back.
         own = with_base if step == STEPS_PER_RUN else with_base.select("node", "value")
         sums = (F.sum(name).alias(name) for name in own.columns if name != "node")
-        current = stack(own, sent.select(*message)).groupBy("node").agg(*sums)
+        current = union_all(own, sent.select(*message)).groupBy("node").agg(*sums)
     return current
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import micros, slot_of
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 
 
 def with_next(
@@ -28,7 +28,7 @@ def with_next(
         .select(key, "_slot", "_head.*", F.lit(True).alias("_is_lent"))
     )
     in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
-    linked = stack(slotted, lent).withColumn("next", F.lead(values).over(in_slot))
+    linked = union_all(slotted, lent).withColumn("next", F.lead(values).over(in_slot))
     return linked.filter(F.col("_is_lent").isNull()).select(*rows.columns, "next")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.time import in_utc
 from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import warehouse_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL
 from tillhouse.sources.feeds import Feeds
@@ -115,7 +115,7 @@ def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
         warehouse.gold_daily_metrics.read(),
         in_utc(as_of).date(),
     )
-    return stack(
+    return union_all(
         _size(warehouse.dim_customer),
         _size(warehouse.dim_product),
         _size(warehouse.fact_orders, usd="total_amount_usd"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import repeated_keys
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.schemas import FACT_ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ class OrderPublisher:
         """Orders and dollars per order day and outcome, counted from the written tables."""
         published = self.published.read().withColumn("outcome", F.lit(PUBLISHED))
         return (
-            stack(published, self.held_back.read())
+            union_all(published, self.held_back.read())
             .groupBy(F.to_date("order_ts").alias("date"), "outcome")
             .agg(F.count("*").alias("orders"), F.sum("total_amount_usd").alias("usd"))
         )

@@ -9,7 +9,7 @@ from tillhouse.incremental.events import upsert_events
 from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
 from tillhouse.incremental.orders import rebuild_order_days
 from tillhouse.models.orders import of_same_orders, order_headers, order_items
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.build import build_report, load_bronze
 from tillhouse.sources.days import Day, days_of
 from tillhouse.sources.tables import write_together
@@ -38,7 +38,7 @@ def update_warehouse(
 
 def _absorb_dump(warehouse: Warehouse, opdb: DataFrame, batch: str) -> None:
     gaining_items = of_same_orders(order_headers(warehouse.bronze.opdb), order_items(opdb))
-    days = days_of(stack(order_headers(opdb), gaining_items), "order_ts")
+    days = days_of(union_all(order_headers(opdb), gaining_items), "order_ts")
     write_together(
         warehouse.spark,
         lambda: merge_customer_changes(warehouse, opdb, batch),

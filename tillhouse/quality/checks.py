@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import repeated_keys
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
 FRESH_FOR_DAYS = 2
 
@@ -37,7 +37,7 @@ def warehouse_checks(
     `gold_freshness` counts old mart rows, so healthy history raises it too: watch how it moves
     rather than expecting zero. The feed calendar tells whether data has stopped arriving.
     """
-    return stack(
+    return union_all(
         check_unique("fact_orders_pk_unique", orders, ["order_id"]),
         check_unique("fact_web_events_pk_unique", events, ["event_id"]),
         check_not_null("orders_not_null", orders, ["order_id", "order_ts"]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.dimensions import CUSTOMERS, PRODUCTS
 from tillhouse.models.events import COPY_PRECEDENCE
 from tillhouse.operators.calendar import fill_days
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import FRESH_FOR_DAYS
 from tillhouse.sources.feeds import records
 
@@ -26,7 +26,7 @@ REFERENCES = {
 def duplicate_keys(opdb: DataFrame, web_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every business key with several rows. One variant means that the copies are harmless."""
     customers = records(opdb, "customers")
-    return stack(
+    return union_all(
         _duplicates("orders", records(opdb, "orders"), ["order_id"], ORDER_PAYLOAD),
         _duplicates("customers", customers, ["customer_id", "op_ts"], CUSTOMERS.attributes),
         _duplicates("web_events", web_events, ["event_id"], COPY_PRECEDENCE),
@@ -43,7 +43,7 @@ def orphans(opdb: DataFrame, web_events: DataFrame, catalog: DataFrame) -> DataF
         "event": web_events,
         "product": catalog,
     }
-    return stack(*(_orphans(kinds, key, pairs) for key, pairs in REFERENCES.items()))
+    return union_all(*(_orphans(kinds, key, pairs) for key, pairs in REFERENCES.items()))
 
 
 def arrival_calendar(days_by_feed: dict[str, DataFrame], first: date, last: date) -> DataFrame:
@@ -57,7 +57,7 @@ def arrival_calendar(days_by_feed: dict[str, DataFrame], first: date, last: date
         # The weightless row keeps an empty feed in the calendar.
         seed = days.sparkSession.range(1).select(F.lit(first), F.lit(0))
         arrivals.append(rows.union(seed).withColumn("feed", F.lit(feed)))
-    counts = stack(*arrivals).groupBy("feed", "date").agg(F.sum("row_count").alias("row_count"))
+    counts = union_all(*arrivals).groupBy("feed", "date").agg(F.sum("row_count").alias("row_count"))
 
     delivery_day = F.when(F.col("row_count") > 0, F.col("date"))
     so_far = Window.partitionBy("feed").orderBy("date")
@@ -72,7 +72,7 @@ def arrival_calendar(days_by_feed: dict[str, DataFrame], first: date, last: date
 
 def text_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact statistics of every string column, from one scan and one value count per table."""
-    frequencies = stack(*(_value_frequencies(name, rows) for name, rows in tables.items()))
+    frequencies = union_all(*(_value_frequencies(name, rows) for name, rows in tables.items()))
     value, rows = F.col("value"), F.col("rows")
     untidy = (value == "") | value.startswith(" ") | value.endswith(" ")
     most_frequent = F.min(F.when(value.isNotNull(), F.struct(-rows, value, rows)))
@@ -106,7 +106,7 @@ def _duplicates(
 def _orphans(kinds: dict[str, DataFrame], key: str, pairs: list[tuple[str, str]]) -> DataFrame:
     """Counting each value per kind finds the orphans of all pairs at once, without a join."""
     involved = sorted({kind for pair in pairs for kind in pair})
-    uses = stack(*(kinds[kind].select(key, F.lit(kind).alias("kind")) for kind in involved))
+    uses = union_all(*(kinds[kind].select(key, F.lit(kind).alias("kind")) for kind in involved))
     counts = (
         uses.filter(F.col(key).isNotNull())
         .groupBy(key)
@@ -131,4 +131,4 @@ def _value_frequencies(table_name: str, rows: DataFrame) -> DataFrame:
     seeds = rows.sparkSession.range(1).select(
         F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("rows")
     )
-    return stack(counts, seeds).withColumn("table_name", F.lit(table_name))
+    return union_all(counts, seeds).withColumn("table_name", F.lit(table_name))

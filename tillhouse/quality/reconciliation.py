@@ -11,7 +11,7 @@ from tillhouse.models.dimensions import CUSTOMERS, with_customer
 from tillhouse.models.orders import CANCELLED, is_standing
 from tillhouse.operators.asof import with_neighbours
 from tillhouse.operators.dedup import keep_least
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.sequence import with_next
 
 LINE_FIELDS = ("sku", "quantity", "unit_price")
@@ -105,7 +105,7 @@ def gross_to_net(all_orders: DataFrame, current_orders: DataFrame) -> DataFrame:
     or have no id.
     """
     usd, status, is_current = F.col("total_amount_usd"), F.col("status"), F.col("is_current")
-    both = stack(
+    both = union_all(
         all_orders.withColumn("is_current", F.lit(False)),
         current_orders.withColumn("is_current", F.lit(True)),
     )

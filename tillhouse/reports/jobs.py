@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.dates import AS_OF, FIRST_DAY, LAST_DAY, TODAY, TRAINING_END
+from tillhouse.dates import AS_OF, FIRST_DAY, LAST_DAY, SETTLED_BEFORE, TODAY
 from tillhouse.functions.time import trailing_start
 from tillhouse.models.dimensions import customer_versions, product_versions, product_versions_since
 from tillhouse.models.events import LATE_AFTER_HOURS, event_fact, event_fact_with_delay
@@ -186,7 +186,7 @@ def nowcast_daily_events(
     data_dir: str,
     last: date = LAST_DAY,
     days: int = 7,
-    settled_before: date = TRAINING_END,
+    settled_before: date = SETTLED_BEFORE,
 ) -> DataFrame:
     """Estimate how many events the last days will have once their late rows are in."""
     return lateness.nowcast(_delayed_events(spark, data_dir), last, days, settled_before)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import month_of, week_of
 from tillhouse.models.dimensions import or_unknown, with_product
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import with_rank
 
 DAILY_VISITOR_SKETCHES = {
@@ -78,7 +78,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
     """
     if not 0.003 <= share <= 1:
         raise ValueError("The share must be from 0.003 to 1 to stand out from the sketch's error.")
-    return stack(*(_heavy_hitters(rows, column, 0.9 * share) for column in columns))
+    return union_all(*(_heavy_hitters(rows, column, 0.9 * share) for column in columns))
 
 
 def audience_overlap(web_events: DataFrame, products: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def _literal(path: str) -> str:
 
 
 def _line_columns() -> list[Column]:
-    return [*_delivery_columns(), F.rtrim("value", F.lit("\r")).alias("raw_line")]
+    without_return = F.expr(r"trim(TRAILING '\r' FROM value)")
+    return [*_delivery_columns(), without_return.alias("raw_line")]
 
 
 def _delivery_columns() -> list[Column]:

@@ -24,6 +24,7 @@ from tillhouse.sources.storage import Location
 T = TypeVar("T")
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # A write of many small days is slow because of its files, not its bytes: keep all cores on it.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -48,7 +49,8 @@ class Table:
         return self._scan({}).select(*self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+        writer = conform(rows, self.schema).write.option(MARK_SUCCESS, "true")
+        writer.parquet(self.path, mode="overwrite")
 
     def _scan(self, partitions: Schema) -> DataFrame:
         schema = self.schema | partitions

@@ -16,7 +16,7 @@ from tillhouse.functions.time import in_utc, instant, slot_of
 from tillhouse.incremental.totals import raised_totals
 from tillhouse.models.events import SESSION_GAP
 from tillhouse.operators.asof import with_neighbours
-from tillhouse.operators.joins import stack, with_keys_of
+from tillhouse.operators.joins import union_all, with_keys_of
 from tillhouse.operators.sequence import chain_spans
 from tillhouse.sources.days import days_of
 from tillhouse.sources.tables import DailyTable
@@ -52,7 +52,7 @@ def sliding_funnel_table(warehouse: Warehouse) -> DailyTable:
 
 
 def session_table(warehouse: Warehouse) -> DailyTable:
-    """Sessions by the day they end on: however long one is, new events can only touch its end."""
+    """Sessions by the day they end on, so a batch can skip all that ended before its events."""
     return warehouse.daily_table("gold/live_sessions", SESSIONS, "session_end")
 
 
@@ -152,7 +152,7 @@ def _session_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     is_new = F.col("slot").isNotNull()
     absorbed = F.collect_list(F.when(~is_new, entry("first_ts", "last_ts", deleted=True)))
     changed = (
-        chain_spans(stack(old_spans, new_spans), "customer_id", SESSION_GAP)
+        chain_spans(union_all(old_spans, new_spans), "customer_id", SESSION_GAP)
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("last_ts").alias("session_end"),
@@ -171,7 +171,7 @@ def _alert_changes(open_carts: DataFrame, events: DataFrame, purchases: DataFram
     """New carts that no purchase follows, and deletions of the stored ones that one now does."""
     new_carts = events.filter(is_event(ADD_TO_CART)).withColumnRenamed("ts", "cart_ts")
     carts = (
-        stack(open_carts, new_carts)
+        union_all(open_carts, new_carts)
         .groupBy("event_id", "customer_id", "cart_ts")
         .agg((F.count("deadline") > 0).alias("is_stored"))
     )

@@ -13,7 +13,7 @@ from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
 from tillhouse.models.events import earliest_copies, with_delay
 from tillhouse.models.marts import DAILY_ORDER_TOTALS, daily_order_totals
 from tillhouse.models.orders import order_headers, with_usd_total
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import FACT_WEB_EVENTS_V2
 from tillhouse.sources.days import Day, day_list, days_of
 from tillhouse.sources.feeds import Feeds
@@ -64,7 +64,7 @@ def maintain_daily_metrics(
     subtotals = warehouse.append_table("state/daily_order_subtotals", DAILY_ORDER_TOTALS)
     is_order = F.col("is_order")
     headers = order_headers(opdb).select("order_ts", "status", "currency", "total_amount")
-    updates = stack(
+    updates = union_all(
         _new_winners(web_events).withColumn("is_order", F.lit(False)),
         headers.withColumn("is_order", F.lit(True)),
     )

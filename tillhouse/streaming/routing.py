@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.records import opdb_records
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import QUARANTINE, RECORD_KINDS
 from tillhouse.sources.landing import watch_lines
 from tillhouse.sources.tables import AppendTable
@@ -49,4 +49,4 @@ def routed_row_counts(warehouse: Warehouse) -> DataFrame:
         table.read().select("file_name", F.lit(target).alias("target"))
         for target, table in routed_tables(warehouse).items()
     )
-    return stack(*stored).groupBy("file_name", "target").agg(F.count("*").alias("row_count"))
+    return union_all(*stored).groupBy("file_name", "target").agg(F.count("*").alias("row_count"))
