@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of fixed size, which need no shuffle of the rows."""
+"""Estimates from summaries of fixed size, which every task builds alone and Spark then merges."""
 
 from collections.abc import Sequence
 
@@ -83,9 +83,13 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
 
 def audience_overlap(web_events: DataFrame, products: DataFrame) -> DataFrame:
     """For every two categories, the customers seen in either and in both."""
-    visits = web_events.select("customer_id", "ts", "sku").dropna(subset=["customer_id", "ts"])
+    visits = (
+        web_events.dropna(subset=["customer_id", "ts"])
+        .select("customer_id", "sku", F.to_date("ts").alias("date"))
+        .distinct()
+    )
     sketches = (
-        with_product(visits, products, "ts", ["category"])
+        with_product(visits, products, "date", ["category"])
         .groupBy(or_unknown("category"))
         .agg(_distinct_sketch("customer_id").alias("audience"))
     )

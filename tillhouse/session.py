@@ -18,9 +18,11 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, so a value that the cluster has set wins.
 PREFERRED_SETTINGS = {
-    # Split the partition of a hot join key early, even if that costs a later shuffle.
+    # Split the partition of a hot join key early, even if that costs a later shuffle. Sizes are
+    # measured after compression, which makes a heap of copies look smaller than it is.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default INT96, this encoding has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so such a fused stage is slower than an unfused one.
