@@ -137,28 +137,29 @@ def test_running_totals_continue_across_ranges(spark, override):
     assert_rows(totals.select("id", "rank", "sum", "sum_total"), expected)
 
 
-@pytest.mark.parametrize("bit_baskets", [0, 5, 62])
-def test_frequent_sets_are_exact_however_large_baskets_are_counted(spark, monkeypatch, bit_baskets):
-    monkeypatch.setattr(itemsets, "TILE_ITEMS", 4)
-    monkeypatch.setattr(itemsets, "MAX_BIT_BASKETS", bit_baskets)
+@pytest.mark.parametrize(("tile_items", "least"), [(1, 3), (4, 3), (100, 3), (4, 1), (4, 5)])
+def test_frequent_sets_are_exact_whichever_baskets_are_large(spark, monkeypatch, tile_items, least):
+    monkeypatch.setattr(itemsets, "TILE_ITEMS", tile_items)
     dice = random.Random(8)
     sizes = [1, 2, 3, 3, 4] * 6 + [6, 7, 9, 9, 12, 12, 14, 20]
     baskets = [sorted(dice.sample(range(20), size)) for size in sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    sets = FrequentSets(frame(spark, MEMBERS, rows * 2 + [(None, 1), (1, None)]), 3)
+    sets = FrequentSets(frame(spark, MEMBERS, rows * 2 + [(None, 1), (1, None)]), least)
     pairs = sets.pairs()
     for found, names in ((pairs, "ab"), (sets.triples(pairs), "abc")):
         counts = Counter(c for basket in baskets for c in combinations(basket, len(names)))
         members = F.sort_array(F.array(*(f"{name}.item" for name in names)))
-        expected = [(list(items), count) for items, count in counts.items() if count >= 3]
+        expected = [(list(items), count) for items, count in counts.items() if count >= least]
         assert_rows(found.select(members, "baskets"), expected)
 
 
-def test_a_huge_basket_counts_without_being_paired_up(spark):
-    huge = spark.range(100_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
-    couples = spark.range(100_000).select(F.floor(F.col("id") / 2).alias("basket"), "id")
-    assert FrequentSets(huge.union(couples), 2).pairs().count() == 50_000
+@pytest.mark.parametrize("size", [300_000, 2_000])
+def test_huge_baskets_count_without_being_paired_up(spark, size):
+    items = spark.range(300_000).toDF("item")
+    huge = items.withColumn("basket", -1 - F.floor(F.col("item") / size))
+    couples = items.withColumn("basket", F.floor(F.col("item") / 2))
+    assert FrequentSets(huge.union(couples), 2).pairs().count() == 150_000
 
 
 def test_components_of_long_chains_and_a_star(spark):

@@ -3,29 +3,25 @@
 Combining all items of a basket is quadratic in its size, so candidates are cut down first:
 
 * Items in too few baskets are dropped, and a triple is only built from two frequent pairs.
-* The largest baskets are not counted by combining items at all. Each item carries one bit per
-  such basket, and a candidate's share of them is the number of bits that its items have in
-  common.
-* In such a basket an item proposes candidates only if it is in enough larger ones to become
-  frequent from those alone (prefix filtering). Every frequent set is still proposed by the
-  smallest basket that holds it, and a lone huge basket proposes nothing.
+* If a set needs n baskets, each item sits out the n - 1 largest of its large baskets (prefix
+  filtering; Chaudhuri et al., 2006). A frequent set is still proposed by the smallest basket
+  that holds it, but a huge basket proposes nothing unless n - 1 larger ones share its items.
+* The few baskets that a candidate's items sat out are then looked up, which completes its count.
 
 Whatever remains of a large basket is cut into tiles that go to different tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import materialize
 
 # A basket with more items than a tile holds is large.
-TILE_ITEMS = 64
-
-# The bits of an item must fit into one non-negative 64-bit number.
-MAX_BIT_BASKETS = 62
+TILE_ITEMS = 32
 
 
 class FrequentSets:
@@ -37,26 +33,30 @@ class FrequentSets:
 
     def __init__(self, rows: DataFrame, min_baskets: int):
         self.min_baskets = min_baskets
-        members = materialize(rows.select("basket", "item").dropna().distinct())
-        self.baskets = members.groupBy("basket").agg(F.count("*").alias("size"))
-        large = self.baskets.filter(F.col("size") > TILE_ITEMS)
-
-        largest = large.orderBy(F.desc("size"), "basket").take(MAX_BIT_BASKETS)
-        members = members.withColumn("bit", _bit_of([row.basket for row in largest]))
-        self.items = members.groupBy("item").agg(
-            F.count("*").alias("support"), F.bit_or("bit").alias("bits")
+        distinct = rows.select("basket", "item").dropna().distinct()
+        sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
+        large = sizes.filter(F.col("size") > TILE_ITEMS)
+        members = materialize(lookup(distinct, large, ["basket"]))
+        self.baskets = members.select("basket").distinct()
+        self.items = members.groupBy("item").agg(F.count("*").alias("support"))
+        self._in_large_baskets = members.filter(F.col("size").isNotNull())
+
+        by_size = [F.desc("size"), "basket"]
+        sat_out = (
+            top_per_group(self._in_large_baskets, ["item"], by_size, min_baskets - 1)
+            .groupBy("item")
+            .agg(F.sort_array(F.collect_list("basket")).alias("sat_out"))
         )
-
-        frequent = self.items.filter(F.col("support") >= min_baskets)
-        larger_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
-        proposers = lookup(members, frequent, ["item"], "inner").filter(
-            (F.col("bit") == 0) | (larger_baskets >= min_baskets - 1)
+        frequent = (
+            self.items.filter(F.col("support") >= min_baskets)
+            .join(sat_out, "item", "left")
+            .withColumn("sat_out", F.coalesce("sat_out", F.array()))
         )
-        self._proposers = lookup(proposers, large, ["basket"]).select(
+        proposers = lookup(members, frequent, ["item"], "inner")
+        self._proposers = proposers.filter(~F.array_contains("sat_out", F.col("basket"))).select(
             "basket",
-            (F.col("bit") == 0).alias("is_counted"),
             F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1)).alias("tiles"),
-            F.struct("support", "item", "bits").alias("member"),
+            F.struct("support", "item", "sat_out").alias("member"),
         )
 
     def pairs(self) -> DataFrame:
@@ -73,21 +73,24 @@ class FrequentSets:
         return _combine(self._proposers, ["basket"], "a", "b")
 
     def _frequent(self, proposals: DataFrame, members: Sequence[str]) -> DataFrame:
-        common_bits = F.lit(-1)
+        """Count the proposals, add the sat-out baskets that hold the whole set, and filter."""
+        sat_out = F.array_distinct(F.concat(*(f"{member}.sat_out" for member in members)))
+        checks = (
+            proposals.groupBy(*members)
+            .agg(F.count("*").alias("proposed"))
+            .filter(F.col("proposed") + F.size(sat_out) >= self.min_baskets)
+            .withColumn("basket", F.explode_outer(sat_out))
+        )
+        holds_all = F.lit(True)
         for member in members:
-            common_bits = common_bits.bitwiseAND(F.col(member)["bits"])
-        baskets = F.count_if("is_counted") + F.bit_count(common_bits)
-        counted = proposals.groupBy(*members).agg(baskets.alias("baskets"))
-        return counted.filter(F.col("baskets") >= self.min_baskets)
-
+            found = self._in_large_baskets.withColumnRenamed("size", f"holds_{member}")
+            sought = checks.withColumn("item", F.col(f"{member}.item"))
+            checks = lookup(sought, found, ["basket", "item"])
+            holds_all &= F.col(f"holds_{member}").isNotNull()
 
-def _bit_of(baskets: Sequence[object]) -> Column:
-    """The row's bit if its basket is one of `baskets`, the first having the lowest; else 0."""
-    if not baskets:
-        return F.lit(0).cast("bigint")
-    position = F.array_position(F.lit(list(baskets)), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
-    return F.when(position > 0, bit).otherwise(0)
+        baskets = F.max("proposed") + F.count_if(holds_all)
+        counted = checks.groupBy(*members).agg(baskets.alias("baskets"))
+        return counted.filter(F.col("baskets") >= self.min_baskets)
 
 
 def _combine(members: DataFrame, group: Sequence[str], first: str, second: str) -> DataFrame:
