@@ -57,6 +57,17 @@ def test_json_fields_must_have_their_declared_type(spark, data_type):
     assert_rows(parsed.select("raw_line", "x", "reason"), expected)
 
 
+def test_an_offset_cannot_move_a_time_out_of_the_calendar(spark):
+    reasons = {
+        "0001-01-01T00:00:00Z": None,
+        "0001-01-01T00:00:00+01:00": "bad_type",
+        "9999-12-31T23:00:00+01:00": None,
+        "9999-12-31T23:00:00-05:00": "bad_type",
+    }
+    lines = lines_frame(spark, [json.dumps({"event_id": ts, "ts": ts}) for ts in reasons])
+    assert_rows(records.event_records(lines).select("event_id", "reason"), list(reasons.items()))
+
+
 def test_a_line_must_be_exactly_one_json_object(spark):
     sound = {' {"x":1}\t': 1, '{"x": 1, "x": 2}': 2, '{"X": "a", "y": {"x": 1}}': None, "{}": None}
     damaged = ['{"x":1} y', '{"x":1}{}', '{"x":1},{}', '{"x":1},0]', '{"x":1}]', "{'x':1}", "1"]

@@ -1,6 +1,7 @@
 """What stored tables promise: days stay untouched, batches count once, and stops do no harm."""
 
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,13 @@ def test_a_merge_upserts_and_deletes_by_keys_that_may_be_null(spark, table):
     assert_rows(table.read(), [ROWS[0], changes[0][:3]])
 
 
+def test_the_first_and_last_day_of_the_calendar_are_days_like_any_other(spark, table):
+    for n in (7, 8):
+        sentinels = frame(spark, SCHEMA, [("first", datetime.min, n), ("last", datetime.max, n)])
+        assert table.merge(sentinels, ["id"], f"batch-{n}") == {date.min, date.max}
+    assert_rows(table.read_days([date.min, date.max]).drop("ts"), [("first", 8), ("last", 8)])
+
+
 def add_ten(table, batch):
     days = [day("03-01"), None]
     return table.revise_days(table.read_days(days).withColumn("n", F.col("n") + 10), days, batch)

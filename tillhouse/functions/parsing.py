@@ -5,6 +5,8 @@ as a date and ignore whatever follows a JSON object. The expressions here give n
 anything that is not exactly what was declared, so that a loader can set the line aside.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ def parse_text(text: Column, data_type: str) -> Column:
         # ISO allows a zone right after the minutes; Spark wants seconds before it.
         with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?!:)", "$1:00")
         value = F.coalesce(value, with_seconds.try_cast(data_type))
+        # An offset can push the first or last day of the calendar into a year that has no date.
+        is_outer_day = F.left(text, F.lit(10)).isin(date.min.isoformat(), date.max.isoformat())
+        well_written &= ~is_outer_day | F.year(value).between(date.min.year, date.max.year)
     return F.when(well_written, value)
 
 

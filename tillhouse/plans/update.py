@@ -21,7 +21,8 @@ def update_warehouse(
 ) -> DataFrame:
     """Load new files, rewrite only the days that they change, and report like a full build.
 
-    Builds and updates of one warehouse may alternate. A stopped update is run again.
+    Builds and updates of one warehouse may alternate, and a stopped update is run again. The
+    checks in the report still read the keys of all history.
     """
     absorbers = {
         "opdb": _absorb_dump,
