@@ -5,6 +5,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,19 +41,25 @@ Job = Callable[..., DataFrame | StreamingQuery]
 
 def all_jobs() -> dict[str, Job]:
     """The two whole-warehouse runs and the public functions of every `jobs` module, by name."""
-    jobs = {"build_warehouse": build_warehouse, "update_warehouse": update_warehouse}
-    for module in JOB_MODULES:
-        for name, member in vars(module).items():
-            is_own_function = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own_function and not name.startswith("_"):
-                jobs[name] = member
-    return jobs
+    runs = {"build_warehouse": build_warehouse, "update_warehouse": update_warehouse}
+    return runs | jobs_in(*JOB_MODULES)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one warehouse job.")
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -62,8 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     result = job(create_session(f"tillhouse {job.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(downward.filter(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
     return edges
 
 

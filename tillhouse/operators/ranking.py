@@ -23,10 +23,11 @@ def top_per_group(
 def with_running_totals(
     rows: DataFrame, order: Sequence[str | Column], **values: Column
 ) -> DataFrame:
-    """Add each named value's running total in a unique `order`, and its sum as `<name>_total`.
+    """Add each named value's running total in `order`, and its sum as `<name>_total`.
 
     Rows are cut into sorted ranges that are summed in parallel; each range then adds the totals
     of the ranges before it. Only those totals, one row per shuffle partition, are broadcast.
+    Rows that tie in `order` are counted one after another, in any order.
     """
     # Range bounds are sampled, so they are written down before they are used twice.
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
@@ -44,6 +45,7 @@ def with_running_totals(
     )
 
     in_range = Window.partitionBy("_range").orderBy(*order)
+    in_range = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = ranged.join(F.broadcast(offsets), "_range")
     for name, value in values.items():
         data_type = _with_headroom(range_totals.schema[name].dataType)

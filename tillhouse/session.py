@@ -1,9 +1,12 @@
 """Session settings, and the shared folder that holds intermediate and scratch tables."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +30,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so such a fused stage is slower than an unfused one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A Python task needs many times the size of its batch, and that memory lies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# Nothing reads the shuffle files behind a written table again, so they need not fill the disks.
+MATERIALIZE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # These can only be chosen before a session starts.
 STARTUP_SETTINGS = {
     # Noting the Python call site of every column expression doubles the time to build a plan.
@@ -37,6 +45,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def create_session(app_name: str = "tillhouse") -> SparkSession:
     """Start a session for a standalone run; master and sizing come from `spark-submit`."""
@@ -49,6 +59,8 @@ def configure(spark: SparkSession) -> SparkSession:
     preferred = _unset(spark, PREFERRED_SETTINGS | _parallelism_settings(spark))
     for name, value in (REQUIRED_SETTINGS | preferred).items():
         spark.conf.set(name, value)
+    if _is_single_machine(spark):
+        _expose_package(spark)
     return spark
 
 
@@ -90,13 +102,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the written table has a true size. Spark chooses joins by that, and in
     a loop a checkpoint's estimates multiply until planning takes longer than the work. The
-    table's folder, made here, is removed when the application ends.
+    table's folder, made here, is removed by `release` or else when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
-    Location(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    with preferring(spark, MATERIALIZE_SETTINGS):
+        rows.write.parquet(path, compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = Location(spark, path)
+    _materialized[stored].remove_at_exit()
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _materialized.pop(table).remove()
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh folder inside the shared one, which is removed when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        Location(spark, path).remove()
+
+
+def _expose_package(spark: SparkSession) -> None:
+    """Let local Python tasks import this package even if it is not installed."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), root]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
 def _parallelism_settings(spark: SparkSession) -> dict[str, str]:

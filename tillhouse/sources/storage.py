@@ -67,6 +67,11 @@ class Location:
     def rename_to(self, other: "Location") -> None:
         self._rename(self._path, other._path)
 
+    def remove(self) -> None:
+        """Remove this folder. Only for one that the caller has made in the same run."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for one that the caller just made."""
         self._fs.deleteOnExit(self._path)
