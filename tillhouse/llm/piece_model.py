@@ -94,8 +94,8 @@ class PieceModel:
         """A tokenizer that gives the same ids as the SentencePiece library, and decodes them."""
         tokenizer = Tokenizer(self._bpe() if self.algorithm == Algorithm.BPE else self._unigram())
         tokenizer.normalizer = self._normaliser()
-        if self.algorithm == Algorithm.UNIGRAM:
-            tokenizer.pre_tokenizer = self._splitter()
+        if self.algorithm == Algorithm.UNIGRAM and (pattern := self._isolated_texts()):
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(pattern), "isolated")
         tokenizer.decoder = self._decoder()
         return tokenizer
 
@@ -113,11 +113,12 @@ class PieceModel:
             steps.append(normalizers.Replace(Regex(rf"{MARKER}+\z"), ""))
         return normalizers.Sequence(steps)
 
-    def _splitter(self) -> pre_tokenizers.PreTokenizer:
-        """Keep user-defined symbols whole, and break up text that spells a byte piece's name."""
+    def _isolated_texts(self) -> str:
+        """A pattern for user-defined symbols, which stay whole, and for the first character of a
+        text that spells a byte piece's name, which must not be taken for that piece."""
         symbols = sorted(self._texts_of(Kind.USER_DEFINED), key=len, reverse=True)
         escaped = ["".join(f"\\x{{{ord(char):x}}}" for char in symbol) for symbol in symbols]
-        return pre_tokenizers.Split(Regex("|".join([*escaped, "<(?=0x[0-9A-F]{2}>)"])), "isolated")
+        return "|".join(escaped + ["<(?=0x[0-9A-F]{2}>)"] * self.byte_fallback)
 
     def _unigram(self) -> models.Model:
         scores = [(_name(piece), piece.score) for piece in self.pieces]
