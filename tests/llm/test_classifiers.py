@@ -96,11 +96,11 @@ def test_toxicity_of_held_out_documents(spark, large_dir):
 
 
 def test_log_count_ratio_counts_an_ngram_once_per_text(spark):
-    rows = [("a " * 200_000, 1), ("a", 1), ("a", 0), ("", 0), ("", 0)]
+    rows = [("ab " * 200_000, 1), ("ab", 1), ("ab", 0), ("", 0), ("", 0)]
     examples = spark.createDataFrame(rows, "text string, label int")
-    ((_, trigram),) = all_ngrams(["a"], (3,))
+    ((_, ngram),) = all_ngrams(["ab"], toxicity.ORDERS)
     ratios = toxicity._log_count_ratios(examples, positives=2, negatives=3)
-    found = ratios.filter(F.col("ngram") == int(trigram)).first()
+    found = ratios.filter(F.col("ngram") == int(ngram)).first()
     rate = 2.5 / 6
     assert found.ratio == pytest.approx(math.log((2 + rate) / rate * (1 - rate) / (2 - rate)))
 

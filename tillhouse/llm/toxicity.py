@@ -23,7 +23,7 @@ from tillhouse.llm.ngrams import count_distinct, hashed_ngrams, pair_keys, split
 from tillhouse.operators.joins import lookup
 from tillhouse.session import configure, materialize, release
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6)
 
 # Up to this many labels are broadcast, which spares the texts a shuffle.
 MAX_BROADCAST_LABELS = 2_000_000
@@ -62,7 +62,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
 def train_classifier(
     examples: DataFrame,
     max_features: int = 2**16,
-    min_evidence: float = 15,
+    min_evidence: float = 12,
     inverse_penalty: float = 1,
 ) -> ToxicityModel:
     """Fit a model on rows of `text` and `label`, as `labelled_texts` gives them.
