@@ -196,6 +196,11 @@ def test_substitutes_learned_from_views_share_baskets(spark, data_dir, large_dir
         assert sku != substitute
         assert similarity == pytest.approx(np.dot(vectors[sku], vectors[substitute]), abs=1e-3)
     if data_dir == large_dir:
+        skus, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+        nearest = skus[np.argsort(2 * np.eye(len(skus)) - matrix @ matrix.T)[:, :5]]
+        exact = set(zip(skus.repeat(5), nearest.ravel(), strict=True))
+        assert len(exact & {(row[0], row[2]) for row in result}) >= 0.95 * len(exact)
+        assert any(row[4] == 0 for row in result)
         # The model never sees orders, and fewer than 1% of all pairs share this many.
         statement = f"""WITH {SILVER} SELECT a.sku, b.sku FROM items a JOIN items b USING (order_id)
             GROUP BY ALL HAVING count(DISTINCT order_id) >= 3"""

@@ -1,15 +1,27 @@
 """Product vectors learned from consecutive page views, and the substitutes that they suggest."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 PRODUCT_VECTORS = {"sku": "string", "vector": "array<double>"}
 PASSES = 3
 
+# A band has enough hyperplanes to leave about this many products in a bucket. A bucket with more
+# products or seekers than a tile holds is cut into tiles.
+BUCKET_PRODUCTS, TILE_ROWS = 256, 2048
+
+# A random hyperplane keeps two vectors with cosine 0.7 together this often. There are enough bands
+# that such a pair shares no bucket with at most the second chance.
+SAME_SIDE_CHANCE, MISS_CHANCE = 0.75, 0.01
+
 
 def learn_vectors(co_views: DataFrame, dimensions: int) -> DataFrame:
     """A unit vector for each SKU of `co_views`, the page views' `neighbouring_skus`.
@@ -26,31 +38,92 @@ def learn_vectors(co_views: DataFrame, dimensions: int) -> DataFrame:
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     start = F.transform(axes, lambda axis: F.xxhash64("sku", axis).cast("double"))
     skus = links.select("sku").distinct()
-    vectors = _with_unit_length(skus.withColumn("vector", start), "vector")
+    vectors = materialize(_with_unit_length(skus.withColumn("vector", start), "vector"))
 
-    sums = F.array(*(F.expr(f"sum(pull * vector[{axis}])") for axis in range(dimensions)))
     moved = F.zip_with("vector", "company", lambda own, pulled: own + pulled).alias("vector")
     for _ in range(PASSES):
-        vectors = materialize(vectors)
         neighbours = lookup(links, vectors.toDF("other", "vector"), ["other"])
-        company = _with_unit_length(neighbours.groupBy("sku").agg(sums.alias("company")), "company")
-        vectors = _with_unit_length(vectors.join(company, "sku").select("sku", moved), "vector")
+        company = summed_vectors(neighbours, "sku", "pull", dimensions).toDF("sku", "company")
+        pulled = _with_unit_length(vectors.join(company, "sku").select("sku", moved), "vector")
+        previous, vectors = vectors, materialize(pulled)
+        release(previous)
+    release(links)
     return vectors
 
 
+def summed_vectors(
+    rows: DataFrame, key: str, weight: str, dimensions: int, **aggregates: Column
+) -> DataFrame:
+    """Per key, the direction of the weighted sum of its rows' `vector`, and further aggregates."""
+    sums = F.array(*(F.expr(f"sum({weight} * vector[{axis}])") for axis in range(dimensions)))
+    named = (value.alias(name) for name, value in ({"vector": sums} | aggregates).items())
+    return _with_unit_length(rows.groupBy(key).agg(*named), "vector")
+
+
 def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Of all products that shoppers have compared with a SKU, the `k` with the closest vectors."""
-    pairs = lookup(co_views, vectors, ["sku"])
-    pairs = lookup(pairs, vectors.toDF("other", "other_vector"), ["other"]).select(
-        "sku",
-        F.col("other").alias("substitute_sku"),
-        F.round(_dot("vector", "other_vector"), 6).alias("similarity"),
-        F.col("moves").alias("co_views"),
-    )
+    """The `k` products with the closest vectors, and how often each was viewed next to the SKU."""
+    seekers = vectors.withColumnRenamed("sku", "seeker").withColumn("wanted", F.lit(k + 1))
+    pairs = nearest_products(seekers, vectors).toDF("sku", "substitute_sku", "similarity")
+    pairs = pairs.filter(F.col("sku") != F.col("substitute_sku"))
     ranked = top_per_group(pairs, ["sku"], [F.desc("similarity"), "substitute_sku"], k)
+    moves = co_views.select("sku", "other", "moves").toDF("sku", "substitute_sku", "co_views")
+    ranked = ranked.join(moves, ["sku", "substitute_sku"], "left").fillna({"co_views": 0})
     return ranked.select("sku", "rank", "substitute_sku", "similarity", "co_views")
 
 
+def nearest_products(seekers: DataFrame, products: DataFrame) -> DataFrame:
+    """Candidates for each seeker's `wanted` nearest products: `seeker`, `sku` and their `cosine`.
+
+    Vectors meet if they lie on the same side of all random hyperplanes of some band (Charikar,
+    2002). Each tile of a bucket hands on only the best products of each of its seekers.
+    """
+    planes = max(1, round(math.log2(max(1, products.count()) / BUCKET_PRODUCTS)))
+    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(SAME_SIDE_CHANCE**planes)))
+
+    @F.arrow_udf("array<bigint>")
+    def buckets_of(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors)
+        normals = np.random.default_rng(0).normal(size=(matrix.shape[1], bands * planes))
+        sides = (matrix @ normals > 0).reshape(-1, bands, planes)
+        return pa.array(list(sides @ (1 << np.arange(planes)) * bands + np.arange(bands)))
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        hashed = materialize(rows.withColumn("bucket", buckets_of("vector")))
+        return hashed.withColumn("bucket", F.explode("bucket"))
+
+    seekers, products = in_buckets(seekers), in_buckets(products)
+    parts = F.ceil(F.count("*") / TILE_ROWS)
+    grid = seekers.groupBy("bucket").agg(parts.alias("rows"))
+    grid = grid.join(products.groupBy("bucket").agg(parts.alias("columns")), "bucket")
+    grid = materialize(grid)
+
+    def in_tiles(rows: DataFrame, key: str, own: str, every: str) -> GroupedData:
+        part = (F.pmod(F.xxhash64(key), f"{own}s") + 1).alias(own)
+        all_parts = F.explode(F.sequence(F.lit(1), f"{every}s")).alias(every)
+        placed = rows.join(grid, "bucket").select("*", part, all_parts)
+        return placed.drop("rows", "columns").groupBy("bucket", "row", "column")
+
+    tiles = in_tiles(seekers, "seeker", "row", "column")
+    tiles = tiles.cogroup(in_tiles(products, "sku", "column", "row"))
+    found = tiles.applyInArrow(_best_in_tile, "seeker string, sku string, cosine double")
+    return found.groupBy("seeker", "sku").agg(F.max("cosine").alias("cosine"))
+
+
+def _best_in_tile(seekers: pa.Table, products: pa.Table) -> pa.Table:
+    products, cosines = products.sort_by("sku"), np.empty((len(seekers), 0))
+    if len(seekers) and len(products):
+        asking, offered = (_matrix(side["vector"].combine_chunks()) for side in (seekers, products))
+        cosines = (asking @ offered.T).round(6)
+    rows, places = np.nonzero(np.arange(cosines.shape[1]) < seekers["wanted"].to_numpy()[:, None])
+    columns = np.argsort(-cosines, axis=1, kind="stable")[rows, places]
+    pairs = [seekers["seeker"].take(rows), products["sku"].take(columns), cosines[rows, columns]]
+    return pa.table(pairs, ["seeker", "sku", "cosine"])
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
     # Starting the sum just above 0 lets a zero vector pass unchanged.
     scaled = F.aggregate(
@@ -60,8 +133,3 @@ def _with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
         lambda squares: F.transform(vector, lambda value: value / F.sqrt(squares)),
     )
     return rows.withColumn(vector, scaled)
-
-
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

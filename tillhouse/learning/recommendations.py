@@ -1,8 +1,9 @@
 """Recommending products that a shopper has not yet put in a cart or bought.
 
-The model is a table of rules, from a product to its neighbours in sessions. A customer's
-candidates come from the neighbours of their own products, so no step scores every customer
-against every product. Best sellers fill the list wherever neighbours fall short.
+Product vectors are learned from every move between two products in a session. A customer's
+vector is the sum of those of their own products, and their candidates are the products nearest to
+it, so no step scores every customer against every product. Best sellers add their weight, and
+fill the list wherever the vectors fall short.
 """
 
 from pyspark.sql import DataFrame
@@ -10,17 +11,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.funnel import ADD_TO_CART, CHECKOUT_START, PURCHASE, STAGES, is_event
 from tillhouse.graphs.journeys import neighbouring_skus
+from tillhouse.learning.embeddings import learn_vectors, nearest_products, summed_vectors
 from tillhouse.models.events import customer_events
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.session import materialize
 
-# A smaller share of a product's moves is taken for noise. Shares sum to 1, so this also
-# bounds the rules of a product.
-MIN_SHARE = 0.02
+DIMENSIONS = 32
 
 # What the best seller scores on popularity alone; the product at rank n gets an n-th of it.
-POPULARITY_WEIGHT = 0.3
+POPULARITY_WEIGHT = 2.0
 RANKS_PER_CHUNK = 1_000
 
 
@@ -36,7 +36,7 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
     popular = with_rank(audiences, [F.desc("customers"), "sku"], "popularity")
 
     evidence = union_all(
-        _from_neighbours(interactions, _neighbour_model(events, audiences)),
+        _from_vectors(interactions, events, k),
         _from_popularity(interactions, popular, k),
         interactions,
     )
@@ -49,22 +49,14 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
     return ranked.select("customer_id", "rank", "sku", "score")
 
 
-def _neighbour_model(events: DataFrame, known: DataFrame) -> DataFrame:
-    """Each SKU's neighbours among the `known` SKUs, with their share of its moves."""
-    pairs = materialize(neighbouring_skus(events, list(STAGES)))
-    totals = pairs.groupBy("sku").agg(F.sum("moves").alias("total"))
-    share = (F.col("moves") / F.col("total")).alias("share")
-    rules = lookup(pairs, totals, ["sku"]).select("sku", "other", share)
-    strong = rules.filter(F.col("share") >= MIN_SHARE)
-    return lookup(strong, known.select(F.col("sku").alias("other")), ["other"], "left_semi")
-
-
-def _from_neighbours(interactions: DataFrame, neighbours: DataFrame) -> DataFrame:
-    return lookup(interactions, neighbours, ["sku"], "inner").select(
-        "customer_id",
-        F.col("other").alias("sku"),
-        (F.col("interest") * F.col("share")).alias("score"),
-    )
+def _from_vectors(interactions: DataFrame, events: DataFrame, k: int) -> DataFrame:
+    """For a customer with n products, the n + k nearest known ones, scored by their cosine."""
+    vectors = learn_vectors(materialize(neighbouring_skus(events, list(STAGES))), DIMENSIONS)
+    known = materialize(vectors.join(interactions.select("sku").distinct(), "sku"))
+    owned = lookup(interactions, known, ["sku"], "inner")
+    tastes = summed_vectors(owned, "customer_id", "interest", DIMENSIONS, wanted=F.count("*") + k)
+    nearest = nearest_products(tastes.withColumnRenamed("customer_id", "seeker"), known)
+    return nearest.toDF("customer_id", "sku", "score")
 
 
 def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> DataFrame:
