@@ -42,6 +42,21 @@ def co_purchases(data_dir):
     )
 
 
+def best_gain(links, unit, community):
+    """The most that modularity, scaled to whole numbers, gains if one unit changes community."""
+    ties, strengths, volumes = Counter(), Counter(), Counter()
+    for a, b, weight in (*links, *((b, a, weight) for a, b, weight in links)):
+        strengths[unit[a]] += weight
+        volumes[community[a]] += weight
+        ties[unit[a], community[b]] += weight * (unit[a] != unit[b])
+    gains = (
+        (tie - ties[mover, community[mover]]) * volumes.total()
+        - strengths[mover] * (volumes[target] - volumes[community[mover]] + strengths[mover])
+        for (mover, target), tie in ties.items()
+    )
+    return max(gains, default=0)
+
+
 def modularity(links, community):
     total = sum(weight for _, _, weight in links)
     volumes = Counter()
@@ -91,5 +106,7 @@ def test_communities_cover_the_graph_and_are_dense(spark, request, folder):
     sizes = Counter(community.values())
     for sku, _, name, size in result:
         assert community[name] == name <= sku and size == sizes[name]
+    assert best_gain(links, {sku: sku for sku in community}, community) <= 0
+    assert best_gain(links, community, community) <= 0
     if folder == "large_dir":
         assert modularity(links, community) >= 0.4

@@ -1,93 +1,100 @@
 """Communities of high modularity: the Louvain method (Blondel et al., 2008) in parallel sweeps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.session import materialize
-
-# Another level is tried only if the last one raised modularity by this much.
-MIN_LEVEL_GAIN = 0.02
+from tillhouse.session import materialize, release
 
 
 def find_communities(links: DataFrame) -> DataFrame:
     """The `community` of each `node`, for links `a`-`b` with a whole-number `weight`.
 
-    At each level nodes move to the neighbouring community that raises modularity most, and the
-    communities then become the nodes of the next level. Moves only follow links, and all
-    choices come from exact sums, so the same links give the same communities.
+    Nodes move to the neighbouring community that raises modularity most, and then whole
+    communities do, in turn, until neither kind of move can raise it. Moves only follow links, and
+    all choices come from exact sums, so the same links give the same communities.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     edges = materialize(links.select(both_ways, "weight"))
-    members = edges.select("node", F.col("node").alias("community")).distinct()
-    total, modularity = _total_and_modularity(edges)
-    if not total:
-        return members
+    total = edges.agg(F.sum("weight")).first()[0] or 0
+    members, has_merged = _on_their_own(edges), True
+    while has_merged:
+        members, _ = _settle(edges, members, total)
+        between = _relabel(_relabel(edges, "node", members), "neighbour", members)
+        between = between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        between = materialize(between)
+        groups, has_merged = _settle(between, _on_their_own(between), total)
+        if has_merged:
+            previous, members = members, materialize(_relabel(members, "community", groups))
+            release(previous)
+        release(between, groups)
+    release(edges)
+    return members.select("node", "community")
+
+
+def _on_their_own(edges: DataFrame) -> DataFrame:
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return materialize(strengths.withColumn("community", F.col("node")))
+
+
+def _settle(edges: DataFrame, labels: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """Sweep until no node gains by moving; returns the new labels and whether any did."""
+    outward, has_moved = edges.filter(F.col("node") != F.col("neighbour")), False
     while True:
-        labels = _move_nodes(edges, total)
-        edges = materialize(_collapse(edges, labels))
-        gain = _total_and_modularity(edges)[1] - modularity
-        if gain > 0:
-            members = _relabel(members, "community", labels)
-            modularity += gain
-        if gain < MIN_LEVEL_GAIN:
-            break
-    return materialize(members)
-
-
-def _move_nodes(edges: DataFrame, total: int) -> DataFrame:
-    labels = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    labels = labels.withColumn("community", F.col("node"))
-    outward = edges.filter(F.col("node") != F.col("neighbour"))
-    for to_larger in (False, True):
-        labels = materialize(_sweep(outward, labels, total, to_larger))
-    return labels
-
-
-def _sweep(edges: DataFrame, labels: DataFrame, total: int, to_larger: bool) -> DataFrame:
-    """Move the nodes whose best community is larger than their own, or those where it is not.
-
-    If all nodes moved at once, two neighbours would just swap places.
-    """
+        seen = Observation()
+        wishes = _best_moves(outward, labels, total).observe(seen, F.count("target").alias("n"))
+        wishes = materialize(wishes)
+        if not seen.get["n"]:
+            release(wishes)
+            return labels, has_moved
+        release(labels)
+        labels, has_moved = materialize(_grant(wishes)), True
+        release(wishes)
+
+
+def _best_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """The labels, with the best `target` and its `gain` for each node that would gain by a move."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup(labels, volumes, ["community"], "inner").select(
-        "node", "strength", F.struct("volume", "community").alias("home")
-    )
-    offers = placed.select(F.col("node").alias("neighbour"), "home.*")
-    staying = placed.select("node", "home.*", F.lit(0).alias("weight"))
-    options = (
-        union_all(staying, lookup(edges, offers, ["neighbour"], "inner"))
-        .groupBy("node", F.struct("volume", "community").alias("option"))
-        .agg(F.sum("weight").alias("tie"))
+    placed = lookup(labels, volumes, ["community"], "inner")
+    offers = placed.select(F.col("node").alias("neighbour"), "community", "volume")
+    staying = placed.select("node", "community", "volume", F.lit(0).alias("weight"))
+    options = union_all(staying, lookup(edges, offers, ["neighbour"], "inner"))
+    options = options.groupBy("node", F.col("community").alias("option"), "volume")
+    options = options.agg(F.sum("weight").cast("decimal(19,0)").alias("tie"))
+
+    strength, is_home = F.col("strength"), F.col("option") == F.col("community")
+    others = F.col("volume") - F.when(is_home, strength).otherwise(0)
+    worth = F.col("tie") * total - strength * others.cast("decimal(19,0)")
+    best = F.max(F.struct(worth.alias("worth"), "option"))
+    gain = best["worth"] - F.max(F.when(is_home, worth))
+    per_node = lookup(options, labels, ["node"], "inner").groupBy("node", "strength", "community")
+    return per_node.agg(gain.alias("gain"), F.when(gain > 0, best["option"]).alias("target"))
+
+
+def _grant(wishes: DataFrame) -> DataFrame:
+    """The labels after those moves that are sure to raise modularity when made together.
+
+    A community only gives or only takes nodes, as the best move that touches it does. Nodes that
+    enter or leave one together lower each other's gain. A move must be worth all of that loss,
+    unless it is the best at both of its ends, so the best move of all is always made.
+    """
+    rank = F.struct("gain", "node")
+    ends = F.posexplode(F.array("community", "target")).alias("side", "end")
+    ends = wishes.dropna(subset=["target"]).select("node", "strength", "gain", ends)
+    by_side = (F.sum(F.when(F.col("side") == side, F.col("strength"))) for side in (0, 1))
+    crowds = ends.groupBy("end").agg(
+        F.max(F.struct(rank.alias("rank"), "side")).alias("best"), F.array(*by_side).alias("crowd")
     )
-
-    home, strength = F.col("home"), F.col("strength")
-    is_home = F.col("option") == home
-    others = F.col("option.volume") - F.when(is_home, strength).otherwise(0)
-    gain = F.col("tie") - strength * (others / total)
-    best = F.max(F.struct(gain, is_home, "option"))["option"]
-    chosen = F.when((best > home) == to_larger, best).otherwise(home)["community"]
-    per_node = lookup(options, placed, ["node"], "inner").groupBy("node", "strength", "home")
-    return per_node.agg(chosen.alias("community")).drop("home")
-
-
-def _collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    between = _relabel(_relabel(edges, "node", labels), "neighbour", labels)
-    return between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    company = F.sum(F.get("crowd", "side") - F.col("strength")).cast("decimal(19,0)")
+    is_worth_it = F.max("gain") > F.max("strength") * company
+    is_best = F.bool_and(rank == F.col("best.rank"))
+    is_granted = F.bool_and(F.col("side") == F.col("best.side")) & (is_best | is_worth_it)
+    verdicts = lookup(ends, crowds, ["end"], "inner").groupBy("node").agg(is_granted.alias("moves"))
+    community = F.when(F.col("moves"), F.col("target")).otherwise(F.col("community"))
+    moved = wishes.join(verdicts, "node", "left")
+    return moved.select("node", "strength", community.alias("community"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     mapping = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
     return lookup(rows, mapping, [column]).drop(column).withColumnRenamed("_label", column)
-
-
-def _total_and_modularity(edges: DataFrame) -> tuple[int, float]:
-    """The weight of all edge ends, and the modularity with every node as its own community."""
-    is_loop = F.col("node") == F.col("neighbour")
-    nodes = edges.groupBy("node").agg(
-        F.sum("weight").alias("strength"),
-        F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
-    )
-    square = F.col("strength").cast("decimal(19,0)") * F.col("strength")
-    total, inside, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(square)).first()
-    return (total, inside / total - int(squares) / total**2) if total else (0, 0.0)
