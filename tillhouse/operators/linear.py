@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 # The values are stored after each run of steps, together with those of the last few runs.
 STEPS_PER_RUN = 6
@@ -48,8 +48,11 @@ def solve_fixed_point(
         advanced = _advance(state.withColumn("start", start), edges, has_hub).withColumns(
             {values[-1]: F.col("value"), residuals[-1]: F.col("value") - F.col("start")}
         )
-        state, movement, products = _store_and_measure(advanced, values, residuals)
+        stored, movement, products = _store_and_measure(advanced, values, residuals)
+        release(state)
+        state = stored
         if movement <= tolerance:
+            release(edges)
             return state.select("node", F.col(values[-1]).alias("value"))
         start = sum(F.col(name) * share for name, share in zip(values, _mix(products), strict=True))
     raise NotConvergedError(f"The values were still moving after {max_steps} steps.")

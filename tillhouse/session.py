@@ -140,11 +140,16 @@ def _expose_package(spark: SparkSession) -> None:
 def _parallelism_settings(spark: SparkSession) -> dict[str, str]:
     """Task counts that follow the cores. A cluster may still be growing, so it gets a floor."""
     cores = spark.sparkContext.defaultParallelism
-    tasks = str(cores if _is_single_machine(spark) else max(200, 4 * cores))
-    return {
-        "spark.sql.shuffle.partitions": tasks,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    tasks = cores if _is_single_machine(spark) else max(200, 4 * cores)
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
+    is_chosen = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
+    if not (_is_single_machine(spark) or is_chosen):
+        # Spark can merge the partitions of an aggregate to fit the data, but cannot split them.
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(16 * tasks)
+    return settings
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
