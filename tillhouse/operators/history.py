@@ -51,7 +51,9 @@ class History:
             linked = versions.withColumn("valid_to", valid_to)
         else:
             valid_to = F.col("next.valid_from") - timedelta(seconds=1)
-            linked = with_next(versions, self.key, ["valid_from"]).withColumn("valid_to", valid_to)
+            # With the attributes in both of its branches, `with_next` reads one shuffle twice.
+            linked = with_next(versions, self.key, ["valid_from"], self.attributes)
+            linked = linked.withColumn("valid_to", valid_to)
         return linked.select(
             *versions.columns,
             F.coalesce("valid_to", F.lit(OPEN_END).cast(time_type)).alias("valid_to"),

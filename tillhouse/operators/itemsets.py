@@ -75,12 +75,12 @@ class FrequentSets:
     def _frequent(self, proposals: DataFrame, members: Sequence[str]) -> DataFrame:
         """Count the proposals, add the sat-out baskets that hold the whole set, and filter."""
         sat_out = F.array_distinct(F.concat(*(f"{member}.sat_out" for member in members)))
-        checks = (
-            proposals.groupBy(*members)
-            .agg(F.count("*").alias("proposed"))
-            .filter(F.col("proposed") + F.size(sat_out) >= self.min_baskets)
-            .withColumn("basket", F.explode_outer(sat_out))
+        proposed = proposals.groupBy(*members).agg(
+            F.count("*").alias("proposed"), F.max(F.size(sat_out)).alias("unseen")
         )
+        hopeful = proposed.filter(F.col("proposed") + F.col("unseen") >= self.min_baskets)
+        complete = hopeful.filter(F.col("unseen") == 0).drop("unseen")
+        checks = hopeful.withColumn("basket", F.explode(sat_out))
         holds_all = F.lit(True)
         for member in members:
             found = self._in_large_baskets.withColumnRenamed("size", f"holds_{member}")
@@ -90,7 +90,7 @@ class FrequentSets:
 
         baskets = F.max("proposed") + F.count_if(holds_all)
         counted = checks.groupBy(*members).agg(baskets.alias("baskets"))
-        return counted.filter(F.col("baskets") >= self.min_baskets)
+        return counted.filter(F.col("baskets") >= self.min_baskets).union(complete)
 
 
 def _combine(members: DataFrame, group: Sequence[str], first: str, second: str) -> DataFrame:
