@@ -13,6 +13,9 @@ INFERENCE_OPTIONS = {
     "parquet": {"mergeSchema": "true", "pathGlobFilter": "*.parquet"},
 }
 
+# A JSON string, or the first two digits of a longer run outside of one.
+STRING_OR_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d\d)\d++'
+
 
 def read_with_detected_schema(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The 'json', 'csv' or 'parquet' files under a path, typed by what all of them contain."""
@@ -25,7 +28,9 @@ def read_with_detected_schema(spark: SparkSession, path: str, file_format: str)
 def daily_json_schemas(lines_by_feed: dict[str, DataFrame]) -> DataFrame:
     """Per feed, day and filled top-level field: its narrowest type, and whether it is new."""
     tagged = (lines.withColumn("feed", F.lit(feed)) for feed, lines in lines_by_feed.items())
-    values = with_json_fields(union_all(*tagged)).select(
+    # A number's type follows from how it is written. With few digits, so does the parser's choice.
+    shortened = F.regexp_replace("raw_line", STRING_OR_DIGITS, "$1$2")
+    values = with_json_fields(union_all(*tagged).withColumn("raw_line", shortened)).select(
         "feed", "file_day", F.explode("fields").alias("field", "value")
     )
     type_counts = (
@@ -52,11 +57,9 @@ def daily_json_schemas(lines_by_feed: dict[str, DataFrame]) -> DataFrame:
 def _value_type() -> Column:
     value, kind = F.col("value"), F.col("kind")
     text = value.try_cast("string")
-    # A whole number too long for 64 bits is held as a decimal without places.
-    is_long_integer = value.try_cast("bigint").isNull() & F.schema_of_variant(value).endswith(",0)")
     return (
         F.when(kind == "BOOLEAN", "boolean")
-        .when((kind == "BIGINT") | ((kind == "DECIMAL") & is_long_integer), "integer")
+        .when(kind == "BIGINT", "integer")
         .when(kind.isin(*JSON_NUMBER_KINDS), "float")
         .when(kind == "OBJECT", "record")
         .when(kind == "ARRAY", "array")
