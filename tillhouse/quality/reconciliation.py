@@ -72,7 +72,7 @@ def double_submits(current_orders: DataFrame, items: DataFrame, reach: timedelta
     """The orders that repeat, under a new id, one that was placed at most `reach` earlier.
 
     A repeat has the same customer, currency and total, and either the same set of lines or none
-    at all. Each order is compared only with the one before it that has the same three.
+    at all. It is reported with the latest order that it repeats.
     """
     lines = items.select("order_id", F.xxhash64(F.to_json(F.struct(*LINE_FIELDS))).alias("line"))
     baskets = lines.distinct().groupBy("order_id").agg(F.bit_xor("line").alias("basket"))
@@ -84,15 +84,17 @@ def double_submits(current_orders: DataFrame, items: DataFrame, reach: timedelta
         .select(content, *in_order, "basket")
     )
 
+    # An order stands in the chain of its own basket, where repeats with the same lines follow it,
+    # and in the chain of no basket, where any repeat without lines does.
+    followers = F.explode(F.array_distinct(F.array("basket", F.lit(None)))).alias("follower")
+    chains = orders.select("*", followers).withColumn("chain", F.struct("content", "follower"))
     is_soon = F.col("next.order_ts") <= F.col("order_ts") + reach
-    adds_nothing = F.col("next.basket").isNull() | (F.col("next.basket") == F.col("basket"))
-    chained = with_next(orders, "content", in_order, ["basket"])
-    return chained.filter(is_soon & adds_nothing).select(
+    chained = with_next(chains.select("chain", *in_order, "basket"), "chain", in_order, ["basket"])
+    is_repeat = F.col("next.basket").eqNullSafe(F.col("chain.follower"))
+    return chained.filter(is_soon & is_repeat).select(
         "next.order_id",
         "next.order_ts",
-        "content.customer_id",
-        "content.currency",
-        "content.total_amount",
+        "chain.content.*",
         F.col("order_id").alias("repeats_order_id"),
         F.timestamp_diff("SECOND", "order_ts", "next.order_ts").alias("seconds_later"),
     )

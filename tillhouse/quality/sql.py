@@ -125,14 +125,16 @@ DOUBLE_SUBMITTED_ORDERS = f"""
 WITH {SILVER},
 baskets AS (
     SELECT order_id, list_sort(list(DISTINCT (sku, quantity, unit_price))) AS basket
-    FROM items GROUP BY order_id)
-SELECT order_id, order_ts, customer_id, currency, total_amount,
-    lag(order_id) OVER alike AS repeats_order_id,
-    date_diff('second', lag(order_ts) OVER alike, order_ts) AS seconds_later
-FROM latest_headers LEFT JOIN baskets USING (order_id)
-WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL AND total_amount IS NOT NULL
-WINDOW alike AS (PARTITION BY customer_id, currency, total_amount ORDER BY order_ts, order_id)
-QUALIFY seconds_later <= 600 AND (basket IS NULL OR basket = lag(basket) OVER alike)
+    FROM items GROUP BY order_id),
+placed AS (FROM latest_headers LEFT JOIN baskets USING (order_id))
+SELECT DISTINCT ON (o.order_id) o.order_id, o.order_ts, o.customer_id, o.currency, o.total_amount,
+    e.order_id AS repeats_order_id, date_diff('second', e.order_ts, o.order_ts) AS seconds_later
+FROM placed o JOIN placed e
+    ON e.customer_id = o.customer_id AND e.total_amount = o.total_amount
+    AND e.currency IS NOT DISTINCT FROM o.currency
+WHERE (e.order_ts, e.order_id) < (o.order_ts, o.order_id) AND seconds_later <= 600
+    AND (o.basket IS NULL OR o.basket = e.basket)
+ORDER BY e.order_ts DESC, e.order_id DESC
 """
 
 REVENUE_BRIDGE = f"""
