@@ -1,13 +1,14 @@
 """The purchase funnel, from the deduplicated event fact."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.funnel import PAGE_VIEW, STAGES, funnel_rates, is_event, stage_counts
 from tillhouse.functions.money import usd_total
-from tillhouse.functions.time import instant, week_of
+from tillhouse.functions.time import instant, slot_of, week_of
 from tillhouse.models.dimensions import with_daily_category
 from tillhouse.models.events import customer_events
 from tillhouse.operators.asof import asof_join
@@ -42,27 +43,41 @@ def funnel_by_segment(events: DataFrame, products: DataFrame) -> DataFrame:
 def funnel_in_order(events: DataFrame) -> DataFrame:
     """Per day, the customers who pass the stages in order within 24 hours of their first view.
 
-    An attempt sees one view and the distinct moments of the later stages on two days, so even
-    the busiest account is a small group.
+    Whatever stage an attempt waits for when a time slot opens, it takes the slot's first such
+    event, then the first of the next stage, and so on. Each slot is reduced to those ten moments
+    at most, so the calendar bounds what one attempt must see, however busy the account is.
     """
-    ts, day, is_view = F.col("ts"), F.col("day"), is_event(PAGE_VIEW)
-    steps = (
-        customer_events(events)
-        .filter(is_event(*STAGES))
-        .groupBy("customer_id", "event", F.to_date(ts).alias("day"), F.when(~is_view, ts))
-        .agg(F.min(ts).alias("ts"))
-    )
-    attempt_days = F.when(is_view, F.array(day)).otherwise(F.array(day, F.date_sub(day, 1)))
-    steps = steps.select("customer_id", "event", "ts", F.explode(attempt_days).alias("date"))
-
-    attempt = Window.partitionBy("customer_id", "date")
-    in_time = F.lit(True)
-    for stage, milestone in MILESTONES.items():
-        reached_at = F.min(F.when(is_event(stage) & in_time, ts)).over(attempt)
-        steps = steps.withColumn(milestone, reached_at)
-        in_time = (ts >= F.col(milestone)) & (ts < F.col("viewed") + timedelta(hours=24))
+    ts, stages = F.col("ts"), list(STAGES)
+    steps = customer_events(events).filter(is_event(*stages))
+    steps = steps.select("customer_id", "event", "ts", slot_of("ts").alias("slot"))
+    in_slot, matters = Window.partitionBy("customer_id", "slot"), F.lit(False)
+    for number, stage in enumerate(stages):
+        # The stage is reached from the opening of the slot, or from each way to the one before.
+        entries = [ts, *(F.col(f"way_{number - 1}_{way}") for way in range(number))]
+        ways = {
+            f"way_{number}_{way}": F.min(F.when(is_event(stage) & (ts >= entry), ts)).over(in_slot)
+            for way, entry in enumerate(entries)
+        }
+        steps = steps.withColumns(ways)
+        matters |= is_event(stage) & ts.isin(*map(F.col, ways))
+
+    day = F.to_date(ts)
+    days = F.when(is_event(PAGE_VIEW), F.array(day)).otherwise(F.array(day, F.date_sub(day, 1)))
+    steps = steps.filter(matters).select("customer_id", "event", ts, F.explode(days).alias("date"))
+    moments = (F.collect_set(F.when(is_event(stage), ts)).alias(stage) for stage in stages)
+    attempts = steps.groupBy("customer_id", "date").agg(*moments).filter(F.size(PAGE_VIEW) > 0)
+
+    attempts = attempts.withColumn("viewed", F.array_min(PAGE_VIEW))
+    for previous, stage in pairwise(stages):
+        reached_at = _first_in_time(stage, F.col(MILESTONES[previous]))
+        attempts = attempts.withColumn(MILESTONES[stage], reached_at)
     counts = (F.count(milestone).alias(milestone) for milestone in MILESTONES.values())
-    return steps.filter(is_view).groupBy("date").agg(*counts)
+    return attempts.groupBy("date").agg(*counts)
+
+
+def _first_in_time(moments: str, earliest: Column) -> Column:
+    deadline = F.col("viewed") + timedelta(hours=24)
+    return F.array_min(F.filter(moments, lambda at: (at >= earliest) & (at < deadline)))
 
 
 def revenue_by_last_touch(orders: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:
