@@ -46,13 +46,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

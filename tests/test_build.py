@@ -1,6 +1,7 @@
 """From delivered files to marts, the audited publication of orders, and the command line."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -105,8 +106,12 @@ def test_the_command_line_turns_parameters_into_typed_options():
     parse = cli.build_parser().parse_args
     funnel = parse(["conversion_funnel", "feeds", "--as-of", "2024-03-05", "--days", "3"])
     assert (funnel.data_dir, funnel.as_of, funnel.days) == ("feeds", at("03-05 00:00"), 3)
-    merge = parse(["upsert_web_events", "feeds", "--cut-offs", "2024-03-01", "2024-03-02"])
-    assert merge.cut_offs == [day("03-01"), day("03-02")]
+    window = parse(["backfill_warehouse", "warehouse", "2024-03-01", "2024-03-02"])
+    assert (window.first, window.last) == (day("03-01"), day("03-02"))
+    sweep = parse(["late_threshold_sweep", "feeds", "--thresholds-h", "1", "2"])
+    assert sweep.thresholds_h == [1, 2]
+    current = parse(["conversion_funnel", "feeds", "--as-of", "now"])
+    assert datetime.now(UTC) - current.as_of < timedelta(minutes=1)
 
 
 def test_the_command_line_runs_a_job_and_writes_its_result(spark, tmp_path):

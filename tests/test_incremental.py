@@ -2,13 +2,28 @@
 
 import pytest
 
-from tests.building import at, change, data_files, day, event, frame, header, item, rate, snapshot
+from tests.building import (
+    at,
+    change,
+    data_files,
+    day,
+    event,
+    frame,
+    header,
+    item,
+    rate,
+    snapshot,
+    write_feeds,
+)
 from tests.comparison import assert_rows
+from tillhouse import cli
+from tillhouse.incremental import jobs
 from tillhouse.incremental.dimensions import merge_customer_changes, merge_snapshots
 from tillhouse.incremental.events import rebuild_event_days, upsert_events
 from tillhouse.incremental.marts import absorb_deliveries
 from tillhouse.incremental.orders import CurrentOrders, OrderFact
 from tillhouse.incremental.rates import RateBook
+from tillhouse.models import jobs as models
 from tillhouse.models.orders import order_fact
 from tillhouse.schemas import CATALOG_SNAPSHOTS, FX_RATES, OPDB_FEED, WEB_EVENTS
 
@@ -104,3 +119,28 @@ def test_a_mart_day_without_events_loses_its_row(spark, warehouse, rates):
         assert days == {day("03-02"), day("03-04")}
     mart = warehouse.gold_daily_metrics.read().select("date", "gmv_usd")
     assert_rows(mart, [(day("03-01"), None), (day("03-02"), 40)])
+
+
+def test_the_command_line_rebuilds_a_window_of_a_standing_warehouse(spark, warehouse, tmp_path):
+    warehouse.fact_web_events.replace(frame(spark, WEB_EVENTS, ON_TIME))
+    data_dir = write_feeds(tmp_path / "data", web_events=[*ON_TIME, EARLIER_COPY])
+    cli.main(["rebuild_date_window", data_dir, warehouse.root, "2024-03-02", "2024-03-05"])
+    assert warehouse.fact_web_events.days() == {day("03-01"), day("03-02")}
+
+
+def test_jobs_apply_a_delivery_to_a_standing_warehouse(spark, warehouse, tmp_path):
+    stored = write_feeds(tmp_path / "stored", web_events=ON_TIME, opdb_feed=[item(1, "A")])
+    order = header(1, "C1", "03-02", "paid", "USD", "5")
+    delivery = write_feeds(
+        tmp_path / "delivery",
+        web_events=[EARLIER_COPY],
+        opdb_feed=[order, change("C1", "active", "FR", "03-02")],
+        catalog_snapshots=[snapshot("A", "toys", "1", "03-02")],
+    )
+    models.gold_daily_metrics(spark, stored, warehouse.root)
+    mart = jobs.refresh_daily_metrics(spark, delivery, stored, warehouse.root, "next")
+    assert_rows(mart.select("date", "gmv_usd"), [(day("03-02"), 5)])
+    assert_rows(warehouse.fact_orders.read().select("item_count"), [(1,)])
+    assert jobs.upsert_current_orders(spark, delivery, stored, warehouse.root, "next").count() == 1
+    for job in (jobs.merge_dim_customer, jobs.merge_dim_product, jobs.upsert_web_events):
+        assert job(spark, delivery, warehouse.root, "next").count() == 1

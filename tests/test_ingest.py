@@ -173,3 +173,20 @@ def test_schemas_are_detected_in_all_three_formats(spark, tmp_path):
     }
     for file_format, schema in expected.items():
         assert dict(jobs.detect_file_schema(spark, str(tmp_path), file_format).collect()) == schema
+
+
+def test_new_fields_become_columns_without_rewriting_older_rows(spark, tmp_path, warehouse):
+    def load(day_number, *events):
+        path = tmp_path / "landing" / "web_events" / f"events_2024-05-0{day_number}.jsonl"
+        deliver_text(path, list(map(json.dumps, events)))
+        return jobs.evolve_bronze_schema(spark, str(tmp_path / "landing"), warehouse.root)
+
+    load(1, {"event_id": "a", "screen": {"w": 1}, "unset": None}, {"event_id": 7, "rejected": 1})
+    table = loader.bronze_tables(warehouse)["web_events"]
+    before = data_files(table)
+    wider = {"event_id": "b", "screen": {"h": 2}, "odd.name": [1.5], "TS": 1, "Screen": 3}
+    rows = load(2, wider, {"event_id": "c", "screen": "none"})
+    assert rows.columns[7:] == ["screen", "odd.name"]
+    expected = [("a", 1, None, None), ("b", None, 2, [1.5]), ("c", None, None, None)]
+    assert_rows(rows.select("event_id", "screen.w", "screen.h", "`odd.name`"), expected)
+    assert before < data_files(table)

@@ -2,13 +2,15 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql
 from tillhouse.cli import all_jobs
 
-PACKAGES = ("ingest", "models", "plans", "incremental", "quality", "reports", "graphs", "learning")
+PACKAGES = ("ingest", "models", "plans", "quality", "reports", "graphs", "learning")
 JOBS = all_jobs()
 STATEMENTS = {
     name.lower(): statement
@@ -19,29 +21,45 @@ STATEMENTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def compare(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def checked_writes():
+    """A stored model's result is a mere scan, so the plans that are written are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, checked_writes):
     """Runs the selected cases a few at a time, as small jobs mostly wait for the scheduler."""
     selected = [test for test in request.session.items if test.module is request.module]
-    cases = [test.callspec.params for test in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            compare, spark, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in (test.callspec.params for test in selected):
+        with suppress(pytest.skip.Exception):
+            folder = request.getfixturevalue(case["folder"])
+            running[case["name"], folder] = pool.submit(compare, spark, case["name"], folder)
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(comparisons, name, folder):
-    comparisons[name, folder].result()
+def test_job_matches_its_statement(request, comparisons, name, folder):
+    comparisons[name, request.getfixturevalue(folder)].result()

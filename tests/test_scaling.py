@@ -1,16 +1,18 @@
 """Properties of the physical plans that small inputs would never reveal by themselves."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.ingest.loader import OPDB, BronzeLoader
 from tillhouse.ingest.validation import offending_lines
 from tillhouse.models.sales import daily_sales
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import likely_with_keys_of, lookup, within_ranges_of
 from tillhouse.reports import jobs as reports
-from tillhouse.session import shared_folder
+from tillhouse.session import materialize, release, shared_folder
 from tillhouse.sources import feeds
 from tillhouse.sources.feeds import Feeds
 
@@ -63,6 +65,52 @@ def test_events_are_scanned_once_and_never_sorted_by_customer_alone(spark, awkwa
     assert not re.search(r"windowspecdefinition\(customer_id#\d+, (ts|_at)#", plan)
 
 
+def test_a_record_kind_is_a_choice_of_bronze_folders(spark, awkward_dir, warehouse, override):
+    override({"spark.sql.maxMetadataStringLength": "1000"})
+    history = Feeds(spark, awkward_dir)
+    BronzeLoader(warehouse, OPDB, "unused").adopt(history)
+    plan = final_plan(feeds.records(warehouse.bronze.opdb, "orders"))
+    assert re.search(r"PartitionFilters: [^\]]*record_kind#\d+ = orders", plan)
+    assert history.opdb.exceptAll(warehouse.bronze.opdb).isEmpty()
+
+
+def test_the_funnel_reads_only_the_ids_of_older_copies(spark, small_dir, override):
+    override({"spark.sql.maxMetadataStringLength": "1000"})
+    scans = re.findall("FileScan .*", final_plan(reports.conversion_funnel(spark, small_dir)))
+    old = [scan for scan in scans if "GreaterThanOrEqual(ts" not in scan]
+    assert [scan.rpartition(" ")[2] for scan in old] == ["struct<event_id:string,ts:timestamp>"]
+
+
+def test_the_ordered_funnel_has_windows_over_time_slots_only(spark, awkward_dir):
+    plan = final_plan(reports.ordered_funnel(spark, awkward_dir))
+    assert set(re.findall(r"windowspecdefinition\(customer_id#\d+, (\w+)", plan)) == {"slot"}
+
+
+@pytest.mark.parametrize("step, spare", [(1, 0), (10**9, 1000)])
+def test_one_old_id_opens_only_its_own_range(spark, step, spare):
+    stored = spark.range(0, 100_000 * step, step)
+    batch = stored.filter((F.col("id") >= 95_000 * step) | (F.col("id") == 7 * step))
+    narrowed = within_ranges_of(stored, batch, "id")
+    assert batch.exceptAll(narrowed).isEmpty() and narrowed.count() <= 5001 + spare
+
+
+def test_stored_keys_are_filtered_before_any_shuffle(spark, override):
+    override({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(100_000).selectExpr("nullif(string(id), '0') AS key")
+    batch = stored.filter("key IS NULL OR key LIKE '%77'")
+    likely = likely_with_keys_of(stored, batch, ["key"], words=512)
+    assert batch.exceptAll(likely).isEmpty() and likely.count() < 1500
+    assert final_plan(likely).count("Exchange hashpartitioning") == 1
+
+
+def test_a_released_table_leaves_no_file(spark):
+    table = materialize(spark.range(3))
+    files = [Path(path.removeprefix("file://")) for path in table.inputFiles()]
+    assert all(file.exists() for file in files)
+    release(table)
+    assert not any(file.exists() for file in files)
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(reports.top_products_per_category(spark, awkward_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

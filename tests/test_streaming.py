@@ -5,6 +5,8 @@ one, before Spark has recorded the batch, and is then started again.
 """
 
 import json
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,11 +25,12 @@ from tests.building import (
     snapshot,
     write_feeds,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
+from tillhouse.models import jobs as models
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.tables import AppendTable, DailyTable
 from tillhouse.streaming import activity, events, jobs, operations, routing
-from tillhouse.streaming.runner import watch_feed
+from tillhouse.streaming.runner import LostCheckpointError, watch_feed
 
 MOVING_EVENT = (
     [event("e1", "purchase", "03-04 20:00", "03-04")] * 2,
@@ -173,7 +176,45 @@ def test_a_late_purchase_withdraws_the_alerts_within_its_hour(replay, warehouse)
     times = ["03-01 23:29:59", "03-01 23:30:00", "03-09 10:00:00"]
     carts = [event(time, "add_to_cart", time) for time in times]
     purchase = event("late", "purchase", "03-02 00:30")
-    replay(jobs.stream_abandoned_carts, WEB_EVENTS, [carts, [purchase]])
-    due = activity.due_cart_alerts(warehouse, at("03-09 11:00"))
-    assert_rows(due.select("event_id"), [(times[0],)])
-    assert activity.due_cart_alerts(warehouse, at("03-09 11:00:01")).count() == 2
+    job = partial(jobs.stream_abandoned_carts, clock=at("03-09 11:00"))
+    replay(job, WEB_EVENTS, [carts, [purchase]])
+    alerts = activity.cart_alert_table(warehouse)
+    assert_rows(alerts.read().select("event_id"), [(times[0],)])
+    activity.raise_due_alerts(warehouse, at("03-09 11:00:01"))
+    assert alerts.read().count() == 2
+
+
+def test_streaming_into_a_built_warehouse_equals_a_rebuild(spark, tmp_path, warehouse):
+    old_events = [event(name, "page_view", "03-02 10:00", "03-02") for name in ("stays", "moves")]
+    new_events = [
+        event("stays", "page_view", "03-03 10:00", "03-04"),
+        event("moves", "page_view", "03-01 10:00", "03-04"),
+        event("new", "purchase", "03-02 11:00", "03-04"),
+    ]
+    old_order, new_order = (header(n, "C1", "03-02", "paid", "USD", "100") for n in (1, 2))
+    history = write_feeds(tmp_path / "history", web_events=old_events, opdb_feed=[old_order])
+    everything = write_feeds(
+        tmp_path / "all", web_events=old_events + new_events, opdb_feed=[old_order, new_order]
+    )
+    events_dir, opdb_dir, root = tmp_path / "events", tmp_path / "opdb", warehouse.root
+    deliver(events_dir, WEB_EVENTS, new_events)
+    deliver(opdb_dir, OPDB_FEED, [new_order])
+
+    models.gold_daily_metrics(spark, history, root)
+    models.gold_daily_late_impact(spark, history, root)
+    running = [
+        jobs.stream_daily_metrics(spark, str(events_dir), str(opdb_dir), history, root),
+        jobs.stream_late_impact(spark, str(events_dir), root),
+    ]
+    for stream, mart in zip(running, ("gold_daily_metrics", "gold_daily_late_impact"), strict=True):
+        stream.awaitTermination()
+        rebuilt = getattr(models, mart)(spark, everything)
+        assert_rows(getattr(warehouse, mart).read(), rows_of(rebuilt))
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path, warehouse):
+    deliver(tmp_path / "feed", OPDB_FEED, [change("C1", "active", "FR", "03-01 00:00")])
+    jobs.stream_dim_customer(spark, str(tmp_path / "feed"), warehouse.root).awaitTermination()
+    Path(warehouse.path("streams")).rename(tmp_path / "mislaid")
+    with pytest.raises(LostCheckpointError):
+        jobs.stream_dim_customer(spark, str(tmp_path / "feed"), warehouse.root)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.building import at, data_files, day, frame
 from tests.comparison import assert_rows
+from tillhouse.sources import tables
+from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import DailyTable, InterruptedBatchError
 
 SCHEMA = {"id": "string", "ts": "timestamp", "n": "bigint"}
@@ -64,6 +66,35 @@ def test_the_first_and_last_day_of_the_calendar_are_days_like_any_other(spark, t
     assert_rows(table.read_days([date.min, date.max]).drop("ts"), [("first", 8), ("last", 8)])
 
 
+def test_an_emptied_day_is_removed(table):
+    table.replace_days(table.read_days([]), [day("03-02")])
+    assert table.days() == {day("03-01"), None}
+
+
+def test_an_emptied_day_of_an_earlier_run_keeps_its_folder_but_no_file(table, monkeypatch):
+    monkeypatch.setattr(tables, "_own_folders", set())
+    table.replace_days(table.read_days([]), [day("03-02")])
+    assert not list(Path(table.path, "day=2024-03-02").iterdir())
+    assert_rows(table.read(), [ROWS[0], ROWS[2]])
+    assert_rows(table.read_days([day("03-02")]), [])
+
+
+def test_pure_inserts_touch_no_stored_file_and_survive_a_stop(spark, table, monkeypatch):
+    before, move = data_files(table), Location.move_partitions_to
+    new = [("x", at("03-01 11:00"), 8), ("y", at("03-09 11:00"), 9)]
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_partitions_to", move_and_stop)
+        table.merge(frame(spark, SCHEMA, new), ["id"], "first")
+    assert table.merge(frame(spark, SCHEMA, new), ["id"], "first") == {day("03-01"), day("03-09")}
+    assert before < data_files(table)
+    assert_rows(table.read(), ROWS + new)
+
+
 def add_ten(table, batch):
     days = [day("03-01"), None]
     return table.revise_days(table.read_days(days).withColumn("n", F.col("n") + 10), days, batch)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -89,7 +89,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         return
     value_type = (typing.get_args(annotation) or [annotation])[0]
     settings = {
-        "type": value_type.fromisoformat if value_type in (date, datetime) else value_type,
+        "type": {date: _day, datetime: _moment}.get(value_type, value_type),
         "nargs": "+" if typing.get_origin(annotation) is Sequence else None,
     }
     if parameter.default is parameter.empty:
@@ -97,3 +97,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         default = parameter.default
         command.add_argument(flag, default=default, help=f"default: {default}", **settings)
+
+
+def _moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
+def _day(text: str) -> date:
+    return datetime.now(UTC).date() if text in ("now", "today") else date.fromisoformat(text)

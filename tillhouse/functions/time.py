@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Ordered work on one key is cut into slots this long, so a busy key spreads over many tasks.
 SLOT = timedelta(minutes=15)
 
-# Epoch seconds of the first and last moment of the years 1 to 9999.
-EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# About as many seconds from the epoch as a Spark timestamp can lie, some 285,000 years.
+MAX_EPOCH_SECONDS = 9 * 10**12
 
 
 def instant(moment: datetime | date) -> Column:
@@ -22,8 +22,11 @@ def micros(span: timedelta) -> int:
 
 
 def from_epoch(seconds: str) -> Column:
-    """Epoch seconds as a timestamp. An impossible value gives null instead of ending the job."""
-    return F.when(F.col(seconds).between(*EPOCH_RANGE), F.timestamp_seconds(seconds))
+    """Epoch seconds as a timestamp, null only if they are. Beyond Spark's range, its limit."""
+    value = F.col(seconds)
+    limited = F.when(value > MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    limited = limited.when(value < -MAX_EPOCH_SECONDS, -MAX_EPOCH_SECONDS)
+    return F.timestamp_seconds(limited.otherwise(value))
 
 
 def end_of_day(day: str) -> Column:

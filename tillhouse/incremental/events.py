@@ -1,15 +1,19 @@
 """Keeping a stored event fact current. A late copy can move an event to an earlier day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import instant
-from tillhouse.models.events import earliest_copies, event_fact, with_delay
+from tillhouse.models.events import (
+    copies_of_events_between,
+    earliest_copies,
+    event_fact_with_delay,
+    with_delay,
+)
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import EVENT_FIELDS
-from tillhouse.sources.days import Day, day_list
+from tillhouse.sources.days import Day, day_list, days_between
 from tillhouse.sources.tables import DailyTable, with_departures
 
 
@@ -19,8 +23,13 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     Only a copy that beats the stored row is a change. Returns the days that such events enter
     or leave; no other day is written.
     """
+    return upsert_fact_rows(fact, with_delay(web_events), batch)
+
+
+def upsert_fact_rows(fact: DailyTable, copies: DataFrame, batch: str) -> set[Day]:
+    """Like `upsert_events`, for copies that already have the columns of the fact."""
     delay_columns = [name for name in fact.schema if name not in EVENT_FIELDS]
-    arrivals = with_delay(web_events).select(*fact.schema)
+    arrivals = copies.select(*fact.schema)
     rivals = fact.read_keys_of(arrivals, ["event_id"]).withColumn("stored", F.lit(True))
     winners = earliest_copies(
         union_all(rivals, arrivals),
@@ -33,13 +42,6 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
 
 
 def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, last: date) -> None:
-    """Rebuild the days from `first` to `last` of the event fact from all delivered copies.
-
-    Copies from before the window still compete, as they take their event out of it. Copies
-    from after it cannot beat one inside it, so they are not read.
-    """
-    if last < first:
-        raise ValueError(f"The window ends on {last}, before it starts on {first}.")
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    can_win = F.col("ts").isNull() | (F.col("ts") < instant(last + timedelta(days=1)))
-    fact.replace_days(event_fact(web_events.filter(can_win)), days)
+    """Rebuild the days from `first` to `last` of an event fact from all delivered copies."""
+    copies = copies_of_events_between(web_events, first, last)
+    fact.replace_days(event_fact_with_delay(copies), days_between(first, last))

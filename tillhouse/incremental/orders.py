@@ -53,6 +53,12 @@ class OrderFact:
         self.item_counts.append(orders.item_counts(opdb), "history")
         self.table.replace(orders.order_fact(opdb, rates))
 
+    def adopt(self, opdb: DataFrame) -> None:
+        """Take over a fact that a full build has made from `opdb`, unless that was done before."""
+        if not self.item_counts.has_batch("history") and self.item_counts.read().isEmpty():
+            counts = orders.item_counts(opdb)
+            self.item_counts.append(counts if self.table.exists() else counts.limit(0), "history")
+
     def add(self, opdb: DataFrame, rates: DataFrame, batch: str) -> set[Day]:
         """Add a delivery's headers and count its items; returns the days rewritten."""
         if self.table.exists() and not self.item_counts.exists():

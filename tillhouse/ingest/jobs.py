@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest.detection import daily_json_schemas, read_with_detected_schema
+from tillhouse.ingest.evolution import WideningLoader
 from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader
 from tillhouse.ingest.validation import OFFENDING_LINES, offending_lines
 from tillhouse.sources.feeds import Feeds
@@ -20,6 +21,13 @@ def load_files(
     return loader.rows()
 
 
+def evolve_bronze_schema(spark: SparkSession, landing_dir: str, target: str) -> DataFrame:
+    """Load the new event files, add a column for each new field in them, and return the feed."""
+    loader = WideningLoader(Warehouse(spark, target), landing_dir)
+    loader.run()
+    return loader.rows()
+
+
 def detect_file_schema(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """List the fields and types found in the 'json', 'csv' or 'parquet' files under a path."""
     fields = read_with_detected_schema(spark, path, file_format).dtypes

@@ -1,5 +1,6 @@
 """Loading delivered files into bronze, each file exactly once."""
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.schemas import Schema
 from tillhouse.sources import landing
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.tables import AppendTable
 from tillhouse.sources.warehouse import Warehouse
 
 LEDGER = {"path": "string", "load_id": "bigint"}
@@ -88,6 +90,18 @@ FX = FeedFormat(
 FEED_FORMATS = {feed.name: feed for feed in (OPDB, WEB_EVENTS, CATALOG, FX)}
 
 
+def feed_tables(warehouse: Warehouse, feed: FeedFormat) -> dict[str, AppendTable]:
+    return {
+        name: warehouse.bronze_table(name, schema | {"file_name": "string"})
+        for name, schema in feed.tables.items()
+    }
+
+
+def bronze_tables(warehouse: Warehouse) -> dict[str, AppendTable]:
+    """The tables of all feeds, by name."""
+    return dict(ChainMap(*(feed_tables(warehouse, feed) for feed in FEED_FORMATS.values())))
+
+
 class BronzeLoader:
     """Appends the files under `<landing_dir>/<feed name>` to a warehouse's bronze tables.
 
@@ -100,28 +114,31 @@ class BronzeLoader:
         self.spark = warehouse.spark
         self.feed = feed
         self.folder = f"{landing_dir}/{feed.name}"
-        self.tables = {
-            name: warehouse.bronze_table(name, schema | {"file_name": "string"})
-            for name, schema in feed.tables.items()
-        }
-        self.main_table = next(iter(self.tables.values()))
+        self.tables = feed_tables(warehouse, feed)
         self.quarantine = warehouse.append_table(f"quarantine/{feed.name}", schemas.QUARANTINE)
         self.ledger = warehouse.append_table(f"state/loaded_{feed.name}_files", LEDGER)
 
+    @property
+    def main_table(self) -> AppendTable:
+        return next(iter(self.tables.values()))
+
     def run(self, if_empty: bool = False) -> int:
         """Load all new files and return their number. `if_empty` refuses a table with rows."""
-        loaded = 0
-        while files := self.new_files():
-            load_id = self.next_load_id()
-            if if_empty and not loaded:
-                self._require_empty(load_id)
-            self.write_rows(files, load_id)
-            self.record(files, load_id)
-            loaded += len(files)
-            if len(files) < MAX_FILES_PER_LOAD:
-                break
+        loaded, waiting = 0, self.new_files()
+        for start in range(0, len(waiting), MAX_FILES_PER_LOAD):
+            for files in self.loads(waiting[start : start + MAX_FILES_PER_LOAD]):
+                load_id = self.next_load_id()
+                if if_empty and not loaded:
+                    self._require_empty(load_id)
+                self.write_rows(files, load_id)
+                self.record(files, load_id)
+                loaded += len(files)
         return loaded
 
+    def loads(self, files: Sequence[str]) -> list[Sequence[str]]:
+        """The groups in which waiting files are loaded: here, all of them together."""
+        return [files]
+
     def adopt(self, history: Feeds) -> None:
         """Start the tables with rows that were loaded elsewhere, unless that was done before."""
         rows = self.feed.read_history(history).withColumn("file_name", F.lit(None))
@@ -130,10 +147,10 @@ class BronzeLoader:
                 table.append(rows, HISTORY_BATCH)
 
     def new_files(self) -> list[str]:
-        """The next files that are not in the ledger, relative to the feed's folder."""
+        """The files that are not in the ledger, relative to the feed's folder."""
         offered = landing.list_files(self.spark, self.folder)
         waiting = offered.join(self.ledger.read(), "path", "left_anti")
-        return [row.path for row in waiting.orderBy("path").take(MAX_FILES_PER_LOAD)]
+        return sorted(path for (path,) in waiting.collect())
 
     def next_load_id(self) -> int:
         return (self.ledger.read().agg(F.max("load_id")).first()[0] or 0) + 1

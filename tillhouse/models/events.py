@@ -5,15 +5,16 @@ an event to an earlier day. Nothing is dropped for being late or incomplete; all
 an id count as copies of one event.
 """
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.time import end_of_day
+from tillhouse.functions.time import end_of_day, instant
 from tillhouse.models.dimensions import with_product
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_least
+from tillhouse.operators.joins import likely_with_keys_of, without_keys_of
 
 COPY_PRECEDENCE = ("ts", "customer_id", "event", "sku", "device")
 LATE_AFTER_HOURS = 6
@@ -28,6 +29,22 @@ def earliest_copies(copies: DataFrame, *tie_breakers: str, **aggregates: Column)
     return keep_least(copies, ["event_id"], order, nulls_last=tie_breakers, **aggregates)
 
 
+def copies_of_events_between(
+    web_events: DataFrame, start: datetime | date, last_day: date | None = None
+) -> DataFrame:
+    """Enough copies to deduplicate just the events from `start` on, up to the end of `last_day`.
+
+    Later copies cannot win, and are not read. Earlier ones, and those without a time, take their
+    event out of the period; only their ids are read, and only the likely ones are shuffled.
+    """
+    ts = F.col("ts")
+    inside = web_events.filter(ts >= instant(start))
+    if last_day is not None:
+        inside = inside.filter(ts < instant(last_day) + timedelta(days=1))
+    earlier = web_events.filter(ts.isNull() | (ts < instant(start))).select("event_id")
+    return without_keys_of(inside, likely_with_keys_of(earlier, inside, ["event_id"]), ["event_id"])
+
+
 def event_fact(web_events: DataFrame) -> DataFrame:
     """The earliest copy of each event."""
     return earliest_copies(web_events)

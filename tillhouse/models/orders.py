@@ -8,7 +8,7 @@ from tillhouse.functions.time import from_epoch
 from tillhouse.models.dimensions import with_customer
 from tillhouse.operators.asof import asof_join_daily_totals
 from tillhouse.operators.dedup import keep_greatest
-from tillhouse.operators.joins import lookup, with_keys_of, within_range_of
+from tillhouse.operators.joins import lookup, with_keys_of, within_ranges_of
 from tillhouse.schemas import FACT_ORDERS, FX_RATES, USD, conform
 from tillhouse.sources.feeds import records
 
@@ -47,7 +47,7 @@ def current_headers(opdb: DataFrame) -> DataFrame:
 
 def of_same_orders(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose order id occurs in `other`."""
-    return with_keys_of(within_range_of(rows, other, "order_id"), other, ["order_id"])
+    return with_keys_of(within_ranges_of(rows, other, "order_id"), other, ["order_id"])
 
 
 def with_rate(rows: DataFrame, rates: DataFrame, time: str) -> DataFrame:

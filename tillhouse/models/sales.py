@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount, to_usd
 from tillhouse.models.dimensions import with_product
-from tillhouse.models.orders import of_same_orders, order_headers, order_items, with_rate
+from tillhouse.models.orders import order_headers, order_items, with_rate
+from tillhouse.operators.joins import within_ranges_of
 from tillhouse.schemas import FACT_ORDER_LINES, USD, conform
 
 HEADER_GROUPS = {"order_id": "bigint", "date": "date", "currency": "string", "copies": "bigint"}
@@ -85,4 +86,4 @@ def daily_sales_since(opdb: DataFrame, rates: DataFrame, start: datetime) -> Dat
     # Comparing the stored epoch seconds lets the scan skip older headers. Items have no time of
     # their own, so they are narrowed down by id before they are summed.
     headers = order_headers(opdb).filter(F.col("order_timestamp") >= math.ceil(start.timestamp()))
-    return daily_sales(headers, of_same_orders(order_items(opdb), headers), rates)
+    return daily_sales(headers, within_ranges_of(order_items(opdb), headers, "order_id"), rates)

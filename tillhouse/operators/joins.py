@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A set of ids is described by at most this many blocks, and those by at most this many ranges.
+MAX_ID_BLOCKS, MAX_ID_RANGES = 4096, 32
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -35,13 +39,51 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest key of `other`.
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that the two frames do not hold equally often, null being equal to null."""
+    signed = union_all(left.withColumn("_sign", F.lit(1)), right.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_sign"))
+    return balances.filter(F.col("_sign") != 0).drop("_sign")
+
+
+def within_ranges_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number key lies in one of a few ranges that cover those of `other`.
 
-    Put before a join on ids that grow with time, this lets a scan skip the older files.
+    Put before a join on ids that grow with time, this lets a scan skip the other files. The ranges
+    end at the widest gaps, so one old id opens only its own part of the history.
     """
-    least, greatest = (other.agg(bound(key)).scalar() for bound in (F.min, F.max))
-    return rows.filter((F.col(key) >= least) & (F.col(key) <= greatest))
+    ids = other.select(key).dropna()
+    for shift in count(8, 7):
+        blocks = ids.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
+        blocks = [block[1:] for block in blocks.orderBy(2).take(MAX_ID_BLOCKS + 1)]
+        if len(blocks) <= MAX_ID_BLOCKS:
+            break
+    if not blocks:
+        return rows.limit(0)
+    gaps = [(before[1], after[0]) for before, after in pairwise(blocks)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1])
+    ends = [blocks[0][0], *(end for gap in widest for end in gap), blocks[-1][1]]
+    ranges = zip(ends[::2], ends[1::2], strict=True)
+    return rows.filter(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges))
+
+
+def likely_with_keys_of(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = 2**22
+) -> DataFrame:
+    """All rows whose key occurs in `other`, and few more, found without shuffling `rows`.
+
+    The keys are broadcast as a Bloom filter of at most `words` words. Beyond some eight keys per
+    word it lets ever more rows pass, but it never loses one.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(words)).alias("_word")
+    bits = F.lit(0).cast("bigint")
+    for shift in (40, 48, 56):
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    filled = other.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    matched = rows.select("*", word).join(F.broadcast(filled), "_word")
+    return matched.filter(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

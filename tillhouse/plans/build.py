@@ -12,13 +12,15 @@ from tillhouse.functions.time import in_utc
 from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import union_all
-from tillhouse.quality.checks import warehouse_checks
+from tillhouse.quality.checks import standard_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import AppendTable, DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
 
+MODELLED = "state/modelled"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -36,14 +38,9 @@ class Delivery:
     def read(self) -> DataFrame:
         return self.table.read_batch(self.batch)
 
-    def is_modelled(self) -> bool:
-        return self._note().exists()
-
     def mark_modelled(self) -> None:
-        self._note().create_json({"modelled_at": datetime.now(UTC).isoformat()})
-
-    def _note(self) -> Location:
-        return Location(self.table.spark, self.warehouse.path(f"state/modelled/{self.name}.json"))
+        note = Location(self.table.spark, self.warehouse.path(f"{MODELLED}/{self.name}.json"))
+        note.create_json({"modelled_at": datetime.now(UTC).isoformat()})
 
 
 def build_warehouse(
@@ -83,7 +80,8 @@ def load_bronze(
 
     loads = (partial(load, feed) for feed in FEED_FORMATS.values())
     deliveries = chain.from_iterable(write_together(warehouse.spark, *loads))
-    return [delivery for delivery in deliveries if not delivery.is_modelled()]
+    notes = set(Location(warehouse.spark, warehouse.path(MODELLED)).names())
+    return [delivery for delivery in deliveries if f"{delivery.name}.json" not in notes]
 
 
 def rebuild_silver(warehouse: Warehouse) -> None:
@@ -109,12 +107,7 @@ def rebuild_gold(warehouse: Warehouse) -> None:
 
 def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
     """A 'table' row per stored model with its rows, days and dollars; a 'check' row per check."""
-    checks = warehouse_checks(
-        warehouse.fact_orders.read(),
-        warehouse.fact_web_events.read(),
-        warehouse.gold_daily_metrics.read(),
-        in_utc(as_of).date(),
-    )
+    checks = standard_checks(warehouse, in_utc(as_of).date()).drop("row_count")
     return union_all(
         _size(warehouse.dim_customer),
         _size(warehouse.dim_product),
@@ -135,7 +128,7 @@ def _replace_all(*models: tuple[DailyTable, DataFrame]) -> None:
 def _size(table: DailyTable, usd: str | None = None) -> DataFrame:
     return table.read().agg(
         F.lit("table").alias("kind"),
-        F.lit(table.path.rpartition("/")[2]).alias("name"),
+        F.lit(table.name).alias("name"),
         F.count("*").alias("n"),
         F.count_distinct(F.to_date(table.time)).alias("days"),
         (F.sum(usd) if usd else F.lit(None)).cast(USD_TOTAL).alias("usd"),

@@ -1,8 +1,13 @@
-"""Jobs that publish to a warehouse or read from it."""
+"""Jobs that publish to a warehouse, repair it or read from it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models.orders import order_fact
+from tillhouse.plans import repair
+from tillhouse.plans.changes import ChangeReport
 from tillhouse.plans.publication import OrderPublisher
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
@@ -19,6 +24,40 @@ def publish_checked_orders(
     return publisher.tally()
 
 
+def backfill_warehouse(spark: SparkSession, target: str, first: date, last: date) -> DataFrame:
+    """Rebuild a window of days through all facts and marts, and report every day's rows."""
+    warehouse = Warehouse.open(spark, target)
+    report = ChangeReport(warehouse.facts_and_marts)
+    repair.rebuild_window(warehouse, first, last)
+    return report.all_days()
+
+
+def retract_delivery(spark: SparkSession, target: str, day: date) -> DataFrame:
+    """Take one day's deliveries back out of bronze and all models, and report the days that change.
+
+    Event copies and dimension versions that they had displaced return. Their files stay in the
+    ledger, so a corrected delivery needs new file names.
+    """
+    warehouse = Warehouse.open(spark, target)
+    repair.finish_interrupted(warehouse)
+    report = ChangeReport(warehouse.core_models)
+    repair.remove_rows(warehouse, repair.delivery_marks(day))
+    return report.changed_days()
+
+
+def erase_customer(spark: SparkSession, target: str, customer_id: str) -> DataFrame:
+    """Erase a customer from bronze and from the models of a full build; report every day's rows.
+
+    Delivered files, the quarantine, and the tables of streams and other jobs are not searched.
+    """
+    warehouse = Warehouse.open(spark, target)
+    repair.finish_interrupted(warehouse)
+    feeds = [bronze_tables(warehouse)[name] for name in ("opdb_feed", "web_events")]
+    report = ChangeReport([*feeds, warehouse.dim_customer, *warehouse.facts_and_marts])
+    repair.remove_rows(warehouse, repair.customer_marks(warehouse.bronze.opdb, customer_id))
+    return report.all_days()
+
+
 def query_warehouse(spark: SparkSession, target: str, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's silver and gold tables; filter on `day` to skip partitions."""
     Warehouse(spark, target).create_views()

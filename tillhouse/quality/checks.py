@@ -1,50 +1,84 @@
-"""Checks on the built tables. Each gives one row, `(test, failures)`, and never raises."""
+"""Checks on stored tables. Each gives one row, `(test, failures, row_count)`, and never raises."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import repeated_keys
-from tillhouse.operators.joins import union_all
+from tillhouse.models.marts import daily_late_impact, daily_metrics, daily_order_totals
+from tillhouse.operators.joins import differing_rows, union_all
+from tillhouse.sources.warehouse import Warehouse
 
 FRESH_FOR_DAYS = 2
 
 
 def check_unique(test: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the keys that occur more than once: keys, not surplus rows."""
-    return _failures(test, repeated_keys(rows, keys))
+    return _failing_keys(test, rows, keys, F.count("*") > 1)
+
+
+def check_one_current(test: str, dimension: DataFrame, key: str) -> DataFrame:
+    """Count the keys without exactly one current version."""
+    return _failing_keys(test, dimension, [key], F.count_if("is_current") != 1)
 
 
 def check_not_null(test: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the rows with a null in any of the columns."""
-    return _failures(test, rows.filter(reduce(or_, (F.col(name).isNull() for name in columns))))
+    return _failing_rows(test, rows, reduce(or_, (F.col(name).isNull() for name in columns)))
 
 
 def check_age(test: str, rows: DataFrame, day: str, today: date, days: int) -> DataFrame:
     """Count the rows dated more than `days` days before today."""
-    return _failures(test, rows.filter(F.col(day) < today - timedelta(days=days)))
+    return _failing_rows(test, rows, F.col(day) < today - timedelta(days=days))
+
 
+def check_in_sync(test: str, mart: DataFrame, expected: DataFrame) -> DataFrame:
+    """Count the dates whose row in a mart is missing, surplus or not the expected one."""
+    dates = differing_rows(mart, expected).select("date").distinct()
+    return _result(test, dates, F.count("*"), mart.agg(F.count("*")).scalar())
 
-def warehouse_checks(
-    orders: DataFrame, events: DataFrame, daily_metrics: DataFrame, today: date
-) -> DataFrame:
+
+def standard_checks(warehouse: Warehouse, today: date) -> DataFrame:
     """The five standard checks on the two facts and the daily mart.
 
     `gold_freshness` counts old mart rows, so healthy history raises it too: watch how it moves
     rather than expecting zero. The feed calendar tells whether data has stopped arriving.
     """
+    orders, events = warehouse.fact_orders.read(), warehouse.fact_web_events.read()
+    mart = warehouse.gold_daily_metrics.read()
     return union_all(
         check_unique("fact_orders_pk_unique", orders, ["order_id"]),
         check_unique("fact_web_events_pk_unique", events, ["event_id"]),
         check_not_null("orders_not_null", orders, ["order_id", "order_ts"]),
         check_not_null("events_not_null", events, ["event_id", "ts"]),
-        check_age("gold_freshness", daily_metrics, "date", today, FRESH_FOR_DAYS),
+        check_age("gold_freshness", mart, "date", today, FRESH_FOR_DAYS),
+    )
+
+
+def consistency_checks(warehouse: Warehouse) -> DataFrame:
+    """Whether each dimension has one current version per key, and each mart matches its facts."""
+    order_totals = daily_order_totals(warehouse.fact_orders.read())
+    metrics = daily_metrics(warehouse.fact_web_events.read(), order_totals)
+    late_impact = daily_late_impact(warehouse.fact_web_events_v2.read())
+    marts = (warehouse.gold_daily_metrics, metrics), (warehouse.gold_daily_late_impact, late_impact)
+    return union_all(
+        check_one_current("dim_customer_one_current", warehouse.dim_customer.read(), "customer_id"),
+        check_one_current("dim_product_one_current", warehouse.dim_product.read(), "sku"),
+        *(check_in_sync(f"{mart.name}_in_sync", mart.read(), rebuilt) for mart, rebuilt in marts),
     )
 
 
-def _failures(test: str, failing: DataFrame) -> DataFrame:
-    return failing.agg(F.lit(test).alias("test"), F.count("*").alias("failures"))
+def _failing_keys(test: str, rows: DataFrame, keys: Sequence[str], fails: Column) -> DataFrame:
+    groups = rows.groupBy(*keys).agg(fails.alias("fails"), F.count("*").alias("rows"))
+    return _result(test, groups, F.count_if("fails"), F.coalesce(F.sum("rows"), F.lit(0)))
+
+
+def _failing_rows(test: str, rows: DataFrame, fails: Column) -> DataFrame:
+    return _result(test, rows, F.count_if(fails), F.count("*"))
+
+
+def _result(test: str, rows: DataFrame, failures: Column, row_count: Column) -> DataFrame:
+    return rows.agg(F.lit(test), failures, row_count).toDF("test", "failures", "row_count")

@@ -1,30 +1,33 @@
-"""Data-quality jobs on the bronze feeds in `data_dir`."""
+"""Data-quality jobs on the bronze feeds in `data_dir`, or on a stored warehouse."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import FIRST_DAY, TODAY
+from tillhouse.functions.time import in_utc
 from tillhouse.models.events import event_fact
-from tillhouse.models.marts import daily_metrics, daily_order_totals
-from tillhouse.models.orders import (
-    current_headers,
-    order_fact,
-    order_headers,
-    order_items,
-    with_usd_total,
-)
+from tillhouse.models.jobs import gold_daily_metrics
+from tillhouse.models.orders import current_headers, order_headers, order_items, with_usd_total
 from tillhouse.quality import checks, profiles, reconciliation
 from tillhouse.sources.feeds import Feeds, records
+from tillhouse.sources.warehouse import Warehouse
 
 
-def quality_checks(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Build the facts and the daily mart, and check their keys and their freshness."""
-    feeds = Feeds(spark, data_dir)
-    orders = order_fact(feeds.opdb, feeds.rates)
-    events = event_fact(feeds.web_events)
-    mart = daily_metrics(events, daily_order_totals(orders))
-    return checks.warehouse_checks(orders, events, mart, today)
+def quality_checks(
+    spark: SparkSession, data_dir: str, today: date = TODAY, target: str | None = None
+) -> DataFrame:
+    """Store the facts and the daily mart, and check the stored tables' keys and freshness."""
+    warehouse = Warehouse(spark, target)
+    gold_daily_metrics(spark, data_dir, warehouse.root)
+    return checks.standard_checks(warehouse, today).drop("row_count")
+
+
+def audit_warehouse(spark: SparkSession, target: str, today: date | None = None) -> DataFrame:
+    """Check a warehouse as it stands: keys, freshness, current versions and marts against facts."""
+    warehouse = Warehouse.open(spark, target)
+    standard = checks.standard_checks(warehouse, today or in_utc(None).date())
+    return standard.union(checks.consistency_checks(warehouse))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

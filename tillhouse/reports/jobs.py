@@ -1,4 +1,4 @@
-"""Reports computed straight from the bronze feeds in `data_dir`."""
+"""Reports computed straight from the bronze feeds in `data_dir`, or from a stored warehouse."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import AS_OF, FIRST_DAY, LAST_DAY, SETTLED_BEFORE, TODAY
 from tillhouse.functions.time import trailing_start
 from tillhouse.models.dimensions import customer_versions, product_versions, product_versions_since
-from tillhouse.models.events import LATE_AFTER_HOURS, event_fact, event_fact_with_delay
+from tillhouse.models.events import (
+    LATE_AFTER_HOURS,
+    copies_of_events_between,
+    event_fact,
+    event_fact_with_delay,
+)
 from tillhouse.models.orders import (
     current_headers,
     customer_orders,
@@ -18,11 +23,24 @@ from tillhouse.models.orders import (
     with_usd_total,
 )
 from tillhouse.models.sales import daily_sales, daily_sales_since
-from tillhouse.reports import customers, funnels, lateness, revenue, sketches, traffic
+from tillhouse.reports import customers, funnels, lateness, revenue, sketches, summary, traffic
 from tillhouse.sources.feeds import Feeds, records
 from tillhouse.sources.warehouse import Warehouse
 
 
+def report_warehouse(
+    spark: SparkSession,
+    target: str,
+    as_of: datetime | None = None,
+    revenue_days: int = 7,
+    funnel_days: int = 14,
+    k: int = 5,
+) -> DataFrame:
+    """Report top categories, the funnel and lateness from a warehouse's tables, as of now."""
+    warehouse = Warehouse.open(spark, target)
+    return summary.business_figures(warehouse, as_of, revenue_days, funnel_days, k)
+
+
 def top_categories_by_gmv(
     spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, days: int = 7, k: int = 5
 ) -> DataFrame:
@@ -113,7 +131,9 @@ def conversion_funnel(
     spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF, days: int = 14
 ) -> DataFrame:
     """Report the four stage counts and two conversion rates of the last days."""
-    return funnels.funnel_since(_events(spark, data_dir), trailing_start(as_of, days))
+    start = trailing_start(as_of, days)
+    copies = copies_of_events_between(Feeds(spark, data_dir).web_events, start)
+    return funnels.funnel_since(event_fact(copies), start)
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

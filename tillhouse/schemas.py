@@ -1,7 +1,6 @@
 """Column names and types of the feeds and of the core warehouse tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Schema = dict[str, str]
 
@@ -52,6 +51,14 @@ WEB_EVENTS = EVENT_FIELDS | {"load_day": "date"}
 CATALOG_SNAPSHOTS = PRODUCT_FIELDS | {"snapshot_date": "date"}
 FX_RATES = {"rate_date": "date", "eur_usd": RATE}
 
+# The column that tells on which day a bronze table's rows arrived.
+ARRIVAL_DAYS = {
+    "opdb_feed": "file_day",
+    "web_events": "load_day",
+    "web_events_base": "load_day",
+    "catalog_snapshots": "snapshot_date",
+}
+
 # Delivered text files held as a table, one row per line.
 INBOX_LINES = {"file_name": "string", "line_no": "bigint", "file_day": "date", "raw_line": "string"}
 QUARANTINE = {"file_name": "string", "file_day": "date", "raw_line": "string", "reason": "string"}
@@ -109,11 +116,17 @@ GOLD_DAILY_LATE_IMPACT = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL and `select` take it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns, in its order and with its types."""
-    return rows.select(*(F.col(name).cast(data_type) for name, data_type in schema.items()))
+    casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+    return rows.selectExpr(*casts)

@@ -2,15 +2,27 @@
 
 import json
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# None stands for the rows that have no time.
+# None stands for the rows that have no time, or one outside the years 1 to 9999.
 Day = date | None
 
 
+def day_of(time: str | Column) -> Column:
+    """The `Day` under which a row with this date or timestamp is stored."""
+    day = F.to_date(time)
+    return F.when(F.year(day).between(date.min.year, date.max.year), day)
+
+
+def days_between(first: date, last: date) -> list[date]:
+    if last < first:
+        raise ValueError(f"The window ends on {last}, before it starts on {first}.")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def days_of(rows: DataFrame, time: str) -> set[Day]:
     """The distinct days of a time column. The calendar bounds their number."""
     return days_in(rows.agg(day_summary(time)).first()["days"])
@@ -19,15 +31,15 @@ def days_of(rows: DataFrame, time: str) -> set[Day]:
 def day_list(time: Column, where: Column | None = None) -> Column:
     """An aggregate: the distinct days of `time`, the null day included, as an array."""
     # The struct keeps the null day, which `collect_set` would skip.
-    day = F.struct(F.to_date(time).alias("day"))
+    day = F.struct(day_of(time).alias("day"))
     return F.collect_set(day if where is None else F.when(where, day))["day"]
 
 
 def is_on_days(time: str, days: Collection[Day]) -> Column:
-    """Whether a time column lies on one of the days, of which there must be at least one."""
-    literals = ", ".join(f"DATE '{day}'" if day else "NULL" for day in days)
-    listed = F.expr(f"to_date(`{time}`) IN ({literals})")
-    return listed | F.col(time).isNull() if None in days else listed
+    """Whether a time column lies on one of the days. The answer is never null."""
+    literals = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day)])
+    listed = F.expr(f"(to_date(`{time}`) IN ({literals})) IS TRUE")
+    return listed | day_of(time).isNull() if None in days else listed
 
 
 def day_summary(time: str) -> Column:

@@ -7,11 +7,14 @@ from tillhouse import schemas
 from tillhouse.session import configure
 from tillhouse.sources.landing import read_numbered_lines
 from tillhouse.sources.storage import Location
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import no_rows
 
 # Centuries of daily rates fit in this many bytes. A larger table is joined by shuffle.
 MAX_BROADCAST_RATE_BYTES = 4 * 1024 * 1024
 
+# A warehouse stores the operational feed in one folder for each value of this expression.
+RECORD_KIND = f"if(source_table IN {tuple(schemas.RECORD_KINDS)}, source_table, 'other')"
+
 
 class Feeds:
     """A folder that holds each feed as the Parquet file or folder `<name>.parquet`.
@@ -30,7 +33,13 @@ class Feeds:
     @property
     def opdb(self) -> DataFrame:
         """Dumps of the operational database: customers, order headers and order items."""
-        return self._read("opdb_feed", schemas.OPDB_FEED)
+        rows = self._scan("opdb_feed", schemas.OPDB_FEED)
+        if "record_kind" in rows.columns:
+            # Taking the kind from the folder turns a filter on it into a choice of folders.
+            is_other = F.col("record_kind") == "other"
+            known = rows.filter(~is_other).withColumn("source_table", F.col("record_kind"))
+            rows = known.union(rows.filter(is_other))
+        return rows.select(*schemas.OPDB_FEED)
 
     @property
     def web_events(self) -> DataFrame:
@@ -61,9 +70,13 @@ class Feeds:
         return self._read(f"inbox_{feed}", schemas.INBOX_LINES)
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
-        if self.may_be_missing:
-            return Table(self.spark, self.path(name), schema).read()
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(name)).select(*schema)
+        return self._scan(name, schema).select(*schema)
+
+    def _scan(self, name: str, schema: schemas.Schema) -> DataFrame:
+        """The declared columns, and the partition columns if the folder has any."""
+        if self.may_be_missing and not Location(self.spark, self.path(name)).exists():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(name))
 
 
 def records(opdb: DataFrame, kind: str) -> DataFrame:

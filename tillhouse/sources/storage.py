@@ -67,6 +67,15 @@ class Location:
     def rename_to(self, other: "Location") -> None:
         self._rename(self._path, other._path)
 
+    def move_partitions_to(self, table: "Location") -> None:
+        """Move the data files of each subfolder into the folder of the same name in `table`."""
+        for folder in self._fs.listStatus(self._path):
+            if folder.isDirectory():
+                target = table._path.suffix(f"/{folder.getPath().getName()}")
+                self._fs.mkdirs(target)
+                for file in self._fs.listStatus(folder.getPath()):
+                    self._rename(file.getPath(), target.suffix(f"/{file.getPath().getName()}"))
+
     def remove(self) -> None:
         """Remove this folder. Only for one that the caller has made in the same run."""
         self._fs.cancelDeleteOnExit(self._path)

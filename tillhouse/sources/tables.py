@@ -7,7 +7,7 @@ takes each batch once, however often it is offered.
 import re
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import TypeVar
 
@@ -15,10 +15,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_keys_of, without_keys_of
-from tillhouse.schemas import Schema, conform, ddl
+from tillhouse.operators.joins import likely_with_keys_of, with_keys_of, without_keys_of
+from tillhouse.schemas import Schema, conform, ddl, quoted
 from tillhouse.session import preferring
-from tillhouse.sources.days import Day, day_summary, days_in, days_of, is_on_days
+from tillhouse.sources.days import Day, day_of, day_summary, days_in, days_of, is_on_days
 from tillhouse.sources.storage import Location
 
 T = TypeVar("T")
@@ -29,6 +29,9 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # A write of many small days is slow because of its files, not its bytes: keep all cores on it.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
+# The day folders that this process has made. No other folder is ever removed.
+_own_folders: set[str] = set()
+
 
 class InterruptedBatchError(RuntimeError):
     """A batch was stopped halfway and must be applied again before any other write."""
@@ -42,11 +45,15 @@ class Table:
     path: str
     schema: Schema
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2].removesuffix(".parquet")
+
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
-        return self._scan({}).select(*self.schema)
+        return self._scan({}).select(*map(quoted, self.schema))
 
     def replace(self, rows: DataFrame) -> None:
         writer = conform(rows, self.schema).write.option(MARK_SUCCESS, "true")
@@ -60,61 +67,193 @@ class Table:
 
 
 @dataclass(frozen=True)
-class AppendTable(Table):
-    """A table that grows by one partition per batch. A batch appended again replaces itself."""
+class PartitionedTable(Table):
+    """A table whose partitions can be rewritten from their own rows.
+
+    The new content is staged beside the table and noted as pending before any partition is
+    touched. A run that stops after that resumes from the staged copy.
+    """
+
+    def finish_interrupted(self) -> None:
+        """Complete the batch that a stopped run has left halfway, if there is one."""
+        if pending := self._pending_note.read_json():
+            self._complete(pending["batch"])
+
+    def clear_staging(self) -> None:
+        """Leave no copy of any row beside the table."""
+        self._refuse_if_interrupted()
+        for name in ("rows", "changes", "additions"):
+            if Location(self.spark, self._staging(name)).exists():
+                self._write_nothing(self._staging(name))
+
+    @property
+    def _pending_note(self) -> Location:
+        return Location(self.spark, self._staging("pending.json"))
+
+    def _applied_note(self, batch: str) -> Location:
+        return Location(self.spark, self._staging(f"applied-{_file_safe(batch)}.json"))
+
+    def _staging(self, name: str) -> str:
+        return f"{self.path}.staging/{name}"
+
+    def _is_new(self, batch: str) -> bool:
+        if self._applied_note(batch).exists():
+            return False
+        self._refuse_if_interrupted(except_for=batch)
+        return not self._pending_note.exists()
+
+    def _refuse_if_interrupted(self, except_for: str | None = None) -> None:
+        pending = self._pending_note.read_json()
+        if pending and pending["batch"] != except_for:
+            raise InterruptedBatchError(f"Apply batch {pending['batch']} to {self.path} first.")
+
+    def _complete(self, batch: str) -> dict:
+        """Apply the pending batch unless that has been done, and return its note."""
+        applied = self._applied_note(batch)
+        note = applied.read_json() or self._pending_note.read_json()
+        if not applied.exists():
+            self._apply(note)
+            self._pending_note.rename_to(applied)
+        return note
+
+    def _apply(self, note: dict) -> None:
+        raise NotImplementedError
+
+    def _overwrite_folders(
+        self, rows: DataFrame, partitions: Sequence[str], stored: Collection[str]
+    ) -> None:
+        """Replace the partitions that `rows` fall in, and empty the others of the `stored` ones."""
+        root = Location(self.spark, self.path)
+        old_files = {folder: root.first_entry_of(folder) for folder in stored}
+        _write_partitions(rows, partitions, self.path, "dynamic")
+        for folder, old_file in old_files.items():
+            if old_file and old_file.exists():
+                path = f"{self.path}/{folder}"
+                if path in _own_folders:
+                    _own_folders.remove(path)
+                    Location(self.spark, path).remove()
+                else:
+                    self._write_nothing(path)
+
+    def _write_nothing(self, path: str) -> None:
+        """A partitioned write of no rows makes no file, so no reader lists the folder again."""
+        nothing = no_rows(self.spark, {"part": "int", "value": "int"})
+        writer = nothing.write.options(partitionOverwriteMode="static", **{MARK_SUCCESS: "false"})
+        writer.parquet(path, mode="overwrite", partitionBy="part")
+
+
+@dataclass(frozen=True)
+class AppendTable(PartitionedTable):
+    """A table that grows by one partition per batch. A batch appended again replaces itself.
+
+    `layout` divides each batch further: it maps the name of a partition column to the SQL
+    expression that gives a row's folder. Its values must be safe as file names.
+    """
+
+    layout: dict[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        self._partition(batch).replace(rows)
+        self._refuse_if_interrupted()
+        if not self.layout:
+            Table(self.spark, self._batch_path(batch), self.schema).replace(rows)
+            return
+        placed = rows.withColumns({name: F.expr(text) for name, text in self.layout.items()})
+        placed = conform(placed, self.schema | dict.fromkeys(self.layout, "string"))
+        _write_partitions(placed, list(self.layout), self._batch_path(batch), "static")
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch was written to its end."""
-        return Location(self.spark, f"{self._partition(batch).path}/_SUCCESS").exists()
+        return Location(self.spark, f"{self._batch_path(batch)}/_SUCCESS").exists()
 
     def read_batch(self, batch: str) -> DataFrame:
-        return self._partition(batch).read()
+        return Table(self.spark, self._batch_path(batch), self.schema).read()
 
     def read_other_batches(self, batch: str) -> DataFrame:
-        return self._scan({"batch": "string"}).filter(F.col("batch") != batch).select(*self.schema)
+        return self.read_with_partitions().filter(F.col("batch") != batch).drop(*self._partitions)
 
-    def _partition(self, batch: str) -> Table:
-        return Table(self.spark, f"{self.path}/batch={_file_safe(batch)}", self.schema)
+    def read_with_partitions(self) -> DataFrame:
+        return self._scan(self._partitions)
+
+    def remove_rows(self, mark: Callable[[DataFrame], DataFrame], batch: str) -> None:
+        """Take out the rows for which `mark` adds a true `is_removed`, rewriting their partitions.
+
+        `mark` also sees the partition columns.
+        """
+        if self._is_new(batch):
+            rows = self.read_with_partitions()
+            names = [F.concat(F.lit(f"{name}="), name) for name in self._partitions]
+            folder = F.concat_ws("/", *names)
+            touched = mark(rows).filter("is_removed").select(folder).distinct()
+            folders = [name for (name,) in touched.collect()]
+            if not folders:
+                return
+            kept = mark(rows.filter(folder.isin(folders))).filter("is_removed IS NOT TRUE")
+            self._staged_rows.replace(kept)
+            self._pending_note.create_json({"batch": batch, "folders": folders})
+        self._complete(batch)
+
+    @property
+    def _partitions(self) -> Schema:
+        return dict.fromkeys(["batch", *self.layout], "string")
+
+    @property
+    def _staged_rows(self) -> Table:
+        return Table(self.spark, self._staging("rows"), self.schema | self._partitions)
+
+    def _apply(self, note: dict) -> None:
+        stored = [
+            name for name in note["folders"] if Location(self.spark, f"{self.path}/{name}").exists()
+        ]
+        self._overwrite_folders(self._staged_rows.read(), list(self._partitions), stored)
+
+    def _batch_path(self, batch: str) -> str:
+        return f"{self.path}/batch={_file_safe(batch)}"
 
 
 @dataclass(frozen=True)
-class DailyTable(Table):
+class DailyTable(PartitionedTable):
     """A table partitioned by the UTC day of its `time` column."""
 
     time: str
 
+    def days(self) -> set[Day]:
+        """The days that have a folder, found without reading any file."""
+        prefix = f"{self._day}="
+        folders = Location(self.spark, self.path).names()
+        values = [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
+        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
+
     def read_with_day(self) -> DataFrame:
         """All rows with the partition column: `time` itself if that is a date, else `day`."""
         return self._scan({self._day: "date"}).select(*(self.schema | {self._day: "date"}))
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of the given days. Other days are not even listed."""
-        folders = [f"{self.path}/{self._folder(day)}" for day in self._stored_days() & set(days)]
+        folders = [f"{self.path}/{self._folder(day)}" for day in self.days() & set(days)]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*sorted(folders)).select(*self.schema)
 
     def read_since(self, first: date) -> DataFrame:
-        return self.read_days([day for day in self._stored_days() if day and day >= first])
+        return self.read_days([day for day in self.days() if day and day >= first])
 
     def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key occurs in `other`, for keys that lie on few days.
 
-        Only a hash of the keys is compared over all history, to find the days worth reading.
+        To find the days worth reading, the stored keys are scanned but not shuffled.
         """
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        located = self.read().select(key_hash, F.to_date(self.time).alias("day"))
-        matches = located.join(other.select(key_hash).distinct(), "key_hash", "left_semi")
-        return with_keys_of(self.read_days(days_of(matches, "day")), other, keys)
+        located = self.read().select(*keys, self.time)
+        likely = likely_with_keys_of(located, other, keys)
+        # Spark would move a semi-join ahead of the filter.
+        wanted = other.select(F.xxhash64(*keys).alias("key_hash")).distinct()
+        matches = likely.join(wanted, F.xxhash64(*keys) == F.col("key_hash"))
+        return with_keys_of(self.read_days(days_of(matches, self.time)), other, keys)
 
     def replace(self, rows: DataFrame) -> None:
         """Rebuild the table. The old rows stay readable until all new ones are written."""
         self._refuse_if_interrupted()
-        self._overwrite(rows, self._stored_days())
+        self._overwrite(rows, self.days())
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make the given days hold just their share of `rows`; other days are not written.
@@ -127,105 +266,85 @@ class DailyTable(Table):
     def revise_days(self, rows: DataFrame, days: Collection[Day], batch: str) -> set[Day]:
         """Like `replace_days`, for rows that are derived from this table.
 
-        The new content is staged beside the table before any day is touched, and a run that
-        stops after that resumes from the staged copy. Returns the days that the batch rewrote,
-        also when it is offered again.
+        Returns the days that the batch changed, also when it is offered again.
         """
         if self._is_new(batch):
-            self._staged("rows").replace(rows.withColumn("deleted", F.lit(False)))
-            self._begin(batch, "rows", days)
-        return self._complete(batch)
+            self._staged("rows", self.schema).replace(rows)
+            self._begin(batch, rewritten=days, extended=())
+        return self._changed_days(self._complete(batch))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: str) -> set[Day]:
-        """Upsert `changes` by key, rewriting only their days, as `revise_days` does.
+        """Upsert `changes` by key, and return the days changed as `revise_days` does.
 
-        A change whose optional `deleted` column is true only takes its key out of its day.
+        A change whose optional `deleted` column is true only takes its key out of its day. A day
+        is rewritten only if a stored row changes or leaves; otherwise it just gains a file.
         """
-        if not self._is_new(batch):
-            return self._complete(batch)
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        staged, seen = self._staged("changes"), Observation()
-        staged.replace(changes.observe(seen, day_summary(self.time)))
-        days = days_in(seen.get["days"])
-
-        if days.isdisjoint(self._stored_days()):
-            self._begin(batch, "changes", days)
-            return self._complete(batch)
-        kept = without_keys_of(self.read_days(days), staged.read(), keys)
-        return self.revise_days(kept.unionByName(_upserts(staged)), days, batch)
+        if self._is_new(batch):
+            if "deleted" not in changes.columns:
+                changes = changes.withColumn("deleted", F.lit(False))
+            staged = self._staged("changes", self.schema | {"deleted": "boolean"})
+            seen = Observation()
+            staged.replace(changes.observe(seen, day_summary(self.time)))
+            changes, days = staged.read(), days_in(seen.get["days"])
+            upserts = changes.filter(~F.col("deleted")).drop("deleted")
+
+            rewritten = set()
+            if days & self.days():
+                rewritten = days_of(with_keys_of(self.read_days(days), changes, keys), self.time)
+            is_rewritten = is_on_days(self.time, rewritten)
+            if rewritten:
+                kept = without_keys_of(self.read_days(rewritten), changes, keys)
+                self._staged("rows", self.schema).replace(kept.union(upserts.filter(is_rewritten)))
+            if days - rewritten:
+                additions = self._with_day(upserts.filter(~is_rewritten))
+                _write_partitions(additions, [self._day], self._staging("additions"), "static")
+            self._begin(batch, rewritten, extended=days - rewritten)
+        return self._changed_days(self._complete(batch))
 
     @property
     def _day(self) -> str:
         return self.time if self.schema[self.time] == "date" else "day"
 
-    @property
-    def _pending_note(self) -> Location:
-        return Location(self.spark, f"{self.path}.staging/pending.json")
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.schema)
+        return rows if self._day == self.time else rows.withColumn(self._day, day_of(self.time))
 
-    def _applied_note(self, batch: str) -> Location:
-        return Location(self.spark, f"{self.path}.staging/applied-{_file_safe(batch)}.json")
-
-    def _staged(self, name: str) -> Table:
-        schema = self.schema | {"deleted": "boolean"}
-        return Table(self.spark, f"{self.path}.staging/{name}", schema)
+    def _staged(self, name: str, schema: Schema) -> Table:
+        return Table(self.spark, self._staging(name), schema)
 
     def _folder(self, day: Day) -> str:
         return f"{self._day}={day or NULL_PARTITION}"
 
-    def _stored_days(self) -> set[Day]:
-        prefix = f"{self._day}="
-        folders = Location(self.spark, self.path).names()
-        values = [name.removeprefix(prefix) for name in folders if name.startswith(prefix)]
-        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
-
     def _overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         if days:
             self._overwrite(rows.filter(is_on_days(self.time, days)), days)
 
     def _overwrite(self, rows: DataFrame, days: Collection[Day]) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        by_day = (
-            conform(rows, self.schema)
-            .withColumn(self._day, F.to_date(self.time))
-            .hint("rebalance", self._day)
-        )
-        root = Location(self.spark, self.path)
-        folders = map(self._folder, self._stored_days() & set(days))
-        old_files = {folder: root.first_entry_of(folder) for folder in folders}
-        with preferring(rows.sparkSession, WRITE_SETTINGS):
-            writer = by_day.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self._day)
+        stored = self.days()
+        folders = [self._folder(day) for day in stored & set(days)]
+        self._overwrite_folders(self._with_day(rows), [self._day], folders)
+        self._claim_folders(besides=stored)
 
-        # Spark leaves a day's files alone if it gets no rows, so such a day is written empty.
-        for folder, old_file in old_files.items():
-            if old_file and old_file.exists():
-                partition = Table(self.spark, f"{self.path}/{folder}", self.schema)
-                partition.replace(no_rows(self.spark, self.schema))
+    def _claim_folders(self, besides: set[Day]) -> None:
+        _own_folders.update(f"{self.path}/{self._folder(day)}" for day in self.days() - besides)
 
-    def _is_new(self, batch: str) -> bool:
-        if self._applied_note(batch).exists():
-            return False
-        self._refuse_if_interrupted(except_for=batch)
-        return not self._pending_note.exists()
-
-    def _refuse_if_interrupted(self, except_for: str | None = None) -> None:
-        pending = self._pending_note.read_json()
-        if pending and pending["batch"] != except_for:
-            raise InterruptedBatchError(f"Apply batch {pending['batch']} to {self.path} first.")
+    def _begin(self, batch: str, rewritten: Collection[Day], extended: Collection[Day]) -> None:
+        lists = {"rewritten": rewritten, "extended": extended}
+        texts = {name: [day and day.isoformat() for day in days] for name, days in lists.items()}
+        self._pending_note.create_json({"batch": batch} | texts)
 
-    def _begin(self, batch: str, staged: str, days: Collection[Day]) -> None:
-        listed = [day and day.isoformat() for day in days]
-        self._pending_note.create_json({"batch": batch, "staged": staged, "days": listed})
+    def _apply(self, note: dict) -> None:
+        rewritten = self._changed_days(note | {"extended": []})
+        self._overwrite_days(self._staged("rows", self.schema).read(), rewritten)
+        if note["extended"]:
+            stored = self.days()
+            additions = Location(self.spark, self._staging("additions"))
+            additions.move_partitions_to(Location(self.spark, self.path))
+            self._claim_folders(besides=stored)
 
-    def _complete(self, batch: str) -> set[Day]:
-        applied = self._applied_note(batch)
-        note = applied.read_json() or self._pending_note.read_json()
-        days = {day and date.fromisoformat(day) for day in note["days"]}
-        if not applied.exists():
-            self._overwrite_days(_upserts(self._staged(note["staged"])), days)
-            self._pending_note.rename_to(applied)
-        return days
+    @staticmethod
+    def _changed_days(note: dict) -> set[Day]:
+        return {day and date.fromisoformat(day) for day in note["rewritten"] + note["extended"]}
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
@@ -240,19 +359,24 @@ def write_together(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
 
 def with_departures(changes: DataFrame, time: str, former_days: Column) -> DataFrame:
     """Add to `changes` a deletion for each other day on which a row may be stored so far."""
-    left_days = F.array_except(former_days, F.array(F.to_date(time)))
+    left_days = F.array_except(former_days, F.array(day_of(time)))
     departures = F.transform(left_days, lambda day: _visit(day.cast("timestamp"), deleted=True))
     visits = F.array_prepend(departures, _visit(F.col(time), deleted=False))
     return changes.select("*", F.inline(visits)).withColumn(time, F.col("_at")).drop("_at")
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
+    nulls = (f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in schema.items())
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _upserts(staged: Table) -> DataFrame:
-    return staged.read().filter(~F.col("deleted")).drop("deleted")
+def _write_partitions(rows: DataFrame, partitions: Sequence[str], path: str, mode: str) -> None:
+    """Overwrite the whole folder ('static') or only the partitions that get rows ('dynamic')."""
+    # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    writer = rows.hint("rebalance", *partitions).write
+    writer.options(partitionOverwriteMode=mode, **{MARK_SUCCESS: "true"})
+    with preferring(rows.sparkSession, WRITE_SETTINGS):
+        writer.parquet(path, mode="overwrite", partitionBy=partitions)
 
 
 def _visit(at: Column, deleted: bool) -> Column:

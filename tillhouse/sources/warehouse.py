@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from tillhouse import schemas
 from tillhouse.schemas import Schema
 from tillhouse.session import configure, scratch_folder
-from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.feeds import RECORD_KIND, Feeds
+from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import AppendTable, DailyTable, Table
 
 
@@ -38,6 +39,23 @@ class Warehouse:
             "gold/gold_daily_late_impact", schemas.GOLD_DAILY_LATE_IMPACT, "date"
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that must exist, so that a mistyped path does not pass for an empty one."""
+        if not Location(spark, root).exists():
+            raise FileNotFoundError(f"There is no warehouse at {root}.")
+        return cls(spark, root)
+
+    @property
+    def facts_and_marts(self) -> list[DailyTable]:
+        facts = [self.fact_orders, self.fact_web_events, self.fact_web_events_v2]
+        return [*facts, self.gold_daily_metrics, self.gold_daily_late_impact]
+
+    @property
+    def core_models(self) -> list[DailyTable]:
+        """The tables that a full build writes."""
+        return [self.dim_customer, self.dim_product, *self.facts_and_marts]
+
     def create_views(self) -> None:
         """Make each stored silver and gold model a temporary view of its name, for `spark.sql`."""
         for name, table in vars(self).items():
@@ -57,5 +75,26 @@ class Warehouse:
         return DailyTable(self.spark, self.path(name), schema, time)
 
     def bronze_table(self, name: str, schema: Schema) -> AppendTable:
-        """A bronze table, placed so that `self.bronze` and every report can read it."""
-        return AppendTable(self.spark, self.bronze.path(name), schema)
+        """A bronze table, placed so that `self.bronze` and every report can read it.
+
+        Each batch is divided by the day of `arrival`, and the operational feed also by record
+        kind. The table has the columns of `schema` and those that `widen_bronze_table` has added.
+        """
+        layout = {}
+        if name in schemas.ARRIVAL_DAYS:
+            layout["arrival"] = f"coalesce(string({schemas.ARRIVAL_DAYS[name]}), 'unknown')"
+        if name == "opdb_feed":
+            layout["record_kind"] = RECORD_KIND
+        notes = self._column_notes(name)
+        added = Location(self.spark, notes[-1]).read_json() if notes else {}
+        return AppendTable(self.spark, self.bronze.path(name), schema | added, layout)
+
+    def widen_bronze_table(self, name: str, added: Schema) -> None:
+        """Note all columns that a bronze table now has beyond its declared ones."""
+        note = f"state/columns/{name}/{len(self._column_notes(name)) + 1:06d}.json"
+        Location(self.spark, self.path(note)).create_json(added)
+
+    def _column_notes(self, name: str) -> list[str]:
+        folder = self.path(f"state/columns/{name}")
+        names = Location(self.spark, folder).names()
+        return sorted(f"{folder}/{note}" for note in names if note.endswith(".json"))

@@ -4,7 +4,9 @@ These jobs take a copy with another time at its own time; only identical copies
 They set no watermark, so a row corrects the stored results however late it is.
 """
 
+from collections.abc import Collection, Iterator
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +88,7 @@ def maintain_sessions(
 
     def apply(events: DataFrame, batch: str) -> None:
         if days := days_of(events, "ts"):
-            within_reach = table.read_since(min(_with_eves(days)))
-            changes = _session_changes(within_reach, events)
+            changes = _session_changes(_sessions_near(table, days), events)
             table.merge(changes, ["customer_id", "session_start"], batch)
 
     new_events = first_sightings(_identified(web_events)).drop("event_id")
@@ -95,32 +96,71 @@ def maintain_sessions(
 
 
 def maintain_cart_alerts(
-    web_events: DataFrame, warehouse: Warehouse, every: str | None = None
+    web_events: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    clock: datetime | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each cart addition that no purchase has followed within an hour.
 
-    An alert is stored with the cart and withdrawn whenever such a purchase arrives. It falls due
-    at its deadline, even if no further row comes; `due_cart_alerts` reads those that have.
+    A cart waits in a state table until its hour has passed by `clock`, or by the current time.
+    Its alert is withdrawn whenever such a purchase arrives after all.
     """
-    alerts = cart_alert_table(warehouse)
+    carts = _unbought_cart_table(warehouse)
     purchases = warehouse.append_table("state/purchase_times", PURCHASE_TIMES)
 
     def apply(events: DataFrame, batch: str) -> None:
+        changed = set()
         if days := days_of(events, "ts"):
             purchases.append(events.filter(is_event(PURCHASE)), batch)
             in_period = F.col("ts").between(instant(min(days)), instant(max(days)) + 2 * ONE_DAY)
-            open_carts = alerts.read_days(_with_eves(days))
+            open_carts = carts.read_days(_with_eves(days))
             changes = _alert_changes(open_carts, events, purchases.read().filter(in_period))
-            alerts.merge(changes, ["event_id", "customer_id", "cart_ts"], batch)
+            changed = carts.merge(changes, ["event_id", "customer_id", "cart_ts"], batch)
+        raise_due_alerts(warehouse, clock, changed)
 
+    # A start that finds no new file runs no batch, but carts may have fallen due meanwhile.
+    carts.finish_interrupted()
+    raise_due_alerts(warehouse, clock)
     events = _identified(web_events).filter(is_event(ADD_TO_CART, PURCHASE))
     return start_job(events, warehouse, "abandoned_carts", apply, every)
 
 
-def due_cart_alerts(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
-    """The stored alerts whose deadline is before `clock`, or before now."""
-    now = instant(in_utc(clock))
-    return cart_alert_table(warehouse).read().filter(F.col("deadline") < now)
+def raise_due_alerts(
+    warehouse: Warehouse, clock: datetime | None = None, changed_days: Collection[date] = ()
+) -> None:
+    """Bring the alert table up to `clock`, or now. Every batch of the stream ends with this."""
+    carts, alerts = _unbought_cart_table(warehouse), cart_alert_table(warehouse)
+    # Carts fall due in order, so none can be waiting on a day before that of the latest alert.
+    latest = max(alerts.days(), default=date.min)
+    days = {*changed_days, *(day for day in carts.days() if day >= latest)}
+    is_due = F.col("deadline") < instant(in_utc(clock))
+    alerts.replace_days(carts.read_days(days).filter(is_due), days)
+
+
+def _unbought_cart_table(warehouse: Warehouse) -> DailyTable:
+    return warehouse.daily_table("state/unbought_carts", CART_ALERTS, "cart_ts")
+
+
+def _sessions_near(table: DailyTable, days: set[date]) -> DataFrame:
+    """The stored sessions that an event on one of the days could join.
+
+    The days in between are ruled out by their files' statistics, without reading their rows.
+    """
+    reach = f"INTERVAL {SESSION_GAP.total_seconds():.0f} SECONDS"
+    overlaps = (
+        f"session_end > TIMESTAMP '{first}' - {reach}"
+        f" AND session_start < TIMESTAMP '{last}' + INTERVAL 1 DAY + {reach}"
+        for first, last in _runs(days)
+    )
+    return table.read_since(min(_with_eves(days))).filter(" OR ".join(overlaps))
+
+
+def _runs(days: set[date]) -> Iterator[tuple[date, date]]:
+    """The first and last day of each run of consecutive days."""
+    for _, run in groupby(enumerate(sorted(days)), lambda pair: pair[1].toordinal() - pair[0]):
+        members = [day for _, day in run]
+        yield members[0], members[-1]
 
 
 def _with_eves(days: set[date]) -> set[date]:

@@ -3,12 +3,17 @@
 Spark's streaming deduplication keeps the first copy to arrive, but the copy with the earliest
 time must win. The state is therefore an aggregate per event id: the winning copy so far and the
 days of all copies. A batch knows from it which days to rewrite, without searching the fact.
+Only a fact that had rows before its stream began must be searched, as the state lacks those.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.incremental.events import upsert_fact_rows
 from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
 from tillhouse.models.events import earliest_copies, with_delay
 from tillhouse.models.marts import DAILY_ORDER_TOTALS, daily_order_totals
@@ -17,6 +22,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.schemas import FACT_WEB_EVENTS_V2
 from tillhouse.sources.days import Day, day_list, days_of
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import DailyTable, with_departures
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job
@@ -43,9 +49,10 @@ def maintain_late_impact(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `fact_web_events_v2` and the lateness mart; a moved event changes both of its days."""
+    store = _event_writer(warehouse, warehouse.fact_web_events_v2)
 
     def apply(events: DataFrame, batch: str) -> None:
-        refresh_late_impact(warehouse, _store_events(warehouse.fact_web_events_v2, events, batch))
+        refresh_late_impact(warehouse, store(events, batch))
 
     return start_job(_new_winners(web_events), warehouse, "late_impact", apply, every)
 
@@ -59,9 +66,13 @@ def maintain_daily_metrics(
 ) -> StreamingQuery:
     """Keep `fact_web_events` and the business mart, pricing orders at the `stored` rates.
 
-    Both streams run in one query, so the mart has a single writer.
+    Both streams run in one query, so the mart has a single writer. Streamed orders count on top
+    of those that `fact_orders` held when the stream began.
     """
+    store = _event_writer(warehouse, warehouse.fact_web_events)
     subtotals = warehouse.append_table("state/daily_order_subtotals", DAILY_ORDER_TOTALS)
+    if not subtotals.has_batch("history"):
+        subtotals.append(daily_order_totals(warehouse.fact_orders.read()), "history")
     is_order = F.col("is_order")
     headers = order_headers(opdb).select("order_ts", "status", "currency", "total_amount")
     updates = union_all(
@@ -73,7 +84,7 @@ def maintain_daily_metrics(
         orders = with_usd_total(rows.filter(is_order), stored.rates)
         subtotals.append(daily_order_totals(orders), batch)
         days = days_of(subtotals.read_batch(batch), "date")
-        days |= _store_events(warehouse.fact_web_events, rows.filter(~is_order), batch)
+        days |= store(rows.filter(~is_order), batch)
         sums = (F.sum(name).alias(name) for name in ("orders", "gmv_usd"))
         refresh_metrics(warehouse, days, subtotals.read().groupBy("date").agg(*sums))
 
@@ -94,5 +105,13 @@ def _new_winners(web_events: DataFrame) -> DataFrame:
     return updates.filter(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
 
 
+def _event_writer(warehouse: Warehouse, fact: DailyTable) -> Callable[[DataFrame, str], set[Day]]:
+    """What stores a batch's new winners in a fact that a build may have filled before."""
+    note = Location(warehouse.spark, warehouse.path(f"state/streams/{fact.name}.json"))
+    if not note.exists():
+        note.create_json({"had_rows": bool(fact.days())})
+    return partial(upsert_fact_rows if note.read_json()["had_rows"] else _store_events, fact)
+
+
 def _store_events(fact: DailyTable, events: DataFrame, batch: str) -> set[Day]:
     return fact.merge(with_departures(events, "ts", F.col("copy_days")), ["event_id"], batch)

@@ -4,6 +4,8 @@ With `every`, such as "5 minutes", a job keeps running; without it, it works off
 and ends. Either way it resumes where it stopped. `stored_dir` holds the rates and snapshots.
 """
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,8 +98,12 @@ def stream_sessions(
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, events_dir: str, target: str, every: str | None = None
+    spark: SparkSession,
+    events_dir: str,
+    target: str,
+    every: str | None = None,
+    clock: datetime | None = None,
 ) -> StreamingQuery:
     """Keep alerts for carts that no purchase follows, and withdraw them if one arrives late."""
     web_events = watch_feed(spark, events_dir, WEB_EVENTS)
-    return activity.maintain_cart_alerts(web_events, Warehouse(spark, target), every)
+    return activity.maintain_cart_alerts(web_events, Warehouse(spark, target), every, clock)

@@ -16,7 +16,7 @@ from tillhouse.incremental.totals import raised_totals
 from tillhouse.models import sales
 from tillhouse.models.dimensions import product_versions_since
 from tillhouse.models.orders import order_headers, order_items
-from tillhouse.operators.joins import union_all, within_range_of
+from tillhouse.operators.joins import union_all, within_ranges_of
 from tillhouse.reports.revenue import daily_category_sales
 from tillhouse.schemas import USD_TOTAL
 from tillhouse.sources.days import days_of
@@ -83,8 +83,8 @@ def _new_lines(warehouse: Warehouse, delivery: DataFrame, batch: str) -> DataFra
     items.append(sales.item_totals(order_items(delivery)), batch)
 
     new_headers, new_items = headers.read_batch(batch), items.read_batch(batch)
-    all_items = within_range_of(items.read(), new_headers, "order_id")
-    old_headers = within_range_of(headers.read_other_batches(batch), new_items, "order_id")
+    all_items = within_ranges_of(items.read(), new_headers, "order_id")
+    old_headers = within_ranges_of(headers.read_other_batches(batch), new_items, "order_id")
     return union_all(
         sales.line_totals(new_headers, all_items), sales.line_totals(old_headers, new_items)
     )

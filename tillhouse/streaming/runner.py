@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import Schema, ddl
 from tillhouse.session import configure, preferring
+from tillhouse.sources.storage import Location
 from tillhouse.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size.
@@ -23,6 +24,10 @@ STATE_SETTINGS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """Tables hold the batches of a stream whose checkpoint is gone or has been replaced."""
+
+
 def watch_feed(
     spark: SparkSession, folder: str, schema: Schema, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -55,11 +60,18 @@ def start_job(
 
     The job runs at an interval such as `every="5 minutes"`; without one it works off what has
     arrived and ends. After a stop Spark repeats the open batch under the same name, which the
-    tables take only once.
+    tables take only once. A new checkpoint would reuse those names for other rows, and is refused.
     """
+    spark, checkpoint = warehouse.spark, warehouse.path(f"streams/{name}/checkpoint")
+    identity = Location(spark, f"{checkpoint}/metadata")
+    writer_note = Location(spark, warehouse.path(f"state/streams/{name}.json"))
+    if writer_note.read_json() not in (None, identity.read_json()):
+        raise LostCheckpointError(f"Restore {checkpoint}, or stream into a new warehouse.")
     buffer = warehouse.table(f"streams/{name}/batch", dict(updates.dtypes))
 
     def process(rows: DataFrame, batch_id: int) -> None:
+        if not writer_note.exists():
+            writer_note.create_json(identity.read_json())
         # Storing the batch runs the stateful plan once, however often `apply` reads it, and
         # hands it to the main session, which knows its size and can split skewed joins.
         buffer.replace(rows)
@@ -67,5 +79,5 @@ def start_job(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = updates.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with preferring(warehouse.spark, STATE_SETTINGS):
-        return writer.start(checkpointLocation=warehouse.path(f"streams/{name}/checkpoint"))
+    with preferring(spark, STATE_SETTINGS):
+        return writer.start(checkpointLocation=checkpoint)
