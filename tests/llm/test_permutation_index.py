@@ -22,7 +22,7 @@ def brute_force(rows, query_ids):
     for query_id in query_ids:
         scores = (vectors * vectors[ids == query_id]).sum(axis=1)
         order = [at for at in np.lexsort((ids, -scores)) if ids[at] != query_id][:5]
-        nearest += [(query_id, n + 1, int(ids[at]), float(scores[at])) for n, at in enumerate(order)]
+        nearest += [(query_id, n, int(ids[at]), float(scores[at])) for n, at in enumerate(order, 1)]
     return nearest
 
 

@@ -68,5 +68,6 @@ def test_stage_on_no_rows(spark, name):
 
 
 def test_jobs_are_commands():
-    arguments = build_parser(jobs_in(jobs)).parse_args(["source_mix", "data", "--weights", "3", "1"])
+    parser = build_parser(jobs_in(jobs))
+    arguments = parser.parse_args(["source_mix", "data", "--weights", "3", "1"])
     assert (arguments.job, arguments.weights) == (jobs.source_mix, [3, 1])
