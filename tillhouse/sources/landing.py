@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, folder)
     if not location.exists():
         return no_rows(spark, {"path": "string"})
-    files = spark.read.option("recursiveFileLookup", "true").load(_literal(folder), "binaryFile")
+    files = spark.read.option("recursiveFileLookup", "true").load(literal_path(folder), "binaryFile")
     return files.select(F.substr("path", F.lit(len(location.qualified()) + 2)).alias("path"))
 
 
@@ -69,14 +69,14 @@ def watch_lines(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataF
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
     """The rows of delivered Parquet files, with a declared schema."""
     reader = spark.read.option("recursiveFileLookup", "true").schema(ddl(schema))
-    return reader.parquet(*map(_literal, paths)).select(*_delivery_columns(), *schema)
+    return reader.parquet(*map(literal_path, paths)).select(*_delivery_columns(), *schema)
 
 
 def _text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.options(**TEXT_OPTIONS).text([_literal(path) for path in paths])
+    return spark.read.options(**TEXT_OPTIONS).text([literal_path(path) for path in paths])
 
 
-def _literal(path: str) -> str:
+def literal_path(path: str) -> str:
     """Spark takes paths as glob patterns, but a file's name may hold their special characters."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
