@@ -1,6 +1,7 @@
 """Loading event files so that the bronze table gains a column for every new field in them."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -50,48 +51,49 @@ class WideningLoader(BronzeLoader):
         return rows.withColumn("_fields", json_fields(F.col("raw_line"))).select("*", *values)
 
 
-def _detected_fields(lines: DataFrame) -> dict[str, T.DataType]:
-    """The type of each undeclared field that has a value, judged by its most common kind."""
+def _detected_fields(lines: DataFrame) -> list[T.StructField]:
+    """Each undeclared field with a type per kind of value that it has, the most common first."""
     values = lines.select(F.explode(json_fields(F.col("raw_line"))).alias("name", "value"))
     is_new = ~F.lower("name").isin(*RESERVED_NAMES) & ~F.is_variant_null("value")
     kind = json_kind(F.col("value"))
     family = F.when(kind.isin(*JSON_NUMBER_KINDS), "NUMBER").otherwise(kind)
-    kinds = values.filter(is_new).groupBy("name", family)
-    kinds = kinds.agg(F.schema_of_variant_agg("value").alias("type"), F.count("*").alias("n"))
-    kinds = kinds.groupBy("name").agg(F.max(F.struct("n", "type"))["type"])
-    return {
-        name: T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT<"))
-        for name, text in kinds.orderBy("name").take(MAX_ADDED_COLUMNS + 1)
-    }
-
-
-def _widened(known: Schema, detected: dict[str, T.DataType]) -> Schema:
-    stored = {name: T.DataType.fromDDL(kind) for name, kind in known.items()}
-    fields = _merged_fields(stored, detected)
-    if len(fields) > MAX_ADDED_COLUMNS:
+    ranked_type = F.struct(-F.count("*"), F.schema_of_variant_agg("value").alias("text"))
+    kinds = values.filter(is_new).groupBy("name", family).agg(ranked_type.alias("type"))
+    fields = kinds.groupBy("name").agg(F.sort_array(F.collect_list("type"))["text"])
+    return [
+        T.StructField(name, T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT<")))
+        for name, texts in fields.orderBy("name").take(MAX_ADDED_COLUMNS + 1)
+        for text in texts
+    ]
+
+
+def _widened(known: Schema, detected: list[T.StructField]) -> Schema:
+    stored = [T.StructField(name, T.DataType.fromDDL(text)) for name, text in known.items()]
+    columns = _merged_fields(stored + detected)
+    if len(columns) > MAX_ADDED_COLUMNS:
         raise ValueError(f"The files have more than {MAX_ADDED_COLUMNS} undeclared fields.")
-    return fields
-
-
-def _merged_fields(stored: dict[str, T.DataType], detected: dict[str, T.DataType]) -> Schema:
-    spellings = {}
-    for name in (*stored, *detected):
-        spellings.setdefault(name.lower(), name)
-    return {name: _merged(stored.get(name), detected.get(name)) for name in spellings.values()}
-
-
-def _merged(stored: T.DataType | None, detected: T.DataType | None) -> str:
-    """A type that Parquet can hold, and under which the stored values still read."""
-    kind = detected if stored is None else stored
-    sides = [side if isinstance(side, type(kind)) else None for side in (stored, detected)]
-    if isinstance(kind, T.StructType) and len(kind):
-        inner = _merged_fields(*({f.name: f.dataType for f in side or ()} for side in sides))
-        return f"struct<{ddl(inner)}>"
-    if isinstance(kind, T.ArrayType):
-        return f"array<{_merged(*(side and side.elementType for side in sides))}>"
-    if isinstance(kind, T.FractionalType):
+    return columns
+
+
+def _merged_fields(fields: list[T.StructField]) -> Schema:
+    spellings, types = {}, defaultdict(list)
+    for field in fields:
+        spellings.setdefault(field.name.lower(), field.name)
+        types[field.name].append(field.dataType)
+    return {name: _merged_type(types[name]) for name in spellings.values()}
+
+
+def _merged_type(types: list[T.DataType]) -> str:
+    """The first type in a form that Parquet can hold, with the inner fields of its likes."""
+    first = types[0]
+    alike = [other for other in types if type(other) is type(first)]
+    if isinstance(first, T.StructType) and (inner := [field for kind in alike for field in kind]):
+        return f"struct<{ddl(_merged_fields(inner))}>"
+    if isinstance(first, T.ArrayType):
+        return f"array<{_merged_type([kind.elementType for kind in alike])}>"
+    if isinstance(first, T.FractionalType):
         return "double"
-    return kind.simpleString() if isinstance(kind, T.LongType | T.BooleanType) else "string"
+    return first.simpleString() if isinstance(first, T.LongType | T.BooleanType) else "string"
 
 
 def _day_in(path: str) -> str:
