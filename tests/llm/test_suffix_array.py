@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.building import documents, odd_rows, prose
 from tillhouse.llm import suffix_array
+from tillhouse.llm.corpus import keyed_texts
 from tillhouse.llm.multikey import multikey_order
 
 
@@ -77,6 +78,15 @@ def test_group_larger_than_a_bucket_is_split_and_compared_across(spark, monkeypa
     assert any(len(splitter) > suffix_array.Windows(48).lead for splitter in splitters)
 
 
+def test_periodic_text_is_thinned_out_but_wholly_removed(spark):
+    words = "x".join("word " * count for count in (9000, 41, 39))
+    rows = [(1, f"start {'a' * 150_000} end"), (2, words)]
+    assert_exact(spark, rows, 200)
+    texts = keyed_texts(documents(spark, rows))
+    texts = texts.selectExpr("doc", "binary(text) AS text", "array(-1) AS lonely")
+    assert suffix_array._suffixes(texts, suffix_array.Windows(200)).count() < 1100
+
+
 def test_cut_through_a_character_leaves_valid_text(spark):
     rows = [(1, "keep 0123456789ä"), (2, "0123456789ö")]
     result = suffix_array.remove_repeated_strings(documents(spark, rows), 10).orderBy("doc_id")

@@ -136,11 +136,11 @@ def _suffixes(texts: DataFrame, windows: Windows) -> DataFrame:
             for row, (text, lonely) in enumerate(rows):
                 lonely = set(lonely or ())
                 for chunk in windows.anchors(text):
-                    found += [
-                        (row, position, text[start:position], text[position:stop])
-                        for start, stop, position, _ in np.column_stack(chunk).tolist()
-                        if start not in lonely
-                    ]
+                    for start, stop, position, _ in np.column_stack(chunk).tolist():
+                        if start not in lonely:
+                            found.append((row, position, text[start:position], text[position:stop]))
+                            if len(found) > 2 and _is_spare(*found[-3:], windows):
+                                del found[-2]
                     if len(found) >= CHUNK_WINDOWS:
                         yield to_batch(batch["doc"], found)
                         found = []
@@ -157,6 +157,15 @@ def _suffixes(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.mapInArrow(cut, schema).withColumn("salt", salt)
 
 
+def _is_spare(first: tuple, middle: tuple, last: tuple, windows: Windows) -> bool:
+    """Whether the middle one of three equal anchors covers nothing that the others do not.
+
+    This thins out periodic text, which may have an anchor at every byte.
+    """
+    are_equal = first[2:] == middle[2:] == last[2:]
+    return are_equal and first[0] == last[0] and last[1] - first[1] <= windows.length
+
+
 def _sort_key() -> Column:
     return F.concat("suffix", F.unhex(F.hex("salt"))).alias("key")
 
