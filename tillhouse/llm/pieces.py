@@ -18,8 +18,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.piece_model import MARKER, PieceModel
 from tillhouse.session import configure
 
-# A task forgets the words that it has encoded once it knows this many.
-MAX_CACHED_WORDS = 700_000
+# A task forgets the words that it has encoded once it holds this many of them or of their ids.
+MAX_CACHED_WORDS, MAX_CACHED_IDS = 700_000, 5_000_000
 
 IDS = pa.list_(pa.int32())
 
@@ -43,7 +43,8 @@ class WordEncoder:
         """The ids of all texts, from each backend."""
         if not self._by_word:
             return [pa.array(encode(texts), IDS) for encode in self._backends]
-        if len(self._numbers) > MAX_CACHED_WORDS:
+        cached_ids = sum(len(part.values) for part in self._tables[0])
+        if len(self._numbers) > MAX_CACHED_WORDS or cached_ids > MAX_CACHED_IDS:
             self._forget()
         known, number_of = len(self._numbers), self._numbers.__getitem__
         numbered = [np.fromiter(map(number_of, _words(text)), np.int32) for text in texts]
