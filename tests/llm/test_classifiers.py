@@ -74,6 +74,14 @@ def test_false_positives_of_crowded_filters_are_corrected(labelled):
     assert names[1:] == list(SYLLABLES)
 
 
+def test_a_script_with_many_rare_ngrams_is_not_rejected(spark):
+    codes = np.random.default_rng(1).zipf(1.3, (20, 5000)) % 5000 + 0x4E00
+    docs = documents(spark, [(0, "".join(map(chr, text)), "zz") for text in codes])
+    filters = language.train_filters(docs)
+    assert filters.own_coverage[0] < 0.5
+    assert language.keep_identified(docs, filters).count() == 20
+
+
 def test_more_languages_than_a_mask_byte_has_bits(spark):
     texts = {f"l{n}": "".join(chr(0x4E00 + 10 * n + k) for k in range(10)) * 3 for n in range(19)}
     docs = documents(spark, [(0, text, name) for name, text in texts.items()])

@@ -6,6 +6,7 @@ languages that contain an n-gram. A text's hits are counted per language and cor
 false positives that each filter's fill predicts; the best covered language wins.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,14 +35,18 @@ _MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit `b` of `planes[p, slot]` belongs to the filter of language number `8 * p + b`."""
+    """Bit `b` of `planes[p, slot]` belongs to the filter of language number `8 * p + b`.
+
+    `own_coverage` is the share of each language's training text that its filter holds.
+    """
 
     languages: list[str]
     planes: np.ndarray
     false_positive_rates: np.ndarray
+    own_coverage: np.ndarray
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
-        """Each text's language, and the share of its n-grams which that language knows."""
+        """Each text's language, and how well that covers it, relative to its own usual text."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         hits, totals = self._popcounts(texts)
@@ -49,9 +54,12 @@ class LanguageFilters:
         coverage = (hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
         coverage = coverage.clip(0, 1)
         has_letter = [any(map(str.isalpha, text or "")) for text in texts]
-        best = zip(coverage.argmax(axis=1), has_letter, strict=True)
-        names = [self.languages[number] if known else UNDETERMINED for number, known in best]
-        return names, coverage.max(axis=1) * has_letter
+        best = coverage.argmax(axis=1)
+        names = [
+            self.languages[number] if is_known else UNDETERMINED
+            for number, is_known in zip(best, has_letter, strict=True)
+        ]
+        return names, np.minimum(coverage.max(axis=1) / self.own_coverage[best], 1) * has_letter
 
     def _popcounts(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Per text, how many of its n-grams each filter holds, and how many it has."""
@@ -92,24 +100,27 @@ def train_filters(
     share = F.col("n") / F.col("total")
     frequent = lookup(counts, totals, ["lang"], "inner").filter(share >= min_share)
     is_typical = share * dominance > F.max(share).over(Window.partitionBy("ngram"))
-    typical = frequent.select("lang", "ngram", is_typical.alias("is_typical")).filter("is_typical")
+    typical = frequent.withColumns({"share": share, "is_typical": is_typical}).filter("is_typical")
 
     def fill_filter(ngrams: pa.Table) -> pa.Table:
         bits = np.zeros(2**filter_bits, bool)
         bits[_slots(ngrams["ngram"].to_numpy().astype(np.uint32), len(bits))] = True
-        return pa.table({"lang": ngrams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        packed, coverage = np.packbits(bits).tobytes(), math.fsum(ngrams["share"].to_numpy())
+        return pa.table({"lang": ngrams["lang"][:1], "bits": [packed], "coverage": [coverage]})
 
-    filled = typical.groupBy("lang").applyInArrow(fill_filter, "lang string, bits binary")
-    filters = dict(filled.collect())
+    schema = "lang string, bits binary, coverage double"
+    filled = typical.groupBy("lang").applyInArrow(fill_filter, schema)
+    filters = {row.lang: row for row in filled.collect()}
     release(counts)
     languages = [row.lang for row in largest if row.lang in filters]
-    planes = np.zeros((-(-len(languages) // 8), 2**filter_bits), np.uint8)
+    planes = np.zeros((math.ceil(len(languages) / 8), 2**filter_bits), np.uint8)
     fills = np.zeros(len(languages))
     for number, language in enumerate(languages):
-        bits = np.unpackbits(np.frombuffer(filters[language], np.uint8))
+        bits = np.unpackbits(np.frombuffer(filters[language].bits, np.uint8))
         planes[number // 8] |= bits << number % 8
         fills[number] = bits.mean()
-    return LanguageFilters(languages, planes, fills ** len(_PROBES))
+    own_coverage = np.array([filters[language].coverage for language in languages])
+    return LanguageFilters(languages, planes, fills ** len(_PROBES), own_coverage)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -125,7 +136,7 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     filters: LanguageFilters,
-    min_score: float = 0.25,
+    min_score: float = 0.5,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """The unchanged rows that `with_language` puts in one of `languages` (by default any learned
