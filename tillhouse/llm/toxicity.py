@@ -69,8 +69,10 @@ def train_classifier(
 
     An n-gram counts once per text. It becomes a feature if its G statistic against the label is
     at least `min_evidence` and among the `max_features` largest; the many others would only add
-    noise that grows with a text's length. Without a feature, as when a class has no examples, the
-    model gives every text the smoothed share of positive examples.
+    noise that grows with a text's length. Both classes weigh the same in the fit.
+
+    Without a feature, as when a class has no examples, the model gives every text the smoothed
+    share of positive examples.
     """
     configure(examples.sparkSession)
     examples = examples.select("text", "label")
@@ -85,9 +87,11 @@ def train_classifier(
         return ToxicityModel(ngrams, scales, math.log((positives + 0.5) / (negatives + 1)))
 
     cases = materialize(_scaled_vectors(examples, ngrams, scales))
+    weight = F.when(F.col("label") == 1, negatives / positives).otherwise(1.0)
     # Standardising the features would undo their scaling.
-    penalty = 1 / (inverse_penalty * (positives + negatives))
-    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(cases)
+    regression = LogisticRegression(weightCol="weight", standardization=False, tol=1e-4)
+    regression.setRegParam(1 / (inverse_penalty * 2 * negatives))
+    fitted = regression.fit(cases.withColumn("weight", weight))
     release(cases)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * scales, fitted.intercept)
 
