@@ -6,14 +6,17 @@ document hits the digest, both texts are fetched by their locators and compared
 collision can never drop a document.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.llm.corpus import DOC_KEY, ascii_lower, doc_key, one_row_each, whole_text
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import likely_with_keys_of, lookup, union_all
 from tillhouse.schemas import conform, ddl
 from tillhouse.session import materialize, preferring, release, working_folder
+from tillhouse.sources.landing import literal_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job, watch_feed
 
@@ -27,8 +30,8 @@ VERDICTS = {
     "colliding_text": "string",
 }
 
-# The broadcast filter of wanted rows has at most this many words of 64 bits.
-FILTER_WORDS = 2**18
+# Checking a batch's hits may open many older files, so a batch takes all that has arrived.
+BATCH_BYTES = 2**62
 
 # All state partitions of an executor share one cache, however many of them it holds.
 STATE_MEMORY = {
@@ -56,7 +59,7 @@ class ExactDeduplicator:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Judge new files at an interval, or without one those that are there, and then end."""
         digest = F.substring(F.sha2(_normal_text(), 256), 1, self._digest_digits)
-        arrivals = watch_feed(self._spark, self._source, TEXTS)
+        arrivals = watch_feed(self._spark, self._source, TEXTS, BATCH_BYTES)
         arrivals = arrivals.select(digest.alias("digest"), doc_key(), _locator())
         # Both branches below read this one narrow shuffle, so the texts are hashed only once.
         arrivals = arrivals.repartition("locator")
@@ -106,7 +109,7 @@ class ExactDeduplicator:
         compared = lookup(hits, texts.toDF("original", "original_text"), ["original"])
         compared = lookup(compared, texts, ["locator"])
         is_lost = F.col("text").isNull() | F.col("original_text").isNull()
-        lost = F.raise_error("A file that was deduplicated earlier has left the source.")
+        lost = F.raise_error("A file that was deduplicated earlier has changed.")
         is_copy = F.when(is_lost, lost).otherwise(F.col("text") == F.col("original_text"))
         compared = compared.withColumn("is_copy", is_copy)
         compared = compared.withColumn("colliding_text", F.when(~F.col("is_copy"), F.col("text")))
@@ -118,19 +121,13 @@ class ExactDeduplicator:
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """The normalised `text` at each wanted `locator`.
 
-        Only the files named are opened, and a bit filter of fixed size keeps almost all of their
+        Only the files named are opened, and a Bloom filter of bounded size keeps most of their
         other rows out of the shuffle.
         """
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        files = wanted.select("locator.file").distinct().collect()
         reader = self._spark.read.schema(ddl(TEXTS)).option("recursiveFileLookup", "true")
-        rows = reader.parquet(self._source).filter(F.col("_metadata.file_path").isin(files))
-
-        slot = F.pmod(F.xxhash64("locator"), F.lit(64 * FILTER_WORDS))
-        place = {"word": F.shiftright(slot, 6), "bit": (slot % 64).cast("int")}
-        words = wanted.withColumns(place).groupBy("word")
-        words = words.agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-        likely = rows.select(_locator(), "text").withColumns(place).join(F.broadcast(words), "word")
-        likely = likely.filter(F.getbit("bits", "bit") == 1)
+        rows = reader.parquet(*(literal_path(unquote(row.file)) for row in files))
+        likely = likely_with_keys_of(rows.select(_locator(), "text"), wanted, ["locator"])
         # A semi-join would be moved ahead of the filter; `wanted` holds each locator once.
         return likely.join(wanted, "locator").select("locator", _normal_text().alias("text"))
 
