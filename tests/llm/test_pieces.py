@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.building import documents, odd_rows
 from tillhouse.llm import pieces
@@ -71,6 +71,18 @@ def test_rebuilt_unigram_model_agrees_with_sentencepiece(byte_fallback, trims_sp
     assert_parity(unigram_model(byte_fallback, trims_spaces))
 
 
+def test_character_map_and_user_defined_symbols_are_rebuilt():
+    symbol = message((1, message((1, b"[b|a]"), (3, Kind.USER_DEFINED))))
+    normaliser = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
+    )
+    proto = unigram_model(True, False).proto + symbol + normaliser.serialized_model_proto()
+    model = PieceModel.parse(proto)
+    assert model.character_map and not model.encodes_words_alone
+    texts = ["ａｂ\tﬁ\u3000①", "e\u0301 bab\n", "a[b|a]b [b|a]"]
+    assert pieces.rebuilt_backend(model.rebuild())(texts) == pieces.original_backend(model)(texts)
+
+
 def test_runs_of_spaces_merge_in_the_same_order(model):
     texts = [f"a{' ' * length}b" for length in range(100)]
     assert pieces.rebuilt_backend(model.rebuild())(texts) == pieces.original_backend(model)(texts)
