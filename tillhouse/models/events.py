@@ -14,7 +14,7 @@ from tillhouse.functions.time import end_of_day, instant
 from tillhouse.models.dimensions import with_product
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_least
-from tillhouse.operators.joins import likely_with_keys_of, without_keys_of
+from tillhouse.operators.joins import likely_with_keys_of, union_all
 
 COPY_PRECEDENCE = ("ts", "customer_id", "event", "sku", "device")
 LATE_AFTER_HOURS = 6
@@ -35,14 +35,15 @@ def copies_of_events_between(
     """Enough copies to deduplicate just the events from `start` on, up to the end of `last_day`.
 
     Later copies cannot win, and are not read. Earlier ones, and those without a time, take their
-    event out of the period; only their ids are read, and only the likely ones are shuffled.
+    event out of the period. They come as bare ids, which win just the same, and only if they are
+    likely to have a rival inside it.
     """
     ts = F.col("ts")
     inside = web_events.filter(ts >= instant(start))
     if last_day is not None:
         inside = inside.filter(ts < instant(last_day) + timedelta(days=1))
     earlier = web_events.filter(ts.isNull() | (ts < instant(start))).select("event_id")
-    return without_keys_of(inside, likely_with_keys_of(earlier, inside, ["event_id"]), ["event_id"])
+    return union_all(inside, likely_with_keys_of(earlier, inside, ["event_id"]))
 
 
 def event_fact(web_events: DataFrame) -> DataFrame:

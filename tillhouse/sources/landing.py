@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, folder)
     if not location.exists():
         return no_rows(spark, {"path": "string"})
-    files = spark.read.option("recursiveFileLookup", "true").load(literal_path(folder), "binaryFile")
+    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup="true")
     return files.select(F.substr("path", F.lit(len(location.qualified()) + 2)).alias("path"))
 
 
