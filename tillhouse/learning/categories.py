@@ -1,6 +1,6 @@
 """Predicting a product's category from the words of its title."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.dimensions import PRODUCTS, UNKNOWN
@@ -21,12 +21,12 @@ def predict_categories(titles: DataFrame) -> DataFrame:
     Every word votes for each category with the square of that category's share among the
     labelled titles that have the word, so a telling noun outweighs many vague adjectives. The
     model is only counts; taking a SKU's own label out of them is exact leave-one-out training.
+    A title for which no word votes gets the most common category.
     """
-    # Every title also has the empty word, whose vote is the prior: it decides if no other does.
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(WORD), 0))
-    uses = titles.select("sku", "category", F.explode(F.array_append(words, "")).alias("word"))
+    uses = titles.select("sku", "category", F.explode_outer(words).alias("word"))
     counts = (
-        uses.dropna(subset=["category"])
+        uses.dropna(subset=["category", "word"])
         .groupBy("word", F.col("category").alias("label"))
         .agg(F.count("*").alias("with_label"))
         .withColumn("with_word", F.sum("with_label").over(Window.partitionBy("word")))
@@ -42,4 +42,19 @@ def predict_categories(titles: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(with_label > 0, vote)).alias("votes"))
     )
     winner = F.min(F.when(F.col("votes").isNotNull(), F.struct(-F.col("votes"), "label")))
-    return ballots.groupBy("sku", "category").agg(winner["label"].alias("predicted_category"))
+    predicted = ballots.groupBy("sku", "category").agg(winner["label"].alias("voted"))
+    choice = F.coalesce("voted", _most_common_among_others(titles))
+    return predicted.select("sku", "category", choice.alias("predicted_category"))
+
+
+def _most_common_among_others(titles: DataFrame) -> Column:
+    """Without a SKU's own label, only the two most common categories can come first."""
+    sizes = titles.dropna(subset=["category"]).groupBy(F.col("category").alias("label"))
+    leaders = sizes.agg((-F.count("*")).alias("place")).orderBy("place", "label").limit(2)
+    leaders = leaders.agg(F.sort_array(F.collect_list(F.struct("place", "label")))).scalar()
+
+    def without_own(leader: Column) -> Column:
+        place = leader["place"] + leader["label"].eqNullSafe(F.col("category")).cast("int")
+        return F.when(place < 0, F.struct(place.alias("place"), leader["label"].alias("label")))
+
+    return F.least(*(without_own(F.get(leaders, number)) for number in (0, 1)))["label"]

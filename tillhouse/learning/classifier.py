@@ -1,5 +1,6 @@
 """A logistic regression that is saved when it is trained and loaded when it scores."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.versions import latest_version, save_version
-from tillhouse.session import materialize
+from tillhouse.session import materialize, release
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,9 @@ class Classifier:
         cases = materialize(observed.union(prior).toDF("features", "label"))
         learner = LogisticRegression(maxIter=40, regParam=1e-3, tol=1e-5)
         model = learner.fit(cases.withColumn("features", array_to_vector("features")))
+        release(cases)
+        if model.summary.totalIterations >= learner.getMaxIter():
+            warnings.warn("The classifier stopped at its limit of iterations.", stacklevel=2)
         save_version(examples.sparkSession, model, self.folder)
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Clustering buyers by recency, frequency and spend."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -24,6 +26,8 @@ def segment_buyers(profiles: DataFrame, segments: int, model_dir: str) -> DataFr
         featuresCol="point", predictionCol="segment", k=segments, maxIter=50, tol=5e-3, seed=1
     )
     model = Pipeline(stages=[scaler, k_means]).fit(_with_measures(profiles))
+    if model.stages[-1].summary.numIter >= k_means.getMaxIter():
+        warnings.warn("The segments were still moving at the limit of iterations.", stacklevel=2)
     save_version(profiles.sparkSession, model, model_dir)
     return _assign(model, profiles)
 
