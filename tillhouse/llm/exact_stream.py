@@ -33,10 +33,11 @@ VERDICTS = {
 # Checking a batch's hits may open many older files, so a batch takes all that has arrived.
 BATCH_BYTES = 2**62
 
-# All state partitions of an executor share one cache, however many of them it holds.
-STATE_MEMORY = {
+# An executor may hold many state partitions: they share one cache, and reserve no disk in advance.
+STATE_FOOTPRINT = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -70,7 +71,7 @@ class ExactDeduplicator:
         state = aged.groupBy("digest").agg(F.max(F.struct("age", "doc", "locator")).alias("s"))
         originals = state.select("digest", "s.doc", "s.locator", F.lit(True).alias("is_state"))
         updates = originals.union(arrivals.withColumn("is_state", F.lit(False)))
-        with preferring(self._spark, STATE_MEMORY):
+        with preferring(self._spark, STATE_FOOTPRINT):
             return start_job(updates, self._tables, "digests", self._judge, every)
 
     def verdicts(self) -> DataFrame:
