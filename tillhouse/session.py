@@ -145,8 +145,10 @@ def _parallelism_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
-    is_chosen = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
-    if not (_is_single_machine(spark) or is_chosen):
+    if _is_single_machine(spark):
+        # Listing a few hundred local folders is quicker than starting a job for it.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # Spark can merge the partitions of an aggregate to fit the data, but cannot split them.
         settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(16 * tasks)
     return settings
