@@ -53,6 +53,13 @@ def test_written_sequences_hold_every_token_once(spark, model, tmp_path, id_byte
     assert {(row.shard, row.sequence) for row in sequences} == places
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_tasks(spark, model, override):
+    override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    packed = pack(documents(spark, [(1, prose(1))] * 2000), model, Layout())
+    shards = Counter(row.shard for row in packed.select("shard").collect())
+    assert max(shards.values()) < 0.35 * shards.total()
+
+
 def test_realistic_documents_leave_little_padding(spark, small_dir, tmp_path):
     packed = jobs.packed_sequences(spark, small_dir, str(tmp_path / "packed"))
     assert packed.agg({"n_tokens": "avg"}).first()[0] > 0.99 * 2048

@@ -5,7 +5,7 @@ shuffled by hash, which mixes the corpus and spreads long documents. Each task p
 of bounded size; a pool becomes one shard, a matrix with a row per sequence.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from tillhouse.llm.corpus import keyed_texts
 from tillhouse.llm.piece_model import PieceModel
@@ -107,20 +107,19 @@ def pack(docs: DataFrame, model: PieceModel, layout: Layout) -> DataFrame:
     shared, eos_id = docs.sparkSession.sparkContext.broadcast(model), model.eos_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(shared.value, original_backend(shared.value))
+        encode, seen = WordEncoder(shared.value, original_backend(shared.value)), Counter()
         for batch in batches:
             (ids,) = encode(batch["text"].to_pylist())
-            yield _segments(batch["doc_id"], ids, eos_id, layout)
+            yield _with_keys(_segments(batch["doc_id"], ids, eos_id, layout), seen)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, pool in enumerate(_pools(batches, layout)):
             yield _shard(TaskContext.get().partitionId() << 32 | number, pool, layout)
 
     texts = keyed_texts(docs).select("doc.doc_id", "text")
-    segments = texts.mapInArrow(cut, "doc_id bigint, offset bigint, ids binary")
-    # Rebalancing lets Spark split the partition of a row that is repeated very often.
-    segments = segments.withColumn("key", F.xxhash64(*segments.columns)).hint("rebalance", "key")
-    return segments.sortWithinPartitions("key").drop("key").mapInArrow(fill, SEQUENCES)
+    segments = texts.mapInArrow(cut, "doc_id bigint, offset bigint, ids binary, key binary")
+    shuffled = segments.repartition("key").sortWithinPartitions("key").drop("key")
+    return shuffled.mapInArrow(fill, SEQUENCES)
 
 
 def write_packed(docs: DataFrame, model: PieceModel, path: str, layout: Layout) -> DataFrame:
@@ -146,6 +145,17 @@ def _segments(doc_ids: pa.Array, ids: pa.ListArray, eos_id: int, layout: Layout)
     return pa.record_batch({"doc_id": doc_ids.take(rows), "offset": offsets, "ids": segments})
 
 
+def _with_keys(segments: pa.RecordBatch, seen: Counter) -> pa.RecordBatch:
+    """Add a random-looking `key`. A task numbers its equal segments, which spreads a row that is
+    repeated very often, and gives the same keys in whatever order a retry meets the rows."""
+    keys = []
+    for *place, ids in zip(*segments.to_pydict().values(), strict=True):
+        content = xxh64_digest(repr(place).encode() + ids)
+        seen[content] += 1
+        keys.append(xxh64_digest(content, seen[content]))
+    return segments.append_column("key", pa.array(keys))
+
+
 def _pools(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Table]:
     """Consecutive segments, each pool ending with the one that brings it to `shard_tokens`."""
     pool, missing = [], layout.shard_tokens
