@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -67,6 +68,15 @@ def test_stage_on_no_rows(spark, name):
     assert STAGES[name](spark, documents(spark, []), "unused").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_dedup", "source_mix"])
+def test_stage_shuffles_whole_rows_once(spark, override, name):
+    override({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = STAGES[name](spark, documents(spark, [(1, prose(1))]), "unused")
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) <= 1
+    assert "hashpartitioning(cast(" not in plan
+
+
 def test_jobs_are_commands():
     parser = build_parser(jobs_in(jobs))
     arguments = parser.parse_args(["source_mix", "data", "--weights", "3", "1"])

@@ -32,8 +32,8 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """`doc`: the id and a hash of the text. It is never null and orders rows by id, null first."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+    # With the very type that a stored key has, a join needs no cast and keeps its partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOC_KEY).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

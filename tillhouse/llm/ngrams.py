@@ -11,7 +11,7 @@ import numpy as np
 CHUNK_CHARS = 2**17
 
 # A task hands on its counts when it holds this many distinct keys.
-MAX_TALLY_KEYS = 2**21
+MAX_TALLY_KEYS = 2**20
 
 _SPACE = ord(" ")
 _ROLL, _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)

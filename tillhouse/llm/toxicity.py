@@ -63,13 +63,16 @@ def train_classifier(
     examples: DataFrame,
     max_features: int = 2**16,
     min_evidence: float = 12,
-    inverse_penalty: float = 1,
+    min_ratio: float = 1,
+    inverse_penalty: float = 0.3,
 ) -> ToxicityModel:
     """Fit a model on rows of `text` and `label`, as `labelled_texts` gives them.
 
-    An n-gram counts once per text. It becomes a feature if its G statistic against the label is
-    at least `min_evidence` and among the `max_features` largest; the many others would only add
-    noise that grows with a text's length. Both classes weigh the same in the fit.
+    An n-gram counts once per text. It becomes a feature if its log-count ratio is at least
+    `min_ratio` either way, and its G statistic at least `min_evidence` and among the `max_features`
+    largest. The many others would only add noise that grows with a text's length: rare ones pass
+    the first test by chance, and in a large corpus common ones pass the second by a hair. Both
+    classes weigh the same in the fit.
 
     Without a feature, as when a class has no examples, the model gives every text the smoothed
     share of positive examples.
@@ -80,8 +83,9 @@ def train_classifier(
     positives, negatives = sizes.get(1, 0), sizes.get(0, 0)
 
     ratios = _log_count_ratios(examples, positives, negatives)
-    telling = ratios.filter(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "ngram")
-    telling = telling.limit(max_features).toArrow().sort_by("ngram")
+    telling = ratios.filter((F.abs("ratio") >= min_ratio) & (F.col("evidence") >= min_evidence))
+    telling = telling.orderBy(F.desc("evidence"), "ngram").limit(max_features)
+    telling = telling.toArrow().sort_by("ngram")
     ngrams, scales = telling["ngram"].to_numpy().astype(np.uint32), telling["ratio"].to_numpy()
     if not len(ngrams):
         return ToxicityModel(ngrams, scales, math.log((positives + 0.5) / (negatives + 1)))
