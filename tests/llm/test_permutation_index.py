@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, permutation_index
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.permutation_index import PermutationIndex, _footrule, exact_neighbours, recall
 
@@ -63,6 +63,22 @@ def test_recall_is_measured_against_the_blocked_exact_search(spark):
     assert recall(index.search(queries, probes=1), exact) < recall(index.search(queries), exact)
 
 
+def test_the_index_visits_as_many_files_as_its_vectors_need(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "MIN_PROBES", 1)
+    scattered = np.random.default_rng(3).normal(size=(2000, 32))
+    clustered = np.repeat(scattered[:100], 20, axis=0) + 0.1 * scattered
+    probes = []
+    for points in (clustered, scattered):
+        rows = list(enumerate(points.tolist()))
+        vectors = vectors_of(spark, rows)
+        index = PermutationIndex.build(vectors)
+        found = index.search(vectors.filter("vec_id % 20 = 0")).select("query_id", "vec_id")
+        exact = {(row[0], row[2]) for row in brute_force(rows, range(0, 2000, 20))}
+        assert len(exact & set(found.collect())) >= 0.9 * len(exact)
+        probes.append(index.probes)
+    assert 4 * probes[0] < probes[1] < len(index.pivots) / 2
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1e200, 0.0]), (2, [3e-200, 4e-200]), (2, [0.0, 1.0]), (None, [1.0, 0.0])]

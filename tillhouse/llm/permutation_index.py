@@ -6,6 +6,9 @@ footrule distance between the two orders, and reranks the closest by exact cosin
 
 Postings carry their vectors, so that both steps run where the file lies and only each block's
 best matches are shuffled. A crowded file is cut into blocks, and so are its many queries.
+
+How many files a query must visit depends on the number of vectors and on how they cluster, so an
+index measures that against brute force when it is built.
 """
 
 import math
@@ -24,6 +27,12 @@ from tillhouse.session import configure, materialize
 # The pivots are a sample of the vectors: four times the root of their number, within these bounds.
 MIN_PIVOTS, MAX_PIVOTS = 256, 16_384
 
+# A query visits at least this many files.
+MIN_PROBES = 160
+
+# The index tries itself on this many further vectors of the sample, and on their nearest few.
+TRIAL_QUERIES, TRIAL_NEIGHBOURS = 128, 5
+
 # Vectors are compared with the pivots, and queries with a block, this many at a time.
 CHUNK_ROWS = 128
 
@@ -32,18 +41,29 @@ MATCHES = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`entries` has `vec_id`, `embedding` and the `permutation` of its `depth` nearest `pivots`."""
+    """`entries` has `vec_id`, `embedding` and the `permutation` of its nearest `pivots`.
+
+    An entry is posted in the files of its first `postings` pivots, and a query visits `probes`.
+    """
 
     pivots: np.ndarray
     entries: DataFrame
-    depth: int
     postings: int
+    probes: int
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int | None = None, depth: int = 64, postings: int = 4
+        cls,
+        vectors: DataFrame,
+        pivots: int | None = None,
+        depth: int = 64,
+        postings: int = 4,
+        reach: float = 0.98,
     ) -> "PermutationIndex":
-        """Index all `usable` rows of the most common length, each in `postings` inverted files."""
+        """Index all `usable` rows of the most common length by their `depth` nearest pivots.
+
+        `probes` is chosen so that the trial queries meet the share `reach` of their neighbours.
+        """
         vectors = usable(vectors)
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -52,27 +72,32 @@ class PermutationIndex:
         # Taking the distinct vectors with the least hashes is a sample that reruns agree on.
         wanted = min(pivots or max(MIN_PIVOTS, round(4 * math.sqrt(count))), MAX_PIVOTS)
         sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-        chosen = _directions(sample.limit(wanted).toArrow()["embedding"], length)
-        depth = min(depth, len(chosen))
-        return cls(chosen, materialize(_with_permutation(vectors, chosen, depth)), depth, postings)
+        sample = _directions(sample.limit(wanted + TRIAL_QUERIES).toArrow()["embedding"], length)
+        chosen, trials = sample[:wanted], sample[wanted:]
+        entries = materialize(_with_permutation(vectors, chosen, min(depth, len(chosen))))
+
+        probes = len(chosen)
+        if probes > MIN_PROBES and len(trials):
+            probes = max(MIN_PROBES, _probes_to_reach(reach, trials, chosen, entries, postings))
+        return cls(chosen, entries, postings, probes)
 
     def search(
         self,
         queries: DataFrame,
         k: int = 5,
-        probes: int = 160,
+        probes: int | None = None,
         rerank_share: float = 0.1,
         block_rows: int = 4096,
     ) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank`, `vec_id` and cosine `score`.
 
-        A query visits `probes` files and reranks the closest `rerank_share` of each block, but at
-        least `8 * k` postings. Ties go to the smaller id. A query never finds its own id, and one
-        that is not usable or of another length finds nothing. Rows that share an id count as one,
-        with the best score of any of them.
+        A query visits `probes` files, by default as many as the index chose. It reranks the closest
+        `rerank_share` of each block, but at least `8 * k` postings. Ties go to the smaller id. A
+        query never finds its own id, and one that is not usable or of another length finds
+        nothing. Rows that share an id count as one, with the best score of any of them.
         """
         queries = usable(queries).filter(F.size("embedding") == self.pivots.shape[1])
-        probes = min(probes, len(self.pivots))
+        probes = min(probes or self.probes, len(self.pivots))
         visits = _posted(materialize(_with_permutation(queries, self.pivots, probes)), probes)
         postings = _posted(self.entries, self.postings)
 
@@ -132,6 +157,32 @@ def _with_permutation(vectors: DataFrame, pivots: np.ndarray, depth: int) -> Dat
     return vectors.withColumn("permutation", nearest_pivots("embedding"))
 
 
+def _probes_to_reach(
+    share: float, trials: np.ndarray, pivots: np.ndarray, entries: DataFrame, postings: int
+) -> int:
+    """How many files the trial queries must visit to meet a share of their exact neighbours.
+
+    This is one scan of the entries, of which only each batch's best matches are shuffled.
+    """
+    visited_as = np.argsort(np.argsort(-trials @ pivots.T, axis=1), axis=1).astype(np.int32) + 1
+    shared = entries.sparkSession.sparkContext.broadcast(visited_as)
+    # The nearest of all is the trial's own vector.
+    wanted = TRIAL_NEIGHBOURS + 1
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = trials @ _directions(batch["embedding"], trials.shape[1]).T
+            best = _least(-scores, wanted)
+            trial, row = np.repeat(np.arange(len(trials)), best.shape[1]), best.ravel()
+            files = _matrix(batch["permutation"])[row, :postings]
+            probes = shared.value[trial[:, None], files].min(axis=1)
+            yield pa.record_batch({"trial": trial, "score": scores[trial, row], "probes": probes})
+
+    found = entries.mapInArrow(nearest, "trial bigint, score double, probes int")
+    ranked = top_per_group(found, ["trial"], [F.desc("score"), "probes"], wanted)
+    return ranked.filter(F.col("rank") > 1).agg(F.ceil(F.percentile("probes", share))).first()[0]
+
+
 def _posted(entries: DataFrame, files: int) -> DataFrame:
     return entries.withColumn("pivot", F.explode(F.slice("permutation", 1, files)))
 
