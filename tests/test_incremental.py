@@ -87,6 +87,21 @@ def test_items_wait_for_their_header_and_are_counted_once(spark, warehouse, rate
     assert_rows(current.table.read().select("item_count", "deliveries"), [(3, 1)])
 
 
+def test_new_orders_are_appended_and_only_recounted_days_are_rewritten(spark, warehouse, rates):
+    def orders(*ids_and_days):
+        return [header(n, "C1", f"03-0{on} 10:00", "new", "USD", "5") for n, on in ids_and_days]
+
+    fact = OrderFact(warehouse)
+    fact.start(frame(spark, OPDB_FEED, orders((1, 1), (2, 2))), rates)
+    stored = data_files(fact.table)
+    delivery = frame(spark, OPDB_FEED, [*orders((3, 1), (4, 2)), item(2, "A"), item(3, "A")])
+    for _ in range(2):
+        assert fact.add(delivery, rates, "next") == {day("03-01"), day("03-02")}
+    assert stored & data_files(fact.table) == {name for name in stored if "03-01" in name}
+    counts = fact.table.read().select("order_id", "item_count")
+    assert_rows(counts, [(1, 0), (2, 1), (3, 1), (4, 0)])
+
+
 def test_an_order_fact_without_item_counts_is_not_extended(spark, warehouse, rates):
     delivery = frame(spark, OPDB_FEED, [header(1, "C1", "03-01 10:00", "new", "USD", "5")])
     warehouse.fact_orders.replace(order_fact(delivery, rates))

@@ -60,7 +60,10 @@ class OrderFact:
             self.item_counts.append(counts if self.table.exists() else counts.limit(0), "history")
 
     def add(self, opdb: DataFrame, rates: DataFrame, batch: str) -> set[Day]:
-        """Add a delivery's headers and count its items; returns the days rewritten."""
+        """Add a delivery's headers and count its items; returns the days changed.
+
+        Only days on which a stored order gains items are rewritten. Others gain a file.
+        """
         if self.table.exists() and not self.item_counts.exists():
             raise RuntimeError("The order fact was built without item counts; call start() first.")
         self.item_counts.append(orders.item_counts(opdb), batch)
@@ -71,12 +74,12 @@ class OrderFact:
         totals = counts.groupBy("order_id").agg(F.sum("item_count").alias("item_count"))
 
         gaining_items = orders.of_same_orders(self.table.read(), new_items)
-        days = days_of(union_all(headers, gaining_items), "order_ts")
+        days = days_of(gaining_items, "order_ts")
         recounted = lookup(self.table.read_days(days), new_items, ["order_id"]).withColumn(
             "item_count", F.col("item_count") + F.coalesce("added", F.lit(0))
         )
-        rows = union_all(recounted, orders.with_item_count(headers, totals))
-        return self.table.revise_days(rows, days, batch)
+        added = orders.with_item_count(headers, totals)
+        return self.table.revise_days(recounted, days, batch, added)
 
 
 class CurrentOrders:

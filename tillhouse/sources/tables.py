@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import likely_with_keys_of, with_keys_of, without_keys_of
+from tillhouse.operators.joins import likely_with_keys_of, union_all, with_keys_of, without_keys_of
 from tillhouse.schemas import Schema, conform, ddl, quoted
 from tillhouse.session import preferring
 from tillhouse.sources.days import Day, day_of, day_summary, days_in, days_of, is_on_days
@@ -263,14 +263,20 @@ class DailyTable(PartitionedTable):
         self._refuse_if_interrupted()
         self._overwrite_days(rows, days)
 
-    def revise_days(self, rows: DataFrame, days: Collection[Day], batch: str) -> set[Day]:
+    def revise_days(
+        self, rows: DataFrame, days: Collection[Day], batch: str, added: DataFrame | None = None
+    ) -> set[Day]:
         """Like `replace_days`, for rows that are derived from this table.
 
+        The `added` rows may lie on any day; one that is not among `days` just gains a file.
         Returns the days that the batch changed, also when it is offered again.
         """
         if self._is_new(batch):
-            self._staged("rows", self.schema).replace(rows)
-            self._begin(batch, rewritten=days, extended=())
+            if added is None:
+                added, added_days = no_rows(self.spark, self.schema), set()
+            else:
+                added, added_days = self._stage_changes(added, self.schema)
+            self._begin(batch, rows, set(days), added, added_days)
         return self._changed_days(self._complete(batch))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: str) -> set[Day]:
@@ -282,23 +288,14 @@ class DailyTable(PartitionedTable):
         if self._is_new(batch):
             if "deleted" not in changes.columns:
                 changes = changes.withColumn("deleted", F.lit(False))
-            staged = self._staged("changes", self.schema | {"deleted": "boolean"})
-            seen = Observation()
-            staged.replace(changes.observe(seen, day_summary(self.time)))
-            changes, days = staged.read(), days_in(seen.get["days"])
+            changes, days = self._stage_changes(changes, self.schema | {"deleted": "boolean"})
             upserts = changes.filter(~F.col("deleted")).drop("deleted")
 
             rewritten = set()
             if days & self.days():
                 rewritten = days_of(with_keys_of(self.read_days(days), changes, keys), self.time)
-            is_rewritten = is_on_days(self.time, rewritten)
-            if rewritten:
-                kept = without_keys_of(self.read_days(rewritten), changes, keys)
-                self._staged("rows", self.schema).replace(kept.union(upserts.filter(is_rewritten)))
-            if days - rewritten:
-                additions = self._with_day(upserts.filter(~is_rewritten))
-                _write_partitions(additions, [self._day], self._staging("additions"), "static")
-            self._begin(batch, rewritten, extended=days - rewritten)
+            kept = without_keys_of(self.read_days(rewritten), changes, keys)
+            self._begin(batch, kept, rewritten, upserts, days)
         return self._changed_days(self._complete(batch))
 
     @property
@@ -312,6 +309,12 @@ class DailyTable(PartitionedTable):
     def _staged(self, name: str, schema: Schema) -> Table:
         return Table(self.spark, self._staging(name), schema)
 
+    def _stage_changes(self, changes: DataFrame, schema: Schema) -> tuple[DataFrame, set[Day]]:
+        """Compute the changes once; returns their stored copy and their days."""
+        staged, seen = self._staged("changes", schema), Observation()
+        staged.replace(changes.observe(seen, day_summary(self.time)))
+        return staged.read(), days_in(seen.get["days"])
+
     def _folder(self, day: Day) -> str:
         return f"{self._day}={day or NULL_PARTITION}"
 
@@ -328,7 +331,16 @@ class DailyTable(PartitionedTable):
     def _claim_folders(self, besides: set[Day]) -> None:
         _own_folders.update(f"{self.path}/{self._folder(day)}" for day in self.days() - besides)
 
-    def _begin(self, batch: str, rewritten: Collection[Day], extended: Collection[Day]) -> None:
+    def _begin(
+        self, batch: str, kept: DataFrame, rewritten: set[Day], added: DataFrame, days: set[Day]
+    ) -> None:
+        """Stage what the `rewritten` days keep and what `days` gain, and note it as pending."""
+        is_rewritten, extended = is_on_days(self.time, rewritten), days - rewritten
+        if rewritten:
+            self._staged("rows", self.schema).replace(union_all(kept, added.filter(is_rewritten)))
+        if extended:
+            additions = self._with_day(added.filter(~is_rewritten))
+            _write_partitions(additions, [self._day], self._staging("additions"), "static")
         lists = {"rewritten": rewritten, "extended": extended}
         texts = {name: [day and day.isoformat() for day in days] for name, days in lists.items()}
         self._pending_note.create_json({"batch": batch} | texts)
