@@ -97,6 +97,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a fresh folder inside the shared one, which is removed when the application ends."""
+    path = scratch_folder(spark)
+    folder = Location(spark, path)
+    folder.create_folder()
+    folder.remove_at_exit()
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder, safe from executor loss.
 

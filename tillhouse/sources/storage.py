@@ -64,6 +64,9 @@ class Location:
             stream.close()
         self._rename(draft, self._path)
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def rename_to(self, other: "Location") -> None:
         self._rename(self._path, other._path)
 

@@ -4,21 +4,21 @@ from pyspark.sql import SparkSession
 
 from tillhouse import schemas
 from tillhouse.schemas import Schema
-from tillhouse.session import configure, scratch_folder
+from tillhouse.session import configure, temporary_folder
 from tillhouse.sources.feeds import RECORD_KIND, Feeds
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import AppendTable, DailyTable, Table
 
 
 class Warehouse:
-    """The tables under a root folder; without a root, under a fresh one in the shared folder.
+    """The tables under a root folder. Without a root, they last only as long as the application.
 
     Jobs only ever write to the table folders named here, never to the root itself.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
-        self.root = root or scratch_folder(spark)
+        self.root = root or temporary_folder(spark)
         self.bronze = Feeds(spark, self.path("bronze"), may_be_missing=True)
 
         daily = self.daily_table
