@@ -6,6 +6,7 @@ number of n-grams leave the executors.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -97,6 +98,8 @@ def train_classifier(
     regression.setRegParam(1 / (inverse_penalty * 2 * negatives))
     fitted = regression.fit(cases.withColumn("weight", weight))
     release(cases)
+    if fitted.summary.totalIterations >= regression.getMaxIter():
+        warnings.warn("The toxicity fit stopped at its limit of iterations.", stacklevel=2)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * scales, fitted.intercept)
 
 
