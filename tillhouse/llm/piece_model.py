@@ -88,7 +88,8 @@ class PieceModel:
     def encodes_words_alone(self) -> bool:
         """Whether a text's ids are those of its words, each encoded as a text of its own."""
         joins_words = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
-        return self.adds_prefix and not (joins_words or self.character_map or self.trims_spaces)
+        marks_words = self.adds_prefix and MARKER in self._texts_of(Kind.NORMAL)
+        return marks_words and not (joins_words or self.character_map or self.trims_spaces)
 
     def rebuild(self) -> Tokenizer:
         """A tokenizer that gives the same ids as the SentencePiece library, and decodes them."""

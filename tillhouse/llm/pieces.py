@@ -4,7 +4,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, count, islice
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,14 @@ from tillhouse.session import configure
 # A task forgets the words that it has encoded once it holds this many of them or of their ids.
 MAX_CACHED_WORDS, MAX_CACHED_IDS = 700_000, 5_000_000
 
+# A backend spends more on a text than on a word in it, so new words go to it this many at a time.
+WORDS_PER_RUN = 32
+
 IDS = pa.list_(pa.int32())
 
 # The space between two words. The marker that is put before the second one stands for it.
 _WORD_GAP = re.compile(f" (?<=[^ {MARKER}] )(?!\\Z)")
+_PLAIN_WORD = re.compile(f"[^ {MARKER}]+")
 
 Encode = Callable[[list[str]], Sequence[list[int]]]
 
@@ -37,6 +41,7 @@ class WordEncoder:
 
     def __init__(self, model: PieceModel, *backends: Encode):
         self._by_word, self._backends = model.encodes_words_alone, backends
+        self._opens_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self._forget()
 
     def __call__(self, texts: list[str]) -> list[pa.ListArray]:
@@ -48,15 +53,23 @@ class WordEncoder:
             self._forget()
         known, number_of = len(self._numbers), self._numbers.__getitem__
         numbered = [np.fromiter(map(number_of, _words(text)), np.int32) for text in texts]
-        unseen = islice(self._numbers, known, None)
-        while words := list(islice(unseen, 2**14)):
+        unseen = _runs(islice(self._numbers, known, None))
+        while chunk := list(islice(unseen, 2**10)):
+            runs, are_plain = map(list, zip(*chunk, strict=True))
             for table, encode in zip(self._tables, self._backends, strict=True):
-                table.append(_as_lists(encode(words)))
+                table.append(self._cut_into_words(_as_lists(encode(runs)), np.array(are_plain)))
 
         bounds, numbers = np.cumsum([0, *map(len, numbered)]), np.concatenate(numbered)
         by_word = [pa.concat_arrays(table).take(numbers) for table in self._tables]
         return [pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values) for ids in by_word]
 
+    def _cut_into_words(self, runs: pa.ListArray, are_plain: np.ndarray) -> pa.ListArray:
+        """From the ids of each of the `_runs` to those of each word."""
+        ids, bounds = runs.values.to_numpy(), runs.offsets.to_numpy()
+        markers = np.flatnonzero(self._opens_word[ids] & np.repeat(are_plain, np.diff(bounds)))
+        starts = np.concatenate([markers, bounds[:-1][~are_plain], bounds[-1:]])
+        return pa.ListArray.from_arrays(np.sort(starts).astype(np.int32), runs.values)
+
     def _forget(self) -> None:
         self._numbers = defaultdict(count().__next__)
         self._tables = [[pa.array([], IDS)] for _ in self._backends]
@@ -132,6 +145,13 @@ def _words(text: str) -> list[str]:
     return text.split(" ") if is_plain else _WORD_GAP.split(text)
 
 
+def _runs(words: Iterator[str]) -> Iterator[tuple[str, bool]]:
+    """Texts of several plain words, which get exactly one marker each, or of one other word."""
+    for is_plain, group in groupby(words, lambda word: _PLAIN_WORD.fullmatch(word) is not None):
+        while run := list(islice(group, WORDS_PER_RUN if is_plain else 1)):
+            yield " ".join(run), is_plain
+
+
 def _as_lists(rows: Sequence[list[int]]) -> pa.ListArray:
     bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(rows), np.int32))
