@@ -51,17 +51,18 @@ def test_languages_of_held_out_documents(spark, small_dir):
 
 
 def test_languages_of_odd_rows(spark, labelled):
-    filters, docs = language.train_filters(labelled), documents(spark, odd_rows())
+    # "x" is a training text, which the long one must not crowd out. "q" was never seen.
+    filters, docs = language.train_filters(labelled), documents(spark, [*odd_rows(), (13, "q")])
     for row in language.with_language(docs, filters).collect():
         if not any(map(str.isalpha, row.text or "")):
             assert (row.lang_pred, row.score) == ("und", 0)
-        elif row.text == "x":
+        elif row.text == "q":
             assert (row.lang_pred, row.score) == ("aa", 0)
         else:
             assert row.lang_pred == (row.lang or "aa") and 0.7 < row.score <= 1
     kept = language.keep_identified(docs, filters)
     assert kept.dtypes == docs.dtypes
-    assert {row.doc_id for row in kept.collect()} == {1, 6, None, 8, -10, 11, 2**63 - 1}
+    assert {row.doc_id for row in kept.collect()} == {1, 6, None, 8, -10, 11, 12, 2**63 - 1}
     assert language.keep_identified(docs, filters, languages=["bb"]).count() == 1
 
 

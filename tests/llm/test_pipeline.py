@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.building import as_table, counted, documents, odd_rows, prose
+from tests.llm.building import SYLLABLES, as_table, counted, documents, odd_rows, prose
 from tillhouse.cli import build_parser, jobs_in
 from tillhouse.llm import jobs
 from tillhouse.session import materialize
@@ -46,7 +46,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize(
     "name, kept",
     [
-        ("language_id", [1, 6, None, None, 8, 8, 8, -10, 11, LARGEST_ID]),
+        ("language_id", [1, 6, None, None, 8, 8, 8, -10, 11, 12, LARGEST_ID]),
         ("exact_dedup", [3, 4, 5, 6, None, 8, 8, -10, 11, 12, LARGEST_ID]),
         ("simhash_dedup", [1, 2, 5, 6, None, 8, 8, -10, 11, 12]),
         ("source_mix", [1, 5, 6, None, None, 8, 8, 8, -10, 11, 12, LARGEST_ID]),
@@ -63,6 +63,23 @@ def test_stage_on_odd_rows(spark, name, kept):
     assert name == "sentencepiece_ids" or result.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("are_exact", [True, False])
+def test_copies_of_a_repetitive_text_cost_no_clean_documents(spark, are_exact):
+    clean = [(n, prose(n, 40, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    # Junk made up for the test: one word over and over, in a third of the rows.
+    junk = [(n, "kalo " * 40_000 + ("" if are_exact else str(n))) for n in range(100, 130)]
+    kept = ids_of(STAGES["language_id"](spark, documents(spark, clean + junk), "unused"))
+    assert [doc_id for doc_id, *_ in clean if doc_id not in kept] == []
+
+
+def test_copies_of_a_text_of_many_ngrams_cost_no_clean_documents(spark):
+    clean = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(["aa"] * 20 + ["bb"] * 380)]
+    # Junk made up for the test: no character comes twice.
+    junk = [(n, "".join(map(chr, range(0x4E00, 0x9E00)))) for n in range(400, 600)]
+    kept = ids_of(STAGES["language_id"](spark, documents(spark, clean + junk), "unused"))
+    assert [doc_id for doc_id, *_ in clean if doc_id not in kept] == []
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stage_on_no_rows(spark, name):
     assert STAGES[name](spark, documents(spark, []), "unused").isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import whole_text
-from tillhouse.llm.ngrams import hashed_ngrams, pair_keys, split_keys, tally
+from tillhouse.llm.ngrams import distinct_ngrams, hashed_ngrams, pair_keys, split_keys, tally
 from tillhouse.operators.joins import lookup
 from tillhouse.session import configure, materialize, release
 
@@ -37,7 +37,8 @@ _MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 class LanguageFilters:
     """Bit `b` of `planes[p, slot]` belongs to the filter of language number `8 * p + b`.
 
-    `own_coverage` is the share of each language's training text that its filter holds.
+    `own_coverage` is the share of each language's training n-grams that its filter holds, each
+    counted once per distinct text.
     """
 
     languages: list[str]
@@ -82,21 +83,25 @@ class LanguageFilters:
 def train_filters(
     docs: DataFrame, min_share: float = 1e-5, dominance: float = 8, filter_bits: int = 20
 ) -> LanguageFilters:
-    """Learn from the whole `text` of all rows that have a `lang`; repeated rows count each time.
+    """Learn from the whole `text` of all rows that have a `lang`.
 
-    A language's filter takes the n-grams that make up `min_share` of its text, and so at most
+    An n-gram counts once per distinct text of a language, so that neither copies of a text nor
+    repeats within one crowd out the language's other n-grams.
+
+    A language's filter takes the n-grams that make up `min_share` of its counts, and so at most
     `1 / min_share`. It leaves out those that are `dominance` times as frequent in another
     language, which come from quotations and boilerplate. Each filter has `2 ** filter_bits` slots.
     """
     configure(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).dropna()
-    counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
-    counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    largest = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "lang").take(MAX_LANGUAGES + 1)
     if len(largest) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
 
+    counts = labelled.distinct().mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
+    counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     share = F.col("n") / F.col("total")
     frequent = lookup(counts, totals, ["lang"], "inner").filter(share >= min_share)
     is_typical = share * dominance > F.max(share).over(Window.partitionBy("ngram"))
@@ -158,13 +163,14 @@ def _guess(docs: DataFrame, filters: LanguageFilters) -> Column:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each language an n-gram occurs."""
     numbers: dict[str, int] = {}
 
     def keys() -> Iterator[np.ndarray]:
         for batch in batches:
             names = batch["lang"].to_pylist()
             languages = np.array([numbers.setdefault(name, len(numbers)) for name in names])
-            for owners, ngrams in hashed_ngrams(batch["text"].to_pylist(), ORDERS):
+            for owners, ngrams in distinct_ngrams(batch["text"].to_pylist(), ORDERS):
                 yield pair_keys(languages[owners], ngrams)
 
     for counted, counts in tally(keys()):

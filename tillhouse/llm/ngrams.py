@@ -41,6 +41,18 @@ def hashed_ngrams(
         yield np.concatenate(found_owners), (hashes ^ (hashes >> 16)) * _SPREAD
 
 
+def distinct_ngrams(
+    texts: Sequence[str | None], orders: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's n-grams once. The last text of a chunk may go on in the next, so it waits."""
+    waiting = np.empty(0, np.int64)
+    for owners, ngrams in hashed_ngrams(texts, orders):
+        keys, _ = count_distinct(np.concatenate([waiting, pair_keys(owners, ngrams)]))
+        done, waiting = np.split(keys, [np.searchsorted(keys, int(owners.max(initial=0)) << 32)])
+        yield split_keys(done)
+    yield split_keys(waiting)
+
+
 def pair_keys(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A group number and a 32-bit hash as one sortable key; `split_keys` undoes it."""
     return groups.astype(np.int64) << 32 | hashes
