@@ -114,6 +114,19 @@ def test_log_count_ratio_counts_an_ngram_once_per_text(spark):
     assert found.ratio == pytest.approx(math.log((2 + rate) / rate * (1 - rate) / (2 - rate)))
 
 
+def test_copies_of_an_example_do_not_change_the_toxicity_model(spark):
+    rows = [(prose(n) + f" {INSULT}" * (n % 4 == 0), int(n % 4 == 0)) for n in range(100)]
+    rows.append((f"{prose(100, 300, 'bb')} {INSULT}", 1))
+    plain, flooded = (
+        toxicity.train_classifier(spark.createDataFrame(examples, "text string, label int"))
+        for examples in (rows, rows + rows[-1:] * 50)
+    )
+    assert len(plain.ngrams) and np.array_equal(flooded.ngrams, plain.ngrams)
+    texts = [prose(200), f"{prose(201)} {INSULT}"]
+    assert flooded.predict(texts) == pytest.approx(plain.predict(texts), abs=1e-4)
+    assert list(flooded.predict(texts) >= 0.5) == [False, True]
+
+
 @pytest.mark.parametrize("broadcast_labels", [1000, 0])
 def test_toxicity_of_odd_rows(spark, monkeypatch, broadcast_labels):
     monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", broadcast_labels)

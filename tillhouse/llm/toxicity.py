@@ -1,8 +1,8 @@
 """A toxicity classifier: a linear model over character n-grams that are scaled by their naive
 Bayes log-count ratios (Wang and Manning, 2012).
 
-Counting and fitting both run on all labelled rows, distributed. Only the weights of a bounded
-number of n-grams leave the executors.
+Counting and fitting both run on all distinct labelled texts, distributed. Only the weights of a
+bounded number of n-grams leave the executors.
 """
 
 import math
@@ -20,7 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import whole_text
-from tillhouse.llm.ngrams import count_distinct, hashed_ngrams, pair_keys, split_keys, tally
+from tillhouse.llm.ngrams import (
+    count_distinct,
+    distinct_ngrams,
+    hashed_ngrams,
+    pair_keys,
+    split_keys,
+    tally,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.session import configure, materialize, release
 
@@ -69,6 +76,9 @@ def train_classifier(
 ) -> ToxicityModel:
     """Fit a model on rows of `text` and `label`, as `labelled_texts` gives them.
 
+    Rows that agree in text and label are one example, so copies neither decide the features nor
+    outweigh the other examples.
+
     An n-gram counts once per text. It becomes a feature if its log-count ratio is at least
     `min_ratio` either way, and its G statistic at least `min_evidence` and among the `max_features`
     largest. The many others would only add noise that grows with a text's length: rare ones pass
@@ -79,7 +89,7 @@ def train_classifier(
     share of positive examples.
     """
     configure(examples.sparkSession)
-    examples = examples.select("text", "label")
+    examples = materialize(examples.select(whole_text(), "label").distinct())
     sizes = dict(examples.groupBy("label").count().collect())
     positives, negatives = sizes.get(1, 0), sizes.get(0, 0)
 
@@ -89,9 +99,11 @@ def train_classifier(
     telling = telling.toArrow().sort_by("ngram")
     ngrams, scales = telling["ngram"].to_numpy().astype(np.uint32), telling["ratio"].to_numpy()
     if not len(ngrams):
+        release(examples)
         return ToxicityModel(ngrams, scales, math.log((positives + 0.5) / (negatives + 1)))
 
     cases = materialize(_scaled_vectors(examples, ngrams, scales))
+    release(examples)
     weight = F.when(F.col("label") == 1, negatives / positives).otherwise(1.0)
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(weightCol="weight", standardization=False, tol=1e-4)
@@ -146,7 +158,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def keys() -> Iterator[np.ndarray]:
         for batch in batches:
             labels = batch["label"].to_numpy()
-            for owners, ngrams in _distinct_ngrams(batch["text"].to_pylist()):
+            for owners, ngrams in distinct_ngrams(batch["text"].to_pylist(), ORDERS):
                 yield pair_keys(labels[owners], ngrams)
 
     for counted, counts in tally(keys()):
@@ -154,16 +166,6 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"label": labels, "ngram": ngrams, "n": counts})
 
 
-def _distinct_ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's n-grams once. The last text of a chunk may go on in the next, so it waits."""
-    waiting = np.empty(0, np.int64)
-    for owners, ngrams in hashed_ngrams(texts, ORDERS):
-        keys, _ = count_distinct(np.concatenate([waiting, pair_keys(owners, ngrams)]))
-        done, waiting = np.split(keys, [np.searchsorted(keys, int(owners.max(initial=0)) << 32)])
-        yield split_keys(done)
-    yield split_keys(waiting)
-
-
 def _features(texts: Sequence[str | None], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted, distinct pairs of a text's index and the index of a known n-gram that it holds."""
     screen = np.zeros(2**_SCREEN_BITS, bool)
