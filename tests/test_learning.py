@@ -10,7 +10,7 @@ import pytest
 from tests.awkward import awkward_feeds
 from tests.building import epoch, header, item, snapshot, write_feeds
 from tests.comparison import assert_rows, in_order, query, rows_of
-from tillhouse.learning import jobs
+from tillhouse.learning import jobs, recommendations
 from tillhouse.learning.segments import assign_segments
 from tillhouse.models.sql import SILVER
 from tillhouse.reports.sql import RFM_SCORES
@@ -144,6 +144,26 @@ def test_recommendations_are_new_complete_and_later_taken_up(spark, data_dir, la
         assert len(set().union(*offered.values())) >= len(known) / 10
 
 
+def test_every_recommendation_scores_both_its_cosine_and_its_popularity(spark, monkeypatch):
+    # In order of popularity. The best seller is not among the nearest, nor the nearest popular.
+    cosines = {"best": 0.9, "own": 1.0} | {f"p{n}": 0.99 + n / 1000 for n in range(8)}
+    padding = [0.0] * (recommendations.DIMENSIONS - 2)
+    vectors = [(sku, [x, (1 - x * x) ** 0.5, *padding]) for sku, x in cosines.items()]
+    vectors = spark.createDataFrame(vectors, "sku string, vector array<double>")
+    monkeypatch.setattr(recommendations, "learn_vectors", lambda *_: vectors)
+    carts = [
+        (sku, CUT_OFF, CUT_OFF.date(), f"has {sku}", "add_to_cart", sku, "mobile")
+        for sku in [*cosines, "unseen"]
+    ]
+    names = ["event_id", "ts", "date", "customer_id", "event", "sku", "device"]
+
+    lists = defaultdict(dict)
+    for row in recommendations.recommend(spark.createDataFrame(carts, names), 3).collect():
+        lists[row.customer_id][row.sku] = row.score
+    assert lists["has own"] == pytest.approx({"best": 2.9, "p0": 0.99 + 2 / 3, "p1": 1.491})
+    assert lists["has unseen"] == pytest.approx({"best": 2, "own": 1, "p0": 2 / 3})
+
+
 def test_forecast_beats_zero_and_last_week(spark, data_dir, large_dir):
     units = Counter()
     for sku, on, quantity in query(

@@ -2,8 +2,9 @@
 
 Product vectors are learned from every move between two products in a session. A customer's
 vector is the sum of those of their own products, and their candidates are the products nearest to
-it, so no step scores every customer against every product. Best sellers add their weight, and
-fill the list wherever the vectors fall short.
+it, so no step scores every customer against every product. Best sellers are candidates too, and
+fill the list wherever the vectors fall short. Every candidate is scored by both its cosine and its
+popularity, whichever of the two proposed it.
 """
 
 from pyspark.sql import DataFrame
@@ -34,29 +35,48 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
     )
     audiences = interactions.groupBy("sku").agg(F.count("*").alias("customers"))
     popular = with_rank(audiences, [F.desc("customers"), "sku"], "popularity")
+    tastes, known = _tastes_and_products(interactions, events, k)
 
-    evidence = union_all(
-        _from_vectors(interactions, events, k),
-        _from_popularity(interactions, popular, k),
-        interactions,
+    proposals = union_all(
+        _from_vectors(tastes, known), _from_popularity(interactions, popular, k), interactions
     )
     candidates = (
-        evidence.groupBy("customer_id", "sku")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("interest").alias("owned"))
+        proposals.groupBy("customer_id", "sku")
+        .agg(F.count("interest").alias("owned"))
         .filter(F.col("owned") == 0)
     )
-    ranked = top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku"], k)
+    scored = _scored(candidates, tastes, known, popular)
+    ranked = top_per_group(scored, ["customer_id"], [F.desc("score"), "sku"], k)
     return ranked.select("customer_id", "rank", "sku", "score")
 
 
-def _from_vectors(interactions: DataFrame, events: DataFrame, k: int) -> DataFrame:
-    """For a customer with n products, the n + k nearest known ones, scored by their cosine."""
+def _tastes_and_products(
+    interactions: DataFrame, events: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors of the customers, and those of the products that any of them has chosen."""
     vectors = learn_vectors(materialize(neighbouring_skus(events, list(STAGES))), DIMENSIONS)
     known = materialize(vectors.join(interactions.select("sku").distinct(), "sku"))
     owned = lookup(interactions, known, ["sku"], "inner")
     tastes = summed_vectors(owned, "customer_id", "interest", DIMENSIONS, wanted=F.count("*") + k)
+    return materialize(tastes), known
+
+
+def _scored(
+    candidates: DataFrame, tastes: DataFrame, known: DataFrame, popular: DataFrame
+) -> DataFrame:
+    """Each candidate's cosine plus its popularity term. Without a vector, the cosine is 0."""
+    products = popular.select("sku", "popularity").join(known, "sku", "left")
+    tastes = tastes.select("customer_id", F.col("vector").alias("taste"))
+    pairs = lookup(lookup(candidates, products, ["sku"], "inner"), tastes, ["customer_id"])
+    cosine = sum(F.col("taste")[axis] * F.col("vector")[axis] for axis in range(DIMENSIONS))
+    score = F.coalesce(F.round(cosine, 6), F.lit(0.0)) + POPULARITY_WEIGHT / F.col("popularity")
+    return pairs.select("customer_id", "sku", F.round(score, 12).alias("score"))
+
+
+def _from_vectors(tastes: DataFrame, known: DataFrame) -> DataFrame:
+    """For a customer with n products, candidates for the n + k nearest known ones."""
     nearest = nearest_products(tastes.withColumnRenamed("customer_id", "seeker"), known)
-    return nearest.toDF("customer_id", "sku", "score")
+    return nearest.select(F.col("seeker").alias("customer_id"), "sku")
 
 
 def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> DataFrame:
@@ -67,6 +87,4 @@ def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> Dat
     ranks = F.sequence("first", F.least(F.col("first") + (RANKS_PER_CHUNK - 1), "depth"))
     chunked = depths.withColumn("first", F.explode(chunks))
     wanted = chunked.select("customer_id", F.explode(ranks).alias("popularity"))
-    return lookup(wanted, popular, ["popularity"], "inner").select(
-        "customer_id", "sku", (POPULARITY_WEIGHT / F.col("popularity")).alias("score")
-    )
+    return lookup(wanted, popular, ["popularity"], "inner").select("customer_id", "sku")
