@@ -100,6 +100,23 @@ def test_whole_documents_and_odd_rows(spark, small_dir, model):
             assert row.parity and row.round_trip
 
 
+class WronglySplit(PieceModel):
+    encodes_words_alone = True
+
+    def __reduce__(self):
+        return WronglySplit.parse, (self.proto,)
+
+
+def test_parity_reports_a_fault_in_encoding_word_by_word(spark):
+    # A piece made up for the test. It spans two words, so splitting them gives other ids.
+    phrase = message((1, message((1, "▁a▁b".encode()), (2, -1.0), (3, Kind.NORMAL))))
+    model = WronglySplit.parse(unigram_model(True, False).proto + phrase)
+    docs = documents(spark, [(1, "b a b"), (2, "b a")])
+    rows = pieces.with_token_ids(docs, model).orderBy("doc_id").collect()
+    assert [rows[0].token_ids] != pieces.original_backend(model)([rows[0].text])
+    assert [(row.parity, row.round_trip) for row in rows] == [(False, True), (True, True)]
+
+
 def test_literal_marker_is_reported_as_lost(spark, model):
     row = pieces.with_token_ids(documents(spark, [(1, "a▁b")]), model).first()
     assert row.parity and not row.round_trip

@@ -87,20 +87,21 @@ def original_backend(model: PieceModel) -> Encode:
 def with_token_ids(docs: DataFrame, model: PieceModel, threads: int = 2) -> DataFrame:
     """Add or replace `token_ids` of the whole `text`, `n_tokens`, and two checks of every row.
 
-    `parity` says that the SentencePiece library gives the same ids, and `round_trip` that they
-    decode to the text. The latter is false where the model loses something, such as a literal
-    marker. Null and empty texts have no ids, and the name of a control piece is ordinary text.
-    Each task encodes and decodes its batches on `threads` threads.
+    `parity` says that the SentencePiece library, given the whole text at once, gives the same ids,
+    and `round_trip` that they decode to the text. The latter is false where the model loses
+    something, such as a literal marker. Null and empty texts have no ids, and the name of a control
+    piece is ordinary text. Each task encodes and decodes its batches on `threads` threads.
     """
     shared = configure(docs.sparkSession).sparkContext.broadcast(model)
 
     @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value, threads)
-        backends = rebuilt_backend(tokenizer), original_backend(shared.value)
-        encoder = WordEncoder(shared.value, *backends)
+        encoder = WordEncoder(shared.value, rebuilt_backend(tokenizer))
+        original = original_backend(shared.value)
         for texts in batches:
-            ids, expected = encoder(texts.to_pylist())
+            whole = texts.to_pylist()
+            (ids,), expected = encoder(whole), _as_lists(original(whole))
             parity = pa.array(list(map(pa.Scalar.equals, ids, expected)), pa.bool_())
             columns = [ids, parity, pc.equal(_decode(tokenizer, ids), texts)]
             yield pa.StructArray.from_arrays(columns, ["token_ids", "parity", "round_trip"])
