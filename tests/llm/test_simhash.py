@@ -6,7 +6,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.building import counted, documents, odd_rows, prose
+from tests.workload import workload
 from tillhouse.llm import simhash
+from tillhouse.session import materialize
 
 
 def plain_fingerprint(text):
@@ -90,3 +92,10 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert_groups(spark, [])
+
+
+def test_the_visits_to_anchors_are_not_broadcast_however_small_their_file(spark):
+    distinct = materialize(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+    with workload(spark) as work:
+        simhash.spanning_links(distinct, 3).collect()
+    assert "SortMergeJoin Inner" in work.plans and "BroadcastHashJoin Inner" not in work.plans

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.corpus import keyed_texts, one_row_each
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.session import materialize, release
 
 CODE_BITS = 31
@@ -99,7 +99,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = 256
     def is_near(resident: Column) -> Column:
         return (resident < own) & (F.bit_count(resident.bitwiseXOR(own)) <= max_distance)
 
-    visits = _at_anchors(distinct, COVERING_RADIUS + max_distance // 2).join(blocks, "anchor")
+    visits = _at_anchors(distinct, COVERING_RADIUS + max_distance // 2)
+    visits = visits.join(shuffled(blocks), "anchor")
     found = visits.select(own, F.filter("residents", is_near).alias("near"))
     return found.filter(F.size("near") > 0).mapInArrow(_forests, "a bigint, b bigint")
 
