@@ -99,3 +99,11 @@ def test_the_visits_to_anchors_are_not_broadcast_however_small_their_file(spark)
     with workload(spark) as work:
         simhash.spanning_links(distinct, 3).collect()
     assert "SortMergeJoin Inner" in work.plans and "BroadcastHashJoin Inner" not in work.plans
+
+
+def test_the_keepers_of_all_fingerprints_are_not_broadcast(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "string(id % 10) AS text")
+    groups = simhash.near_duplicate_groups(docs)
+    with workload(spark) as work:
+        assert sum(row.kept for row in groups.collect()) == 10
+    assert "Broadcast" not in work.plans

@@ -50,10 +50,11 @@ def near_duplicate_groups(
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     keepers = rooted.groupBy("root").agg(F.min("least")["doc"].alias("keeper"))
-    keepers = materialize(lookup(rooted, keepers, ["root"]).select("fingerprint", "keeper"))
+    keepers = lookup(rooted, shuffled(keepers), ["root"])
+    keepers = materialize(keepers.select("fingerprint", "keeper"))
     release(distinct, roots)
 
-    return lookup(prints, keepers, ["fingerprint"]).select(
+    return lookup(prints, shuffled(keepers), ["fingerprint"]).select(
         "doc",
         "doc.doc_id",
         "fingerprint",
