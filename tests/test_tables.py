@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, data_files, day, frame
 from tests.comparison import assert_rows
+from tests.workload import workload
 from tillhouse.sources import tables
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import DailyTable, InterruptedBatchError
@@ -135,3 +136,17 @@ def test_appending_a_batch_again_replaces_it(spark, warehouse):
 def test_a_batch_name_cannot_lead_out_of_the_table(spark, warehouse):
     with pytest.raises(ValueError, match="batch name"):
         warehouse.append_table("log", SCHEMA).append(frame(spark, SCHEMA, ROWS), "x/../..")
+
+
+def many_rows(spark, day_number="0", tasks=4):
+    ts = f"timestampadd(DAY, int({day_number}), TIMESTAMP '2024-03-01') AS ts"
+    return spark.range(0, 8000, numPartitions=tasks).selectExpr("string(id) AS id", ts, "id AS n")
+
+
+def test_a_merge_does_not_shuffle_a_day_to_find_its_changed_keys(spark, table, override):
+    override({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.replace(many_rows(spark))
+    with workload(spark) as work:
+        table.merge(frame(spark, SCHEMA, [("7", at("03-01 00:00"), -1)]), ["id"], "first")
+    assert work.shuffled_rows < 8100
+    assert sorted(row.n for row in table.read().collect()) == [-1, *range(7), *range(8, 8000)]
