@@ -1,6 +1,7 @@
 """Product vectors learned from consecutive page views, and the substitutes that they suggest."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,12 @@ PASSES = 3
 # products or seekers than a tile holds is cut into tiles.
 BUCKET_PRODUCTS, TILE_ROWS = 256, 2048
 
+# A task holds a block of seekers and one of products, of at most about these sizes.
+BLOCK_SEEKERS, BLOCK_PRODUCTS = 2**16, 2**18
+
+# A seeker and a product by their places in their blocks.
+PAIR = np.dtype([("row", np.int64), ("column", np.int64), ("cosine", np.float64)])
+
 # A random hyperplane keeps two vectors with cosine 0.7 together this often. There are enough bands
 # that such a pair shares no bucket with at most the second chance.
 SAME_SIDE_CHANCE, MISS_CHANCE = 0.75, 0.01
@@ -63,7 +70,8 @@ def summed_vectors(
 def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """The `k` products with the closest vectors, and how often each was viewed next to the SKU."""
     seekers = vectors.withColumnRenamed("sku", "seeker").withColumn("wanted", F.lit(k + 1))
-    pairs = nearest_products(seekers, vectors).toDF("sku", "substitute_sku", "similarity")
+    pairs = nearest_products(seekers, vectors.withColumn("bonus", F.lit(0.0)))
+    pairs = pairs.drop("bonus").toDF("sku", "substitute_sku", "similarity")
     pairs = pairs.filter(F.col("sku") != F.col("substitute_sku"))
     ranked = top_per_group(pairs, ["sku"], [F.desc("similarity"), "substitute_sku"], k)
     moves = co_views.select("sku", "other", "moves").toDF("sku", "substitute_sku", "co_views")
@@ -72,56 +80,115 @@ def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> Data
 
 
 def nearest_products(seekers: DataFrame, products: DataFrame) -> DataFrame:
-    """Candidates for each seeker's `wanted` nearest products: `seeker`, `sku` and their `cosine`.
+    """Candidates for each seeker's `wanted` best products: `seeker`, `sku`, `cosine` and `bonus`.
 
     Vectors meet if they lie on the same side of all random hyperplanes of some band (Charikar,
-    2002). Each tile of a bucket hands on only the best products of each of its seekers.
+    2002), and each tile of a bucket proposes the nearest products of each of its seekers. A task
+    goes through all bands for its two blocks, so vectors are not copied per band. It hands on
+    only a seeker's `wanted` proposals with the greatest sum of cosine and the product's `bonus`.
     """
-    planes = max(1, round(math.log2(max(1, products.count()) / BUCKET_PRODUCTS)))
+    asking, offered = max(1, seekers.count()), max(1, products.count())
+    planes = max(1, round(math.log2(offered / BUCKET_PRODUCTS)))
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(SAME_SIDE_CHANCE**planes)))
-
-    @F.arrow_udf("array<bigint>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        matrix = _matrix(vectors)
-        normals = np.random.default_rng(0).normal(size=(matrix.shape[1], bands * planes))
-        sides = (matrix @ normals > 0).reshape(-1, bands, planes)
-        return pa.array(list(sides @ (1 << np.arange(planes)) * bands + np.arange(bands)))
-
-    def in_buckets(rows: DataFrame) -> DataFrame:
-        hashed = materialize(rows.withColumn("bucket", buckets_of("vector")))
-        return hashed.withColumn("bucket", F.explode("bucket"))
-
-    seekers, products = in_buckets(seekers), in_buckets(products)
-    parts = F.ceil(F.count("*") / TILE_ROWS)
-    grid = seekers.groupBy("bucket").agg(parts.alias("rows"))
-    grid = grid.join(products.groupBy("bucket").agg(parts.alias("columns")), "bucket")
-    grid = materialize(grid)
-
-    def in_tiles(rows: DataFrame, key: str, own: str, every: str) -> GroupedData:
-        part = (F.pmod(F.xxhash64(key), f"{own}s") + 1).alias(own)
-        all_parts = F.explode(F.sequence(F.lit(1), f"{every}s")).alias(every)
-        placed = rows.join(grid, "bucket").select("*", part, all_parts)
-        return placed.drop("rows", "columns").groupBy("bucket", "row", "column")
-
-    tiles = in_tiles(seekers, "seeker", "row", "column")
-    tiles = tiles.cogroup(in_tiles(products, "sku", "column", "row"))
-    found = tiles.applyInArrow(_best_in_tile, "seeker string, sku string, cosine double")
-    return found.groupBy("seeker", "sku").agg(F.max("cosine").alias("cosine"))
-
-
-def _best_in_tile(seekers: pa.Table, products: pa.Table) -> pa.Table:
-    products, cosines = products.sort_by("sku"), np.empty((len(seekers), 0))
-    if len(seekers) and len(products):
-        asking, offered = (_matrix(side["vector"].combine_chunks()) for side in (seekers, products))
-        cosines = (asking @ offered.T).round(6)
-    rows, places = np.nonzero(np.arange(cosines.shape[1]) < seekers["wanted"].to_numpy()[:, None])
-    columns = np.argsort(-cosines, axis=1, kind="stable")[rows, places]
-    pairs = [seekers["seeker"].take(rows), products["sku"].take(columns), cosines[rows, columns]]
-    return pa.table(pairs, ["seeker", "sku", "cosine"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    cores = seekers.sparkSession.sparkContext.defaultParallelism
+    block_seekers = min(BLOCK_SEEKERS, max(TILE_ROWS, math.ceil(asking / cores)))
+    grid = {"row": math.ceil(asking / block_seekers), "column": math.ceil(offered / BLOCK_PRODUCTS)}
+
+    def in_blocks(rows: DataFrame, key: str, own: str, every: str) -> GroupedData:
+        part = F.pmod(F.hash(key), F.lit(grid[own])).alias(own)
+        all_parts = F.explode(F.sequence(F.lit(0), F.lit(grid[every] - 1))).alias(every)
+        return rows.select("*", part, all_parts).groupBy("row", "column")
+
+    def search(seekers: pa.Table, products: pa.Table) -> pa.Table:
+        products, best = products.sort_by("sku"), np.empty(0, PAIR)
+        if len(seekers) and len(products):
+            proposals = _proposals(seekers, products, bands, planes)
+            best = _best_of(proposals, seekers["wanted"].to_numpy(), products["bonus"].to_numpy())
+        found = products.select(["sku", "bonus"]).take(best["column"])
+        pairs = [seekers["seeker"].take(best["row"]), found["sku"], best["cosine"], found["bonus"]]
+        return pa.table(pairs, ["seeker", "sku", "cosine", "bonus"])
+
+    products = products.select("sku", "vector", "bonus", F.xxhash64("sku").alias("sku_hash"))
+    # Both sides may come from one table, and a cogroup loses a column that they share.
+    blocks = in_blocks(seekers.withColumnRenamed("vector", "sought"), "seeker", "row", "column")
+    blocks = blocks.cogroup(in_blocks(products, "sku", "column", "row"))
+    return blocks.applyInArrow(search, "seeker string, sku string, cosine double, bonus double")
+
+
+def _proposals(
+    seekers: pa.Table, products: pa.Table, bands: int, planes: int
+) -> Iterator[np.ndarray]:
+    """Band by band, the pairs of each seeker with its `wanted` nearest products in each tile."""
+    asking, offered = _matrix(seekers["sought"]), _matrix(products["vector"])
+    wanted, hashes = seekers["wanted"].to_numpy(), products["sku_hash"].to_numpy()
+    normals = np.random.default_rng(0).normal(size=(asking.shape[1], bands * planes))
+    for band in np.split(normals, bands, axis=1):
+        found = [np.empty(0, PAIR)]
+        for rows, columns in _tiles(_buckets(asking, band), _buckets(offered, band), hashes):
+            pairs = _best_in_tile(asking[rows] @ offered[columns].T, wanted[rows])
+            pairs["row"], pairs["column"] = rows[pairs["row"]], columns[pairs["column"]]
+            found.append(pairs)
+        yield np.concatenate(found)
+
+
+def _buckets(vectors: np.ndarray, band: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of the vectors in each bucket of a band, in ascending order."""
+    codes = (vectors @ band > 0) @ (1 << np.arange(band.shape[1]))
+    order = np.argsort(codes, kind="stable")
+    buckets, starts = np.unique(codes[order], return_index=True)
+    return dict(zip(buckets.tolist(), np.split(order, starts[1:]), strict=True))
+
+
+def _tiles(
+    seekers: dict[int, np.ndarray], products: dict[int, np.ndarray], hashes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for bucket in sorted(seekers.keys() & products.keys()):
+        rows, columns = seekers[bucket], products[bucket]
+        parts = hashes[columns] % math.ceil(len(columns) / TILE_ROWS)
+        for part in np.flatnonzero(np.bincount(parts)):
+            for start in range(0, len(rows), TILE_ROWS):
+                yield rows[start : start + TILE_ROWS], columns[parts == part]
+
+
+def _best_in_tile(cosines: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The `wanted` greatest cosines of each row, to six places; of equal ones, the first."""
+    height, width = cosines.shape
+    merits = np.rint(cosines * 1e6)
+    merits -= np.arange(width) / width
+    least = np.sort(merits, axis=1)[np.arange(height), np.maximum(width - wanted, 0)]
+    places = np.flatnonzero(merits >= least[:, None])
+    pairs = np.empty(len(places), PAIR)
+    pairs["row"], pairs["column"] = np.divmod(places, width)
+    pairs["cosine"] = cosines.ravel()[places].round(6)
+    return pairs
+
+
+def _best_of(proposals: Iterator[np.ndarray], wanted: np.ndarray, bonus: np.ndarray) -> np.ndarray:
+    """The `wanted` distinct pairs of each row with the greatest cosine plus `bonus`."""
+    to_beat = np.full(len(wanted), -np.inf)
+
+    def scores(pairs: np.ndarray) -> np.ndarray:
+        return (pairs["cosine"] + bonus[pairs["column"]]).round(12)
+
+    def shortlist(parts: list[np.ndarray]) -> np.ndarray:
+        pairs = np.concatenate(parts)
+        pairs = pairs[np.unique(pairs["row"] * len(bonus) + pairs["column"], return_index=True)[1]]
+        pairs = pairs[np.lexsort((-scores(pairs), pairs["row"]))]
+        rows = pairs["row"].copy()
+        room = wanted[rows] - (np.arange(len(rows)) - np.searchsorted(rows, rows))
+        to_beat[rows[room == 1]] = scores(pairs[room == 1])
+        return pairs[room > 0]
+
+    held = [np.empty(0, PAIR)]
+    for pairs in proposals:
+        held.append(pairs[scores(pairs) >= to_beat[pairs["row"]]])
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [shortlist(held)]
+    return shortlist(held)
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _with_unit_length(rows: DataFrame, vector: str) -> DataFrame:

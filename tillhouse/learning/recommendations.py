@@ -14,7 +14,7 @@ from tillhouse.functions.funnel import ADD_TO_CART, CHECKOUT_START, PURCHASE, ST
 from tillhouse.graphs.journeys import neighbouring_skus
 from tillhouse.learning.embeddings import learn_vectors, nearest_products, summed_vectors
 from tillhouse.models.events import customer_events
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, shuffled, union_all
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.session import materialize
 
@@ -36,16 +36,20 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
     audiences = interactions.groupBy("sku").agg(F.count("*").alias("customers"))
     popular = with_rank(audiences, [F.desc("customers"), "sku"], "popularity")
     tastes, known = _tastes_and_products(interactions, events, k)
+    bonus = (POPULARITY_WEIGHT / F.col("popularity")).alias("bonus")
+    products = materialize(popular.select("sku", "popularity", bonus).join(known, "sku", "left"))
 
     proposals = union_all(
-        _from_vectors(tastes, known), _from_popularity(interactions, popular, k), interactions
+        _from_vectors(tastes, products),
+        _with_cosine(_from_popularity(interactions, products, k), tastes),
+        interactions,
     )
-    candidates = (
+    score = F.round(F.max(F.col("cosine") + F.col("bonus")), 12)
+    scored = (
         proposals.groupBy("customer_id", "sku")
-        .agg(F.count("interest").alias("owned"))
+        .agg(F.count("interest").alias("owned"), score.alias("score"))
         .filter(F.col("owned") == 0)
     )
-    scored = _scored(candidates, tastes, known, popular)
     ranked = top_per_group(scored, ["customer_id"], [F.desc("score"), "sku"], k)
     return ranked.select("customer_id", "rank", "sku", "score")
 
@@ -56,30 +60,27 @@ def _tastes_and_products(
     """The vectors of the customers, and those of the products that any of them has chosen."""
     vectors = learn_vectors(materialize(neighbouring_skus(events, list(STAGES))), DIMENSIONS)
     known = materialize(vectors.join(interactions.select("sku").distinct(), "sku"))
-    owned = lookup(interactions, known, ["sku"], "inner")
+    owned = lookup(interactions, shuffled(known), ["sku"], "inner")
     tastes = summed_vectors(owned, "customer_id", "interest", DIMENSIONS, wanted=F.count("*") + k)
     return materialize(tastes), known
 
 
-def _scored(
-    candidates: DataFrame, tastes: DataFrame, known: DataFrame, popular: DataFrame
-) -> DataFrame:
-    """Each candidate's cosine plus its popularity term. Without a vector, the cosine is 0."""
-    products = popular.select("sku", "popularity").join(known, "sku", "left")
+def _with_cosine(candidates: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Replace each candidate's `vector` by its cosine with the customer's, or 0 if one lacks it."""
     tastes = tastes.select("customer_id", F.col("vector").alias("taste"))
-    pairs = lookup(lookup(candidates, products, ["sku"], "inner"), tastes, ["customer_id"])
     cosine = sum(F.col("taste")[axis] * F.col("vector")[axis] for axis in range(DIMENSIONS))
-    score = F.coalesce(F.round(cosine, 6), F.lit(0.0)) + POPULARITY_WEIGHT / F.col("popularity")
-    return pairs.select("customer_id", "sku", F.round(score, 12).alias("score"))
+    cosine = F.coalesce(F.round(cosine, 6), F.lit(0.0)).alias("cosine")
+    return lookup(candidates, tastes, ["customer_id"]).select("customer_id", "sku", cosine, "bonus")
 
 
-def _from_vectors(tastes: DataFrame, known: DataFrame) -> DataFrame:
-    """For a customer with n products, candidates for the n + k nearest known ones."""
-    nearest = nearest_products(tastes.withColumnRenamed("customer_id", "seeker"), known)
-    return nearest.select(F.col("seeker").alias("customer_id"), "sku")
+def _from_vectors(tastes: DataFrame, products: DataFrame) -> DataFrame:
+    """For a customer with n products, candidates for the n + k best scores among near ones."""
+    seekers = tastes.withColumnRenamed("customer_id", "seeker")
+    nearest = nearest_products(seekers, products.dropna(subset=["vector"]))
+    return nearest.withColumnRenamed("seeker", "customer_id")
 
 
-def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+def _from_popularity(interactions: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """For a customer with n products, the n + k best sellers, of which at least k are new."""
     depths = interactions.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
     # Ranks are listed in chunks, so that no row holds the whole range of a very busy account.
@@ -87,4 +88,4 @@ def _from_popularity(interactions: DataFrame, popular: DataFrame, k: int) -> Dat
     ranks = F.sequence("first", F.least(F.col("first") + (RANKS_PER_CHUNK - 1), "depth"))
     chunked = depths.withColumn("first", F.explode(chunks))
     wanted = chunked.select("customer_id", F.explode(ranks).alias("popularity"))
-    return lookup(wanted, popular, ["popularity"], "inner").select("customer_id", "sku")
+    return lookup(wanted, shuffled(products), ["popularity"], "inner")
