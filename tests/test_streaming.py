@@ -218,3 +218,13 @@ def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path, warehouse
     Path(warehouse.path("streams")).rename(tmp_path / "mislaid")
     with pytest.raises(LostCheckpointError):
         jobs.stream_dim_customer(spark, str(tmp_path / "feed"), warehouse.root)
+
+
+@pytest.mark.parametrize("job", ["event_facts", "late_impact", "daily_metrics"])
+def test_events_are_not_kept_again_as_stream_state(spark, tmp_path, warehouse, stored_dir, job):
+    deliver(tmp_path / "feed", WEB_EVENTS, MOVING_EVENT[0])
+    deliver(tmp_path / "opdb", OPDB_FEED, [])
+    more = [str(tmp_path / "opdb"), stored_dir] if job == "daily_metrics" else []
+    stream = getattr(jobs, f"stream_{job}")(spark, str(tmp_path / "feed"), *more, warehouse.root)
+    stream.awaitTermination()
+    assert [(step.numInputRows, step.stateOperators) for step in stream.recentProgress] == [(2, [])]

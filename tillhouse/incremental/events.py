@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.events import (
@@ -23,25 +23,35 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     Only a copy that beats the stored row is a change. Returns the days that such events enter
     or leave; no other day is written.
     """
-    return upsert_fact_rows(fact, with_delay(web_events), batch)
+    winners = _winners(fact, with_delay(web_events))
+    return _merge_winners(fact, winners.filter(F.col("stored").isNull()), batch)
 
 
-def upsert_fact_rows(fact: DailyTable, copies: DataFrame, batch: str) -> set[Day]:
-    """Like `upsert_events`, for copies that already have the columns of the fact."""
-    delay_columns = [name for name in fact.schema if name not in EVENT_FIELDS]
+def upsert_counted_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Day]:
+    """Like `upsert_events`, for a fact that counts `deliveries`, where every copy is a change."""
+    copies = with_delay(web_events).withColumn("deliveries", F.lit(1))
+    return _merge_winners(fact, _winners(fact, copies, deliveries=F.sum("deliveries")), batch)
+
+
+def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, last: date) -> None:
+    """Rebuild the days from `first` to `last` of an event fact from all delivered copies."""
+    copies = copies_of_events_between(web_events, first, last)
+    fact.replace_days(event_fact_with_delay(copies), days_between(first, last))
+
+
+def _winners(fact: DailyTable, copies: DataFrame, **totals: Column) -> DataFrame:
+    """For each event among the copies, the best of them and of its stored row."""
+    delay_columns = [name for name in fact.schema if name not in {*EVENT_FIELDS, *totals}]
     arrivals = copies.select(*fact.schema)
     rivals = fact.read_keys_of(arrivals, ["event_id"]).withColumn("stored", F.lit(True))
-    winners = earliest_copies(
+    return earliest_copies(
         union_all(rivals, arrivals),
         *delay_columns,
         "stored",
         stored_days=day_list(F.col("ts"), where=F.col("stored")),
+        **totals,
     )
-    changes = with_departures(winners.filter(F.col("stored").isNull()), "ts", F.col("stored_days"))
-    return fact.merge(changes, ["event_id"], batch)
 
 
-def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, last: date) -> None:
-    """Rebuild the days from `first` to `last` of an event fact from all delivered copies."""
-    copies = copies_of_events_between(web_events, first, last)
-    fact.replace_days(event_fact_with_delay(copies), days_between(first, last))
+def _merge_winners(fact: DailyTable, winners: DataFrame, batch: str) -> set[Day]:
+    return fact.merge(with_departures(winners, "ts", F.col("stored_days")), ["event_id"], batch)

@@ -1,29 +1,26 @@
 """The event facts and the daily marts, kept current from streams.
 
 Spark's streaming deduplication keeps the first copy to arrive, but the copy with the earliest
-time must win. The state is therefore an aggregate per event id: the winning copy so far and the
-days of all copies. A batch knows from it which days to rewrite, without searching the fact.
-Only a fact that had rows before its stream began must be searched, as the state lacks those.
+time must win, however late it comes. Stream state for that would be a second copy of all events,
+read and written one key at a time. The stored fact serves as the state instead: the copies of a
+batch compete with the stored rows of their events, and the table takes each batch once.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.incremental.events import upsert_fact_rows
+from tillhouse.incremental.events import upsert_counted_events, upsert_events
 from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
-from tillhouse.models.events import earliest_copies, with_delay
 from tillhouse.models.marts import DAILY_ORDER_TOTALS, daily_order_totals
 from tillhouse.models.orders import order_headers, with_usd_total
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import FACT_WEB_EVENTS_V2
-from tillhouse.sources.days import Day, day_list, days_of
+from tillhouse.sources.days import days_of
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.storage import Location
-from tillhouse.sources.tables import DailyTable, with_departures
+from tillhouse.sources.tables import DailyTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_job
 
@@ -37,24 +34,19 @@ def maintain_event_fact(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per event, with its delay and its number of deliveries."""
-
-    def apply(events: DataFrame, batch: str) -> None:
-        _store_events(live_event_table(warehouse), events, batch)
-
-    updates = _event_updates(web_events, deliveries=F.count("*"))
-    return start_job(updates, warehouse, "event_facts", apply, every)
+    apply = partial(upsert_counted_events, live_event_table(warehouse))
+    return start_job(web_events, warehouse, "event_facts", apply, every)
 
 
 def maintain_late_impact(
     web_events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `fact_web_events_v2` and the lateness mart; a moved event changes both of its days."""
-    store = _event_writer(warehouse, warehouse.fact_web_events_v2)
 
     def apply(events: DataFrame, batch: str) -> None:
-        refresh_late_impact(warehouse, store(events, batch))
+        refresh_late_impact(warehouse, upsert_events(warehouse.fact_web_events_v2, events, batch))
 
-    return start_job(_new_winners(web_events), warehouse, "late_impact", apply, every)
+    return start_job(web_events, warehouse, "late_impact", apply, every)
 
 
 def maintain_daily_metrics(
@@ -69,14 +61,13 @@ def maintain_daily_metrics(
     Both streams run in one query, so the mart has a single writer. Streamed orders count on top
     of those that `fact_orders` held when the stream began.
     """
-    store = _event_writer(warehouse, warehouse.fact_web_events)
     subtotals = warehouse.append_table("state/daily_order_subtotals", DAILY_ORDER_TOTALS)
     if not subtotals.has_batch("history"):
         subtotals.append(daily_order_totals(warehouse.fact_orders.read()), "history")
     is_order = F.col("is_order")
     headers = order_headers(opdb).select("order_ts", "status", "currency", "total_amount")
     updates = union_all(
-        _new_winners(web_events).withColumn("is_order", F.lit(False)),
+        web_events.withColumn("is_order", F.lit(False)),
         headers.withColumn("is_order", F.lit(True)),
     )
 
@@ -84,34 +75,8 @@ def maintain_daily_metrics(
         orders = with_usd_total(rows.filter(is_order), stored.rates)
         subtotals.append(daily_order_totals(orders), batch)
         days = days_of(subtotals.read_batch(batch), "date")
-        days |= store(rows.filter(~is_order), batch)
+        days |= upsert_events(warehouse.fact_web_events, rows.filter(~is_order), batch)
         sums = (F.sum(name).alias(name) for name in ("orders", "gmv_usd"))
         refresh_metrics(warehouse, days, subtotals.read().groupBy("date").agg(*sums))
 
     return start_job(updates, warehouse, "daily_metrics", apply, every)
-
-
-def _event_updates(web_events: DataFrame, *tie_breakers: str, **aggregates: Column) -> DataFrame:
-    """The current row of every event that a batch brings a copy of."""
-    state = aggregates | {"copy_days": day_list(F.col("ts"))}
-    return with_delay(earliest_copies(web_events, "load_day", *tie_breakers, **state))
-
-
-def _new_winners(web_events: DataFrame) -> DataFrame:
-    """Only the events whose winning copy is in the batch, so a mere repeat rewrites no day."""
-    # In a stream the current time is that of the batch.
-    stamped = web_events.withColumn("batch_time", F.current_timestamp())
-    updates = _event_updates(stamped, "batch_time")
-    return updates.filter(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
-
-
-def _event_writer(warehouse: Warehouse, fact: DailyTable) -> Callable[[DataFrame, str], set[Day]]:
-    """What stores a batch's new winners in a fact that a build may have filled before."""
-    note = Location(warehouse.spark, warehouse.path(f"state/streams/{fact.name}.json"))
-    if not note.exists():
-        note.create_json({"had_rows": bool(fact.days())})
-    return partial(upsert_fact_rows if note.read_json()["had_rows"] else _store_events, fact)
-
-
-def _store_events(fact: DailyTable, events: DataFrame, batch: str) -> set[Day]:
-    return fact.merge(with_departures(events, "ts", F.col("copy_days")), ["event_id"], batch)
