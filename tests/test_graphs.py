@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tests.comparison import query, rows_of
+from tests.workload import workload
 from tillhouse.graphs import jobs
 from tillhouse.models.sql import SILVER
+from tillhouse.operators.communities import find_communities
 
 
 def session_moves(data_dir, stages):
@@ -110,3 +112,11 @@ def test_communities_cover_the_graph_and_are_dense(spark, request, folder):
     assert best_gain(links, community, community) <= 0
     if folder == "large_dir":
         assert modularity(links, community) >= 0.4
+
+
+def test_no_sweep_for_communities_broadcasts_its_nodes(spark):
+    links = spark.sql("VALUES ('a', 'b', 5), ('c', 'd', 5), ('b', 'c', 1)").toDF("a", "b", "weight")
+    with workload(spark) as work:
+        members = dict(find_communities(links).collect())
+    assert members["a"] == members["b"] != members["c"] == members["d"]
+    assert "Broadcast" not in work.plans

@@ -1,9 +1,12 @@
-"""Communities of high modularity: the Louvain method (Blondel et al., 2008) in parallel sweeps."""
+"""Communities of high modularity: the Louvain method (Blondel et al., 2008) in parallel sweeps.
+
+All joins are by shuffle, as a broadcast would collect a row per node several times in every sweep.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, shuffled, union_all
 from tillhouse.session import materialize, release
 
 
@@ -55,10 +58,10 @@ def _settle(edges: DataFrame, labels: DataFrame, total: int) -> tuple[DataFrame,
 def _best_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """The labels, with the best `target` and its `gain` for each node that would gain by a move."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup(labels, volumes, ["community"], "inner")
+    placed = lookup(labels, shuffled(volumes), ["community"], "inner")
     offers = placed.select(F.col("node").alias("neighbour"), "community", "volume")
     staying = placed.select("node", "community", "volume", F.lit(0).alias("weight"))
-    options = union_all(staying, lookup(edges, offers, ["neighbour"], "inner"))
+    options = union_all(staying, lookup(edges, shuffled(offers), ["neighbour"], "inner"))
     options = options.groupBy("node", F.col("community").alias("option"), "volume")
     options = options.agg(F.sum("weight").cast("decimal(19,0)").alias("tie"))
 
@@ -67,7 +70,8 @@ def _best_moves(edges: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     worth = F.col("tie") * total - strength * others.cast("decimal(19,0)")
     best = F.max(F.struct(worth.alias("worth"), "option"))
     gain = best["worth"] - F.max(F.when(is_home, worth))
-    per_node = lookup(options, labels, ["node"], "inner").groupBy("node", "strength", "community")
+    per_node = lookup(options, shuffled(labels), ["node"], "inner")
+    per_node = per_node.groupBy("node", "strength", "community")
     return per_node.agg(gain.alias("gain"), F.when(gain > 0, best["option"]).alias("target"))
 
 
@@ -89,12 +93,14 @@ def _grant(wishes: DataFrame) -> DataFrame:
     is_worth_it = F.max("gain") > F.max("strength") * company
     is_best = F.bool_and(rank == F.col("best.rank"))
     is_granted = F.bool_and(F.col("side") == F.col("best.side")) & (is_best | is_worth_it)
-    verdicts = lookup(ends, crowds, ["end"], "inner").groupBy("node").agg(is_granted.alias("moves"))
+    verdicts = lookup(ends, shuffled(crowds), ["end"], "inner")
+    verdicts = verdicts.groupBy("node").agg(is_granted.alias("moves"))
     community = F.when(F.col("moves"), F.col("target")).otherwise(F.col("community"))
-    moved = wishes.join(verdicts, "node", "left")
+    moved = wishes.join(shuffled(verdicts), "node", "left")
     return moved.select("node", "strength", community.alias("community"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     mapping = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return lookup(rows, mapping, [column]).drop(column).withColumnRenamed("_label", column)
+    labelled = lookup(rows, shuffled(mapping), [column])
+    return labelled.drop(column).withColumnRenamed("_label", column)
