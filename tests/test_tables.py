@@ -150,3 +150,15 @@ def test_a_merge_does_not_shuffle_a_day_to_find_its_changed_keys(spark, table, o
         table.merge(frame(spark, SCHEMA, [("7", at("03-01 00:00"), -1)]), ["id"], "first")
     assert work.shuffled_rows < 8100
     assert sorted(row.n for row in table.read().collect()) == [-1, *range(7), *range(8, 8000)]
+
+
+@pytest.mark.parametrize("day_number, is_shuffled", [("id div 1000", False), ("id % 8", True)])
+def test_a_batch_is_shuffled_only_if_its_days_are_scattered(
+    spark, tmp_path, monkeypatch, day_number, is_shuffled
+):
+    monkeypatch.setattr(tables, "MIN_GROUPED_ROWS", 1)
+    log = tables.AppendTable(spark, str(tmp_path / "log"), SCHEMA, {"day": "string(date(ts))"})
+    with workload(spark) as work:
+        log.append(many_rows(spark, day_number, tasks=8), "first")
+    assert (work.shuffled_rows >= 8000) == is_shuffled
+    assert len(data_files(log)) == 8 and log.read().distinct().count() == 8000

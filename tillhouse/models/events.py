@@ -5,6 +5,7 @@ an event to an earlier day. Nothing is dropped for being late or incomplete; all
 an id count as copies of one event.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.time import end_of_day, instant
 from tillhouse.models.dimensions import with_product
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.dedup import keep_least
+from tillhouse.operators.dedup import keep_least, split_off_singles
 from tillhouse.operators.joins import likely_with_keys_of, union_all
 
 COPY_PRECEDENCE = ("ts", "customer_id", "event", "sku", "device")
@@ -56,6 +57,22 @@ def event_fact_with_delay(web_events: DataFrame) -> DataFrame:
     return with_delay(earliest_copies(web_events, "load_day"))
 
 
+def sifted(fact: Callable[[DataFrame], DataFrame], web_events: DataFrame) -> DataFrame:
+    """The rows of either event `fact`, shuffling only the events that may have several copies.
+
+    This scans the stored copies three times, and saves most of the shuffle and of its sorting.
+    """
+    singles, others = split_off_single_copies(web_events)
+    winners = fact(others)
+    return winners.union(singles.select(winners.columns))
+
+
+def split_off_single_copies(web_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events that came just once, with their delay if it is known, and the copies of all others."""
+    singles, others = split_off_singles(web_events, ["event_id"])
+    return with_delay(singles) if "load_day" in singles.columns else singles, others
+
+
 def with_delay(events: DataFrame) -> DataFrame:
     """Replace `load_day` by `load_ts`, the end of that day, and the whole hours `delay_h`."""
     return (

@@ -1,5 +1,6 @@
 """The whole warehouse in one run: bronze, silver, gold, then the checks."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -13,10 +14,11 @@ from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import standard_checks
-from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL
+from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL, WEB_EVENTS
+from tillhouse.sources.days import day_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.storage import Location
-from tillhouse.sources.tables import AppendTable, DailyTable, write_together
+from tillhouse.sources.tables import AppendTable, DailyTable, is_grouped, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 MODELLED = "state/modelled"
@@ -86,13 +88,15 @@ def load_bronze(
 
 def rebuild_silver(warehouse: Warehouse) -> None:
     bronze = warehouse.bronze
-    base_events = warehouse.bronze_table("web_events_base", EVENT_FIELDS).read()
-    _replace_all(
-        (warehouse.dim_customer, dimensions.customer_dimension(bronze.opdb)),
-        (warehouse.dim_product, dimensions.product_dimension(bronze.catalog)),
-        (warehouse.fact_orders, orders.order_fact(bronze.opdb, bronze.rates)),
-        (warehouse.fact_web_events, events.event_fact(base_events)),
-        (warehouse.fact_web_events_v2, events.event_fact_with_delay(bronze.web_events)),
+    base_events = warehouse.bronze_table("web_events_base", EVENT_FIELDS)
+    copies = warehouse.bronze_table("web_events", WEB_EVENTS)
+    write_together(
+        warehouse.spark,
+        lambda: warehouse.dim_customer.replace(dimensions.customer_dimension(bronze.opdb)),
+        lambda: warehouse.dim_product.replace(dimensions.product_dimension(bronze.catalog)),
+        lambda: warehouse.fact_orders.replace(orders.order_fact(bronze.opdb, bronze.rates)),
+        lambda: _rebuild_events(warehouse.fact_web_events, events.event_fact, base_events),
+        lambda: _rebuild_events(warehouse.fact_web_events_v2, events.event_fact_with_delay, copies),
     )
 
 
@@ -120,6 +124,17 @@ def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
     )
 
 
+def _rebuild_events(
+    table: DailyTable, fact: Callable[[DataFrame], DataFrame], bronze: AppendTable
+) -> None:
+    """An event that came once, on its own day, goes from its bronze folder straight to that day."""
+    copies = bronze.read_with_partitions()
+    singles, others = events.split_off_single_copies(copies)
+    is_punctual = F.col("arrival").eqNullSafe(day_of("ts").cast("string"))
+    stays = is_punctual & F.lit(is_grouped(copies, ["arrival"]))
+    table.replace(union_all(fact(others), singles.filter(~stays)), grouped=singles.filter(stays))
+
+
 def _replace_all(*models: tuple[DailyTable, DataFrame]) -> None:
     spark = models[0][0].spark
     write_together(spark, *(partial(table.replace, rows) for table, rows in models))

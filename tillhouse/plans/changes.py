@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import union_all, with_keys_of
 from tillhouse.schemas import ARRIVAL_DAYS, USD_TOTAL
 from tillhouse.session import materialize
 from tillhouse.sources.days import day_of
@@ -25,20 +25,28 @@ class ChangeReport:
     def by_day(self) -> DataFrame:
         """Per table `name` and `date`: `rows_before`, `rows_after`, `removed`, `added` and `total`.
 
-        Rows compare as multisets, so an altered row is both removed and added.
+        Rows compare as multisets, so an altered row is both removed and added. They are compared
+        one by one only on the days whose count or sum of hashes has changed.
         """
-        before, after = F.col("rows_before"), F.col("rows_after")
+        day, is_old = ["name", "date"], F.col("is_old").isNotNull()
         rows = union_all(self._before.withColumn("is_old", F.lit(True)), self._rows())
-        alike = rows.groupBy("name", "date", "row_hash").agg(
-            F.count("is_old").alias("rows_before"),
-            F.count_if(F.col("is_old").isNull()).alias("rows_after"),
-            F.sum("value").alias("total"),
+        sign = F.when(is_old, -1).otherwise(1)
+        days = materialize(
+            rows.groupBy(*day).agg(
+                F.count_if(is_old).alias("rows_before"),
+                F.count_if(~is_old).alias("rows_after"),
+                F.sum("value").alias("total"),
+                F.sum(F.col("row_hash").cast("decimal(19,0)") * sign).alias("drift"),
+            )
         )
-        return alike.groupBy("name", "date").agg(
-            F.sum(before).alias("rows_before"),
-            F.sum(after).alias("rows_after"),
-            F.sum(F.greatest(before - after, F.lit(0))).alias("removed"),
-            F.sum(F.greatest(after - before, F.lit(0))).alias("added"),
+        changed = F.broadcast(days.filter("rows_before != rows_after OR drift != 0"))
+        alike = with_keys_of(rows, changed, day).groupBy(*day, "row_hash")
+        gains = union_all(days, alike.agg(F.sum(sign).alias("gain")))
+        return gains.groupBy(*day).agg(
+            F.sum("rows_before").alias("rows_before"),
+            F.sum("rows_after").alias("rows_after"),
+            F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("removed"),
+            F.sum(F.greatest("gain", F.lit(0))).alias("added"),
             F.sum("total").alias("total"),
         )
 
