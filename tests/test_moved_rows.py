@@ -7,7 +7,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.workload import workload
 from tillhouse.ingest.loader import WEB_EVENTS, BronzeLoader
 from tillhouse.models import events
-from tillhouse.plans import build
+from tillhouse.plans import build, repair
 from tillhouse.plans.changes import ChangeReport
 from tillhouse.sources import tables
 from tillhouse.sources.feeds import Feeds
@@ -55,3 +55,13 @@ def test_a_change_report_compares_the_rows_of_changed_days_only(spark, feeds, wa
     with workload(spark) as work:
         assert_rows(report.changed_days(), [(fact.name, day("03-03"), 1, 1, 1, None)])
     assert work.shuffled_rows < 100
+
+
+def test_a_retraction_shuffles_only_the_events_that_it_touches(spark, loaded, override):
+    override({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    build.rebuild_silver(loaded)
+    with workload(spark) as work:
+        repair.remove_rows(loaded, repair.delivery_marks(day("03-05")))
+    assert work.shuffled_rows < SINGLES / 10
+    moved = loaded.fact_web_events.read().filter("event_id = 'moved'")
+    assert_rows(moved.selectExpr("date(ts)"), [(day("03-04"),)])

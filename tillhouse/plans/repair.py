@@ -13,7 +13,7 @@ from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
 from tillhouse.incremental.orders import rebuild_order_days
 from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models import dimensions, events, marts, orders
-from tillhouse.operators.joins import differing_rows, lookup, with_keys_of, without_keys_of
+from tillhouse.operators.joins import differing_rows, lookup, split_by_keys
 from tillhouse.schemas import conform
 from tillhouse.session import materialize, release
 from tillhouse.sources.days import days_between, days_of
@@ -86,7 +86,8 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
 
     def redo(table: DailyTable, key: str, feed: str, lost: DataFrame, build: Callable) -> None:
         keys = materialize(lost.select(key).distinct())
-        _replace_keys(table, keys, build(with_keys_of(kept[feed], keys, [key])), batch)
+        remaining, _ = split_by_keys(kept[feed], keys, [key])
+        _replace_keys(table, keys, build(remaining), batch)
         release(keys)
 
     lost_customers, lost_copies = records(gone["opdb_feed"], "customers"), gone["web_events"]
@@ -105,8 +106,9 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
     )
 
     # These days come from bronze and not from the repairs, which an earlier run may have made.
-    copies = with_keys_of(warehouse.bronze.web_events, lost_copies, ["event_id"])
-    headers = with_keys_of(orders.order_headers(warehouse.bronze.opdb), lost_orders, ["order_id"])
+    copies, _ = split_by_keys(warehouse.bronze.web_events, lost_copies, ["event_id"])
+    headers = orders.order_headers(warehouse.bronze.opdb)
+    headers, _ = split_by_keys(headers, lost_orders, ["order_id"])
     _redo_marts(warehouse, copies.select("ts").union(headers.select("order_ts")))
 
     removals = (partial(tables[name].remove_rows, mark, batch) for name, mark in marks.items())
@@ -119,9 +121,9 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
 def _replace_keys(table: DailyTable, keys: DataFrame, rebuilt: DataFrame, batch: str) -> None:
     """Make `rebuilt` the table's rows with these keys, writing only the days where they differ."""
     wanted = materialize(conform(rebuilt, table.schema))
-    stored = with_keys_of(table.read(), keys, keys.columns)
+    stored, _ = split_by_keys(table.read(), keys, keys.columns)
     if days := days_of(differing_rows(stored, wanted), table.time):
-        others = without_keys_of(table.read_days(days), keys, keys.columns)
+        _, others = split_by_keys(table.read_days(days), keys, keys.columns)
         table.revise_days(others.union(wanted), days, batch)
     release(wanted)
 
