@@ -9,6 +9,7 @@ from tillhouse.ingest.loader import WEB_EVENTS, BronzeLoader
 from tillhouse.models import events
 from tillhouse.plans import build, repair
 from tillhouse.plans.changes import ChangeReport
+from tillhouse.quality.checks import check_unique
 from tillhouse.sources import tables
 from tillhouse.sources.feeds import Feeds
 
@@ -65,3 +66,12 @@ def test_a_retraction_shuffles_only_the_events_that_it_touches(spark, loaded, ov
     assert work.shuffled_rows < SINGLES / 10
     moved = loaded.fact_web_events.read().filter("event_id = 'moved'")
     assert_rows(moved.selectExpr("date(ts)"), [(day("03-04"),)])
+
+
+def test_the_check_for_unique_keys_shuffles_only_suspect_ones_in_full(spark):
+    key = "if(id < 2, NULL, sha2(string(greatest(id, 4)), 512)) AS key"
+    rows = spark.range(SINGLES).selectExpr(key)
+    with workload(spark) as work:
+        [result] = check_unique("keys", rows, ["key"]).collect()
+    assert tuple(result) == ("keys", 2, SINGLES)
+    assert work.shuffled_bytes < 32 * SINGLES

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.marts import daily_late_impact, daily_metrics, daily_order_totals
+from tillhouse.operators.dedup import repeated_keys, split_off_singles
 from tillhouse.operators.joins import differing_rows, union_all
 from tillhouse.sources.warehouse import Warehouse
 
@@ -17,7 +18,9 @@ FRESH_FOR_DAYS = 2
 
 def check_unique(test: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the keys that occur more than once: keys, not surplus rows."""
-    return _failing_keys(test, rows, keys, F.count("*") > 1)
+    _, suspects = split_off_singles(rows.select(*keys), keys)
+    row_count = rows.agg(F.count("*")).scalar()
+    return _result(test, repeated_keys(suspects, keys), F.count("*"), row_count)
 
 
 def check_one_current(test: str, dimension: DataFrame, key: str) -> DataFrame:
