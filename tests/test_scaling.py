@@ -125,3 +125,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_split_of_a_task_does_not_grow_with_the_feed(spark, tmp_path, override):
+    override({"spark.sql.files.minPartitionNum": "1"})
+    copies = spark.range(0, 48_000, numPartitions=4)
+    copies = copies.selectExpr("repeat(md5(string(id)), 32) AS event_id")
+    copies.write.parquet(str(tmp_path / "web_events.parquet"), compression="none")
+    splits = Feeds(spark, str(tmp_path)).web_events.select(F.spark_partition_id().alias("task"))
+    assert splits.groupBy("task").count().agg(F.max("count")).first()[0] <= 24_000
