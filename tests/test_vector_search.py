@@ -44,3 +44,17 @@ def test_only_the_best_scores_of_all_bands_leave_a_task(spark, vectors):
         found = embeddings.nearest_products(seekers, products).collect()
     assert sorted(row[:3] for row in found) == sorted(plain_search(vectors, bonus))
     assert work.shuffled_rows < 3 * PRODUCTS
+
+
+def test_blocks_and_tiles_do_not_change_the_substitutes(spark, vectors, monkeypatch):
+    for name, size in {"BLOCK_SEEKERS": 100, "BLOCK_PRODUCTS": 128, "TILE_ROWS": 6}.items():
+        monkeypatch.setattr(embeddings, name, size)
+    bonus = np.zeros(PRODUCTS)
+    products = product_table(spark, vectors, bonus).drop("bonus")
+    co_views = materialize(spark.sql("SELECT '000' AS sku, '128' AS other, 1L AS moves"))
+    with workload(spark) as work:
+        found = embeddings.closest_substitutes(co_views, products, WANTED - 1).collect()
+    expected = [pair for pair in plain_search(vectors, bonus) if pair[0] != pair[1]]
+    pairs = [(row.sku, row.substitute_sku, row.similarity) for row in found]
+    assert sorted(pairs) == sorted(expected)
+    assert work.shuffled_rows < 2 * BANDS * PRODUCTS and "Broadcast" not in work.plans

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import materialize, release
 
@@ -75,7 +75,7 @@ def closest_substitutes(co_views: DataFrame, vectors: DataFrame, k: int) -> Data
     pairs = pairs.filter(F.col("sku") != F.col("substitute_sku"))
     ranked = top_per_group(pairs, ["sku"], [F.desc("similarity"), "substitute_sku"], k)
     moves = co_views.select("sku", "other", "moves").toDF("sku", "substitute_sku", "co_views")
-    ranked = ranked.join(moves, ["sku", "substitute_sku"], "left").fillna({"co_views": 0})
+    ranked = ranked.join(shuffled(moves), ["sku", "substitute_sku"], "left").fillna({"co_views": 0})
     return ranked.select("sku", "rank", "substitute_sku", "similarity", "co_views")
 
 

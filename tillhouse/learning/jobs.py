@@ -15,7 +15,7 @@ from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.segments import segment_buyers
 from tillhouse.models import orders
 from tillhouse.models.dimensions import customer_versions, product_versions
-from tillhouse.models.events import event_fact
+from tillhouse.models.events import event_fact, sifted
 from tillhouse.reports.customers import buyer_profiles
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feeds
@@ -76,7 +76,7 @@ def recommend_products(
     spark: SparkSession, data_dir: str, cut_off: date = TRAINING_END, k: int = 10
 ) -> DataFrame:
     """Recommend new products to every shopper, from the events before the cut-off."""
-    events = event_fact(Feeds(spark, data_dir).web_events)
+    events = sifted(event_fact, Feeds(spark, data_dir).web_events)
     return recommend(events.filter(F.col("ts") < instant(cut_off)), k)
 
 
@@ -84,7 +84,7 @@ def product_embeddings(
     spark: SparkSession, data_dir: str, target: str | None = None, dimensions: int = 32, k: int = 5
 ) -> DataFrame:
     """Learn and store a vector per product from page views, and list its closest substitutes."""
-    events = event_fact(Feeds(spark, data_dir).web_events)
+    events = sifted(event_fact, Feeds(spark, data_dir).web_events)
     co_views = materialize(neighbouring_skus(events, [PAGE_VIEW]))
     vectors = Warehouse(spark, target).table("models/product_vectors", embeddings.PRODUCT_VECTORS)
     vectors.replace(embeddings.learn_vectors(co_views, dimensions))
