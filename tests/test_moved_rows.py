@@ -75,3 +75,10 @@ def test_the_check_for_unique_keys_shuffles_only_suspect_ones_in_full(spark):
         [result] = check_unique("keys", rows, ["key"]).collect()
     assert tuple(result) == ("keys", 2, SINGLES)
     assert work.shuffled_bytes < 32 * SINGLES
+
+
+@pytest.mark.parametrize("fact", [events.event_fact, events.event_fact_with_delay])
+def test_sifting_the_copies_does_not_change_a_fact(spark, awkward_dir, fact):
+    copies = Feeds(spark, awkward_dir).web_events
+    assert events.sifted(fact, copies).dtypes == fact(copies).dtypes
+    assert_rows(events.sifted(fact, copies), rows_of(fact(copies)))
