@@ -10,6 +10,7 @@ from tests.workload import workload
 from tillhouse.graphs import jobs
 from tillhouse.models.sql import SILVER
 from tillhouse.operators.communities import find_communities
+from tillhouse.operators.linear import solve_fixed_point
 
 
 def session_moves(data_dir, stages):
@@ -120,3 +121,12 @@ def test_no_sweep_for_communities_broadcasts_its_nodes(spark):
         members = dict(find_communities(links).collect())
     assert members["a"] == members["b"] != members["c"] == members["d"]
     assert "Broadcast" not in work.plans
+
+
+def test_a_run_of_steps_shuffles_the_edges_once(spark, override):
+    override({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    nodes = spark.range(10).selectExpr("id AS node", "0D AS base")
+    edges = spark.range(10_000).selectExpr("id % 10 AS source", "id % 7 AS target", "1e-4 weight")
+    with workload(spark) as work:
+        assert solve_fixed_point(nodes, edges).count() == 10
+    assert work.shuffled_rows < 11_000

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.graphs import baskets, journeys
-from tillhouse.models.events import event_fact
+from tillhouse.models.events import event_fact, sifted
 from tillhouse.models.orders import order_items
 from tillhouse.sources.feeds import Feeds
 
@@ -43,4 +43,4 @@ def product_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85)
 
 def conversion_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute for every funnel stage and product the chance of ending in a purchase."""
-    return journeys.purchase_chances(event_fact(Feeds(spark, data_dir).web_events))
+    return journeys.purchase_chances(sifted(event_fact, Feeds(spark, data_dir).web_events))

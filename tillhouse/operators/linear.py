@@ -63,6 +63,8 @@ def _advance(state: DataFrame, edges: DataFrame, has_hub: bool) -> DataFrame:
     with_base = state.withColumn("value", F.col("base"))
     current = state.withColumn("value", F.col("start"))
     message = [F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")]
+    # Spark infers this for all steps but the last. Stated for all, they share one shuffle of edges.
+    edges = edges.filter(F.col("target").isNotNull())
     for step in range(1, STEPS_PER_RUN + 1):
         # The values are already partitioned by node, so a step needs a single shuffle, unless
         # the edges of a hub must be shared among several tasks.
