@@ -5,7 +5,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_feeds
 from tests.building import write_feeds
+from tests.large_feeds import long_copies
+from tillhouse.incremental import events
 from tillhouse.session import STARTUP_SETTINGS, configure
+from tillhouse.sources import tables
+from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -76,3 +80,11 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Feeds full of nulls and ties, feeds without rows, and realistic ones, in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def large_feeds(spark, tmp_path, monkeypatch):
+    """Feeds of `long_copies`, while any number of rows counts as many."""
+    monkeypatch.setattr(tables, "MIN_GROUPED_ROWS", 1)
+    monkeypatch.setattr(events, "MIN_SIFTED_COPIES", 1)
+    return Feeds(spark, write_feeds(tmp_path / "feeds", web_events=long_copies()))

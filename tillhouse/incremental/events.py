@@ -1,5 +1,6 @@
 """Keeping a stored event fact current. A late copy can move an event to an earlier day."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,21 @@ from tillhouse.models.events import (
     copies_of_events_between,
     earliest_copies,
     event_fact_with_delay,
+    is_in_place,
     with_delay,
 )
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.dedup import repeated_hashes, split_off_singles
+from tillhouse.operators.joins import likely_with_keys_of, union_all
 from tillhouse.schemas import EVENT_FIELDS
+from tillhouse.session import materialize, release
 from tillhouse.sources.days import Day, day_list, days_between
 from tillhouse.sources.tables import DailyTable, with_departures
 
+KEY = ["event_id"]
+
+# Fewer copies than this are quicker to shuffle than to read several times.
+MIN_SIFTED_COPIES = 100_000
+
 
 def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Day]:
     """Upsert delivered copies into an event fact, with or without delays.
@@ -23,14 +32,20 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     Only a copy that beats the stored row is a change. Returns the days that such events enter
     or leave; no other day is written.
     """
-    winners = _winners(fact, with_delay(web_events))
-    return _merge_winners(fact, winners.filter(F.col("stored").isNull()), batch)
+
+    def changes(copies: DataFrame) -> DataFrame:
+        return _winners(fact, copies).filter(F.col("stored").isNull())
+
+    return _upsert(fact, web_events, changes, batch)
 
 
 def upsert_counted_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Day]:
     """Like `upsert_events`, for a fact that counts `deliveries`, where every copy is a change."""
-    copies = with_delay(web_events).withColumn("deliveries", F.lit(1))
-    return _merge_winners(fact, _winners(fact, copies, deliveries=F.sum("deliveries")), batch)
+
+    def changes(copies: DataFrame) -> DataFrame:
+        return _winners(fact, copies, deliveries=F.sum("deliveries"))
+
+    return _upsert(fact, web_events.withColumn("deliveries", F.lit(1)), changes, batch)
 
 
 def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, last: date) -> None:
@@ -39,19 +54,38 @@ def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, las
     fact.replace_days(event_fact_with_delay(copies), days_between(first, last))
 
 
+def _upsert(
+    fact: DailyTable, web_events: DataFrame, changes: Callable[[DataFrame], DataFrame], batch: str
+) -> set[Day]:
+    """Merge the `changes` that the copies make.
+
+    An event that is not stored yet and came just once has no rival. In a large batch such events
+    are found by their hashes, and the punctual ones go straight to their day.
+    """
+    if web_events.count() < MIN_SIFTED_COPIES:
+        return fact.merge(changes(with_delay(web_events)), KEY, batch)
+
+    copies = with_delay(web_events.withColumn("arrival", F.col("load_day")))
+    stored = likely_with_keys_of(fact.read().select(KEY), copies, KEY)
+    repeats = materialize(repeated_hashes(stored.union(copies.select(KEY)), KEY))
+    singles, others = split_off_singles(copies, KEY, repeats)
+    stays = is_in_place(copies)
+    moving = singles.filter(~stays).select(*fact.schema, F.lit(False).alias("deleted"))
+    days = fact.merge(union_all(changes(others), moving), KEY, batch, singles.filter(stays))
+    release(repeats)
+    return days
+
+
 def _winners(fact: DailyTable, copies: DataFrame, **totals: Column) -> DataFrame:
-    """For each event among the copies, the best of them and of its stored row."""
+    """For each event among the copies, the best of them and of its stored row, as changes."""
     delay_columns = [name for name in fact.schema if name not in {*EVENT_FIELDS, *totals}]
     arrivals = copies.select(*fact.schema)
-    rivals = fact.read_keys_of(arrivals, ["event_id"]).withColumn("stored", F.lit(True))
-    return earliest_copies(
+    rivals = fact.read_keys_of(arrivals, KEY).withColumn("stored", F.lit(True))
+    winners = earliest_copies(
         union_all(rivals, arrivals),
         *delay_columns,
         "stored",
         stored_days=day_list(F.col("ts"), where=F.col("stored")),
         **totals,
     )
-
-
-def _merge_winners(fact: DailyTable, winners: DataFrame, batch: str) -> set[Day]:
-    return fact.merge(with_departures(winners, "ts", F.col("stored_days")), ["event_id"], batch)
+    return with_departures(winners, "ts", F.col("stored_days"))

@@ -16,6 +16,8 @@ from tillhouse.models.dimensions import with_product
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_least, split_off_singles
 from tillhouse.operators.joins import likely_with_keys_of, union_all
+from tillhouse.sources.days import day_of
+from tillhouse.sources.tables import is_grouped
 
 COPY_PRECEDENCE = ("ts", "customer_id", "event", "sku", "device")
 LATE_AFTER_HOURS = 6
@@ -73,6 +75,15 @@ def split_off_single_copies(web_events: DataFrame) -> tuple[DataFrame, DataFrame
     return with_delay(singles) if "load_day" in singles.columns else singles, others
 
 
+def is_in_place(copies: DataFrame) -> Column:
+    """Whether a copy can be written under the day of its `ts` without a shuffle.
+
+    It can if that is also its day of `arrival`, and the `copies` lie together by that day.
+    """
+    is_punctual = F.col("arrival").try_cast("date").eqNullSafe(day_of("ts"))
+    return is_punctual & F.lit(is_grouped(copies, ["arrival"]))
+
+
 def with_delay(events: DataFrame) -> DataFrame:
     """Replace `load_day` by `load_ts`, the end of that day, and the whole hours `delay_h`."""
     return (
