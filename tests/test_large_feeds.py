@@ -1,11 +1,15 @@
 """Events that came once are neither sorted nor shuffled to deduplicate a large feed."""
 
+import json
+
 from tests.building import day, event, write_feeds
 from tests.comparison import assert_rows, rows_of
 from tests.large_feeds import FULL_SHUFFLE, SINGLES
 from tests.workload import workload
 from tillhouse.incremental.events import upsert_counted_events
 from tillhouse.models import events, marts
+from tillhouse.plans.build import load_bronze
+from tillhouse.plans.update import update_warehouse
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.feeds import Feeds
 from tillhouse.streaming import events as streams
@@ -45,3 +49,19 @@ def test_a_large_batch_still_meets_its_stored_rivals(spark, large_feeds, warehou
     expected = events.event_fact_with_delay(large_feeds.web_events.union(later))
     assert_rows(fact.read().drop("deliveries"), rows_of(expected))
     assert_rows(fact.read().groupBy("deliveries").count(), [(1, SINGLES + 4), (3, 2)])
+
+
+def test_an_update_writes_new_events_in_place(spark, large_feeds, warehouse, tmp_path):
+    folder = tmp_path / "landing" / "web_events"
+    folder.mkdir(parents=True)
+    fields = {"ts": "2024-03-01T10:00:00Z", "event": "page_view", "load_day": "2024-03-01"}
+    ids = large_feeds.web_events.select("event_id").dropna().collect()
+    lines = (json.dumps(row.asDict() | fields) for row in ids)
+    (folder / "web_events_2024-03-01_000.jsonl").write_text("\n".join(lines))
+    load_bronze(warehouse, str(folder.parent))
+    with workload(spark) as work:
+        update_warehouse(spark, str(folder.parent), warehouse.root)
+    assert work.shuffled_bytes < FULL_SHUFFLE / 2
+    expected = rows_of(events.event_fact_with_delay(warehouse.bronze.web_events))
+    assert_rows(warehouse.fact_web_events_v2.read(), expected)
+    assert warehouse.fact_web_events.read().count() == SINGLES + 3
