@@ -9,6 +9,7 @@ from tests.workload import workload
 from tillhouse.incremental.events import upsert_counted_events
 from tillhouse.models import events, marts
 from tillhouse.plans.build import load_bronze
+from tillhouse.plans.changes import DayReport
 from tillhouse.plans.update import update_warehouse
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.feeds import Feeds
@@ -65,3 +66,21 @@ def test_an_update_writes_new_events_in_place(spark, large_feeds, warehouse, tmp
     expected = rows_of(events.event_fact_with_delay(warehouse.bronze.web_events))
     assert_rows(warehouse.fact_web_events_v2.read(), expected)
     assert warehouse.fact_web_events.read().count() == SINGLES + 3
+
+
+def test_a_day_report_remembers_one_row_per_day(spark, large_feeds, warehouse):
+    fact, rows = warehouse.fact_web_events, events.event_fact(large_feeds.web_events)
+    fact.replace(rows)
+    report = DayReport([fact])
+    repaired = rows.dropna(subset="event_id").replace("purchase", "refund")
+    fact.replace_days(repaired, [day("03-02"), day("03-03")])
+    days = report.all_days()
+    expected = [
+        (fact.name, day("03-01"), SINGLES + 1, SINGLES + 1, False, None),
+        (fact.name, day("03-02"), 1, 0, True, None),
+        (fact.name, day("03-03"), 1, 1, True, None),
+        (fact.name, None, 1, 1, False, None),
+    ]
+    assert_rows(days, expected)
+    remembered = set(days.inputFiles()) - set(fact.read().inputFiles())
+    assert spark.read.parquet(*remembered).count() == len(expected)

@@ -15,6 +15,34 @@ from tillhouse.sources.tables import DailyTable, Table
 TOTALLED_COLUMNS = ("total_amount_usd", "delay_h", "gmv_usd", "late_events")
 
 
+class DayReport:
+    """Remembers each day's count and sum of row hashes, to tell later which days changed."""
+
+    def __init__(self, tables: Iterable[Table]):
+        self._tables = list(tables)
+        self._before = materialize(self._days("rows_before").drop("total"))
+
+    def all_days(self) -> DataFrame:
+        """Every day that had or has rows, and whether they `changed`."""
+        before = self._before.withColumn("hashes", -F.col("hashes"))
+        old, new = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_before", "rows_after"))
+        days = union_all(before, self._days("rows_after")).groupBy("name", "date")
+        return days.agg(
+            old.alias("rows_before"),
+            new.alias("rows_after"),
+            ((old != new) | (F.sum("hashes") != 0)).alias("changed"),
+            F.sum("total").alias("total"),
+        )
+
+    def _days(self, counted: str) -> DataFrame:
+        rows = union_all(*map(_hashed_rows, self._tables))
+        return rows.groupBy("name", "date").agg(
+            F.count("*").alias(counted),
+            F.sum(F.col("row_hash").cast("decimal(19,0)")).alias("hashes"),
+            F.sum("value").alias("total"),
+        )
+
+
 class ChangeReport:
     """Remembers a hash of every row of some tables, to tell later how their days changed."""
 
@@ -50,11 +78,6 @@ class ChangeReport:
             F.sum("total").alias("total"),
         )
 
-    def all_days(self) -> DataFrame:
-        """Every day that had or has rows, and whether they `changed`."""
-        days = self.by_day().withColumn("changed", F.col("removed") + F.col("added") > 0)
-        return days.select("name", "date", "rows_before", "rows_after", "changed", "total")
-
     def changed_days(self) -> DataFrame:
         days = self.by_day().filter(F.col("removed") + F.col("added") > 0)
         return days.select("name", "date", "removed", "added", "rows_after", "total")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models.orders import order_fact
 from tillhouse.plans import repair
-from tillhouse.plans.changes import ChangeReport
+from tillhouse.plans.changes import ChangeReport, DayReport
 from tillhouse.plans.publication import OrderPublisher
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def publish_checked_orders(
 def backfill_warehouse(spark: SparkSession, target: str, first: date, last: date) -> DataFrame:
     """Rebuild a window of days through all facts and marts, and report every day's rows."""
     warehouse = Warehouse.open(spark, target)
-    report = ChangeReport(warehouse.facts_and_marts)
+    report = DayReport(warehouse.facts_and_marts)
     repair.rebuild_window(warehouse, first, last)
     return report.all_days()
 
@@ -53,7 +53,7 @@ def erase_customer(spark: SparkSession, target: str, customer_id: str) -> DataFr
     warehouse = Warehouse.open(spark, target)
     repair.finish_interrupted(warehouse)
     feeds = [bronze_tables(warehouse)[name] for name in ("opdb_feed", "web_events")]
-    report = ChangeReport([*feeds, warehouse.dim_customer, *warehouse.facts_and_marts])
+    report = DayReport([*feeds, warehouse.dim_customer, *warehouse.facts_and_marts])
     repair.remove_rows(warehouse, repair.customer_marks(warehouse.bronze.opdb, customer_id))
     return report.all_days()
 
