@@ -84,3 +84,12 @@ def test_a_day_report_remembers_one_row_per_day(spark, large_feeds, warehouse):
     assert_rows(days, expected)
     remembered = set(days.inputFiles()) - set(fact.read().inputFiles())
     assert spark.read.parquet(*remembered).count() == len(expected)
+
+
+def test_the_lateness_stream_writes_new_events_in_place(spark, large_feeds, warehouse, tmp_path):
+    copies = streamed(large_feeds.web_events, tmp_path / "events", WEB_EVENTS)
+    with workload(spark) as work:
+        streams.maintain_late_impact(copies, warehouse).awaitTermination()
+    assert work.shuffled_bytes < FULL_SHUFFLE / 4
+    impact = marts.daily_late_impact(events.event_fact_with_delay(large_feeds.web_events))
+    assert_rows(warehouse.gold_daily_late_impact.read(), rows_of(impact))
