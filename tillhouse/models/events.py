@@ -69,6 +69,22 @@ def sifted(fact: Callable[[DataFrame], DataFrame], web_events: DataFrame) -> Dat
     return winners.union(singles.select(winners.columns))
 
 
+def placed(
+    fact: Callable[[DataFrame], DataFrame], web_events: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `sifted` rows as `DailyTable.replace` takes them: those to shuffle, and those in place.
+
+    An event that came once, on its own day, goes from its file straight to that day. The day of
+    arrival is a bronze table's `arrival` folder, or else `load_day`.
+    """
+    if "arrival" not in web_events.columns:
+        web_events = web_events.withColumn("arrival", F.col("load_day"))
+    singles, others = split_off_single_copies(web_events)
+    winners, stays = fact(others), is_in_place(web_events)
+    moving, staying = (singles.filter(side).select(winners.columns) for side in (~stays, stays))
+    return winners.union(moving), staying
+
+
 def split_off_single_copies(web_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events that came just once, with their delay if it is known, and the copies of all others."""
     singles, others = split_off_singles(web_events, ["event_id"])

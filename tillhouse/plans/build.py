@@ -15,10 +15,9 @@ from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import standard_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL, WEB_EVENTS
-from tillhouse.sources.days import day_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.storage import Location
-from tillhouse.sources.tables import AppendTable, DailyTable, is_grouped, write_together
+from tillhouse.sources.tables import AppendTable, DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 MODELLED = "state/modelled"
@@ -127,12 +126,7 @@ def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
 def _rebuild_events(
     table: DailyTable, fact: Callable[[DataFrame], DataFrame], bronze: AppendTable
 ) -> None:
-    """An event that came once, on its own day, goes from its bronze folder straight to that day."""
-    copies = bronze.read_with_partitions()
-    singles, others = events.split_off_single_copies(copies)
-    is_punctual = F.col("arrival").eqNullSafe(day_of("ts").cast("string"))
-    stays = is_punctual & F.lit(is_grouped(copies, ["arrival"]))
-    table.replace(union_all(fact(others), singles.filter(~stays)), grouped=singles.filter(stays))
+    table.replace(*events.placed(fact, bronze.read_with_partitions()))
 
 
 def _replace_all(*models: tuple[DailyTable, DataFrame]) -> None:
