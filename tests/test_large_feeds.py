@@ -11,6 +11,7 @@ from tillhouse.models import events, marts
 from tillhouse.plans.build import load_bronze
 from tillhouse.plans.changes import DayReport
 from tillhouse.plans.update import update_warehouse
+from tillhouse.quality.jobs import duplicate_key_report
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.feeds import Feeds
 from tillhouse.streaming import events as streams
@@ -93,3 +94,10 @@ def test_the_lateness_stream_writes_new_events_in_place(spark, large_feeds, ware
     assert work.shuffled_bytes < FULL_SHUFFLE / 4
     impact = marts.daily_late_impact(events.event_fact_with_delay(large_feeds.web_events))
     assert_rows(warehouse.gold_daily_late_impact.read(), rows_of(impact))
+
+
+def test_only_repeated_keys_are_grouped_with_their_payload(spark, large_feeds):
+    with workload(spark) as work:
+        report = duplicate_key_report(spark, large_feeds.folder)
+        assert_rows(report, [("web_events", "moved", None, 2, 2)])
+    assert work.shuffled_bytes < FULL_SHUFFLE / 4

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.dimensions import CUSTOMERS, PRODUCTS
 from tillhouse.models.events import COPY_PRECEDENCE
 from tillhouse.operators.calendar import fill_days
+from tillhouse.operators.dedup import split_off_singles
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import FRESH_FOR_DAYS
 from tillhouse.sources.feeds import records
@@ -89,7 +90,9 @@ def text_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def _duplicates(
     feed: str, rows: DataFrame, keys: Sequence[str], payload: Sequence[str]
 ) -> DataFrame:
-    variants = rows.dropna(subset=keys).groupBy(*keys, *payload).count()
+    """Payloads are compared only where the hash of a key repeats."""
+    _, suspects = split_off_singles(rows.dropna(subset=keys), keys)
+    variants = suspects.groupBy(*keys, *payload).count()
     counts = variants.groupBy(*keys).agg(
         F.sum("count").alias("copies"), F.count("*").alias("variants")
     )
