@@ -8,6 +8,7 @@ from tests.large_feeds import FULL_SHUFFLE, SINGLES
 from tests.workload import workload
 from tillhouse.incremental.events import upsert_counted_events
 from tillhouse.models import events, marts
+from tillhouse.models import jobs as models
 from tillhouse.plans.build import load_bronze
 from tillhouse.plans.changes import DayReport
 from tillhouse.plans.update import update_warehouse
@@ -101,3 +102,10 @@ def test_only_repeated_keys_are_grouped_with_their_payload(spark, large_feeds):
         report = duplicate_key_report(spark, large_feeds.folder)
         assert_rows(report, [("web_events", "moved", None, 2, 2)])
     assert work.shuffled_bytes < FULL_SHUFFLE / 4
+
+
+def test_widened_events_are_shuffled_only_for_their_time_line(spark, large_feeds):
+    with workload(spark) as work:
+        widened = models.events_asof_dimensions(spark, large_feeds.folder).collect()
+    assert work.shuffled_bytes < 1.5 * FULL_SHUFFLE
+    assert len(widened) == len({row.event_id for row in widened}) == SINGLES + 4

@@ -91,7 +91,7 @@ def events_asof_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen every event with the customer and product attributes valid when it happened."""
     feeds = Feeds(spark, data_dir)
     return events.events_with_dimensions(
-        events.event_fact(feeds.web_events),
+        events.sifted(events.event_fact, feeds.web_events),
         customer_versions(feeds.opdb),
         product_versions(feeds.catalog),
     )
