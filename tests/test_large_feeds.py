@@ -13,6 +13,7 @@ from tillhouse.plans.build import load_bronze
 from tillhouse.plans.changes import DayReport
 from tillhouse.plans.update import update_warehouse
 from tillhouse.quality.jobs import duplicate_key_report
+from tillhouse.reports import jobs as reports
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.feeds import Feeds
 from tillhouse.streaming import events as streams
@@ -109,3 +110,10 @@ def test_widened_events_are_shuffled_only_for_their_time_line(spark, large_feeds
         widened = models.events_asof_dimensions(spark, large_feeds.folder).collect()
     assert work.shuffled_bytes < 1.5 * FULL_SHUFFLE
     assert len(widened) == len({row.event_id for row in widened}) == SINGLES + 4
+
+
+def test_delay_percentiles_sort_only_repeated_events(spark, large_feeds):
+    with workload(spark) as work:
+        [week] = reports.approx_delay_percentiles(spark, large_feeds.folder).collect()
+    assert work.shuffled_bytes < FULL_SHUFFLE / 4
+    assert (week.events, week.p50_h, week.p99_h) == (SINGLES + 3, 13, 13)

@@ -13,6 +13,7 @@ from tillhouse.models.events import (
     copies_of_events_between,
     event_fact,
     event_fact_with_delay,
+    sifted,
 )
 from tillhouse.models.orders import (
     current_headers,
@@ -250,7 +251,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_fact_with_delay(Feeds(spark, data_dir).web_events)
+    return sifted(event_fact_with_delay, Feeds(spark, data_dir).web_events)
 
 
 def _priced_orders(feeds: Feeds) -> DataFrame:
