@@ -117,3 +117,10 @@ def test_delay_percentiles_sort_only_repeated_events(spark, large_feeds):
         [week] = reports.approx_delay_percentiles(spark, large_feeds.folder).collect()
     assert work.shuffled_bytes < FULL_SHUFFLE / 4
     assert (week.events, week.p50_h, week.p99_h) == (SINGLES + 3, 13, 13)
+
+
+def test_arrival_completeness_sorts_only_repeated_events(spark, large_feeds):
+    with workload(spark) as work:
+        lags = reports.arrival_completeness(spark, large_feeds.folder).select("lag_days", "events")
+        assert_rows(lags, [(0, SINGLES + 1), (2, 1), (3, 1)])
+    assert work.shuffled_bytes < FULL_SHUFFLE / 4
