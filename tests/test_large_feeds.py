@@ -124,3 +124,12 @@ def test_arrival_completeness_sorts_only_repeated_events(spark, large_feeds):
         lags = reports.arrival_completeness(spark, large_feeds.folder).select("lag_days", "events")
         assert_rows(lags, [(0, SINGLES + 1), (2, 1), (3, 1)])
     assert work.shuffled_bytes < FULL_SHUFFLE / 4
+
+
+def test_the_fact_with_delays_is_rebuilt_in_place(spark, large_feeds, warehouse):
+    expected = rows_of(events.event_fact_with_delay(large_feeds.web_events))
+    for _ in range(2):
+        with workload(spark) as work:
+            stored = models.fact_web_events_v2(spark, large_feeds.folder, warehouse.root)
+        assert work.shuffled_bytes < FULL_SHUFFLE / 4
+        assert_rows(stored, expected)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import dimensions, events, marts, orders, sales
 from tillhouse.models.dimensions import customer_versions, product_versions
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import Table, write_together
+from tillhouse.sources.tables import DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -41,14 +41,14 @@ def fact_order_lines(spark: SparkSession, data_dir: str, target: str | None = No
 
 def fact_web_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the event fact from the earliest copy of each event."""
-    fact = events.event_fact(Feeds(spark, data_dir).web_events)
-    return _rebuilt(Warehouse(spark, target).fact_web_events, fact)
+    parts = events.placed(events.event_fact, Feeds(spark, data_dir).web_events)
+    return _rebuilt(Warehouse(spark, target).fact_web_events, *parts)
 
 
 def fact_web_events_v2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the event fact that also has each event's arrival time and delay."""
-    fact = events.event_fact_with_delay(Feeds(spark, data_dir).web_events)
-    return _rebuilt(Warehouse(spark, target).fact_web_events_v2, fact)
+    parts = events.placed(events.event_fact_with_delay, Feeds(spark, data_dir).web_events)
+    return _rebuilt(Warehouse(spark, target).fact_web_events_v2, *parts)
 
 
 def gold_daily_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -107,6 +107,6 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.product_changes(product_versions(Feeds(spark, data_dir).catalog))
 
 
-def _rebuilt(table: Table, rows: DataFrame) -> DataFrame:
-    table.replace(rows)
+def _rebuilt(table: DailyTable, rows: DataFrame, grouped: DataFrame | None = None) -> DataFrame:
+    table.replace(rows, grouped)
     return table.read()
