@@ -162,3 +162,19 @@ def test_a_batch_is_shuffled_only_if_its_days_are_scattered(
         log.append(many_rows(spark, day_number, tasks=8), "first")
     assert (work.shuffled_rows >= 8000) == is_shuffled
     assert len(data_files(log)) == 8 and log.read().distinct().count() == 8000
+
+
+def test_a_large_day_is_rewritten_without_a_shuffle(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_GROUPED_ROWS", 1)
+    table.replace(many_rows(spark))
+    with workload(spark) as work:
+        table.merge(frame(spark, SCHEMA, [("7", at("03-01 00:00"), -1)]), ["id"], "first")
+    assert work.shuffled_rows < 100
+    assert sorted(row.n for row in table.read().collect()) == [-1, *range(7), *range(8, 8000)]
+
+
+def test_a_rewrite_in_place_empties_its_days_and_writes_no_others(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_GROUPED_ROWS", 1)
+    new = [("x", None, 9), ("ignored", at("03-01 00:00"), 9)]
+    table.revise_days(frame(spark, SCHEMA, new), [day("03-02"), None], "first")
+    assert_rows(table.read(), [ROWS[0], new[0]])
