@@ -178,3 +178,14 @@ def test_a_rewrite_in_place_empties_its_days_and_writes_no_others(spark, table,
     new = [("x", None, 9), ("ignored", at("03-01 00:00"), 9)]
     table.revise_days(frame(spark, SCHEMA, new), [day("03-02"), None], "first")
     assert_rows(table.read(), [ROWS[0], new[0]])
+
+
+def test_a_batch_whose_tasks_each_hold_several_large_days_is_not_shuffled(spark, tmp_path):
+    log = tables.AppendTable(spark, str(tmp_path / "log"), SCHEMA, {"day": "string(date(ts))"})
+    ts = "timestampadd(DAY, int(id div 30000 % 5), TIMESTAMP '2024-03-01') AS ts"
+    rows = spark.range(0, 750_000, numPartitions=5).selectExpr("string(id) AS id", ts, "id AS n")
+    with workload(spark) as work:
+        log.append(rows, "first")
+    assert work.shuffled_rows < 1000
+    days = log.read_with_partitions().groupBy("day").agg(F.count("*"), F.count_distinct("n"))
+    assert_rows(days, [(f"2024-03-0{number}", 150_000, 150_000) for number in range(1, 6)])
