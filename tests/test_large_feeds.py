@@ -16,6 +16,7 @@ from tillhouse.quality.jobs import duplicate_key_report
 from tillhouse.reports import jobs as reports
 from tillhouse.schemas import OPDB_FEED, WEB_EVENTS
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.tables import DailyTable
 from tillhouse.streaming import events as streams
 from tillhouse.streaming.runner import watch_feed
 
@@ -98,6 +99,27 @@ def test_the_lateness_stream_writes_new_events_in_place(spark, large_feeds, ware
     assert_rows(warehouse.gold_daily_late_impact.read(), rows_of(impact))
 
 
+def test_a_streamed_batch_scans_all_history_once(
+    spark, large_feeds, warehouse, tmp_path, monkeypatch
+):
+    fact, scans, read = warehouse.fact_web_events_v2, [], DailyTable.read
+    fact.replace(events.event_fact_with_delay(large_feeds.web_events))
+    warehouse.gold_daily_late_impact.replace(marts.daily_late_impact(fact.read()))
+    later = [event("moved", "purchase", "03-02 09:00", "03-06")]
+    later = Feeds(spark, write_feeds(tmp_path / "later", web_events=later)).web_events
+
+    def counted_read(table):
+        scans.append(table.path)
+        return read(table)
+
+    monkeypatch.setattr(DailyTable, "read", counted_read)
+    copies = streamed(later, tmp_path / "events", WEB_EVENTS)
+    streams.maintain_late_impact(copies, warehouse).awaitTermination()
+    assert scans.count(fact.path) == 1
+    expected = events.event_fact_with_delay(large_feeds.web_events.union(later))
+    assert_rows(warehouse.gold_daily_late_impact.read(), rows_of(marts.daily_late_impact(expected)))
+
+
 def test_only_repeated_keys_are_grouped_with_their_payload(spark, large_feeds):
     with workload(spark) as work:
         report = duplicate_key_report(spark, large_feeds.folder)

@@ -14,7 +14,7 @@ from tillhouse.models.events import (
     with_delay,
 )
 from tillhouse.operators.dedup import repeated_hashes, split_off_singles
-from tillhouse.operators.joins import likely_with_keys_of, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import EVENT_FIELDS
 from tillhouse.session import materialize, release
 from tillhouse.sources.days import Day, day_list, days_between
@@ -33,8 +33,8 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
     or leave; no other day is written.
     """
 
-    def changes(copies: DataFrame) -> DataFrame:
-        return _winners(fact, copies).filter(F.col("stored").isNull())
+    def changes(copies: DataFrame, located: DataFrame | None = None) -> DataFrame:
+        return _winners(fact, copies, located).filter(F.col("stored").isNull())
 
     return _upsert(fact, web_events, changes, batch)
 
@@ -42,8 +42,8 @@ def upsert_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Da
 def upsert_counted_events(fact: DailyTable, web_events: DataFrame, batch: str) -> set[Day]:
     """Like `upsert_events`, for a fact that counts `deliveries`, where every copy is a change."""
 
-    def changes(copies: DataFrame) -> DataFrame:
-        return _winners(fact, copies, deliveries=F.sum("deliveries"))
+    def changes(copies: DataFrame, located: DataFrame | None = None) -> DataFrame:
+        return _winners(fact, copies, located, deliveries=F.sum("deliveries"))
 
     return _upsert(fact, web_events.withColumn("deliveries", F.lit(1)), changes, batch)
 
@@ -55,7 +55,7 @@ def rebuild_event_days(fact: DailyTable, web_events: DataFrame, first: date, las
 
 
 def _upsert(
-    fact: DailyTable, web_events: DataFrame, changes: Callable[[DataFrame], DataFrame], batch: str
+    fact: DailyTable, web_events: DataFrame, changes: Callable[..., DataFrame], batch: str
 ) -> set[Day]:
     """Merge the `changes` that the copies make.
 
@@ -66,21 +66,25 @@ def _upsert(
         return fact.merge(changes(with_delay(web_events)), KEY, batch)
 
     copies = with_delay(web_events.withColumn("arrival", F.col("load_day")))
-    stored = likely_with_keys_of(fact.read().select(KEY), copies, KEY)
-    repeats = materialize(repeated_hashes(stored.union(copies.select(KEY)), KEY))
+    # This is the one step that reads all history, so its few rows are kept for both uses.
+    located = materialize(fact.locate(copies, KEY))
+    repeats = materialize(repeated_hashes(located.select(KEY).union(copies.select(KEY)), KEY))
     singles, others = split_off_singles(copies, KEY, repeats)
     stays = is_in_place(copies)
     moving = singles.filter(~stays).select(*fact.schema, F.lit(False).alias("deleted"))
-    days = fact.merge(union_all(changes(others), moving), KEY, batch, singles.filter(stays))
-    release(repeats)
+    scattered = union_all(changes(others, located), moving)
+    days = fact.merge(scattered, KEY, batch, singles.filter(stays))
+    release(located, repeats)
     return days
 
 
-def _winners(fact: DailyTable, copies: DataFrame, **totals: Column) -> DataFrame:
+def _winners(
+    fact: DailyTable, copies: DataFrame, located: DataFrame | None, **totals: Column
+) -> DataFrame:
     """For each event among the copies, the best of them and of its stored row, as changes."""
     delay_columns = [name for name in fact.schema if name not in {*EVENT_FIELDS, *totals}]
     arrivals = copies.select(*fact.schema)
-    rivals = fact.read_keys_of(arrivals, KEY).withColumn("stored", F.lit(True))
+    rivals = fact.read_keys_of(arrivals, KEY, located).withColumn("stored", F.lit(True))
     winners = earliest_copies(
         union_all(rivals, arrivals),
         *delay_columns,
