@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.ingest.loader import OPDB, BronzeLoader
 from tillhouse.ingest.validation import offending_lines
 from tillhouse.models.sales import daily_sales
+from tillhouse.operators.dedup import repeated_hashes
 from tillhouse.operators.joins import likely_with_keys_of, lookup, within_ranges_of
 from tillhouse.reports import jobs as reports
 from tillhouse.session import materialize, release, shared_folder
@@ -134,3 +135,16 @@ def test_the_split_of_a_task_does_not_grow_with_the_feed(spark, tmp_path, overri
     copies.write.parquet(str(tmp_path / "web_events.parquet"), compression="none")
     splits = Feeds(spark, str(tmp_path)).web_events.select(F.spark_partition_id().alias("task"))
     assert splits.groupBy("task").count().agg(F.max("count")).first()[0] <= 24_000
+
+
+def test_the_hashes_that_a_task_groups_do_not_grow_with_the_feed(spark, override):
+    override(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+    )
+    copies = spark.range(0, 4_000_000, numPartitions=4).selectExpr("id % 2000000 AS event_id")
+    tasks = repeated_hashes(copies, ["event_id"]).select(F.spark_partition_id().alias("task"))
+    hashes = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(hashes) == 2_000_000 and max(hashes) <= 1_000_000

@@ -3,6 +3,8 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextmanager
 def workload(spark):
@@ -15,12 +17,24 @@ def workload(spark):
         context.listenerBus().waitUntilEmpty()
         return store.executionsList().last().executionId()
 
+    def recorded(number):
+        try:
+            return context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            return None
+
     spark.range(1).collect()
     first, work = latest() + 1, SimpleNamespace()
     yield work
     runs = [store.execution(number).get() for number in range(first, latest() + 1)]
     numbers = {number for run in runs for number in as_java(run.stages())}
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    # A long session forgets skipped stages first, then the oldest. While the stage before the
+    # block is still known, so is every stage that ran in it.
+    before = as_java(store.execution(first - 1).get().stages())
+    assert all(recorded(number) is not None for number in before)
+    stages = [stage for stage in map(recorded, numbers) if stage is not None]
     work.plans = "\n".join(run.physicalPlanDescription() for run in runs)
     work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
