@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 @contextmanager
 def workload(spark):
-    """After the block, holds the `plans` that ran, the `shuffled_rows` and the `shuffled_bytes`."""
+    """After the block, holds its `plans`, `read_rows`, `shuffled_rows` and `shuffled_bytes`."""
     context = spark.sparkContext._jsc.sc()
     store = spark._jsparkSession.sharedState().statusStore()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -36,5 +36,6 @@ def workload(spark):
     assert all(recorded(number) is not None for number in before)
     stages = [stage for stage in map(recorded, numbers) if stage is not None]
     work.plans = "\n".join(run.physicalPlanDescription() for run in runs)
+    work.read_rows = sum(stage.inputRecords() for stage in stages)
     work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)

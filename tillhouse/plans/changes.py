@@ -1,14 +1,15 @@
 """What a repair did to stored tables, counted from the tables before and after it."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all, with_keys_of
+from tillhouse.operators.joins import union_all
 from tillhouse.schemas import ARRIVAL_DAYS, USD_TOTAL
 from tillhouse.session import materialize
-from tillhouse.sources.days import day_of
+from tillhouse.sources.days import Day, day_of, is_on_days
 from tillhouse.sources.tables import DailyTable, Table
 
 # A table's total is that of the one of these columns which it has.
@@ -35,7 +36,7 @@ class DayReport:
         )
 
     def _days(self, counted: str) -> DataFrame:
-        rows = union_all(*map(_hashed_rows, self._tables))
+        rows = union_all(*(_hashed_rows(table, table.read()) for table in self._tables))
         return rows.groupBy("name", "date").agg(
             F.count("*").alias(counted),
             F.sum(F.col("row_hash").cast("decimal(19,0)")).alias("hashes"),
@@ -47,51 +48,81 @@ class ChangeReport:
     """Remembers a hash of every row of some tables, to tell later how their days changed."""
 
     def __init__(self, tables: Iterable[Table]):
-        self._tables = list(tables)
-        self._before = materialize(self._rows().drop("value"))
+        self._listings = [_Listing(table) for table in tables]
+        rows = union_all(*(_hashed_rows(listed.table, listed.rows) for listed in self._listings))
+        self._before = materialize(rows.drop("value"))
 
     def by_day(self) -> DataFrame:
-        """Per table `name` and `date`: `rows_before`, `rows_after`, `removed`, `added` and `total`.
+        """Per table `name` and `date` written since: `rows_after`, `removed`, `added` and `total`.
 
-        Rows compare as multisets, so an altered row is both removed and added. They are compared
-        one by one only on the days whose count or sum of hashes has changed.
+        Rows compare as multisets, so an altered row is both removed and added.
         """
-        day, is_old = ["name", "date"], F.col("is_old").isNotNull()
-        rows = union_all(self._before.withColumn("is_old", F.lit(True)), self._rows())
-        sign = F.when(is_old, -1).otherwise(1)
-        days = materialize(
-            rows.groupBy(*day).agg(
-                F.count_if(is_old).alias("rows_before"),
-                F.count_if(~is_old).alias("rows_after"),
-                F.sum("value").alias("total"),
-                F.sum(F.col("row_hash").cast("decimal(19,0)") * sign).alias("drift"),
-            )
-        )
-        changed = F.broadcast(days.filter("rows_before != rows_after OR drift != 0"))
-        alike = with_keys_of(rows, changed, day).groupBy(*day, "row_hash")
-        gains = union_all(days, alike.agg(F.sum(sign).alias("gain")))
-        return gains.groupBy(*day).agg(
-            F.sum("rows_before").alias("rows_before"),
-            F.sum("rows_after").alias("rows_after"),
+        day = ["name", "date"]
+        after, is_written = _written_since(self._listings)
+        before = self._before.filter(is_written)
+        rows = union_all(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
+        gains = rows.groupBy(*day, "row_hash").agg(F.sum("sign").alias("gain"))
+        days = union_all(gains, after.withColumn("is_stored", F.lit(True))).groupBy(*day)
+        return days.agg(
+            F.count("is_stored").alias("rows_after"),
             F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("removed"),
             F.sum(F.greatest("gain", F.lit(0))).alias("added"),
-            F.sum("total").alias("total"),
+            F.sum("value").alias("total"),
         )
 
     def changed_days(self) -> DataFrame:
         days = self.by_day().filter(F.col("removed") + F.col("added") > 0)
         return days.select("name", "date", "removed", "added", "rows_after", "total")
 
-    def _rows(self) -> DataFrame:
-        return union_all(*map(_hashed_rows, self._tables))
+
+class _Listing:
+    """The files that a model or a bronze table has at one moment, and their `rows`.
+
+    A stored file is never altered, and no write uses a name twice. So a day that has the same
+    files in two listings has the same rows, whatever job has run in between.
+    """
+
+    def __init__(self, table: Table):
+        self.table = table
+        if isinstance(table, DailyTable):
+            self.rows = table.read_with_day()
+            self._day = "day" if "day" in self.rows.columns else table.time
+        else:
+            self.rows, self._day = table.read_with_partitions(), "arrival"
+        self._files = set(self.rows.inputFiles())
+
+    def days_unlike(self, other: "_Listing") -> set[Day]:
+        return {self._day_of_file(path) for path in self._files ^ other._files}
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        dated = self.rows.withColumn(self._day, F.col(self._day).try_cast("date"))
+        return dated.filter(is_on_days(self._day, days))
+
+    def _day_of_file(self, path: str) -> Day:
+        folder = path.rpartition(f"/{self._day}=")[2].partition("/")[0]
+        try:
+            return date.fromisoformat(folder)
+        except ValueError:
+            return None
+
+
+def _written_since(listings: Iterable[_Listing]) -> tuple[DataFrame, Column]:
+    """The hashed rows of the days whose files have changed, and a test for their name and date."""
+    rows, is_written = [], F.lit(False)
+    for earlier in listings:
+        now = _Listing(earlier.table)
+        days = now.days_unlike(earlier)
+        rows.append(_hashed_rows(now.table, now.read_days(days)))
+        is_written |= (F.col("name") == now.table.name) & is_on_days("date", days)
+    return union_all(*rows), is_written
 
 
-def _hashed_rows(table: Table) -> DataFrame:
+def _hashed_rows(table: Table, rows: DataFrame) -> DataFrame:
     time = table.time if isinstance(table, DailyTable) else ARRIVAL_DAYS[table.name]
     value = next((F.col(name) for name in TOTALLED_COLUMNS if name in table.schema), F.lit(None))
     # The hash skips nulls, so it is also told where they are.
     nulls = (F.col(name).isNull() for name in table.schema)
-    return table.read().select(
+    return rows.select(
         F.lit(table.name).alias("name"),
         day_of(time).alias("date"),
         F.xxhash64(*table.schema, *nulls).alias("row_hash"),

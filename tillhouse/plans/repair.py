@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.events import rebuild_event_days
@@ -14,9 +14,17 @@ from tillhouse.incremental.orders import rebuild_order_days
 from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import differing_rows, lookup, split_by_keys
-from tillhouse.schemas import conform
+from tillhouse.schemas import WEB_EVENTS, conform
 from tillhouse.session import materialize, release
-from tillhouse.sources.days import days_between, days_of
+from tillhouse.sources.days import (
+    Day,
+    day_of,
+    day_summary,
+    days_between,
+    days_in,
+    days_of,
+    is_on_days,
+)
 from tillhouse.sources.feeds import records
 from tillhouse.sources.tables import DailyTable, write_together
 from tillhouse.sources.warehouse import Warehouse
@@ -79,37 +87,36 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
     """
     spark, batch = warehouse.spark, f"removal-{uuid.uuid4().hex}"
     tables, gone, kept = bronze_tables(warehouse), {}, {}
-    for name, table in tables.items():
-        rows = table.read_with_partitions().withColumn("is_removed", F.lit(False))
+    for name in ("opdb_feed", "catalog_snapshots", "web_events"):
+        rows = tables[name].read_with_partitions().withColumn("is_removed", F.lit(False))
         rows = marks[name](rows) if name in marks else rows
         gone[name], kept[name] = rows.filter("is_removed"), rows.filter("is_removed IS NOT TRUE")
 
-    def redo(table: DailyTable, key: str, feed: str, lost: DataFrame, build: Callable) -> None:
+    def redo(table: DailyTable, key: str, feed: str, lost: DataFrame, build: Callable) -> set[Day]:
         keys = materialize(lost.select(key).distinct())
         remaining, _ = split_by_keys(kept[feed], keys, [key])
-        _replace_keys(table, keys, build(remaining), batch)
+        days = _replace_keys(table, keys, build(remaining), batch)
         release(keys)
+        return days
 
-    lost_customers, lost_copies = records(gone["opdb_feed"], "customers"), gone["web_events"]
+    lost_customers = records(gone["opdb_feed"], "customers")
     lost_orders = gone["opdb_feed"].filter(F.col("source_table").isin("orders", "order_items"))
     lost_snapshots = gone["catalog_snapshots"]
     order_fact = partial(orders.order_fact, rates=warehouse.bronze.rates)
-    silver = {
+    histories = {
         "dim_customer": ("customer_id", "opdb_feed", lost_customers, dimensions.customer_dimension),
         "dim_product": ("sku", "catalog_snapshots", lost_snapshots, dimensions.product_dimension),
-        "fact_orders": ("order_id", "opdb_feed", lost_orders, order_fact),
-        "fact_web_events": ("event_id", "web_events_base", lost_copies, events.event_fact),
-        "fact_web_events_v2": ("event_id", "web_events", lost_copies, events.event_fact_with_delay),
     }
-    write_together(
-        spark, *(partial(redo, getattr(warehouse, name), *how) for name, how in silver.items())
+    event_days, order_days, *_ = write_together(
+        spark,
+        lambda: _redo_events(warehouse, gone["web_events"], kept["web_events"], batch),
+        lambda: redo(warehouse.fact_orders, "order_id", "opdb_feed", lost_orders, order_fact),
+        *(partial(redo, getattr(warehouse, name), *how) for name, how in histories.items()),
     )
 
     # These days come from bronze and not from the repairs, which an earlier run may have made.
-    copies, _ = split_by_keys(warehouse.bronze.web_events, lost_copies, ["event_id"])
-    headers = orders.order_headers(warehouse.bronze.opdb)
-    headers, _ = split_by_keys(headers, lost_orders, ["order_id"])
-    _redo_marts(warehouse, copies.select("ts").union(headers.select("order_ts")))
+    order_days |= days_of(orders.order_headers(lost_orders), "order_ts")
+    _redo_marts(warehouse, event_days, order_days)
 
     removals = (partial(tables[name].remove_rows, mark, batch) for name, mark in marks.items())
     write_together(spark, *removals)
@@ -118,29 +125,54 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
     )
 
 
-def _replace_keys(table: DailyTable, keys: DataFrame, rebuilt: DataFrame, batch: str) -> None:
-    """Make `rebuilt` the table's rows with these keys, writing only the days where they differ."""
-    wanted = materialize(conform(rebuilt, table.schema))
+def _redo_events(warehouse: Warehouse, gone: DataFrame, kept: DataFrame, batch: str) -> set[Day]:
+    """Derive the events that lose a copy again, and return the days of all their copies.
+
+    History is searched once for the remaining copies, which serve both facts and those days.
+    """
+    day = day_of("ts").alias("day")
+    lost = materialize(gone.select("event_id", day).distinct())
+    keys = lost.select("event_id")
+    copies = materialize(split_by_keys(kept.select(*WEB_EVENTS), keys, keys.columns)[0])
+    plain, delayed = events.event_fact(copies), events.event_fact_with_delay(copies)
+    write_together(
+        warehouse.spark,
+        lambda: _replace_keys(warehouse.fact_web_events, keys, plain, batch),
+        lambda: _replace_keys(warehouse.fact_web_events_v2, keys, delayed, batch),
+    )
+    days = days_of(lost.select("day").union(copies.select(day)), "day")
+    release(lost, copies)
+    return days
+
+
+def _replace_keys(table: DailyTable, keys: DataFrame, rebuilt: DataFrame, batch: str) -> set[Day]:
+    """Make `rebuilt` the table's rows with these keys, writing only the days where they differ.
+
+    Returns the days of all rebuilt rows, written or not.
+    """
+    seen = Observation()
+    wanted = materialize(conform(rebuilt, table.schema).observe(seen, day_summary(table.time)))
     stored, _ = split_by_keys(table.read(), keys, keys.columns)
     if days := days_of(differing_rows(stored, wanted), table.time):
         _, others = split_by_keys(table.read_days(days), keys, keys.columns)
-        table.revise_days(others.union(wanted), days, batch)
+        table.revise_days(others.union(wanted.filter(is_on_days(table.time, days))), days, batch)
     release(wanted)
+    return days_in(seen.get["days"])
 
 
-def _redo_marts(warehouse: Warehouse, times: DataFrame) -> None:
-    days = days_of(times, "ts")
-    order_totals = marts.daily_order_totals(warehouse.fact_orders.read_days(days))
-    metrics = marts.daily_metrics(warehouse.fact_web_events.read_days(days), order_totals)
-    late_impact = marts.daily_late_impact(warehouse.fact_web_events_v2.read_days(days))
+def _redo_marts(warehouse: Warehouse, event_days: set[Day], order_days: set[Day]) -> None:
+    all_days = event_days | order_days
+    order_totals = marts.daily_order_totals(warehouse.fact_orders.read_days(all_days))
+    metrics = marts.daily_metrics(warehouse.fact_web_events.read_days(all_days), order_totals)
+    late_impact = marts.daily_late_impact(warehouse.fact_web_events_v2.read_days(event_days))
 
-    def redo(mart: DailyTable, rebuilt: DataFrame) -> None:
+    def redo(mart: DailyTable, rebuilt: DataFrame, days: set[Day]) -> None:
         wanted = materialize(conform(rebuilt, mart.schema))
         mart.replace_days(wanted, days_of(differing_rows(mart.read_days(days), wanted), "date"))
         release(wanted)
 
     write_together(
         warehouse.spark,
-        lambda: redo(warehouse.gold_daily_metrics, metrics),
-        lambda: redo(warehouse.gold_daily_late_impact, late_impact),
+        lambda: redo(warehouse.gold_daily_metrics, metrics, all_days),
+        lambda: redo(warehouse.gold_daily_late_impact, late_impact, event_days),
     )
