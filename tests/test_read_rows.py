@@ -1,13 +1,28 @@
 """Runs over a whole warehouse read its history as seldom as they can, and still miss no row."""
 
+import json
+
 import pytest
 
-from tests.building import change, day, event, frame, header, item, snapshot, write_feeds
+from tests.building import (
+    change,
+    day,
+    deliver_text,
+    event,
+    frame,
+    header,
+    item,
+    snapshot,
+    write_feeds,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.workload import workload
+from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.plans import build, repair
 from tillhouse.plans.changes import ChangeReport
+from tillhouse.quality.checks import check_not_null
+from tillhouse.sources import tables
 
 QUIET = 5000
 
@@ -96,3 +111,61 @@ def test_a_retraction_searches_the_bronze_events_once(spark, built):
     assert work.read_rows < 3.5 * QUIET
     assert built.bronze.web_events.count() == QUIET + 7
     assert_models_match_bronze(built)
+
+
+def test_a_build_parses_each_delivered_line_once(spark, tmp_path, warehouse):
+    lines = [json.dumps({"event_id": f"e{number}"}) for number in range(QUIET)]
+    # Made-up odd lines: a repeated field, no field at all, a blank, and one that is cut short.
+    lines += ['{"event_id": "a", "event_id": "b"}', "{}", "", '{"event_id":']
+    deliver_text(tmp_path / "landing" / "web_events" / "events.jsonl", lines)
+    # Spark works out the key of a cached plan at once only if it holds another one.
+    other = spark.range(1).persist()
+    with workload(spark) as work:
+        build.load_bronze(warehouse, str(tmp_path / "landing"))
+    other.unpersist()
+    assert work.read_rows < 1.1 * QUIET
+    assert warehouse.bronze.web_events.count() == QUIET + 2
+    assert spark.read.parquet(warehouse.path("quarantine/web_events")).count() == 1
+
+
+def test_the_two_event_tables_share_their_preliminary_scans(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "MIN_GROUPED_ROWS", 1)
+    with workload(spark) as load:
+        build.load_bronze(warehouse, "unused", write_feeds(tmp_path / "history", **HISTORY))
+    with workload(spark) as rebuild:
+        build.rebuild_silver(warehouse)
+    # How the rows lie, and one scan per table.
+    assert load.read_rows < 3.5 * QUIET
+    # How the rows lie, which ids repeat, and three scans per fact.
+    assert rebuild.read_rows < 8.5 * QUIET
+    assert rebuild.shuffled_rows < 1.1 * QUIET
+    build.rebuild_gold(warehouse)
+    assert_models_match_bronze(warehouse)
+
+
+def test_a_stopped_removal_leaves_no_event_in_the_base_table_alone(built, monkeypatch):
+    remove_rows = tables.AppendTable.remove_rows
+
+    def stop_at_the_base_table(table, *removal):
+        if table.name == "web_events_base":
+            raise InterruptedError
+        remove_rows(table, *removal)
+
+    monkeypatch.setattr(tables.AppendTable, "remove_rows", stop_at_the_base_table)
+    with pytest.raises(InterruptedError):
+        repair.remove_rows(built, repair.delivery_marks(day("03-04")))
+    base = bronze_tables(built)["web_events_base"].read().select("event_id")
+    assert base.exceptAll(built.bronze.web_events.select("event_id")).isEmpty()
+
+
+def test_the_check_for_nulls_skips_files_without_any(spark, warehouse):
+    fact, columns = warehouse.fact_web_events, ["event_id", "ts"]
+    assert_rows(check_not_null("filled", fact.read(), columns), [("filled", 0, 0)])
+    fact.replace(frame(spark, fact.schema, HISTORY["web_events"]))
+    result = check_not_null("filled", fact.read(), columns)
+    with workload(spark) as work:
+        assert_rows(result.drop("row_count"), [("filled", 3)])
+    assert work.read_rows < 100
+    assert_rows(result, [("filled", 3, len(HISTORY["web_events"]))])

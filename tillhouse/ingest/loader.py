@@ -142,9 +142,9 @@ class BronzeLoader:
     def adopt(self, history: Feeds) -> None:
         """Start the tables with rows that were loaded elsewhere, unless that was done before."""
         rows = self.feed.read_history(history).withColumn("file_name", F.lit(None))
-        for table in self.tables.values():
-            if not table.has_batch(HISTORY_BATCH):
-                table.append(rows, HISTORY_BATCH)
+        waiting = [table for table in self.tables.values() if not table.has_batch(HISTORY_BATCH)]
+        if waiting:
+            _append_to_all(waiting, rows, HISTORY_BATCH)
 
     def new_files(self) -> list[str]:
         """The files that are not in the ledger, relative to the feed's folder."""
@@ -161,8 +161,7 @@ class BronzeLoader:
         parsed = self.feed.read_files(self.spark, [f"{self.folder}/{file}" for file in files])
         parsed = parsed.withColumn("raw_line", F.when(~is_sound, F.col("raw_line"))).persist()
         try:
-            for table in self.tables.values():
-                table.append(parsed.filter(is_sound), _batch(load_id))
+            _append_to_all(list(self.tables.values()), parsed.filter(is_sound), _batch(load_id))
             self.quarantine.append(parsed.filter(~is_sound), _batch(load_id))
         finally:
             parsed.unpersist()
@@ -200,5 +199,12 @@ class BronzeLoader:
                 raise TableNotEmptyError(f"{table.path} already has rows.")
 
 
+def _append_to_all(tables: Sequence[AppendTable], rows: DataFrame, batch: str) -> None:
+    """The tables of a feed have one layout, so one scan tells how the rows lie for all of them."""
+    in_place = tables[0].takes_in_place(rows)
+    for table in tables:
+        table.append(rows, batch, in_place)
+
+
 def _batch(load_id: int) -> str:
     return f"load-{load_id:06d}"

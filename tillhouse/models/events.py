@@ -70,24 +70,34 @@ def sifted(fact: Callable[[DataFrame], DataFrame], web_events: DataFrame) -> Dat
 
 
 def placed(
-    fact: Callable[[DataFrame], DataFrame], web_events: DataFrame
+    fact: Callable[[DataFrame], DataFrame],
+    web_events: DataFrame,
+    repeats: DataFrame | None = None,
+    stays: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The `sifted` rows as `DailyTable.replace` takes them: those to shuffle, and those in place.
 
     An event that came once, on its own day, goes from its file straight to that day. The day of
     arrival is a bronze table's `arrival` folder, or else `load_day`.
+
+    Facts of the same copies can share two scans: the `repeated_hashes` of the event ids as
+    `repeats`, and the answer of `is_in_place` as `stays`.
     """
     if "arrival" not in web_events.columns:
         web_events = web_events.withColumn("arrival", F.col("load_day"))
-    singles, others = split_off_single_copies(web_events)
-    winners, stays = fact(others), is_in_place(web_events)
+    if stays is None:
+        stays = is_in_place(web_events)
+    singles, others = split_off_single_copies(web_events, repeats)
+    winners = fact(others)
     moving, staying = (singles.filter(side).select(winners.columns) for side in (~stays, stays))
     return winners.union(moving), staying
 
 
-def split_off_single_copies(web_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_off_single_copies(
+    web_events: DataFrame, repeats: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Events that came just once, with their delay if it is known, and the copies of all others."""
-    singles, others = split_off_singles(web_events, ["event_id"])
+    singles, others = split_off_singles(web_events, ["event_id"], repeats)
     return with_delay(singles) if "load_day" in singles.columns else singles, others
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.time import in_utc
 from tillhouse.ingest.loader import FEED_FORMATS, BronzeLoader, FeedFormat
 from tillhouse.models import dimensions, events, marts, orders
+from tillhouse.operators.dedup import repeated_hashes
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.checks import standard_checks
 from tillhouse.schemas import EVENT_FIELDS, USD_TOTAL, WEB_EVENTS
+from tillhouse.session import activate, materialize, release
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import AppendTable, DailyTable, write_together
@@ -72,6 +74,7 @@ def load_bronze(
     """Load the new files of all feeds, and return what the models do not include yet."""
 
     def load(feed: FeedFormat) -> list[Delivery]:
+        activate(warehouse.spark)
         loader = BronzeLoader(warehouse, feed, landing_dir)
         if history_dir is not None:
             loader.adopt(Feeds(warehouse.spark, history_dir))
@@ -87,15 +90,13 @@ def load_bronze(
 
 def rebuild_silver(warehouse: Warehouse) -> None:
     bronze = warehouse.bronze
-    base_events = warehouse.bronze_table("web_events_base", EVENT_FIELDS)
-    copies = warehouse.bronze_table("web_events", WEB_EVENTS)
+    opdb = bronze.opdb
     write_together(
         warehouse.spark,
-        lambda: warehouse.dim_customer.replace(dimensions.customer_dimension(bronze.opdb)),
+        lambda: warehouse.dim_customer.replace(dimensions.customer_dimension(opdb)),
         lambda: warehouse.dim_product.replace(dimensions.product_dimension(bronze.catalog)),
-        lambda: warehouse.fact_orders.replace(orders.order_fact(bronze.opdb, bronze.rates)),
-        lambda: _rebuild_events(warehouse.fact_web_events, events.event_fact, base_events),
-        lambda: _rebuild_events(warehouse.fact_web_events_v2, events.event_fact_with_delay, copies),
+        lambda: warehouse.fact_orders.replace(orders.order_fact(opdb, bronze.rates)),
+        lambda: _rebuild_events(warehouse),
     )
 
 
@@ -123,10 +124,25 @@ def build_report(warehouse: Warehouse, as_of: datetime | None) -> DataFrame:
     )
 
 
-def _rebuild_events(
-    table: DailyTable, fact: Callable[[DataFrame], DataFrame], bronze: AppendTable
-) -> None:
-    table.replace(*events.placed(fact, bronze.read_with_partitions()))
+def _rebuild_events(warehouse: Warehouse) -> None:
+    """Rebuild each event fact from its bronze table, with one search for repeated ids.
+
+    A row enters `web_events` before `web_events_base` and leaves it last. So even after a stopped
+    run, an id that repeats in the base table also repeats there.
+    """
+    base_events = warehouse.bronze_table("web_events_base", EVENT_FIELDS).read_with_partitions()
+    copies = warehouse.bronze_table("web_events", WEB_EVENTS).read_with_partitions()
+    repeats, stays = materialize(repeated_hashes(copies, ["event_id"])), events.is_in_place(copies)
+
+    def rebuild(table: DailyTable, fact: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+        table.replace(*events.placed(fact, rows, repeats, stays))
+
+    write_together(
+        warehouse.spark,
+        lambda: rebuild(warehouse.fact_web_events, events.event_fact, base_events),
+        lambda: rebuild(warehouse.fact_web_events_v2, events.event_fact_with_delay, copies),
+    )
+    release(repeats)
 
 
 def _replace_all(*models: tuple[DailyTable, DataFrame]) -> None:

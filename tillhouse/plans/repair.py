@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.events import rebuild_event_days
 from tillhouse.incremental.marts import refresh_late_impact, refresh_metrics
 from tillhouse.incremental.orders import rebuild_order_days
-from tillhouse.ingest.loader import bronze_tables
+from tillhouse.ingest.loader import FEED_FORMATS, FeedFormat, bronze_tables
 from tillhouse.models import dimensions, events, marts, orders
 from tillhouse.operators.joins import differing_rows, lookup, split_by_keys
 from tillhouse.schemas import WEB_EVENTS, conform
@@ -118,8 +118,13 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
     order_days |= days_of(orders.order_headers(lost_orders), "order_ts")
     _redo_marts(warehouse, event_days, order_days)
 
-    removals = (partial(tables[name].remove_rows, mark, batch) for name, mark in marks.items())
-    write_together(spark, *removals)
+    def remove_from(feed: FeedFormat) -> None:
+        # The main table goes last, so it has all rows of the others wherever a run stops.
+        for name in reversed(feed.tables):
+            if name in marks:
+                tables[name].remove_rows(marks[name], batch)
+
+    write_together(spark, *(partial(remove_from, feed) for feed in FEED_FORMATS.values()))
     write_together(
         spark, *(table.clear_staging for table in (*tables.values(), *warehouse.core_models))
     )

@@ -80,7 +80,8 @@ def _failing_keys(test: str, rows: DataFrame, keys: Sequence[str], fails: Column
 
 
 def _failing_rows(test: str, rows: DataFrame, fails: Column) -> DataFrame:
-    return _result(test, rows, F.count_if(fails), F.count("*"))
+    # As a filter, the test lets the scan skip the files whose statistics rule out a failure.
+    return _result(test, rows.filter(fails), F.count("*"), rows.agg(F.count("*")).scalar())
 
 
 def _result(test: str, rows: DataFrame, failures: Column, row_count: Column) -> DataFrame:
