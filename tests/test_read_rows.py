@@ -19,9 +19,10 @@ from tests.comparison import assert_rows, rows_of
 from tests.workload import workload
 from tillhouse.ingest.loader import bronze_tables
 from tillhouse.models import dimensions, events, marts, orders
-from tillhouse.plans import build, repair
-from tillhouse.plans.changes import ChangeReport
+from tillhouse.plans import build, jobs, repair
+from tillhouse.plans.changes import ChangeReport, DayReport
 from tillhouse.quality.checks import check_not_null
+from tillhouse.schemas import OPDB_FEED
 from tillhouse.sources import tables
 
 QUIET = 5000
@@ -169,3 +170,43 @@ def test_the_check_for_nulls_skips_files_without_any(spark, warehouse):
         assert_rows(result.drop("row_count"), [("filled", 3)])
     assert work.read_rows < 100
     assert_rows(result, [("filled", 3, len(HISTORY["web_events"]))])
+
+
+def test_a_day_report_reads_again_only_the_days_with_other_files(spark, warehouse):
+    fact = warehouse.fact_web_events
+    fact.replace(frame(spark, fact.schema, HISTORY["web_events"]))
+    report = DayReport([fact, warehouse.fact_orders])
+    write_in_every_way(fact)
+    with workload(spark) as work:
+        days = {on: tuple(rest) for _, on, *rest in report.all_days().drop("total").collect()}
+    assert work.read_rows < 100
+    assert days[day("03-01")] == (QUIET, QUIET, False)
+    assert days[day("03-04")] == (2, 3, True)
+    assert days[day("03-05")] == (2, 0, True)
+    assert days[day("03-07")] == (1, 1, False)
+    assert days[None] == (1, 1, True)
+
+
+@pytest.mark.parametrize("customer, items, others", [("GONE", [(2,), (2,)], 5), (None, [], 0)])
+def test_marking_a_customer_does_not_search_their_orders_again(spark, customer, items, others):
+    opdb = frame(spark, OPDB_FEED, HISTORY["opdb_feed"])
+    removed = repair.customer_marks(opdb, customer)["opdb_feed"](opdb).filter("is_removed")
+    with workload(spark) as work:
+        assert_rows(removed.filter("source_table = 'order_items'").select("order_id"), items)
+    assert "Aggregate" not in work.plans
+    assert removed.count() == len(items) + others
+
+
+def test_an_erasure_skips_the_files_without_the_customer(spark, built):
+    with workload(spark) as work:
+        report = jobs.erase_customer(spark, built.root, "GONE").collect()
+    # Bronze and the two facts: once for the report, and once for the keys that lose a row.
+    assert work.read_rows < 6.5 * QUIET
+    days = {(name, on): tuple(rest) for name, on, *rest in report}
+    assert days["web_events", None] == (2, 1, True, None)
+    assert days["web_events", day("03-06")] == (4, 0, True, None)
+    assert days["opdb_feed", day("03-06")] == (4, 1, True, None)
+    assert days["fact_orders", None] == (1, 0, True, None)
+    assert days["fact_orders", day("03-08")] == (6, 4, True, 26)
+    assert days["fact_web_events_v2", day("03-01")] == (QUIET, QUIET, False, 13 * QUIET)
+    assert_models_match_bronze(built)

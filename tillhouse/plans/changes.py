erase_customer: stop reading untouched history again

Symptom: Erasing one customer read all of bronze and silver several times, although few days hold their rows.
Evidence: On 9 MB of feeds the report hashed every table twice (1,709,056 rows), three searches for the customer read every event, and the customer's orders were worked out again in each step.
Fix: The report reads again only the days whose files changed. The customer filter reaches the Parquet reader, their orders are found once, and a model whose feed loses nothing is not derived again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2993 -> 2793 s, shuffle 5.08 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 19.85 -> 12.63 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 12731 -> 11024 s, shuffle 30.54 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 119.75 -> 78.05 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3277 -> 2776 s, shuffle 5.14 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 20.09 -> 12.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -17,17 +17,25 @@ TOTALLED_COLUMNS = ("total_amount_usd", "delay_h", "gmv_usd", "late_events")
 
 
 class DayReport:
-    """Remembers each day's count and sum of row hashes, to tell later which days changed."""
+    """Remembers each day's count, total and sum of row hashes, to tell later which days changed."""
 
     def __init__(self, tables: Iterable[Table]):
-        self._tables = list(tables)
-        self._before = materialize(self._days("rows_before").drop("total"))
+        self._listings = [_Listing(table) for table in tables]
+        self._before = materialize(self._days(_all_rows(self._listings), "rows_before"))
 
     def all_days(self) -> DataFrame:
         """Every day that had or has rows, and whether they `changed`."""
-        before = self._before.withColumn("hashes", -F.col("hashes"))
+        after, is_written = _written_since(self._listings)
+        # A day that still has its files keeps the figures that were counted from them.
+        before = self._before.withColumns(
+            {
+                "rows_after": F.when(~is_written, F.col("rows_before")),
+                "total": F.when(~is_written, F.col("total")),
+                "hashes": F.when(is_written, -F.col("hashes")).otherwise(0),
+            }
+        )
         old, new = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_before", "rows_after"))
-        days = union_all(before, self._days("rows_after")).groupBy("name", "date")
+        days = union_all(before, self._days(after, "rows_after")).groupBy("name", "date")
         return days.agg(
             old.alias("rows_before"),
             new.alias("rows_after"),
@@ -35,8 +43,8 @@ class DayReport:
             F.sum("total").alias("total"),
         )
 
-    def _days(self, counted: str) -> DataFrame:
-        rows = union_all(*(_hashed_rows(table, table.read()) for table in self._tables))
+    @staticmethod
+    def _days(rows: DataFrame, counted: str) -> DataFrame:
         return rows.groupBy("name", "date").agg(
             F.count("*").alias(counted),
             F.sum(F.col("row_hash").cast("decimal(19,0)")).alias("hashes"),
@@ -49,8 +57,7 @@ class ChangeReport:
 
     def __init__(self, tables: Iterable[Table]):
         self._listings = [_Listing(table) for table in tables]
-        rows = union_all(*(_hashed_rows(listed.table, listed.rows) for listed in self._listings))
-        self._before = materialize(rows.drop("value"))
+        self._before = materialize(_all_rows(self._listings).drop("value"))
 
     def by_day(self) -> DataFrame:
         """Per table `name` and `date` written since: `rows_after`, `removed`, `added` and `total`.
@@ -106,6 +113,10 @@ class _Listing:
             return None
 
 
+def _all_rows(listings: Iterable[_Listing]) -> DataFrame:
+    return union_all(*(_hashed_rows(listing.table, listing.rows) for listing in listings))
+
+
 def _written_since(listings: Iterable[_Listing]) -> tuple[DataFrame, Column]:
     """The hashed rows of the days whose files have changed, and a test for their name and date."""
     rows, is_written = [], F.lit(False)

@@ -58,10 +58,13 @@ def delivery_marks(day: date) -> dict[str, Mark]:
 
 def customer_marks(opdb: DataFrame, customer_id: str | None) -> dict[str, Mark]:
     """Marks for a customer's rows, and for the items of orders that nobody else has a header of."""
-    is_theirs = F.coalesce(F.col("customer_id") == F.lit(customer_id), F.lit(False))
+    # In this form the test reaches the Parquet reader, which can skip files without the customer.
+    is_theirs = F.col("customer_id").isNotNull() & F.col("customer_id").eqNullSafe(customer_id)
     headers = orders.order_headers(opdb).dropna(subset=["order_id"])
     headers = orders.of_same_orders(headers, headers.filter(is_theirs))
     owned = headers.groupBy("order_id").agg(F.bool_and(is_theirs).alias("is_owned"))
+    # Every step of a removal marks the feed anew, and would search the headers again.
+    owned = materialize(owned.filter("is_owned"))
 
     def mark_events(rows: DataFrame) -> DataFrame:
         return rows.withColumn("is_removed", is_theirs)
@@ -93,6 +96,8 @@ def remove_rows(warehouse: Warehouse, marks: Mapping[str, Mark]) -> None:
         gone[name], kept[name] = rows.filter("is_removed"), rows.filter("is_removed IS NOT TRUE")
 
     def redo(table: DailyTable, key: str, feed: str, lost: DataFrame, build: Callable) -> set[Day]:
+        if feed not in marks:
+            return set()
         keys = materialize(lost.select(key).distinct())
         remaining, _ = split_by_keys(kept[feed], keys, [key])
         days = _replace_keys(table, keys, build(remaining), batch)
